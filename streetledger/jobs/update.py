@@ -112,9 +112,16 @@ class PendingUpdate:
     def _reloaded_regions(self) -> list[int]:
         return [step.region for step in self.plan if step.kind == "full"]
 
+    @cached_property
+    def _applied(self) -> DataFrame:
+        reached = {}
+        for step in sorted(self.plan):
+            reached[step.region] = step.version_id
+        pairs = ", ".join(f"{region}L, {version}L" for region, version in reached.items())
+        return self.staged.where(f"version_id <= map({pairs})[region]" if reached else "false")
+
     def _records(self, name: str, kind: str, *origin: str) -> DataFrame:
-        applied = self.staged.where(F.col("kind") == kind)
-        applied = applied.join(sync.sync_plan(self.steps), ARCHIVE_OF_REGION, "left_semi")
+        applied = self._applied.where(F.col("kind") == kind)
         return conform_records(applied, self.layout[name], *origin)
 
     def _after_full_loads(self, name: str, current: DataFrame) -> DataFrame:

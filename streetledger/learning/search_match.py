@@ -17,7 +17,7 @@ from streetledger.functions.text import tokenize
 from streetledger.learning.scorer import INTERCEPT, Scorer
 from streetledger.model import Registry
 from streetledger.operators.labels import TYPE_CODES
-from streetledger.operators.search import completions, corrections, query_id, search_addresses
+from streetledger.operators.search import completions, corrections, distinct_queries, search_addresses
 from streetledger.operators.vectors import postings, search_vectors, vocabulary
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import skew_join
@@ -37,7 +37,7 @@ def _type_tokens(type_words: DataFrame) -> DataFrame:
 
 
 def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) -> DataFrame:
-    """Each lookup with its `readings` in typed order, the `rarest` of them, and a `query_id`.
+    """Each lookup with its `readings` in typed order and the `rarest` of them.
 
     A reading has the tokens that it `fits` and may have a `prefix`. `words` is the vocabulary.
     """
@@ -63,7 +63,6 @@ def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) ->
             F.sort_array(F.collect_list(F.struct("index", "reading")))["reading"].alias("readings"),
             F.min(F.struct("n_objects", "reading"))["reading"].alias("rarest"),
         )
-        .withColumn("query_id", query_id("readings"))
     )
 
 
@@ -104,9 +103,8 @@ def _features() -> dict[str, Column]:
     }
 
 
-def candidates(texts: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
+def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
     """One row per `query_id` and candidate `objectid`, followed by the features of that pair."""
-    queries = texts.drop("lookup_id").distinct()
     unfinished = queries.withColumn("prefix", F.col("rarest.prefix"))
     completed = skew_join(unfinished, completions(unfinished, words), "prefix").select(*queries.columns, "token")
     probes = queries.withColumn("token", F.explode("rarest.fits")).unionByName(completed).distinct()
@@ -176,7 +174,9 @@ def learned_search_match(registry: Registry, searches: DataFrame, cutoff: date,
     def match() -> DataFrame:
         words = materialize(vocabulary(vectors))
         texts = materialize(read_texts(searches, words, registry.type_words))
-        pairs = materialize(candidates(texts, vectors, words))
+        queries = materialize(distinct_queries(texts))
+        texts = skew_join(texts, queries, "readings").select("lookup_id", "query_id")
+        pairs = materialize(candidates(queries, vectors, words))
         train(pairs, picks.join(texts, "lookup_id")).save(spark, f"{folder}/model")
         best = predict(pairs, Scorer.load(spark, f"{folder}/model"))
         matches = skew_join(later.join(texts, "lookup_id", "left"), best, "query_id", "left")

@@ -11,9 +11,8 @@ from streetledger.functions import levels
 from streetledger.model import Registry
 from streetledger.operators import walks
 from streetledger.operators.labels import LABEL_COLUMNS, object_labels
-from streetledger.operators.objects import detailed_nodes, unplaced_objects
+from streetledger.operators.objects import detailed_nodes, store_nodes, unplaced_objects
 from streetledger.plans.relational import changed_rows, skew_join
-from streetledger.plans.scratch import materialize
 
 SEPARATOR = ", "
 ADDRESS_FOLD = walks.joined(SEPARATOR)
@@ -28,13 +27,10 @@ DIMENSION_COLUMNS = {
 }
 
 
-def labelled_nodes(registry: Registry, *columns: str) -> DataFrame:
-    """A stored table of all nodes with their parent, level and the chosen other columns.
-
-    Any column of `active_nodes`, `object_details` or `object_labels` can be chosen.
-    """
-    labelled = object_labels(detailed_nodes(registry), registry.type_words)
-    return materialize(labelled.select("objectid", "parentobjid", "levelid", *columns))
+def labelled_nodes(registry: Registry, abbr: bool | None = True) -> DataFrame:
+    """Every node with its detail and its `label`."""
+    labelled = object_labels(detailed_nodes(registry), registry.type_words, [abbr])
+    return labelled.withColumnRenamed(LABEL_COLUMNS[abbr], "label")
 
 
 def node_addresses(
@@ -46,12 +42,11 @@ def node_addresses(
     full ones and None for none.
     """
     is_shown = levels.level_in_format(F.col("levelid"), address_format)
-    label = LABEL_COLUMNS[abbr]
-    nodes = labelled_nodes(registry, "region", label)
-    nodes = nodes.withColumn("address", F.when(is_shown, F.col(label))).drop(label)
-    if address_format == levels.OWN_FORMAT:
-        return nodes
-    return walks.fold_chains(nodes, {"address": ADDRESS_FOLD}).select(*nodes.columns)
+    shown = F.when(is_shown, F.col("label")).alias("address")
+    nodes = store_nodes(labelled_nodes(registry, abbr), "region", shown)
+    if address_format != levels.OWN_FORMAT:
+        nodes = walks.fold_chains(nodes, {"address": ADDRESS_FOLD})
+    return nodes.select("objectid", "levelid", "parentobjid", "region", "address")
 
 
 def format_addresses(
@@ -70,15 +65,14 @@ def with_addresses(objects: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def address_formats(registry: Registry, abbr: bool | None = True) -> DataFrame:
     """Every node's address in each of the nine formats, from a single walk."""
-    label = LABEL_COLUMNS[abbr]
     columns = {code: f"format_{code}" for code in levels.FORMATS if code != levels.OWN_FORMAT}
     shown = {
-        name: F.when(levels.level_in_format(F.col("levelid"), code), F.col(label))
+        name: F.when(levels.level_in_format(F.col("levelid"), code), F.col("label"))
         for code, name in columns.items()
     }
-    nodes = labelled_nodes(registry, label).withColumns(shown)
+    nodes = store_nodes(labelled_nodes(registry, abbr), "label").withColumns(shown)
     folded = walks.fold_chains(nodes, dict.fromkeys(shown, ADDRESS_FOLD))
-    columns[levels.OWN_FORMAT] = label
+    columns[levels.OWN_FORMAT] = "label"
     pairs = [field for code, name in columns.items() for field in (F.lit(code), F.col(name))]
     stacked = F.stack(F.lit(len(columns)), *pairs).alias("address_format", "address")
     return folded.select("objectid", stacked)
@@ -91,7 +85,8 @@ def address_parts(registry: Registry) -> DataFrame:
     of its chain from the top down.
     """
     part = F.struct("levelid", *LABEL_COLUMNS.values())
-    nodes = labelled_nodes(registry, *LABEL_COLUMNS.values()).withColumn("chain", F.array(part))
+    nodes = object_labels(detailed_nodes(registry), registry.type_words)
+    nodes = store_nodes(nodes, *LABEL_COLUMNS.values()).withColumn("chain", F.array(part))
     parts = F.struct(part.alias("own"), F.reverse("chain").alias("chain"))
     return walks.fold_chains(nodes, {"chain": walks.listed}).select("objectid", parts.alias("parts"))
 
@@ -135,12 +130,11 @@ def address_lookups(calls: DataFrame, registry: Registry) -> DataFrame:
 
 def address_dimension(registry: Registry) -> DataFrame:
     """One row per node with the nearest region, district, locality, street and building."""
-    nodes = detailed_nodes(registry).select("objectid", "parentobjid", "levelid", "title")
     members = {
         id_column: F.when(F.col("levelid").isin(*group), F.struct("objectid", "title"))
         for (id_column, _), group in DIMENSION_COLUMNS.items()
     }
-    nodes = materialize(nodes).withColumns(members)
+    nodes = store_nodes(detailed_nodes(registry), "title").withColumns(members)
     folded = walks.fold_chains(nodes, dict.fromkeys(members, walks.nearest))
     flat = []
     for id_column, text_column in DIMENSION_COLUMNS:

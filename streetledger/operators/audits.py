@@ -14,7 +14,7 @@ from streetledger.operators.objects import (
     object_details,
     registered_objects,
 )
-from streetledger.operators.scope import nodes_in_scope
+from streetledger.operators.scope import mark_catalog, nodes_in_scope
 from streetledger.plans.relational import findings, skew_join, union_all
 from streetledger.plans.scratch import materialize
 
@@ -33,8 +33,7 @@ def check_constraints(
     An object in scope must have `one_parent`, `one_detail` and a `unique_guid`, and a watermark
     must be a `known_version`.
     """
-    nodes = active_nodes(registry).select("objectid", "parentobjid", "levelid", "objectguid")
-    scope = materialize(nodes_in_scope(nodes, catalog))
+    scope = materialize(nodes_in_scope(mark_catalog(active_nodes(registry), catalog, "objectguid")))
     scope = scope.withColumn("source_table", levels.detail_table(F.col("levelid")))
     parents = active_records(registry.edges).select("objectid", "parentobjid").distinct()
     details = active_details(registry).groupBy("objectid", "source_table").agg(F.count("*").alias("n"))

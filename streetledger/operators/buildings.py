@@ -9,6 +9,7 @@ from streetledger.functions import levels
 from streetledger.model import Registry
 from streetledger.operators import walks
 from streetledger.operators.addresses import ADDRESS_FOLD, labelled_nodes, with_addresses
+from streetledger.operators.objects import store_nodes
 from streetledger.operators.params import APARTMENT_BUILDING, house_params
 from streetledger.plans.relational import skew_join
 from streetledger.plans.scratch import materialize
@@ -17,8 +18,7 @@ POSTCODE_PATTERN = r"\A[0-9]{6}\z"
 
 
 def _nodes(registry: Registry, *columns: str) -> DataFrame:
-    nodes = labelled_nodes(registry, "short_label", *columns)
-    return nodes.withColumnRenamed("short_label", "address")
+    return store_nodes(labelled_nodes(registry), F.col("label").alias("address"), *columns)
 
 
 def _buildings_with(name: str, nodes: DataFrame, registry: Registry, as_of: date) -> DataFrame:

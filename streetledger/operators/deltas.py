@@ -14,10 +14,8 @@ from streetledger.plans.relational import skew_join, union_all
 
 
 def apply_delta(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """`base` after one delta. Extra columns of `delta` are null in the rows that stay."""
-    keys = ["region", key]
-    untouched = skew_join(base, delta.select(keys).distinct(), keys, "left_anti")
-    return untouched.select(base.columns).unionByName(delta, allowMissingColumns=True)
+    """`base` after one delta, which has the same columns."""
+    return replay_deltas(base, delta.withColumn("version_id", F.lit(1)), key).drop("from_version")
 
 
 def replay_deltas(base: DataFrame, deltas: DataFrame, key: str) -> DataFrame:
@@ -25,9 +23,10 @@ def replay_deltas(base: DataFrame, deltas: DataFrame, key: str) -> DataFrame:
 
     Each key ends with the rows of the highest release that holds it, named in `from_version`.
     """
-    newest = deltas.groupBy("region", key).agg(F.max("version_id").alias("version_id"))
-    winners = skew_join(deltas, newest, newest.columns, "left_semi")
-    return apply_delta(base, winners.withColumnRenamed("version_id", "from_version"), key)
+    newest = deltas.groupBy(key, "region").agg(F.max("version_id").alias("from_version"))
+    versions = skew_join(union_all([base, deltas]), newest, [key, "region"], "left")
+    current = versions.where(F.col("version_id").eqNullSafe(F.col("from_version")))
+    return current.select(*base.columns, "from_version")
 
 
 def change_feed(base: DataFrame, deltas: DataFrame) -> DataFrame:

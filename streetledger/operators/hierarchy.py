@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streetledger.functions import levels
 from streetledger.model import Registry
 from streetledger.operators import walks
-from streetledger.operators.objects import active_records
+from streetledger.operators.objects import active_records, store_nodes
 from streetledger.plans.relational import skew_join
 from streetledger.plans.scratch import materialize
 
@@ -72,7 +72,7 @@ def objects_under_name(registry: Registry, name: str) -> DataFrame:
 def hierarchy_closure(nodes: DataFrame) -> DataFrame:
     """One row per node and member of its chain, itself included. Endless chains give none."""
     member = F.struct(F.col("objectid").alias("ancestor_id"), F.col("levelid").alias("ancestor_level"))
-    nodes = materialize(nodes.select("objectid", "parentobjid", "levelid"))
+    nodes = store_nodes(nodes)
     chains = walks.fold_chains(nodes.withColumn("chain", F.array(member)), {"chain": walks.listed})
     members = chains.select("objectid", F.posexplode("chain").alias("distance", "member"))
     return members.select("objectid", "member.*", "distance")
@@ -83,14 +83,14 @@ def subtree_counts(nodes: DataFrame) -> DataFrame:
 
     Children are counted per parent first, so only these counts travel up the chains.
     """
-    nodes = materialize(nodes.select("objectid", "parentobjid", "levelid"))
+    nodes = store_nodes(nodes)
     level = F.col("levelid")
     children = nodes.groupBy(F.col("parentobjid").alias("objectid")).agg(
         F.lit(1).alias("height"),
         *[F.count_if(level.isin(*kind)).alias(name) for name, kind in SUBTREE_COUNTS.items()],
     )
-    relevant = nodes.join(children, "objectid", "left")
-    relevant = materialize(relevant.where(F.col("height").isNotNull() | level.isin(*levels.PLACES)))
+    relevant = nodes.where(F.col("is_parent") | level.isin(*levels.PLACES))
+    relevant = materialize(relevant.join(children, "objectid", "left"))
     relevant = relevant.withColumn("chain", F.array(F.struct("objectid", "levelid")))
     return (
         walks.fold_chains(relevant, {"chain": walks.listed})
@@ -109,7 +109,7 @@ def subtree_counts(nodes: DataFrame) -> DataFrame:
 def hierarchy_roots(nodes: DataFrame) -> DataFrame:
     """The top of each node's chain, and whether that is a root, a cut-off branch or a cycle."""
     is_root = F.coalesce("parentobjid", F.lit(0)) == 0
-    nodes = materialize(nodes.select("objectid", "parentobjid")).withColumns(
+    nodes = store_nodes(nodes).withColumns(
         {"top_id": F.col("objectid"), "status": F.when(is_root, "rooted").otherwise("cut")}
     )
     chains = walks.fold_chains(nodes, {"top_id": walks.topmost, "status": walks.topmost})
@@ -125,7 +125,7 @@ def hierarchy_roots(nodes: DataFrame) -> DataFrame:
 
 def path_audit(nodes: DataFrame) -> DataFrame:
     """The nodes whose stored path is not the one that their chain spells."""
-    nodes = materialize(nodes.selectExpr("objectid", "parentobjid", "path AS stored_path"))
+    nodes = store_nodes(nodes, F.col("path").alias("stored_path"))
     nodes = nodes.withColumn("chain_path", F.col("objectid").cast("string"))
     stored, implied = F.col("stored_path"), F.col("chain_path")
     problem = (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.operators.walks import fold_chains, topmost
+from streetledger.operators.walks import fold_chains, mark_parents, topmost
 from streetledger.plans.relational import findings, number_rows, skew_join
 from streetledger.plans.scratch import materialize
 
@@ -44,7 +44,8 @@ def successor_objects(places: DataFrame) -> DataFrame:
     live = states.where("is_live").selectExpr("objectid AS heir", "objectid AS successor_id")
     retired = skew_join(states.where(~F.col("is_live")), owners, "link", "left")
     retired = skew_join(retired, live, "heir", "left").select("objectid", "heir", "successor_id")
-    followed = fold_chains(materialize(retired), {"successor_id": topmost}, parent="heir")
+    retired = materialize(mark_parents(retired, retired, "heir"))
+    followed = fold_chains(retired, {"successor_id": topmost}, parent="heir")
     hops = F.when(F.col("successor_id").isNotNull(), F.col("depth") + 1)
     return followed.select("objectid", "successor_id", hops.alias("hops"))
 

@@ -1,5 +1,7 @@
 """Type words from the dictionaries, and the label of each object on its own."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +71,10 @@ def type_labels(details: DataFrame, type_words: DataFrame) -> DataFrame:
     return worded.select("objectid", "levelid", "type_words.*")
 
 
-def object_labels(details: DataFrame, type_words: DataFrame) -> DataFrame:
-    """Add the labels with short type words, with full ones and with none."""
+def object_labels(
+    details: DataFrame, type_words: DataFrame, modes: Iterable[bool | None] = tuple(LABEL_COLUMNS)
+) -> DataFrame:
+    """Add the `LABEL_COLUMNS` of some `abbr` modes: short type words, full ones or none."""
     types = ("type", *ADDITIONAL_TYPES)
     level, title = F.col("levelid"), F.col("title")
     is_place = level.isin(*levels.PLACES)
@@ -78,7 +82,11 @@ def object_labels(details: DataFrame, type_words: DataFrame) -> DataFrame:
     is_numbered = level.isin(levels.PLOT, levels.CARPLACE)
     unknown = labels.unknown_level_label(level, F.col("objectid"))
 
-    def label(word: Column, word1: Column, word2: Column) -> Column:
+    def label(abbr: bool | None) -> Column:
+        form = "short_word" if abbr else "full_word"
+        word, word1, word2 = (
+            F.lit("") if abbr is None else F.col(f"{name}_words.{form}") for name in types
+        )
         pairs = (word, title), (word1, F.col("addnum1")), (word2, F.col("addnum2"))
         return (
             F.when(is_place, labels.place_label(level, word, title))
@@ -88,12 +96,8 @@ def object_labels(details: DataFrame, type_words: DataFrame) -> DataFrame:
             .otherwise(unknown)
         )
 
-    return _with_words(details, type_words, *types).select(
-        *details.columns,
-        label(*[F.col(f"{name}_words.short_word") for name in types]).alias("short_label"),
-        label(*[F.col(f"{name}_words.full_word") for name in types]).alias("full_label"),
-        label(*[F.lit("") for _ in types]).alias("bare_label"),
-    )
+    columns = [label(abbr).alias(LABEL_COLUMNS[abbr]) for abbr in modes]
+    return _with_words(details, type_words, *types).select(*details.columns, *columns)
 
 
 def unmatched_types(details: DataFrame, type_words: DataFrame) -> DataFrame:

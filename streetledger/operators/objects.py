@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from streetledger.functions import levels
 from streetledger.model import Registry
+from streetledger.operators.walks import mark_parents
 from streetledger.plans.relational import latest, union_all
+from streetledger.plans.scratch import materialize
 
+WALK_COLUMNS = ("objectid", "levelid", "parentobjid", "is_parent")
 DETAIL_COLUMNS = (
     "detail_id",
     "title",
@@ -49,9 +52,13 @@ def current_records(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def active_nodes(registry: Registry) -> DataFrame:
-    """One row per node, with its kind, its parent and the path that its edge stores."""
+    """One row per node, with its kind, its parent and the path that its edge stores.
+
+    The walks' `is_parent` flag is added here, where the rows are partitioned for it anyway.
+    """
     entries = registered_objects(active_records(registry.objects))
-    return entries.join(current_edges(registry.edges), "objectid").select(
+    nodes = entries.join(current_edges(registry.edges), "objectid")
+    return mark_parents(nodes, active_records(registry.edges)).select(
         "objectid",
         "objectguid",
         "levelid",
@@ -59,9 +66,15 @@ def active_nodes(registry: Registry) -> DataFrame:
         "parentobjid",
         "region",
         "path",
+        "is_parent",
     )
 
 
+def store_nodes(nodes: DataFrame, *columns: str | Column) -> DataFrame:
+    """A stored table of nodes for a walk: their links and levels, and the chosen other columns."""
+    return materialize(nodes.select(*WALK_COLUMNS, *columns))
+
+
 def unplaced_objects(registry: Registry) -> DataFrame:
     """The `objectid` and `region` of the registered objects that are not nodes."""
     return _with_node_flag(registry).where(~F.col("is_node")).select("objectid", "region")

@@ -6,6 +6,7 @@ list; so disabling an entry above a seed hides it.
 """
 
 from datetime import date
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,16 @@ from pyspark.sql import functions as F
 from streetledger.functions import levels
 from streetledger.model import UNIT_TABLES, Registry
 from streetledger.operators import walks
-from streetledger.operators.addresses import ADDRESS_FOLD
-from streetledger.operators.labels import object_labels
+from streetledger.operators.addresses import ADDRESS_FOLD, labelled_nodes
 from streetledger.operators.objects import (
     current_edges,
     current_records,
-    detailed_nodes,
     registered_objects,
+    store_nodes,
 )
 from streetledger.operators.params import HOUSE_PARAMS, pivot_params
-from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import skew_join
-from streetledger.plans.scratch import materialize
+from streetledger.plans.scratch import materialize, materialize_measured
 
 MAIN_TABLE = "gar_reestr_objects"
 
@@ -51,80 +50,81 @@ def catalog_seeds(catalog: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def mark_catalog(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A stored copy of `nodes` with `is_listed` and `is_seed`. An unset `is_active` is true."""
+def mark_catalog(nodes: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """`store_nodes` with the flags `is_listed` and `is_seed`. An unset `is_active` is true."""
     enabled = F.max(F.coalesce("is_active", F.lit(True))).alias("_enabled")
-    marked = nodes.join(catalog.groupBy("objectid").agg(enabled), "objectid", "left").select(
-        *nodes.columns,
+    return store_nodes(
+        nodes.join(catalog.groupBy("objectid").agg(enabled), "objectid", "left"),
+        *columns,
         F.col("_enabled").isNotNull().alias("is_listed"),
         F.col("_enabled").eqNullSafe(True).alias("is_seed"),
     )
-    return materialize(marked)
 
 
-def _with_nearest_seed(marked: DataFrame) -> DataFrame:
-    """Cutting every chain at its first seed makes that seed its top, even on a cycle."""
+def scope_down(marked: DataFrame) -> DataFrame:
+    """The seeds and the nodes beneath them, with `nearest_seed` and the `distance` to it."""
+    # Cutting every chain at its first seed makes that seed its top, even on a cycle.
     cut = marked.withColumns(
         {
             "_up": F.when(~F.col("is_seed"), F.col("parentobjid")),
             "nearest_seed": F.when(F.col("is_seed"), F.col("objectid")),
         }
     )
-    folded = walks.fold_chains(cut, {"nearest_seed": walks.nearest}, parent="_up")
-    return folded.select(*marked.columns, "nearest_seed", F.col("depth").alias("distance"))
-
-
-def _at_or_above_seeds(marked: DataFrame) -> DataFrame:
-    starts = marked.where("is_seed").selectExpr("0 AS seed", "objectid")
-    return walks.walk_up(starts, marked).select("objectid")
-
-
-def scope_down(marked: DataFrame) -> DataFrame:
-    """The seeds and the nodes beneath them, with `nearest_seed` and the `distance` to it."""
-    return _with_nearest_seed(marked).where(F.col("nearest_seed").isNotNull())
+    return (
+        walks.fold_chains(cut, {"nearest_seed": walks.nearest}, parent="_up")
+        .where(F.col("nearest_seed").isNotNull())
+        .selectExpr("objectid", "levelid", "parentobjid", "nearest_seed", "depth AS distance")
+    )
 
 
 def scope_up(marked: DataFrame) -> DataFrame:
     """The nodes above the seeds that the catalog doesn't list."""
-    return marked.where(~F.col("is_listed")).join(_at_or_above_seeds(marked), "objectid", "left_semi")
-
-
-def scope_with_ancestors(marked: DataFrame) -> DataFrame:
-    """The nodes in scope and all members of their chains, told apart by `in_scope`."""
-    nodes, above = run_together(
-        marked.sparkSession, [lambda: _with_nearest_seed(marked), lambda: _at_or_above_seeds(marked)]
+    above = walks.walk_up(marked.where("is_seed").selectExpr("0 AS seed", "objectid"), marked)
+    unlisted = marked.where("is_parent AND NOT is_listed").select("objectid", "levelid", "parentobjid")
+    return unlisted.join(above, "objectid", "left_semi")
+
+
+def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
+    """The rows of `marked` that `scope_down` or `scope_up` return, with some columns folded.
+
+    One walk serves both directions and the folds. It also goes all the way along short endless
+    chains. Only if there are long ones are the endless chains walked again, on their own.
+    """
+    tracked = {"_has_seed": or_, "_members": walks.listed}
+    flagged = marked.withColumns({"_has_seed": F.col("is_seed"), "_members": F.array("objectid")})
+    chains = walks.fold_chains(flagged, tracked | folds, keep_partial=tracked)
+    has_repeats = F.size(F.array_distinct("_members")) < F.size("_members")
+    # A null member reports an endless chain that has not yet come back to any of its members.
+    listing = F.when(F.col("is_endless") & ~has_repeats, F.array(F.lit(None)))
+    listing = listing.when(F.col("is_seed"), F.col("_members"))
+    members, found = materialize_measured(
+        chains.where("is_seed OR is_parent").select(F.explode(listing).alias("objectid")).distinct(),
+        has_long_chains=F.max(F.col("objectid").isNull()),
     )
-    is_beneath, is_above = F.col("nearest_seed").isNotNull(), F.col("_above").isNotNull()
+    others = members.join(marked.where("is_listed"), "objectid", "left_anti")
+    if found["has_long_chains"]:
+        endless = store_nodes(chains.where("is_endless"), "is_listed", "is_seed")
+        cyclic = scope_down(endless).select("objectid").union(scope_up(endless).select("objectid"))
+        others = materialize(others.union(cyclic).distinct())
     return (
-        nodes.join(above.withColumn("_above", F.lit(True)), "objectid", "left")
-        .where(is_beneath | is_above)
-        .select(*marked.columns, (is_beneath | ~F.col("is_listed")).alias("in_scope"))
+        chains.join(others.withColumn("_is_other", F.lit(True)), "objectid", "left")
+        .where("_has_seed OR _is_other")
+        .select(marked.columns)
     )
 
 
-def nodes_in_scope(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows of `nodes` that are in scope."""
-    return scope_with_ancestors(mark_catalog(nodes, catalog)).where("in_scope").select(nodes.columns)
-
-
 def scoped_objects(catalog: DataFrame, registry: Registry) -> DataFrame:
-    """The main serving table. Addresses are only built for the branches that it needs."""
-    nodes = object_labels(detailed_nodes(registry), registry.type_words).selectExpr(
+    """The main serving table. An address also shows the ancestors that are out of scope."""
+    marked = mark_catalog(labelled_nodes(registry), catalog, "objectguid", "object_table", "region", "label")
+    return nodes_in_scope(marked, label=ADDRESS_FOLD).selectExpr(
         "objectid",
         "objectguid",
         "levelid",
         "object_table",
-        "parentobjid",
-        "short_label AS full_address",
+        "parentobjid AS parentobjectid_adm",
+        "label AS full_address",
         "region",
     )
-    branches = materialize(scope_with_ancestors(mark_catalog(nodes, catalog)))
-    return (
-        walks.fold_chains(branches, {"full_address": ADDRESS_FOLD})
-        .where("in_scope")
-        .select(nodes.columns)
-        .withColumnRenamed("parentobjid", "parentobjectid_adm")
-    )
 
 
 def _with_record(scope: DataFrame, registry: Registry, source: str, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from streetledger.functions.labels import unknown_level_label
 from streetledger.functions.text import tokenize
 from streetledger.model import Registry
 from streetledger.operators import walks
-from streetledger.operators.objects import detailed_nodes
+from streetledger.operators.objects import detailed_nodes, store_nodes
 from streetledger.plans.relational import changed_rows, skew_join
 from streetledger.plans.scratch import materialize, materialize_measured
 
@@ -23,7 +23,7 @@ def _own_tokens(registry: Registry) -> DataFrame:
     )
     nodes = detailed_nodes(registry).withColumn("text", text)
     tokens = F.when(F.col("text").isNotNull(), tokenize(F.col("text")))
-    return nodes.select("objectid", "parentobjid", "levelid", "region", tokens.alias("tokens"))
+    return nodes.withColumn("tokens", tokens)
 
 
 def object_tokens(registry: Registry) -> DataFrame:
@@ -42,7 +42,7 @@ def search_vectors(registry: Registry) -> DataFrame:
     """
     # No real token is empty, so an empty one can mark the place of a nameless node in a chain.
     marked = F.coalesce("tokens", F.array(F.lit("")))
-    nodes = materialize(_own_tokens(registry)).withColumns(
+    nodes = store_nodes(_own_tokens(registry), "region", "tokens").withColumns(
         {
             "n_own": F.array_size("tokens"),
             "tokens": marked,

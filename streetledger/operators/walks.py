@@ -6,7 +6,7 @@ reached. Both iterate over the objects that have children only. Those are a smal
 registry, and the leaves are attached with a single join.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -48,83 +48,86 @@ def topmost(below: Column, above: Column) -> Column:
     return above
 
 
+def mark_parents(rows: DataFrame, edges: DataFrame, parent: str = "parentobjid") -> DataFrame:
+    """Add `is_parent`: whether one of `edges` names the row's `objectid` as its parent."""
+    named = edges.select(F.col(parent).alias("objectid")).distinct().withColumn("_named", F.lit(1))
+    marked = rows.join(named, "objectid", "left")
+    return marked.withColumn("is_parent", F.col("_named").isNotNull()).drop("_named")
+
+
 def fold_chains(
-    nodes: DataFrame, folds: Mapping[str, Fold], parent: str = "parentobjid"
+    nodes: DataFrame,
+    folds: Mapping[str, Fold],
+    parent: str = "parentobjid",
+    keep_partial: Collection[str] = (),
 ) -> DataFrame:
     """Replace each column named in `folds` by its fold over the node's chain.
 
     A chain is a node, its parent, and so on for as long as the parent is in `nodes`. Two columns
     are added: `depth`, the number of hops to the top, and `is_endless`, true if the chain runs
-    into a cycle. Such a chain has no depth and no folded values.
+    into a cycle. Such a chain has no depth and no folded values, except that the columns in
+    `keep_partial` keep their fold over the stretch that was walked.
 
-    `nodes` has one row per `objectid`. It is read three times, so pass a stored table.
+    `nodes` is a stored table with one row per `objectid` and the flag of `mark_parents`. Each row
+    starts as a stretch of one node and is repeatedly extended by the stretch above it (pointer
+    jumping), so the number of passes grows with the logarithm of the depth.
     """
+    extend = _extender(folds)
     stretches = nodes.withColumns({"_next": F.col(parent), "depth": F.lit(0)})
-    parents = _having_children(stretches, parent).select("objectid", "_next", "depth", *folds)
-    parents = materialize(parents)
+    parents = stretches.where("is_parent").select("objectid", "_next", "depth", *folds)
     is_open = F.col("_next").isNotNull()
+    metrics = {"n_open": F.count_if(is_open), "longest": F.max(F.when(~is_open, F.col("depth") + 1))}
     for passes in count(1):
-        parents, progress = materialize_measured(
-            _lengthen(parents, folds),
-            n_open=F.count("_next"),
-            longest=F.max(F.when(~is_open, F.col("depth") + 1)),
-        )
+        parents, progress = materialize_measured(_lengthen(parents, extend), **metrics)
         # Every chain shorter than the covered stretch has ended by now, and a chain of any length
         # implies chains of all shorter lengths. So after a gap only endless chains are open.
         if not progress["n_open"] or (progress["longest"] or 0) < CHAIN_GROWTH**passes - 1:
             break
-    ended = {name: F.when(~is_open, F.col(name)) for name in ("depth", *folds)}
-    folded = _extend(stretches, parents, folds).withColumns({**ended, "is_endless": is_open})
+    ended = {name: F.when(~is_open, F.col(name)) for name in ("depth", *folds) if name not in keep_partial}
+    folded = extend(stretches, parents).withColumns({**ended, "is_endless": is_open})
     return folded.select(*nodes.columns, "depth", "is_endless")
 
 
 def trace_cycles(endless: DataFrame) -> DataFrame:
     """For all nodes with endless chains: `cycle_id`, its smallest member, and `is_on_cycle`."""
-    folds = {"cycle_id": F.least}
-    stretches = endless.select(
-        "objectid",
-        F.col("parentobjid").alias("_next"),
-        F.lit(0).cast("bigint").alias("depth"),
-        F.col("objectid").alias("cycle_id"),
-    )
-    parents, size = materialize_measured(_having_children(stretches, "_next"), n=F.count("*"))
-    covered = 1
-    while covered < size["n"]:
-        parents = materialize(_lengthen(parents, folds))
+    extend = _extender({"cycle_id": F.least})
+    columns = ("objectid", "parentobjid AS _next", "0L AS depth", "objectid AS cycle_id")
+    parents = endless.where("is_parent").selectExpr(*columns)
+    covered, n_parents = 1, parents.count()
+    while covered < n_parents:
+        parents = materialize(_lengthen(parents, extend))
         covered *= CHAIN_GROWTH
     # Each stretch now ends on its cycle, and one that starts on a cycle has gone all the way.
-    members = _having_children(parents, "_next").select("objectid", "cycle_id")
-    landings = _extend(stretches, parents, {}).select("objectid", "_next")
-    return (
-        skew_join(landings, members.withColumnRenamed("objectid", "_next"), "_next")
-        .join(members.select("objectid", F.lit(True).alias("_member")), "objectid", "left")
-        .select("objectid", "cycle_id", F.col("_member").isNotNull().alias("is_on_cycle"))
-    )
+    members = mark_parents(parents, parents, "_next").where("is_parent")
+    landings = extend(endless.selectExpr(*columns), parents).select("objectid", "_next")
+    cycles = skew_join(landings, members.selectExpr("objectid AS _next", "cycle_id"), "_next")
+    marked = mark_parents(cycles, parents, "_next")
+    return marked.selectExpr("objectid", "cycle_id", "is_parent AS is_on_cycle")
 
 
-def _having_children(rows: DataFrame, parent: str) -> DataFrame:
-    parent_ids = rows.select(F.col(parent).alias("objectid")).distinct()
-    return skew_join(rows, parent_ids, "objectid", "left_semi")
-
-
-def _lengthen(stretches: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    longer = stretches.where(F.col("_next").isNotNull())
-    for _ in range(CHAIN_GROWTH - 1):
-        longer = _extend(longer, stretches, folds)
-    return longer.unionByName(stretches.where(F.col("_next").isNull()))
-
-
-def _extend(stretches: DataFrame, above: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """Append to each stretch the one that starts at its `_next`. Without one, the chain ends."""
+def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A step that appends to each stretch the one that starts at its `_next`, or else ends it."""
     folds = {"depth": lambda below, above: below + above + 1, **folds}
-    renamed = [f"{name} AS _above_{name}" for name in ("_next", *folds)]
-    pairs = skew_join(stretches, above.selectExpr("objectid AS _next", *renamed), "_next", "left")
     has_ended = F.col("_above_depth").isNull()
     values = {"_next": F.col("_above__next")}
     for name, fold in folds.items():
         own = F.col(name)
         values[name] = F.when(has_ended, own).otherwise(fold(own, F.col(f"_above_{name}")))
-    return pairs.withColumns(values).drop(*[f"_above_{name}" for name in values])
+
+    def extend(stretches: DataFrame, above: DataFrame) -> DataFrame:
+        above = above.selectExpr("objectid AS _next", *[f"{name} _above_{name}" for name in values])
+        # Neither side is partitioned on the key, so adaptive execution can split a crowded parent.
+        pairs = stretches.join(above, "_next", "left")
+        return pairs.withColumns(values).drop(*[f"_above_{name}" for name in values])
+
+    return extend
+
+
+def _lengthen(stretches: DataFrame, extend: Callable[..., DataFrame]) -> DataFrame:
+    longer = stretches.where("_next IS NOT NULL")
+    for _ in range(CHAIN_GROWTH - 1):
+        longer = extend(longer, stretches)
+    return longer.unionByName(stretches.where("_next IS NULL"))
 
 
 def walk_down(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def walk_down(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("objectid", "parentobjid")
     downwards = ("parentobjid AS objectid", "objectid AS target")
-    inner = _reach(starts, _having_children(edges, "parentobjid").selectExpr(*downwards))
+    inner = _reach(starts, _having_children(edges).selectExpr(*downwards))
     return inner.unionByName(_hop(inner, edges.selectExpr(*downwards))).distinct()
 
 
@@ -143,10 +146,15 @@ def walk_up(starts: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.select("objectid", "parentobjid").where(F.col("parentobjid").isNotNull())
     upwards = ("objectid", "parentobjid AS target")
     parents = _hop(starts, edges.selectExpr(*upwards))
-    above = _reach(parents, _having_children(edges, "parentobjid").selectExpr(*upwards))
+    above = _reach(parents, _having_children(edges).selectExpr(*upwards))
     return above.unionByName(starts).distinct()
 
 
+def _having_children(edges: DataFrame) -> DataFrame:
+    parent_ids = edges.selectExpr("parentobjid AS objectid").distinct()
+    return skew_join(edges, parent_ids, "objectid", "left_semi")
+
+
 def _hop(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(pairs, links, "objectid").selectExpr("seed", "target AS objectid")
 

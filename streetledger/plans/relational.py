@@ -25,7 +25,7 @@ def skew_join(
     partitioning of its own, so that the split always applies. A small `right` is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(F.col(keys[0]).try_cast(left.schema[keys[0]].dataType))
+    route = F.expr(f"hash(try_cast(`{keys[0]}` AS {dict(left.dtypes)[keys[0]]}))")
     left, right = left.withColumn("_route", route), right.withColumn("_route", route)
     return left.join(right, [*keys, "_route"], how).drop("_route")
 

@@ -11,7 +11,7 @@ from streetledger.sources.dataset import Dataset
 
 def active_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in use, each with its kind and its current parent."""
-    return objects.active_nodes(Dataset(spark, data_dir).registry).drop("path")
+    return objects.active_nodes(Dataset(spark, data_dir).registry).drop("path", "is_parent")
 
 
 def object_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,9 @@ from streetledger.plans.scratch import materialize, scratch_path
 from streetledger.queries import AS_OF
 from streetledger.sources.dataset import Dataset
 
-NODE_COLUMNS = ("objectid", "levelid", "parentobjid")
-
 
 def _marked_nodes(dataset: Dataset) -> DataFrame:
-    nodes = active_nodes(dataset.registry).select(*NODE_COLUMNS)
-    return scope.mark_catalog(nodes, dataset.table("scope_catalog"))
+    return scope.mark_catalog(active_nodes(dataset.registry), dataset.table("scope_catalog"))
 
 
 def _main_table(dataset: Dataset) -> DataFrame:
@@ -42,13 +39,12 @@ def catalog_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeds and all nodes beneath them."""
-    beneath = scope.scope_down(_marked_nodes(Dataset(spark, data_dir)))
-    return beneath.select(*NODE_COLUMNS, "nearest_seed", "distance")
+    return scope.scope_down(_marked_nodes(Dataset(spark, data_dir)))
 
 
 def scope_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ancestors that are served because a seed lies beneath them."""
-    return scope.scope_up(_marked_nodes(Dataset(spark, data_dir))).select(*NODE_COLUMNS)
+    return scope.scope_up(_marked_nodes(Dataset(spark, data_dir)))
 
 
 def scoped_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -154,7 +154,8 @@ class Store:
         if self.layout[name].is_regional:
             self.regional(name).replace(rows)
         else:
-            pin(rows).hint("rebalance").write.parquet(self._path(name), mode="overwrite")
+            rows = pin(rows)
+            (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(self._path(name), mode="overwrite")
 
     def registry(self) -> Registry:
         """The store's tables for querying. Take a new one after an update."""

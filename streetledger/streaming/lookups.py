@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from streetledger.model import Registry
 from streetledger.operators.addresses import node_addresses
 from streetledger.operators.objects import active_nodes, registered_objects
-from streetledger.operators.scope import nodes_in_scope
+from streetledger.operators.scope import mark_catalog, nodes_in_scope
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import skew_join
 from streetledger.plans.scratch import materialize
@@ -17,9 +17,12 @@ ANSWERS_DDL = "lookup_id bigint, objectid bigint, objectguid string, address str
 
 def object_directory(registry: Registry, catalog: DataFrame) -> DataFrame:
     """A stored table of every registered object's guid and address, and whether it is in scope."""
-    nodes = active_nodes(registry).select("objectid", "parentobjid")
     addresses, scope = run_together(
-        catalog.sparkSession, [lambda: node_addresses(registry), lambda: nodes_in_scope(nodes, catalog)]
+        catalog.sparkSession,
+        [
+            lambda: node_addresses(registry),
+            lambda: nodes_in_scope(mark_catalog(active_nodes(registry), catalog)),
+        ],
     )
     return materialize(
         registered_objects(registry.objects)

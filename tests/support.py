@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from threading import Timer
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from streetledger.model import DICTIONARIES, UNIT_TABLES
 from streetledger.queries.sql import statement
 from streetledger.sources.dataset import SCHEMAS
 
+SQL_TIMEOUT_SECONDS = 60
 DATASET_TABLES = [name for name in SCHEMAS if name not in (*UNIT_TABLES, *DICTIONARIES)]
 
 
@@ -22,19 +24,24 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a dataset's tables as views."""
-    connection = duckdb.connect()
-    for name in DATASET_TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    return connection
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB statement over a dataset's tables."""
+    with duckdb.connect(config={"threads": 4}) as connection:
+        for name in DATASET_TABLES:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        watchdog = Timer(SQL_TIMEOUT_SECONDS, connection.interrupt)
+        watchdog.start()
+        try:
+            cursor = connection.execute(sql)
+            return [column[0] for column in cursor.description], cursor.fetchall()
+        finally:
+            watchdog.cancel()
 
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
     """Compare a query's columns and rows with those of its DuckDB statement."""
-    with connect(data_dir) as connection:
-        cursor = connection.execute(statement(name))
-        assert result.columns == [column[0] for column in cursor.description]
-        actual, expected = bag(result), bag(cursor.fetchall())
+    columns, rows = run_sql(statement(name), data_dir)
+    assert result.columns == columns
+    actual, expected = bag(result), bag(rows)
     surplus, missing = list(actual - expected)[:5], list(expected - actual)[:5]
     assert not surplus and not missing, f"{name}: surplus {surplus}, missing {missing}"
