@@ -13,7 +13,7 @@ class Entry(NamedTuple):
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -22,8 +22,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The entries of a folder by name, without hidden ones. A missing folder has none."""
+def list_folder(spark: SparkSession, path: str, prefix: str = "") -> list[Entry]:
+    """A folder's entries that begin with `prefix`, or else all that aren't hidden, by name."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
@@ -31,9 +31,17 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     for status in file_system.listStatus(hadoop_path):
         location = status.getPath().toString()
         entries.append(Entry(location.rpartition("/")[2], location, status.isDirectory()))
+    if prefix:
+        return sorted(entry for entry in entries if entry.name.startswith(prefix))
     return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, hadoop_path = _resolve(spark, source)
+    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -44,6 +44,7 @@ def init_store(
     store.save_control("sync_state", state)
     if is_new:
         store.save_schema(schema)
+        run_together(store.spark, [partial(store.create_table, name) for name in store.layout])
     return store.control("schema")
 
 

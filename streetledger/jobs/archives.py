@@ -81,7 +81,7 @@ def archive_to_addresses(
     )
     table = RegionalTable(landing.spark, f"{folder}/addresses", addresses.schema)
     table.replace(addresses)
-    return table.read().select(addresses.columns)
+    return table.read()
 
 
 def reconcile_snapshot(

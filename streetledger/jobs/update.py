@@ -31,14 +31,18 @@ log = logging.getLogger(__name__)
 ARCHIVE_OF_REGION = ["region", "file_name"]
 
 
-def current_releases(landing: Landing, recorded: DataFrame) -> DataFrame:
-    """The recorded releases and the manifest's newer ones, with the archives now on hand."""
-    return pin(note_arrivals(new_versions(landing.manifest(), recorded), landing.file_names()))
+def current_releases(landing: Landing, recorded: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """The recorded releases and the manifest's newer ones, with the archives now on hand.
+
+    The manifest is the landing's own, unless one from another place is given.
+    """
+    listed = landing.manifest() if manifest is None else manifest
+    return pin(note_arrivals(new_versions(listed, recorded), landing.file_names()))
 
 
-def register_releases(store: Store, landing: Landing) -> DataFrame:
+def register_releases(store: Store, landing: Landing, manifest: DataFrame | None = None) -> DataFrame:
     """Save and return the store's `current_releases`."""
-    releases = current_releases(landing, store.releases())
+    releases = current_releases(landing, store.releases(), manifest)
     store.save_control("releases", releases)
     return releases
 
@@ -163,8 +167,10 @@ class PendingUpdate:
         if not regions:
             return
         if self.layout[name].is_regional:
-            merged = self.apply(name, store.read(name).where(F.col("region").isin(regions)))
-            store.regional(name).replace(merged.drop("from_version"), regions)
+            table = store.regional(name)
+            table.recover()
+            merged = self.apply(name, table.read().where(F.col("region").isin(regions)))
+            table.replace(merged.drop("from_version"), regions)
         else:
             store.write(name, self.apply(name, store.read(name)))
         log.info("%s: rewrote regions %s", name, regions)

@@ -8,7 +8,8 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions import levels
@@ -26,8 +27,6 @@ log = logging.getLogger(__name__)
 UNINFORMED = Scorer({INTERCEPT: 0.0})
 # House types are few, and each gets the indicator feature of its code modulo this number.
 TYPE_SLOTS = 16
-# Scores are compared to this many decimals when the quality is measured.
-QUALITY_DECIMALS = 4
 
 CHILDREN = {
     "apartments": levels.APARTMENT,
@@ -73,23 +72,6 @@ def building_features(registry: Registry, as_of: date) -> DataFrame:
     )
 
 
-def ranking_quality(scores: DataFrame) -> DataFrame:
-    """One row with `auc`, the share of pairs in which a marked building outscores an unmarked one.
-
-    It is computed from a histogram of fixed size.
-    """
-    histogram = scores.groupBy(F.round("score", QUALITY_DECIMALS).alias("score")).agg(
-        F.count_if("is_marked").alias("marked"), F.count_if(~F.col("is_marked")).alias("unmarked")
-    )
-    beaten = F.sum("unmarked").over(Window.orderBy("score")) - F.col("unmarked") / 2
-    n_pairs = F.sum("marked").cast("double") * F.sum("unmarked")
-    return histogram.withColumn("wins", F.col("marked") * beaten).agg(
-        F.sum("marked").alias("n_marked"),
-        F.sum("unmarked").alias("n_unmarked"),
-        F.try_divide(F.sum("wins"), n_pairs).alias("auc"),
-    )
-
-
 def predict_apartment_buildings(registry: Registry, as_of: date, folder: str) -> DataFrame:
     """Score every building. The two models and their `quality` are saved in the new `folder`."""
     examples = materialize(building_features(registry, as_of))
@@ -102,5 +84,8 @@ def predict_apartment_buildings(registry: Registry, as_of: date, folder: str) ->
     even, odd = run_together(spark, [partial(learn, 0, "even_regions"), partial(learn, 1, "odd_regions")])
     score = F.when(parity == 0, odd.probability()).otherwise(even.probability())
     scores = examples.select("objectid", "region", F.col("label").alias("is_marked"), score.alias("score"))
-    log.info("apartment buildings: %s", write_table(ranking_quality(scores), f"{folder}/quality").first())
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", metricName="areaUnderROC")
+    auc = evaluator.evaluate(scores.withColumn("label", F.col("is_marked").cast("double")))
+    write_table(spark.sql("SELECT :auc AS auc", {"auc": auc}), f"{folder}/quality")
+    log.info("a marked building outscores an unmarked one in %.1f%% of all pairs", 100 * auc)
     return scores

@@ -168,7 +168,7 @@ def learned_search_match(registry: Registry, searches: DataFrame, cutoff: date,
     spark = searches.sparkSession
     is_earlier = F.to_date("asked_at") < cutoff
     picks = searches.where(is_earlier).select("lookup_id", "picked_objectid").dropna()
-    later = searches.where(~is_earlier)
+    later = searches.where(~is_earlier).select("lookup_id", "query_text", "picked_objectid")
     vectors = materialize(search_vectors(registry))
 
     def match() -> DataFrame:

@@ -12,7 +12,7 @@ from streetledger.model import Registry
 from streetledger.operators import walks
 from streetledger.operators.labels import LABEL_COLUMNS, object_labels
 from streetledger.operators.objects import detailed_nodes, store_nodes, unplaced_objects
-from streetledger.plans.relational import changed_rows, skew_join
+from streetledger.plans.relational import changed_rows, look_up
 
 SEPARATOR = ", "
 ADDRESS_FOLD = walks.joined(SEPARATOR)
@@ -60,7 +60,7 @@ def format_addresses(
 
 def with_addresses(objects: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the `address` of each row's `objectid`."""
-    return skew_join(objects, addresses.select("objectid", "address"), "objectid", "left")
+    return look_up(objects, addresses.select("objectid", "address"), "objectid")
 
 
 def address_formats(registry: Registry, abbr: bool | None = True) -> DataFrame:
@@ -123,7 +123,7 @@ def address_lookups(calls: DataFrame, registry: Registry) -> DataFrame:
         .when(F.col("address").isNull(), "empty")
         .otherwise("ok")
     )
-    answered = skew_join(calls, address_parts(registry), "objectid", "left")
+    answered = look_up(calls, address_parts(registry), "objectid")
     answered = answered.withColumn("address", address)
     return answered.select(*calls.columns, "address", status.alias("status"))
 

@@ -81,13 +81,14 @@ def postcode_directory(registry: Registry, as_of: date) -> DataFrame:
         .groupBy(F.col("parentobjid").alias("place_id"), "postindex")
         .agg(F.count("*").alias("n_houses"))
     )
-    totals = counts.groupBy("place_id").agg(
+    totals = counts.groupBy(F.col("place_id").alias("objectid")).agg(
         F.sum("n_houses").alias("total"),
         F.min_by("postindex", F.struct(-F.col("n_houses"), "postindex")).alias("main"),
     )
-    addresses = walks.fold_chains(nodes, {"address": ADDRESS_FOLD})
-    addresses = addresses.selectExpr("objectid AS place_id", "address AS place_address")
-    return skew_join(counts, totals.join(addresses, "place_id"), "place_id").select(
+    parents = walks.fold_chains(nodes.where("is_parent"), {"address": ADDRESS_FOLD})
+    places = totals.join(parents, "objectid")
+    places = places.selectExpr("objectid AS place_id", "address AS place_address", "total", "main")
+    return skew_join(counts, places, "place_id").select(
         "place_id",
         "postindex",
         "place_address",

@@ -1,5 +1,7 @@
 """Weighted search tokens: of an object, of its whole address, and as an inverted index."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from streetledger.operators.objects import detailed_nodes, store_nodes
 from streetledger.plans.relational import changed_rows, skew_join
 from streetledger.plans.scratch import materialize, materialize_measured
 
+Normalizer = Callable[[Column], Column]
+
+
+def unchanged(tokens: Column) -> Column:
+    return tokens
+
 
 def _own_tokens(registry: Registry) -> DataFrame:
     """Every node with its own `tokens`. They are null if the node lacks what it is known by."""
@@ -33,16 +41,18 @@ def object_tokens(registry: Registry) -> DataFrame:
     return tokens.withColumn("pos", F.col("pos") + 1)
 
 
-def search_vectors(registry: Registry) -> DataFrame:
+def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> DataFrame:
     """Every node with its vector: its own tokens, then those of its ancestors in turn.
 
     A vector is the array `tokens` and the array `weights` of the same length; the first `n_own`
     entries are the node's own. A nameless node has a null vector and hides its ancestors from the
-    nodes beneath it. An endless chain gives a null vector too.
+    nodes beneath it. An endless chain gives a null vector too. `normalize` rewrites each
+    node's own array of tokens before its descendants inherit them.
     """
     # No real token is empty, so an empty one can mark the place of a nameless node in a chain.
     marked = F.coalesce("tokens", F.array(F.lit("")))
-    nodes = store_nodes(_own_tokens(registry), "region", "tokens").withColumns(
+    own = normalize(F.col("tokens")).alias("tokens")
+    nodes = store_nodes(_own_tokens(registry), "region", own).withColumns(
         {
             "n_own": F.array_size("tokens"),
             "tokens": marked,

@@ -30,6 +30,15 @@ def skew_join(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join `rows` to a much larger `table` that has one row per `key`.
+
+    The table is first cut down to the wanted keys. Spark pushes that cut below the joins and
+    expressions that compute the table, so the other rows are never built. `rows` is read twice.
+    """
+    return skew_join(rows, table.join(rows.select(key).distinct(), key, "left_semi"), key, "left")
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column | str = "id"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from streetledger.operators.records import record_text
 from streetledger.plans.relational import union_all
 from streetledger.plans.scratch import scratch_path
 from streetledger.queries import AS_OF
-from streetledger.queries.archives import SAMPLE_REGION
+from streetledger.queries.archives import SAMPLE_REGION, read_manifest
 from streetledger.sources.dataset import Dataset
 from streetledger.sources.store import Store
 
@@ -38,7 +38,8 @@ def init_store(spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_R
 def register_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the manifest's new releases, and show which archives have landed or are needed."""
     dataset = Dataset(spark, data_dir)
-    recorded = update.register_releases(_store_with_releases(dataset), dataset.restore_landing())
+    manifest = read_manifest(spark, data_dir)
+    recorded = update.register_releases(_store_with_releases(dataset), dataset.landing(), manifest)
     return releases.archive_availability(recorded).selectExpr(
         "version_id",
         "export_date",

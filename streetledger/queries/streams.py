@@ -30,14 +30,13 @@ def sync_stream(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> Da
 
 def _summary_table(dataset: Dataset, summarize: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
     landed = dataset.table("landed_files")
-    schema = summarize(landed).schema
-    table = RegionalTable(dataset.spark, scratch_path(dataset.spark, summarize.__name__), schema)
+    table = RegionalTable(dataset.spark, scratch_path(dataset.spark, summarize.__name__), summarize(landed).schema)
     replay(
         landed,
         "landed_at",
         lambda stream, checkpoint: monitors.keep_in_table(summarize(stream), table, [key], checkpoint),
     )
-    return table.read().select(schema.names)
+    return table.read()
 
 
 def stream_latest_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ SCAN_DDL = "record_no bigint, element string, attributes map<string, string>, is
 
 # The least and the most XML that one task parses, unless a single member is larger.
 MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 20, 128 << 20
+# Runs are assigned to tasks by hash, which evens out only if each task gets several.
+RUNS_PER_TASK = 8
 
 
 class Landing(ABC):
@@ -97,13 +99,26 @@ class ZipLanding(Landing):
         return listed.select("file_name", "member", "size", source.alias("source"))
 
     def scan(self, members: DataFrame) -> DataFrame:
-        """Neighbouring members are read together, in runs of about equal size."""
-        members, total = materialize_measured(members, size=F.sum("source.size"))
-        size, cores = total["size"] or 0, self.spark.sparkContext.defaultParallelism
-        task_bytes = min(max(size // cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
-        run = F.floor(F.col("source.offset") / (task_bytes // 4))
-        spread = members.repartition(max(size // task_bytes, 1), F.col("source.volume"), run)
-        return _scan(spread.sortWithinPartitions("source.volume", "source.offset"), archive_io.scan_zipped)
+        """Neighbouring members are read together, in runs of about equal size.
+
+        A compressed member can only be read from its start. So one that is too large for a task
+        is streamed by one, and its records are dealt out to many for all further work.
+        """
+        size = F.col("source.size")
+        members, sizes = materialize_measured(members, total=F.sum(size), largest=F.max(size))
+        total, cores = sizes["total"] or 0, self.spark.sparkContext.defaultParallelism
+        task_bytes = min(max(total // cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
+        n_tasks = max(total // task_bytes, 1)
+        run = F.floor(F.col("source.offset") * RUNS_PER_TASK / task_bytes)
+
+        def read(chosen: DataFrame) -> DataFrame:
+            runs = chosen.repartition(n_tasks, F.col("source.volume"), run)
+            return _scan(runs.sortWithinPartitions("source.volume", "source.offset"), archive_io.scan_zipped)
+
+        if (sizes["largest"] or 0) <= task_bytes:
+            return read(members)
+        dealt_out = read(members.where(size > task_bytes)).repartition(n_tasks, "record_no")
+        return read(members.where(size <= task_bytes)).union(dealt_out)
 
 
 class TableLanding(Landing):
@@ -115,7 +130,7 @@ class TableLanding(Landing):
     def __init__(self, landed_files: DataFrame):
         self.spark, self.rows = landed_files.sparkSession, landed_files
 
-    def _is_manifest(self):
+    def _is_manifest(self) -> Column:
         return (F.col("file_name") == MANIFEST_NAME) & (F.col("member") == "")
 
     def manifest(self) -> DataFrame:

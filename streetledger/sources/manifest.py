@@ -26,7 +26,9 @@ def parse_manifest(texts: DataFrame) -> DataFrame:
     first counts. Dates are `dd.MM.yyyy` or ISO. Text that is no JSON array lists nothing.
     """
     text = F.regexp_replace("value", r"\A\uFEFF", "")
-    entries = F.when(F.json_array_length(text) > 0, F.from_json(text, "array<string>", STRICT_JSON))
+    # The parser stops after the first value. Inside another array, trailing rubbish shows up too.
+    is_json = F.json_array_length(F.format_string("[%s, 0]", text)) == 2
+    entries = F.when(is_json, F.from_json(text, "array<string>", STRICT_JSON))
     iso_date = F.regexp_replace("entry.Date", r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
     return (
         texts.select(F.posexplode(entries).alias("position", "json"))

@@ -11,6 +11,13 @@ from streetledger import files
 from streetledger.plans.relational import skew_join
 from streetledger.plans.scratch import materialize
 
+# Where Spark keeps the new files of a dynamic overwrite until it swaps them in.
+STAGING_PREFIX = ".spark-staging-"
+
+
+def _regions_in(spark: SparkSession, folder: str) -> set[int]:
+    return {int(entry.name.partition("=")[2]) for entry in files.list_folder(spark, folder, "region=")}
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that Spark knows to be empty."""
@@ -34,18 +41,30 @@ class RegionalTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType
 
     def regions(self) -> set[int]:
         """The regions that have a folder."""
-        names = [entry.name for entry in files.list_folder(self.spark, self.path)]
-        return {int(name.removeprefix("region=")) for name in names if name.startswith("region=")}
+        return _regions_in(self.spark, self.path)
+
+    def create(self) -> None:
+        """Give a table without files an empty one, from which any reader can take the schema."""
+        if not self.regions():
+            self._write_no_rows(0)
+
+    def recover(self) -> None:
+        """Finish the swap of a job that died between removing a region and moving in the new one."""
+        present = self.regions()
+        for staging in files.list_folder(self.spark, self.path, prefix=STAGING_PREFIX):
+            for region in _regions_in(self.spark, staging.path) - present:
+                files.rename(self.spark, f"{staging.path}/region={region}", f"{self.path}/region={region}")
+                present.add(region)
 
     def read(self) -> DataFrame:
         """The table as it is now. It has no rows before it is first written."""
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def replace(self, rows: DataFrame, regions: Collection[int] | None = None) -> int:
         """Make `rows` the contents of `regions`, by default of all, and return their number.
@@ -64,13 +83,19 @@ class RegionalTable:
             .parquet(self.path, mode="overwrite", partitionBy="region")
         )
         self.clear(stale - set(written.get["regions"]))
+        if not written.get["n"]:
+            self.create()
         return written.get["n"]
 
     def clear(self, regions: Collection[int]) -> None:
         """Overwrite regions with no rows, which a dynamic overwrite would leave as they are."""
-        for region in self.regions() & set(regions) if regions else ():
-            nothing = no_rows(self.spark, self.schema).drop("region")
-            nothing.write.parquet(f"{self.path}/region={region}", mode="overwrite")
+        for region in regions:
+            if files.exists(self.spark, f"{self.path}/region={region}"):
+                self._write_no_rows(region)
+
+    def _write_no_rows(self, region: int) -> None:
+        nothing = no_rows(self.spark, self.schema).drop("region")
+        nothing.write.parquet(f"{self.path}/region={region:d}", mode="overwrite")
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Upsert the rows of `changes` by region and `keys`, or drop those with `is_deleted` set.
@@ -81,6 +106,7 @@ class RegionalTable:
         touched = [row.region for row in changes.select("region").distinct().collect()]
         if not touched:
             return
+        self.recover()
         current = self.read().where(F.col("region").isin(touched))
         kept = skew_join(current, changes.select("region", *keys), [*keys, "region"], "left_anti")
         if "is_deleted" in changes.columns:

@@ -129,7 +129,7 @@ class Store:
         return layout_of(self.control("schema"))
 
     def save_schema(self, schema: DataFrame) -> None:
-        """Create the tables that the store lacks, empty, and save the schema."""
+        """Make the folders of the schema's tables, and save the schema."""
         self.layout = layout_of(schema)
         for name in self.layout:
             files.make_folder(self.spark, self._path(name))
@@ -138,9 +138,16 @@ class Store:
     def _path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def create_table(self, name: str) -> None:
+        """Write a table that has no files yet as an empty one."""
+        if self.layout[name].is_regional:
+            self.regional(name).create()
+        elif not files.list_folder(self.spark, self._path(name)):
+            no_rows(self.spark, self.layout[name].ddl).write.parquet(self._path(name), mode="append")
+
     def regional(self, name: str) -> RegionalTable:
         """A regional table, for reading or for replacing regions."""
-        return RegionalTable(self.spark, self._path(name), self.layout[name].ddl)
+        return RegionalTable(self.spark, self._path(name), StructType.fromDDL(self.layout[name].ddl))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. A standard table that the schema lacks is empty."""

@@ -9,7 +9,7 @@ from streetledger.operators.addresses import node_addresses
 from streetledger.operators.objects import active_nodes, registered_objects
 from streetledger.operators.scope import mark_catalog, nodes_in_scope
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.relational import skew_join
+from streetledger.plans.relational import look_up
 from streetledger.plans.scratch import materialize
 
 ANSWERS_DDL = "lookup_id bigint, objectid bigint, objectguid string, address string, in_scope boolean"
@@ -42,8 +42,7 @@ def answer_lookups(lookups: DataFrame, directory: DataFrame, path: str, checkpoi
 
     def answer(calls: DataFrame, batch_id: int) -> None:
         calls = materialize(calls, session=directory.sparkSession)
-        asked = skew_join(directory, calls.select("objectid").distinct(), "objectid", "left_semi")
-        answers = skew_join(calls, asked, "objectid", "left").fillna({"in_scope": False})
+        answers = look_up(calls, directory, "objectid").fillna({"in_scope": False})
         (
             answers.withColumn("batch", F.lit(batch_id))
             .write.option("partitionOverwriteMode", "dynamic")

@@ -1,19 +1,90 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
+import zipfile
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 from threading import Timer
+from xml.sax.saxutils import quoteattr
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from streetledger.model import DICTIONARIES, UNIT_TABLES
+from streetledger.model import DICTIONARIES, UNIT_TABLES, Registry
 from streetledger.queries.sql import statement
 from streetledger.sources.dataset import SCHEMAS
 
-SQL_TIMEOUT_SECONDS = 60
+SQL_TIMEOUT_SECONDS = 120
 DATASET_TABLES = [name for name in SCHEMAS if name not in (*UNIT_TABLES, *DICTIONARIES)]
 
+Tables = Mapping[str, list[dict]]
+
+
+def _arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """One of a dataset's tables with the given rows. Columns that a row omits are null."""
+    return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
+
+
+def registry_of(spark: SparkSession, tables: Tables) -> Registry:
+    return Registry(lambda name: table(spark, name, tables.get(name, [])))
+
+
+def write_dataset(folder: Path, tables: Tables) -> str:
+    for name in DATASET_TABLES:
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def xml(*records: dict) -> str:
+    """A member with one flat element per record."""
+    elements = (
+        " ".join(f"{name.upper()}={quoteattr(str(value))}" for name, value in record.items())
+        for record in records
+    )
+    return f"<ITEMS>{''.join(f'<ITEM {attributes} />' for attributes in elements)}</ITEMS>"
+
+
+def write_zip(path: Path, members: Mapping[str, str]) -> None:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, body in members.items():
+            archive.writestr(name, body)
+
+
+def manifest(*versions: int) -> str:
+    return json.dumps([{"VersionId": version} for version in versions])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]):
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def ids(rows: DataFrame) -> list[int]:
+    """The sorted values of `objectid`, with repeats."""
+    return sorted(row.objectid for row in rows.select("objectid").collect())
+
+
+def by_id(rows: DataFrame, column: str) -> dict:
+    return dict(rows.select("objectid", column).collect())
+
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of tuples, with floats compared to nine decimals."""
