@@ -54,7 +54,7 @@ class Commands:
         return catalog, self.args.serving, self.args.as_of or date.today()
 
     def init(self) -> DataFrame:
-        """Set up a store with the schema that a sample region of the newest full archive implies."""
+        """Set up a store with the schema of a sample region of the newest full archive."""
         return admin.init_store(self.store, self.landing, self.args.region, self.args.skip)
 
     def releases(self) -> DataFrame:
@@ -107,7 +107,9 @@ class Commands:
     def addresses(self) -> None:
         """Write the addresses of a full archive, without a store."""
         args = self.args
-        archives.archive_to_addresses(self.landing, [args.archive], args.out, args.hierarchy, args.skip)
+        archives.archive_to_addresses(
+            self.landing, [args.archive], args.out, args.hierarchy, args.skip
+        )
 
 
 COMMAND_OPTIONS: dict[Callable, str] = {

@@ -30,11 +30,12 @@ def sample_schema(
 def init_store(
     store: Store, landing: Landing, sample_region: int, skip: Sequence[str] = DEFAULT_SKIP
 ) -> DataFrame:
-    """Set up a store with the tables of `sample_schema`, subscribe the dictionaries, return the schema.
+    """Set up a store with the tables of `sample_schema`, and return that schema.
 
-    Choose a large sample region, as an attribute that it lacks is a fault in any other. Running
-    this again changes nothing unless the schema comes out different, as when the publisher has
-    changed the format. Then all regions are marked as never loaded, and the next update reloads them.
+    The dictionaries are subscribed at once. Choose a large sample region, as an attribute that it
+    lacks is a fault in any other. Running this again changes nothing unless the schema comes out
+    different, as when the publisher has changed the format. Then all regions are marked as never
+    loaded, and the next update reloads them.
     """
     schema = sample_schema(landing, register_releases(store, landing), sample_region, skip)
     state = subscribe(store.sync_state(), DICTIONARY_REGION)
@@ -77,4 +78,6 @@ def compact_store(store: Store, read: Callable[[str], DataFrame] | None = None)
     The rows are the store's own, unless `read` supplies those of another copy by table name.
     """
     read = read or store.read
-    run_together(store.spark, [partial(store.write, name, read(name).distinct()) for name in store.layout])
+    run_together(
+        store.spark, [partial(store.write, name, read(name).distinct()) for name in store.layout]
+    )

@@ -88,14 +88,20 @@ def reconcile_snapshot(
     landing: Landing, archives: Collection[str], registry: Registry, sync_state: DataFrame
 ) -> DataFrame:
     """The keys on which loaded regions disagree with a full archive that holds those regions."""
-    loaded = sync_state.where(F.col("version_sync").isNotNull() & (F.col("region") > DICTIONARY_REGION))
+    loaded = sync_state.where(
+        F.col("version_sync").isNotNull() & (F.col("region") > DICTIONARY_REGION)
+    )
     snapshot = Snapshot.read(landing, archives, regions=[row.region for row in loaded.collect()])
     shared = [row.region for row in snapshot.staged.select("region").distinct().collect()]
     is_shared = F.col("region").isin(shared)
-    return reconcile(lambda name: registry.source_table(name).where(is_shared), snapshot.source_table)
+    return reconcile(
+        lambda name: registry.source_table(name).where(is_shared), snapshot.source_table
+    )
 
 
-def export_region(landing: Landing, archives: Collection[str], region: int, folder: str) -> DataFrame:
+def export_region(
+    landing: Landing, archives: Collection[str], region: int, folder: str
+) -> DataFrame:
     """Write one region of an archive into a new folder as text, one XML record per line.
 
     That makes it readable by line-based tools. Each table gets a subfolder, and none is skipped.

@@ -26,7 +26,9 @@ def publish(rows: DataFrame, path: str, unique: str | None = "objectid") -> Regi
     return table
 
 
-def refresh_serving(registry: Registry, catalog: DataFrame, folder: str, as_of: date) -> dict[str, DataFrame]:
+def refresh_serving(
+    registry: Registry, catalog: DataFrame, folder: str, as_of: date
+) -> dict[str, DataFrame]:
     """Recompute the seven serving tables in `folder` and return them by name.
 
     The main table is written first, and the other six are derived from what was written.
@@ -60,7 +62,7 @@ def update_and_refresh(
     as_of: date,
     report_folder: str | None = None,
 ) -> bool:
-    """The nightly job: update the store, then refresh the serving tables if anything was applied."""
+    """The nightly job: update the store, then refresh the serving tables if it has moved on."""
     update_store(store, landing, report_folder=report_folder)
     return refresh_if_stale(store, catalog, folder, as_of)
 
@@ -74,7 +76,9 @@ def serving_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_serving_changes(table: RegionalTable, changes: DataFrame) -> None:
     """Apply `serving_changes` to a published table."""
-    table.merge(changes.withColumn("is_deleted", F.col("change") == "delete").drop("change"), ["objectid"])
+    table.merge(
+        changes.withColumn("is_deleted", F.col("change") == "delete").drop("change"), ["objectid"]
+    )
 
 
 def merge_index_changes(table: RegionalTable, changes: DataFrame) -> None:

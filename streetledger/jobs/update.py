@@ -31,7 +31,9 @@ log = logging.getLogger(__name__)
 ARCHIVE_OF_REGION = ["region", "file_name"]
 
 
-def current_releases(landing: Landing, recorded: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+def current_releases(
+    landing: Landing, recorded: DataFrame, manifest: DataFrame | None = None
+) -> DataFrame:
     """The recorded releases and the manifest's newer ones, with the archives now on hand.
 
     The manifest is the landing's own, unless one from another place is given.
@@ -40,14 +42,18 @@ def current_releases(landing: Landing, recorded: DataFrame, manifest: DataFrame
     return pin(note_arrivals(new_versions(listed, recorded), landing.file_names()))
 
 
-def register_releases(store: Store, landing: Landing, manifest: DataFrame | None = None) -> DataFrame:
+def register_releases(
+    store: Store, landing: Landing, manifest: DataFrame | None = None
+) -> DataFrame:
     """Save and return the store's `current_releases`."""
     releases = current_releases(landing, store.releases(), manifest)
     store.save_control("releases", releases)
     return releases
 
 
-def _due_members(landing: Landing, due: DataFrame, layout: Layout, skip: Sequence[str]) -> DataFrame:
+def _due_members(
+    landing: Landing, due: DataFrame, layout: Layout, skip: Sequence[str]
+) -> DataFrame:
     """The selected members that regions reach before their first missing archive."""
     reachable = pin(sync.sync_plan(sync.mark_obstacles(due)).select(ARCHIVE_OF_REGION))
     archives = {row.file_name for row in reachable.collect()}
@@ -56,7 +62,10 @@ def _due_members(landing: Landing, due: DataFrame, layout: Layout, skip: Sequenc
 
 
 def plan_update(
-    landing: Landing, due: DataFrame, layout: Layout = STANDARD_LAYOUT, skip: Sequence[str] = DEFAULT_SKIP
+    landing: Landing,
+    due: DataFrame,
+    layout: Layout = STANDARD_LAYOUT,
+    skip: Sequence[str] = DEFAULT_SKIP,
 ) -> DataFrame:
     """A dry run: validate the `due` archives and mark the steps that an update would apply."""
     due = pin(due)
@@ -100,7 +109,9 @@ class PendingUpdate:
         )
         steps = pin(sync.mark_obstacles(due, shipments.where("is_faulty")))
         applied = shipments.join(sync.sync_plan(steps), ARCHIVE_OF_REGION, "left_semi")
-        skipped = members.where(~F.col("is_kept")).select("file_name", "member", "region", "table_name")
+        skipped = members.where(~F.col("is_kept")).select(
+            "file_name", "member", "region", "table_name"
+        )
         return cls(layout, steps, applied.drop("is_faulty"), staged, skipped)
 
     @cached_property
@@ -139,7 +150,9 @@ class PendingUpdate:
         shipments = [row for row in self._shipments if row.table_name == name]
         if not self.layout[name].is_regional:
             return sorted({row.region for row in shipments})
-        return sorted({*self._reloaded_regions, *(row.region for row in shipments if row.n_records)})
+        return sorted(
+            {*self._reloaded_regions, *(row.region for row in shipments if row.n_records)}
+        )
 
     def apply(self, name: str, current: DataFrame) -> DataFrame:
         """A table after the update. `from_version` names the delta or dictionary of a new row."""
@@ -147,14 +160,18 @@ class PendingUpdate:
         if table.is_regional:
             deltas = self._records(name, "delta", "version_id")
             return replay_deltas(self._after_full_loads(name, current), deltas, table.key)
-        newest = max((row.version_id for row in self._shipments if row.table_name == name), default=None)
+        newest = max(
+            (row.version_id for row in self._shipments if row.table_name == name), default=None
+        )
         if newest is not None:
             current = conform_records(self.staged.where(F.col("version_id") == newest), table)
         return current.withColumn("from_version", F.lit(newest).cast("bigint"))
 
     def preview(self, registry: Registry) -> Registry:
         """The registry as it will be after the update, without writing anything."""
-        return Registry.from_source_tables(lambda name: self.apply(name, registry.source_table(name)))
+        return Registry.from_source_tables(
+            lambda name: self.apply(name, registry.source_table(name))
+        )
 
     def change_feed(self, objects: DataFrame) -> DataFrame:
         """Which of the registry's `objects` each delta creates, retires, revives or changes."""
@@ -204,7 +221,11 @@ def stage_update(
 
 def commit_update(store: Store, update: PendingUpdate, report_folder: str | None = None) -> None:
     """Write all tables and the reports, and only then move the watermarks."""
-    jobs = [partial(update.write_table, store, name) for name in update.layout if update.touched_regions(name)]
+    jobs = [
+        partial(update.write_table, store, name)
+        for name in update.layout
+        if update.touched_regions(name)
+    ]
     if report_folder:
         reports = update.reports().items()
         jobs += [partial(write_table, rows, f"{report_folder}/{name}") for name, rows in reports]
@@ -212,7 +233,9 @@ def commit_update(store: Store, update: PendingUpdate, report_folder: str | None
     watermarks = pin(sync.advance_watermarks(store.sync_state(), update.steps))
     store.save_control("sync_state", watermarks.withColumnRenamed("version_after", "version_sync"))
     for row in watermarks.where(F.col("reason").isNotNull()).collect():
-        log.warning("region %s waits at release %s: archive %s", row.region, row.blocked_at, row.reason)
+        log.warning(
+            "region %s waits at release %s: archive %s", row.region, row.blocked_at, row.reason
+        )
 
 
 def update_store(
@@ -228,7 +251,9 @@ def update_store(
     return update
 
 
-def load_snapshot(store: Store, landing: Landing, report_folder: str | None = None) -> PendingUpdate:
+def load_snapshot(
+    store: Store, landing: Landing, report_folder: str | None = None
+) -> PendingUpdate:
     """Only load the regions that were never loaded, from the newest full archive."""
     update = stage_update(store, landing, full_only=True)
     commit_update(store, update, report_folder)

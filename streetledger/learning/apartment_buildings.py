@@ -43,7 +43,9 @@ def _magnitude(count: str) -> Column:
 
 def building_features(registry: Registry, as_of: date) -> DataFrame:
     """Each building's `objectid`, `region` and `label`, followed by its features."""
-    nodes = materialize(active_nodes(registry).select("objectid", "parentobjid", "levelid", "region"))
+    nodes = materialize(
+        active_nodes(registry).select("objectid", "parentobjid", "levelid", "region")
+    )
     children = nodes.groupBy("parentobjid").agg(
         *[F.count_if(F.col("levelid") == level).alias(name) for name, level in CHILDREN.items()]
     )
@@ -63,7 +65,9 @@ def building_features(registry: Registry, as_of: date) -> DataFrame:
         **{f"{name}_beside": _magnitude(name) for name in ("houses", "plots")},
         **{f"type_{slot}": type_slot.eqNullSafe(slot) for slot in range(TYPE_SLOTS)},
     }
-    surrounded = skew_join(buildings, children.select("parentobjid", "houses", "plots"), "parentobjid", "left")
+    surrounded = skew_join(
+        buildings, children.select("parentobjid", "houses", "plots"), "parentobjid", "left"
+    )
     return surrounded.select(
         "objectid",
         "region",
@@ -75,15 +79,23 @@ def building_features(registry: Registry, as_of: date) -> DataFrame:
 def predict_apartment_buildings(registry: Registry, as_of: date, folder: str) -> DataFrame:
     """Score every building. The two models and their `quality` are saved in the new `folder`."""
     examples = materialize(building_features(registry, as_of))
-    spark, features, parity = examples.sparkSession, examples.columns[3:], F.pmod("region", F.lit(2))
+    spark, features, parity = examples.sparkSession, examples.columns[3:], F.pmod(
+        "region", F.lit(2)
+    )
 
     def learn(remainder: int, name: str) -> Scorer:
-        Scorer.fit(examples.where(parity == remainder), features, UNINFORMED).save(spark, f"{folder}/{name}")
+        Scorer.fit(examples.where(parity == remainder), features, UNINFORMED).save(
+            spark, f"{folder}/{name}"
+        )
         return Scorer.load(spark, f"{folder}/{name}")
 
-    even, odd = run_together(spark, [partial(learn, 0, "even_regions"), partial(learn, 1, "odd_regions")])
+    even, odd = run_together(
+        spark, [partial(learn, 0, "even_regions"), partial(learn, 1, "odd_regions")]
+    )
     score = F.when(parity == 0, odd.probability()).otherwise(even.probability())
-    scores = examples.select("objectid", "region", F.col("label").alias("is_marked"), score.alias("score"))
+    scores = examples.select(
+        "objectid", "region", F.col("label").alias("is_marked"), score.alias("score")
+    )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", metricName="areaUnderROC")
     auc = evaluator.evaluate(scores.withColumn("label", F.col("is_marked").cast("double")))
     write_table(spark.sql("SELECT :auc AS auc", {"auc": auc}), f"{folder}/quality")

@@ -24,7 +24,11 @@ class Scorer:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], fallback: "Scorer", weight: Column | None = None
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        fallback: "Scorer",
+        weight: Column | None = None,
     ) -> "Scorer":
         """Learn the boolean column `label`. Without both of its values, return `fallback`.
 
@@ -38,10 +42,19 @@ class Scorer:
         )
         if len(seen["labels"]) < 2:
             return fallback
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(merged)
-        trainer = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
+        assembled = VectorAssembler(
+            inputCols=list(features), outputCol="features"
+        ).transform(merged)
+        trainer = LogisticRegression(
+            weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
+        )
         model = trainer.fit(assembled)
-        return cls({INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))})
+        return cls(
+            {
+                INTERCEPT: model.intercept,
+                **dict(zip(features, model.coefficients.toArray().tolist())),
+            }
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights as a new table of `feature` and `weight`."""

@@ -17,7 +17,12 @@ from streetledger.functions.text import tokenize
 from streetledger.learning.scorer import INTERCEPT, Scorer
 from streetledger.model import Registry
 from streetledger.operators.labels import TYPE_CODES
-from streetledger.operators.search import completions, corrections, distinct_queries, search_addresses
+from streetledger.operators.search import (
+    completions,
+    corrections,
+    distinct_queries,
+    search_addresses,
+)
 from streetledger.operators.vectors import postings, search_vectors, vocabulary
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import skew_join
@@ -33,7 +38,9 @@ UNTRAINED = Scorer({INTERCEPT: 1.0, "n_missing": -4.0, "n_surplus": -0.5, "is_la
 def _type_tokens(type_words: DataFrame) -> DataFrame:
     dictionaries = ["addr_obj_types", *[name for _, name in TYPE_CODES.values()]]
     entries = type_words.where(F.col("source_table").isin(dictionaries))
-    return entries.select(F.explode(tokenize(F.concat_ws(" ", "shortname", "name"))).alias("term")).distinct()
+    return entries.select(
+        F.explode(tokenize(F.concat_ws(" ", "shortname", "name"))).alias("term")
+    ).distinct()
 
 
 def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) -> DataFrame:
@@ -42,17 +49,23 @@ def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) ->
     A reading has the tokens that it `fits` and may have a `prefix`. `words` is the vocabulary.
     """
     typed = searches.select("lookup_id", tokenize(F.col("query_text")).alias("typed"))
-    terms = typed.select("lookup_id", F.size("typed").alias("n"), F.posexplode("typed").alias("index", "term"))
+    terms = typed.select(
+        "lookup_id", F.size("typed").alias("n"), F.posexplode("typed").alias("index", "term")
+    )
     terms = skew_join(terms, _type_tokens(type_words), "term", "left_anti")
     terms = materialize(skew_join(terms, words.withColumnRenamed("token", "term"), "term", "left"))
 
     exact = terms.where(F.col("n_objects").isNotNull()).withColumn("fit", F.col("term"))
     unknown = terms.where(F.col("n_objects").isNull()).drop("n_objects")
-    corrected = skew_join(unknown, corrections(unknown, words).withColumnRenamed("token", "fit"), "term")
+    corrected = skew_join(
+        unknown, corrections(unknown, words).withColumnRenamed("token", "fit"), "term"
+    )
     last = unknown.where(F.col("index") == F.col("n") - 1).withColumn("prefix", F.col("term"))
     last = last.where(~F.col("prefix").rlike(r"\p{N}"))
     reach = completions(last, words).groupBy("prefix").agg(F.sum("n_objects").alias("n_objects"))
-    reading = F.struct(F.sort_array(F.collect_set("fit")).alias("fits"), F.max("prefix").alias("prefix"))
+    reading = F.struct(
+        F.sort_array(F.collect_set("fit")).alias("fits"), F.max("prefix").alias("prefix")
+    )
     return (
         exact.unionByName(corrected)
         .unionByName(skew_join(last, reach, "prefix"), allowMissingColumns=True)
@@ -67,7 +80,9 @@ def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) ->
 
 
 def _fits(reading: Column, token: Column) -> Column:
-    return F.array_contains(reading["fits"], token) | token.startswith(reading["prefix"]).eqNullSafe(True)
+    return F.array_contains(
+        reading["fits"], token
+    ) | token.startswith(reading["prefix"]).eqNullSafe(True)
 
 
 def _features() -> dict[str, Column]:
@@ -106,20 +121,29 @@ def _features() -> dict[str, Column]:
 def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
     """One row per `query_id` and candidate `objectid`, followed by the features of that pair."""
     unfinished = queries.withColumn("prefix", F.col("rarest.prefix"))
-    completed = skew_join(unfinished, completions(unfinished, words), "prefix").select(*queries.columns, "token")
+    completed = skew_join(unfinished, completions(unfinished, words), "prefix").select(
+        *queries.columns, "token"
+    )
     probes = queries.withColumn("token", F.explode("rarest.fits")).unionByName(completed).distinct()
     probes = probes.withColumns(
-        {"mentioned": F.flatten("readings.fits"), "prefix": F.try_element_at("readings.prefix", F.lit(-1))}
+        {
+            "mentioned": F.flatten("readings.fits"),
+            "prefix": F.try_element_at("readings.prefix", F.lit(-1)),
+        }
     )
 
     def is_mentioned(token: Column) -> Column:
-        return F.array_contains("mentioned", token) | token.startswith(F.col("prefix")).eqNullSafe(True)
+        return F.array_contains(
+            "mentioned", token
+        ) | token.startswith(F.col("prefix")).eqNullSafe(True)
 
     own = F.slice("tokens", 1, F.col("n_own"))
     names_itself = F.when(F.col("prefix").isNull(), F.arrays_overlap(own, "mentioned"))
     # An object with two tokens that fit the rarest word is met twice; the first token keeps it.
     first_fit = F.get(F.filter("tokens", lambda token: _fits(F.col("rarest"), token)), 0)
-    omitted = F.zip_with("tokens", "weights", lambda t, weight: F.when(is_mentioned(t), "").otherwise(weight))
+    omitted = F.zip_with(
+        "tokens", "weights", lambda t, weight: F.when(is_mentioned(t), "").otherwise(weight)
+    )
     return (
         skew_join(postings(vectors), materialize(probes), "token")
         .where(names_itself.otherwise(F.exists(own, is_mentioned)) & (F.col("token") == first_fit))
@@ -130,7 +154,9 @@ def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> Data
 
 def train(pairs: DataFrame, picks: DataFrame) -> Scorer:
     """Learn from candidate `pairs` and the `picked_objectid` of earlier lookups per `query_id`."""
-    chosen = picks.groupBy("query_id", F.col("picked_objectid").alias("objectid")).agg(F.count("*").alias("yes"))
+    chosen = picks.groupBy("query_id", F.col("picked_objectid").alias("objectid")).agg(
+        F.count("*").alias("yes")
+    )
     asked = picks.groupBy("query_id").agg(F.count("*").alias("asked"))
     votes = skew_join(pairs, asked, "query_id").join(chosen, ["query_id", "objectid"], "left")
     features = pairs.columns[2:]
@@ -149,18 +175,24 @@ def predict(pairs: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def hit_rates(searches: DataFrame, **answers: DataFrame) -> DataFrame:
-    """One row: the share of picks that each named table of `lookup_id` and `objectid` gets right."""
+    """The share of picks that each named table of `lookup_id` and `objectid` gets right."""
     picks = searches.where(F.col("picked_objectid").isNotNull())
     for name, answer in answers.items():
-        picks = picks.join(answer.select("lookup_id", F.col("objectid").alias(name)), "lookup_id", "left")
+        picks = picks.join(
+            answer.select("lookup_id", F.col("objectid").alias(name)), "lookup_id", "left"
+        )
     rates = [
-        F.avg(F.col(name).eqNullSafe(F.col("picked_objectid")).cast("int")).alias(f"{name}_hit_rate")
+        F.avg(F.col(name).eqNullSafe(F.col("picked_objectid")).cast("int")).alias(
+            f"{name}_hit_rate"
+        )
         for name in answers
     ]
     return picks.agg(F.count("*").alias("n_picks"), *rates)
 
 
-def learned_search_match(registry: Registry, searches: DataFrame, cutoff: date, folder: str) -> DataFrame:
+def learned_search_match(
+    registry: Registry, searches: DataFrame, cutoff: date, folder: str
+) -> DataFrame:
     """Learn from the searches before `cutoff` and propose an object for each later one.
 
     The `model` is saved in the new `folder`, and so is its `quality` beside that of plain search.
@@ -182,7 +214,9 @@ def learned_search_match(registry: Registry, searches: DataFrame, cutoff: date,
         matches = skew_join(later.join(texts, "lookup_id", "left"), best, "query_id", "left")
         return materialize(matches.select("lookup_id", "objectid", "confidence"))
 
-    matches, plain = run_together(spark, [match, lambda: materialize(search_addresses(vectors, later, k=1))])
+    matches, plain = run_together(
+        spark, [match, lambda: materialize(search_addresses(vectors, later, k=1))]
+    )
     quality = write_table(hit_rates(later, learned=matches, plain=plain), f"{folder}/quality")
     log.info("search match: %s", quality.first())
     return matches

@@ -88,7 +88,9 @@ def address_parts(registry: Registry) -> DataFrame:
     nodes = object_labels(detailed_nodes(registry), registry.type_words)
     nodes = store_nodes(nodes, *LABEL_COLUMNS.values()).withColumn("chain", F.array(part))
     parts = F.struct(part.alias("own"), F.reverse("chain").alias("chain"))
-    return walks.fold_chains(nodes, {"chain": walks.listed}).select("objectid", parts.alias("parts"))
+    return walks.fold_chains(nodes, {"chain": walks.listed}).select(
+        "objectid", parts.alias("parts")
+    )
 
 
 def render_sql(parts: str, address_format: str, abbr: str) -> str:
@@ -97,7 +99,8 @@ def render_sql(parts: str, address_format: str, abbr: str) -> str:
     The arguments are SQL expressions too, so that queries and SQL functions share this text.
     """
     hidden = ", ".join(
-        f"{code}, array({', '.join(map(str, levels.hidden_levels(code)))})" for code in levels.FORMATS
+        f"{code}, array({', '.join(map(str, levels.hidden_levels(code)))})"
+        for code in levels.FORMATS
     )
     members = f"IF({address_format} = {levels.OWN_FORMAT}, array({parts}.own), {parts}.chain)"
     label = f"""

@@ -36,17 +36,23 @@ def check_constraints(
     scope = materialize(nodes_in_scope(mark_catalog(active_nodes(registry), catalog, "objectguid")))
     scope = scope.withColumn("source_table", levels.detail_table(F.col("levelid")))
     parents = active_records(registry.edges).select("objectid", "parentobjid").distinct()
-    details = active_details(registry).groupBy("objectid", "source_table").agg(F.count("*").alias("n"))
+    details = active_details(registry).groupBy("objectid", "source_table").agg(
+        F.count("*").alias("n")
+    )
     details = details.where(F.col("n") > 1).join(scope, ["objectid", "source_table"], "left_semi")
     watermarks = sync_state.selectExpr("version_sync AS version_id").dropna()
     violations = {
         "one_parent": repeated_keys(parents, "objectid").join(scope, "objectid", "left_semi"),
         "one_detail": details.drop("source_table"),
         "unique_guid": repeated_keys(scope, "objectguid"),
-        "known_version": watermarks.join(releases, "version_id", "left_anti").groupBy("version_id").count(),
+        "known_version": watermarks.join(
+            releases, "version_id", "left_anti"
+        ).groupBy("version_id").count(),
     }
     return union_all(
-        rows.toDF("value", "n").select(F.lit(rule).alias("rule"), F.col("value").cast("string"), "n")
+        rows.toDF("value", "n").select(
+            F.lit(rule).alias("rule"), F.col("value").cast("string"), "n"
+        )
         for rule, rows in violations.items()
     )
 
@@ -62,7 +68,9 @@ def integrity_audit(registry: Registry) -> DataFrame:
         )
     )
     tables = registry.edges, registry.places, registry.houses, registry.units, registry.params
-    mentioned = union_all(table.select("objectid") for table in (registry.objects, *tables)).distinct()
+    mentioned = union_all(
+        table.select("objectid") for table in (registry.objects, *tables)
+    ).distinct()
     entries = registered_objects(registry.objects)
     facts = mentioned.join(entries, "objectid", "left").join(links, "objectid", "left")
     known_parents = entries.selectExpr("objectid AS parentobjid", "region AS parent_region")

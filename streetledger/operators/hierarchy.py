@@ -66,12 +66,16 @@ def objects_under_name(registry: Registry, name: str) -> DataFrame:
     named = registry.places.where(F.col("name") == name)
     named = named.selectExpr("objectid AS parentobjid").distinct()
     children = skew_join(active_records(registry.edges), named, "parentobjid", "left_semi")
-    return walks.walk_down(children.selectExpr("0 AS seed", "objectid"), registry.edges).drop("seed")
+    return walks.walk_down(
+        children.selectExpr("0 AS seed", "objectid"), registry.edges
+    ).drop("seed")
 
 
 def hierarchy_closure(nodes: DataFrame) -> DataFrame:
     """One row per node and member of its chain, itself included. Endless chains give none."""
-    member = F.struct(F.col("objectid").alias("ancestor_id"), F.col("levelid").alias("ancestor_level"))
+    member = F.struct(
+        F.col("objectid").alias("ancestor_id"), F.col("levelid").alias("ancestor_level")
+    )
     nodes = store_nodes(nodes)
     chains = walks.fold_chains(nodes.withColumn("chain", F.array(member)), {"chain": walks.listed})
     members = chains.select("objectid", F.posexplode("chain").alias("distance", "member"))

@@ -14,7 +14,9 @@ def object_history(places: DataFrame, objectids: DataFrame) -> DataFrame:
     unchanged = ("typename", "level", "previd", "nextid", "startdate", "enddate")
     records = (
         skew_join(places, objectids.select("objectid").distinct(), "objectid", "left_semi")
-        .select("id", "objectid", "name", *unchanged, status.otherwise("superseded").alias("status"))
+        .select(
+            "id", "objectid", "name", *unchanged, status.otherwise("superseded").alias("status")
+        )
         .distinct()
     )
     return number_rows(records, "objectid", ["startdate", "id"], carry="name").select(
@@ -61,7 +63,9 @@ def history_audit(places: DataFrame) -> DataFrame:
     )
     records = materialize(records.distinct())
     before = records.selectExpr("id AS previd", "objectid AS prev_objectid")
-    after = records.selectExpr("id AS nextid", "objectid AS next_objectid", "startdate AS next_start")
+    after = records.selectExpr(
+        "id AS nextid", "objectid AS next_objectid", "startdate AS next_start"
+    )
     linked = skew_join(skew_join(records, before, "previd", "left"), after, "nextid", "left")
     continues = F.col("next_objectid") == F.col("objectid")
     problems = {

@@ -59,7 +59,9 @@ def _words_by_key(type_words: DataFrame) -> DataFrame:
 def _with_words(details: DataFrame, type_words: DataFrame, *types: str) -> DataFrame:
     dictionary, keys = _words_by_key(type_words), _type_keys()
     for name in types:
-        details = skew_join(details.withColumn("type_key", keys[name]), dictionary, "type_key", "left")
+        details = skew_join(
+            details.withColumn("type_key", keys[name]), dictionary, "type_key", "left"
+        )
         details = details.withColumnRenamed("words", f"{name}_words").drop("type_key")
     return details
 
@@ -111,7 +113,9 @@ def unmatched_types(details: DataFrame, type_words: DataFrame) -> DataFrame:
     uses += [(F.lit(name), F.col(name).cast("string"), keys[name]) for name in ADDITIONAL_TYPES]
     stacked = F.stack(F.lit(len(uses)), *[field for use in uses for field in use])
     in_use = (
-        details.select("objectid", "levelid", stacked.alias("column_name", "type_value", "type_key"))
+        details.select(
+            "objectid", "levelid", stacked.alias("column_name", "type_value", "type_key")
+        )
         .where(F.col("type_value").isNotNull())
         .groupBy("levelid", "column_name", "type_value", "type_key")
         .agg(F.count("*").alias("n_objects"), F.min("objectid").alias("first_objectid"))

@@ -26,8 +26,12 @@ def check_records(scanned: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
     `unknown_attribute`, `missing_key` and `bad_value` for records. A member without records keeps
     its one row, with `is_record` false.
     """
-    columns = sorted({column for table in layout.values() for column in table.columns} | {*KEY_COLUMNS})
-    by_table = ", ".join(f"'{table.name}', array{(*table.columns, '')}" for table in layout.values())
+    columns = sorted(
+        {column for table in layout.values() for column in table.columns} | {*KEY_COLUMNS}
+    )
+    by_table = ", ".join(
+        f"'{table.name}', array{(*table.columns, '')}" for table in layout.values()
+    )
     named = scanned.select(
         *ORIGIN_COLUMNS,
         "is_malformed",
@@ -54,7 +58,9 @@ def check_records(scanned: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
         "bad_value": for_any(parsed, "text_{0} IS NOT NULL AND value_{0} IS NULL"),
     }
     record = F.expr(f"struct({', '.join(f'value_{name} AS `{name}`' for name in columns)})")
-    return typed.select(*ORIGIN_COLUMNS, "is_record", findings(faults).alias("faults"), record.alias("record"))
+    return typed.select(
+        *ORIGIN_COLUMNS, "is_record", findings(faults).alias("faults"), record.alias("record")
+    )
 
 
 def archive_faults(checked: DataFrame) -> DataFrame:

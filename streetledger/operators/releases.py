@@ -24,7 +24,9 @@ def new_versions(manifest: DataFrame, releases: DataFrame) -> DataFrame:
     An older release that turns up late is ignored, as regions may have moved past it already.
     """
     added = manifest.where(F.col("version_id") > F.coalesce(_highest(releases), F.lit(0)))
-    added = added.withColumnsRenamed({"delta_url": "gar_xml_delta_url", "full_url": "gar_xml_full_url"})
+    added = added.withColumnsRenamed(
+        {"delta_url": "gar_xml_delta_url", "full_url": "gar_xml_full_url"}
+    )
     return releases.withColumn("is_new", F.lit(False)).unionByName(
         added.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
@@ -76,7 +78,9 @@ def releases_after(version: Column) -> Column:
 def sync_status(sync_state: DataFrame, releases: DataFrame) -> DataFrame:
     """Each region with the newest release and full archive, and the releases that it lags."""
     watermark = F.col("version_sync")
-    behind = F.size(F.when(watermark.isNull(), F.col("calendar")).otherwise(releases_after(watermark)))
+    behind = F.size(
+        F.when(watermark.isNull(), F.col("calendar")).otherwise(releases_after(watermark))
+    )
     return with_calendar(sync_state, releases).select(
         "region",
         "version_sync",

@@ -7,7 +7,9 @@ from streetledger.functions.values import column_name
 from streetledger.model import DICTIONARY_REGION, TYPE_RULES
 from streetledger.operators.records import record_attributes
 
-SCHEMA_DDL = "table_name string, column_name string, position int, data_type string, is_regional boolean"
+SCHEMA_DDL = (
+    "table_name string, column_name string, position int, data_type string, is_regional boolean"
+)
 
 
 def discover_columns(scanned: DataFrame) -> DataFrame:

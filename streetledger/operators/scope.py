@@ -80,7 +80,9 @@ def scope_down(marked: DataFrame) -> DataFrame:
 def scope_up(marked: DataFrame) -> DataFrame:
     """The nodes above the seeds that the catalog doesn't list."""
     above = walks.walk_up(marked.where("is_seed").selectExpr("0 AS seed", "objectid"), marked)
-    unlisted = marked.where("is_parent AND NOT is_listed").select("objectid", "levelid", "parentobjid")
+    unlisted = marked.where("is_parent AND NOT is_listed").select(
+        "objectid", "levelid", "parentobjid"
+    )
     return unlisted.join(above, "objectid", "left_semi")
 
 
@@ -98,7 +100,9 @@ def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
     listing = F.when(F.col("is_endless") & ~has_repeats, F.array(F.lit(None)))
     listing = listing.when(F.col("is_seed"), F.col("_members"))
     members, found = materialize_measured(
-        chains.where("is_seed OR is_parent").select(F.explode(listing).alias("objectid")).distinct(),
+        chains.where("is_seed OR is_parent").select(
+            F.explode(listing).alias("objectid")
+        ).distinct(),
         has_long_chains=F.max(F.col("objectid").isNull()),
     )
     others = members.join(marked.where("is_listed"), "objectid", "left_anti")
@@ -115,7 +119,9 @@ def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
 
 def scoped_objects(catalog: DataFrame, registry: Registry) -> DataFrame:
     """The main serving table. An address also shows the ancestors that are out of scope."""
-    marked = mark_catalog(labelled_nodes(registry), catalog, "objectguid", "object_table", "region", "label")
+    marked = mark_catalog(
+        labelled_nodes(registry), catalog, "objectguid", "object_table", "region", "label"
+    )
     return nodes_in_scope(marked, label=ADDRESS_FOLD).selectExpr(
         "objectid",
         "objectguid",
@@ -143,13 +149,15 @@ def scoped_units(scope: DataFrame, registry: Registry, source: str) -> DataFrame
 
 
 def scoped_houses(scope: DataFrame, registry: Registry, as_of: date) -> DataFrame:
-    """The same for buildings, with their numbers, the parameters valid on `as_of` and their type."""
+    """The same for buildings, with their numbers, their type and their parameters on `as_of`."""
     numbers = ("housenum", "addnum1", "addnum2")
     buildings = _with_record(scope, registry, "houses", *numbers, "housetype")
     types = registry.source_table("house_types").groupBy(F.col("id").alias("housetype"))
     types = types.agg(F.lower(F.max("name")).alias("type_name"))
     typed = skew_join(pivot_params(buildings, registry.params, as_of), types, "housetype", "left")
-    return typed.select(*scope.columns, *numbers, *HOUSE_PARAMS, F.col("type_name").alias("housetype"))
+    return typed.select(
+        *scope.columns, *numbers, *HOUSE_PARAMS, F.col("type_name").alias("housetype")
+    )
 
 
 def dependent_tables(scope: DataFrame, registry: Registry, as_of: date) -> dict[str, DataFrame]:

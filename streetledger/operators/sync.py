@@ -15,7 +15,9 @@ def due_archives(sync_state: DataFrame, releases: DataFrame) -> DataFrame:
     A region that was never loaded starts from the newest full archive. Deltas follow.
     """
     is_new = F.col("version_sync").isNull()
-    snapshot = F.struct(F.col("full_version").alias("version_id"), F.col("full_file").alias("file_name"))
+    snapshot = F.struct(
+        F.col("full_version").alias("version_id"), F.col("full_file").alias("file_name")
+    )
     deltas = releases_after(F.coalesce("version_sync", "full_version"))
     archives = F.when(is_new, F.array_prepend(deltas, snapshot)).otherwise(deltas)
     kind = F.when(is_new & (F.col("index") == 0), "full").otherwise("delta")
@@ -71,4 +73,6 @@ def advance_watermarks(sync_state: DataFrame, steps: DataFrame) -> DataFrame:
 def subscribe(sync_state: DataFrame, region: int) -> DataFrame:
     """`sync_state` with `region` as never loaded, unless it is there already."""
     wanted = sync_state.sparkSession.range(region, region + 1, numPartitions=1).toDF("region")
-    return sync_state.unionByName(wanted.join(sync_state, "region", "left_anti"), allowMissingColumns=True)
+    return sync_state.unionByName(
+        wanted.join(sync_state, "region", "left_anti"), allowMissingColumns=True
+    )

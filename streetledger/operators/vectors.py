@@ -24,7 +24,9 @@ def unchanged(tokens: Column) -> Column:
 def _own_tokens(registry: Registry) -> DataFrame:
     """Every node with its own `tokens`. They are null if the node lacks what it is known by."""
     level, title = F.col("levelid"), F.col("title")
-    is_nameless = F.col("detail_id").isNull() | (title.isNull() & level.isin(*levels.PLACES, levels.PLOT))
+    is_nameless = F.col("detail_id").isNull() | (
+        title.isNull() & level.isin(*levels.PLACES, levels.PLOT)
+    )
     text = (
         F.when(~levels.is_known_level(level), unknown_level_label(level, F.col("objectid")))
         .when(~is_nameless, F.concat_ws(" ", title, "addnum1", "addnum2"))
@@ -37,7 +39,9 @@ def _own_tokens(registry: Registry) -> DataFrame:
 def object_tokens(registry: Registry) -> DataFrame:
     """One row per token of a node's own name or numbers. Type words are not searched."""
     weight = levels.level_weight(F.col("levelid")).alias("weight")
-    tokens = _own_tokens(registry).select("objectid", F.posexplode("tokens").alias("pos", "token"), weight)
+    tokens = _own_tokens(registry).select(
+        "objectid", F.posexplode("tokens").alias("pos", "token"), weight
+    )
     return tokens.withColumn("pos", F.col("pos") + 1)
 
 
@@ -61,7 +65,9 @@ def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> Dat
     )
     chains = walks.fold_chains(nodes, {"tokens": walks.listed, "weights": walks.listed})
     mark = F.array_position("tokens", "").cast("int")
-    length = F.when(F.col("n_own").isNotNull(), F.when(mark > 0, mark - 1).otherwise(F.array_size("tokens")))
+    length = F.when(
+        F.col("n_own").isNotNull(), F.when(mark > 0, mark - 1).otherwise(F.array_size("tokens"))
+    )
     return chains.withColumn("_length", length).select(
         "objectid",
         "levelid",
@@ -124,7 +130,9 @@ def search_index(vectors: DataFrame) -> DataFrame:
 def index_entries(vectors: DataFrame) -> DataFrame:
     """The lean form of the index that can be kept current: token, object, weight and region."""
     weight = best_weight(F.col("token"), F.col("tokens"), F.col("weights"))
-    return postings(best_first(vectors)).select("token", "objectid", weight.alias("weight"), "region")
+    return postings(best_first(vectors)).select(
+        "token", "objectid", weight.alias("weight"), "region"
+    )
 
 
 def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -76,14 +76,20 @@ def fold_chains(
     stretches = nodes.withColumns({"_next": F.col(parent), "depth": F.lit(0)})
     parents = stretches.where("is_parent").select("objectid", "_next", "depth", *folds)
     is_open = F.col("_next").isNotNull()
-    metrics = {"n_open": F.count_if(is_open), "longest": F.max(F.when(~is_open, F.col("depth") + 1))}
+    metrics = {
+        "n_open": F.count_if(is_open), "longest": F.max(F.when(~is_open, F.col("depth") + 1))
+    }
     for passes in count(1):
         parents, progress = materialize_measured(_lengthen(parents, extend), **metrics)
         # Every chain shorter than the covered stretch has ended by now, and a chain of any length
         # implies chains of all shorter lengths. So after a gap only endless chains are open.
         if not progress["n_open"] or (progress["longest"] or 0) < CHAIN_GROWTH**passes - 1:
             break
-    ended = {name: F.when(~is_open, F.col(name)) for name in ("depth", *folds) if name not in keep_partial}
+    ended = {
+        name: F.when(~is_open, F.col(name))
+        for name in ("depth", *folds)
+        if name not in keep_partial
+    }
     folded = extend(stretches, parents).withColumns({**ended, "is_endless": is_open})
     return folded.select(*nodes.columns, "depth", "is_endless")
 
@@ -184,8 +190,13 @@ def _reach(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _can_double(links: DataFrame) -> bool:
     ends = union_all(
-        [links.selectExpr("objectid", "1 AS n_out"), links.selectExpr("target AS objectid", "1 AS n_in")]
+        [
+            links.selectExpr("objectid", "1 AS n_out"),
+            links.selectExpr("target AS objectid", "1 AS n_in"),
+        ]
+    )
+    degrees = ends.groupBy("objectid").agg(
+        F.count("n_in").alias("n_in"), F.count("n_out").alias("n_out")
     )
-    degrees = ends.groupBy("objectid").agg(F.count("n_in").alias("n_in"), F.count("n_out").alias("n_out"))
     n_doubled, n_links = degrees.selectExpr("sum(n_in * n_out)", "sum(n_out)").first()
     return n_doubled <= MAX_LINK_GROWTH * n_links

@@ -77,4 +77,8 @@ def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL functions, and use them to describe every entry of the catalog."""
     dataset = Dataset(spark, data_dir)
     register_functions(dataset.registry)
-    return spark.sql(CATALOG_OVERVIEW, catalog=dataset.table("scope_catalog"), nodes=active_nodes(dataset.registry))
+    return spark.sql(
+        CATALOG_OVERVIEW,
+        catalog=dataset.table("scope_catalog"),
+        nodes=active_nodes(dataset.registry),
+    )

@@ -19,7 +19,9 @@ SAMPLE_REGION = 2
 
 
 def _newest_full(dataset: Dataset) -> list[str]:
-    return archives.newest_full_archive(current_releases(dataset.landing(), dataset.table("releases")))
+    return archives.newest_full_archive(
+        current_releases(dataset.landing(), dataset.table("releases"))
+    )
 
 
 def _newest_full_as_zip(dataset: Dataset) -> tuple[ZipLanding, list[str]]:
@@ -34,7 +36,9 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive members worth reading, with the table and region that each one feeds."""
-    return members.select_members(Dataset(spark, data_dir).landing().members()).drop("size", "source")
+    return members.select_members(
+        Dataset(spark, data_dir).landing().members()
+    ).drop("size", "source")
 
 
 def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +55,15 @@ def discover_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema.discover_columns(landing.scan(members.select_members(landing.members())))
 
 
-def schema_drift(spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_REGION) -> DataFrame:
+def schema_drift(
+    spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_REGION
+) -> DataFrame:
     """The tables and columns in deltas that a store set up from the sample region would lack."""
     dataset = Dataset(spark, data_dir)
     landing = dataset.landing()
-    known = sample_schema(landing, current_releases(landing, dataset.table("releases")), sample_region)
+    known = sample_schema(
+        landing, current_releases(landing, dataset.table("releases")), sample_region
+    )
     in_deltas = members.select_members(landing.members()).where(F.col("kind") == "delta")
     return schema.schema_drift(landing.scan(in_deltas), known)
 
@@ -73,7 +81,9 @@ def conform_records(spark: SparkSession, data_dir: str, table_name: str = "addr_
     landing, table = Dataset(spark, data_dir).landing(), STANDARD_LAYOUT[table_name]
     layout = {table_name: table}
     kept = members.select_members(landing.members(), layout).where("is_kept")
-    return records.conform_records(records.check_records(landing.scan(kept), layout), table, "file_name")
+    return records.conform_records(
+        records.check_records(landing.scan(kept), layout), table, "file_name"
+    )
 
 
 def export_region(spark: SparkSession, data_dir: str, region: int = SAMPLE_REGION) -> DataFrame:
@@ -92,8 +102,12 @@ def municipal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest full archive's addresses along the municipal hierarchy, which loads skip."""
     landing, names = _newest_full_as_zip(Dataset(spark, data_dir))
     skip = [text for text in members.DEFAULT_SKIP if text != "MUN_HIERARCHY"]
-    snapshot = archives.Snapshot.read(landing, names, "mun_hierarchy", skip, without=["houses_params"])
-    return node_addresses(snapshot.registry()).select("objectid", "region", "parentobjid", "address")
+    snapshot = archives.Snapshot.read(
+        landing, names, "mun_hierarchy", skip, without=["houses_params"]
+    )
+    return node_addresses(snapshot.registry()).select(
+        "objectid", "region", "parentobjid", "address"
+    )
 
 
 def snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

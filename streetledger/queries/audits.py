@@ -17,7 +17,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written report of the rows that would break the keys of the serving and control tables."""
     dataset = Dataset(spark, data_dir)
     tables = map(dataset.table, ("scope_catalog", "releases", "sync_state"))
-    return write_table(audits.check_constraints(dataset.registry, *tables), scratch_path(spark, "violations"))
+    return write_table(
+        audits.check_constraints(dataset.registry, *tables), scratch_path(spark, "violations")
+    )
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,9 @@ def fanout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.fanout_quantiles(active_nodes(Dataset(spark, data_dir).registry))
 
 
-def predict_apartment_buildings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def predict_apartment_buildings(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Each building's learned chance of being an apartment building, beside its actual mark."""
     registry, folder = Dataset(spark, data_dir).registry, scratch_path(spark, "building_models")
     return apartment_buildings.predict_apartment_buildings(registry, as_of, folder)

@@ -28,19 +28,24 @@ def ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 def has_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every `ancestry` lookup, by the stored paths."""
     dataset = Dataset(spark, data_dir)
-    return hierarchy.has_ancestor(dataset.calls("ancestry", "objectid", "ancestor_id"), dataset.registry.edges)
+    return hierarchy.has_ancestor(
+        dataset.calls("ancestry", "objectid", "ancestor_id"), dataset.registry.edges
+    )
 
 
 def objects_under_name(spark: SparkSession, data_dir: str, name: str = TOWN) -> DataFrame:
     """All objects in the town of this name, with their addresses."""
     registry = Dataset(spark, data_dir).registry
     found, addresses = run_together(
-        spark, [lambda: hierarchy.objects_under_name(registry, name), lambda: node_addresses(registry)]
+        spark,
+        [lambda: hierarchy.objects_under_name(registry, name), lambda: node_addresses(registry)],
     )
     return with_addresses(found, addresses)
 
 
-def apartment_buildings_under_name(spark: SparkSession, data_dir: str, name: str = TOWN) -> DataFrame:
+def apartment_buildings_under_name(
+    spark: SparkSession, data_dir: str, name: str = TOWN
+) -> DataFrame:
     """The apartment buildings in the town of this name, once per house record and mark."""
     found = objects_under_name(spark, data_dir, name)
     return buildings.apartment_buildings(found, Dataset(spark, data_dir).registry)

@@ -53,7 +53,9 @@ def pivot_params(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def object_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, in order, of the places that a lookup or the catalog names."""
     dataset = Dataset(spark, data_dir)
-    called, listed = (dataset.table(name).select("objectid") for name in ("lookups", "scope_catalog"))
+    called, listed = (
+        dataset.table(name).select("objectid") for name in ("lookups", "scope_catalog")
+    )
     return history.object_history(dataset.registry.places, called.union(listed))
 
 

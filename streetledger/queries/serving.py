@@ -55,7 +55,9 @@ def scoped_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoped_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of the regions, towns and streets in scope."""
     dataset = Dataset(spark, data_dir)
-    return _published(scope.scoped_addresses(_main_table(dataset), dataset.registry), SERVING_TABLES["addr_obj"])
+    return _published(
+        scope.scoped_addresses(_main_table(dataset), dataset.registry), SERVING_TABLES["addr_obj"]
+    )
 
 
 def scoped_houses(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -70,7 +72,9 @@ def scoped_units(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     main = materialize(_main_table(dataset))
     jobs = [
-        partial(_published, scope.scoped_units(main, dataset.registry, source), SERVING_TABLES[source])
+        partial(
+            _published, scope.scoped_units(main, dataset.registry, source), SERVING_TABLES[source]
+        )
         for source in UNIT_TABLES
     ]
     return union_all(run_together(spark, jobs))
@@ -79,7 +83,11 @@ def scoped_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_serving(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish all seven serving tables and list their rows, each with its name or number."""
     dataset, folder = Dataset(spark, data_dir), scratch_path(spark, "serving")
-    tables = serving.refresh_serving(dataset.registry, dataset.table("scope_catalog"), folder, as_of)
-    rows = union_all(table.withColumn("serving_table", F.lit(name)) for name, table in tables.items())
+    tables = serving.refresh_serving(
+        dataset.registry, dataset.table("scope_catalog"), folder, as_of
+    )
+    rows = union_all(
+        table.withColumn("serving_table", F.lit(name)) for name, table in tables.items()
+    )
     title = F.coalesce("name", "housenum", "number").alias("title")
     return rows.select("serving_table", "objectid", "parentobjectid_adm", "full_address", title)

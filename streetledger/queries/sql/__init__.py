@@ -38,5 +38,7 @@ def statement(name: str) -> str:
         return alias
 
     result = resolve(name, None)
-    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{sql})" for alias, sql in relations.items())
+    definitions = ",\n".join(
+        f"{alias} AS MATERIALIZED (\n{sql})" for alias, sql in relations.items()
+    )
     return f"WITH {definitions}\nSELECT * FROM {result}"

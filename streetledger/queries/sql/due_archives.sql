@@ -9,6 +9,7 @@ WITH due AS (
 named AS (SELECT *, version_id || '_' || kind || '.zip' AS file_name FROM due)
 SELECT *, (row_number() OVER (PARTITION BY region ORDER BY version_id))::INT AS step,
     CASE WHEN NOT EXISTS (FROM landed_files WHERE file_name = named.file_name) THEN 'missing'
-        WHEN EXISTS (FROM ${archive_faults} WHERE file_name = named.file_name AND region = named.region)
-            THEN 'faulty' END AS reason
+        WHEN EXISTS (
+            FROM ${archive_faults} WHERE file_name = named.file_name AND region = named.region
+        ) THEN 'faulty' END AS reason
 FROM named

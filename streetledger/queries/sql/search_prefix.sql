@@ -9,7 +9,8 @@ WITH parts AS (
 hits AS (
     SELECT lookup_id, n_parts, term, is_open, objectid, max(points) AS points
     FROM parts
-    JOIN ${token_points} ON token[1] = term[1] AND if(is_open, starts_with(token, term), token = term)
+    JOIN ${token_points}
+        ON token[1] = term[1] AND if(is_open, starts_with(token, term), token = term)
     WHERE objectid IN (SELECT objectid FROM ${active_nodes} WHERE levelid BETWEEN 1 AND 8)
     GROUP BY ALL
 )

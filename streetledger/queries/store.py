@@ -129,7 +129,9 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.create(spark, scratch_path(spark, "store"))
     admin.compact_store(store, read=dataset.registry.source_table)
     before, after = (
-        table_counts(read, STANDARD_LAYOUT.values()).select("region", "table_name", F.col("n_rows").alias(name))
+        table_counts(read, STANDARD_LAYOUT.values()).select(
+            "region", "table_name", F.col("n_rows").alias(name)
+        )
         for read, name in ((dataset.registry.source_table, "n_before"), (store.read, "n_after"))
     )
     return before.join(after, ["region", "table_name"], "left")

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with the dataset's history in several deliveries and restarted for each."""
+"""The streaming jobs, fed with the dataset's history in several deliveries, with restarts."""
 
 from collections.abc import Callable
 
@@ -21,20 +21,28 @@ def sync_stream(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> Da
     store, landed = dataset.restore_store(), dataset.table("landed_files")
     folder, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "checkpoint")
     # The manifest and the full archives have no time here, which puts them in the first delivery.
-    landed = landed.withColumn("due_at", F.when(F.col("file_name").endswith("_delta.zip"), F.col("landed_at")))
+    landed = landed.withColumn(
+        "due_at", F.when(F.col("file_name").endswith("_delta.zip"), F.col("landed_at"))
+    )
     for is_delivered in split_by_time(landed, "due_at", n_deliveries):
         TableLanding(landed.where(is_delivered)).pack(folder)
         catch_up(sync.sync_stream(store, folder, checkpoint))
     return with_watermarks(store.read("addr_obj"), store)
 
 
-def _summary_table(dataset: Dataset, summarize: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+def _summary_table(
+    dataset: Dataset, summarize: Callable[[DataFrame], DataFrame], key: str
+) -> DataFrame:
     landed = dataset.table("landed_files")
-    table = RegionalTable(dataset.spark, scratch_path(dataset.spark, summarize.__name__), summarize(landed).schema)
+    table = RegionalTable(
+        dataset.spark, scratch_path(dataset.spark, summarize.__name__), summarize(landed).schema
+    )
     replay(
         landed,
         "landed_at",
-        lambda stream, checkpoint: monitors.keep_in_table(summarize(stream), table, [key], checkpoint),
+        lambda stream, checkpoint: monitors.keep_in_table(
+            summarize(stream), table, [key], checkpoint
+        ),
     )
     return table.read()
 

@@ -72,7 +72,8 @@ def replace_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionaries after each has been replaced by its newest shipment."""
     tables = _merge_into_copy(Dataset(spark, data_dir), *DICTIONARIES, steps="region = 0")
     return union_all(
-        rows.select(F.lit(name).alias("source_table"), "*") for name, rows in zip(DICTIONARIES, tables)
+        rows.select(F.lit(name).alias("source_table"), "*")
+        for name, rows in zip(DICTIONARIES, tables)
     )
 
 
@@ -87,7 +88,10 @@ def address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     old, new = run_together(
         spark,
-        [lambda: addresses.node_addresses(dataset.registry), lambda: addresses.node_addresses(_updated(dataset))],
+        [
+            lambda: addresses.node_addresses(dataset.registry),
+            lambda: addresses.node_addresses(_updated(dataset)),
+        ],
     )
     return addresses.address_changes(old, new)
 
@@ -97,10 +101,16 @@ def incremental_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     dataset, path = Dataset(spark, data_dir), f"{scratch_path(spark, 'serving')}/gar_houses"
 
     def houses(registry: Registry) -> DataFrame:
-        return scope.scoped_houses(scope.scoped_objects(dataset.table("scope_catalog"), registry), registry, as_of)
+        return scope.scoped_houses(
+            scope.scoped_objects(dataset.table("scope_catalog"), registry), registry, as_of
+        )
 
     table, new = run_together(
-        spark, [lambda: serving.publish(houses(dataset.registry), path), lambda: houses(_updated(dataset))]
+        spark,
+        [
+            lambda: serving.publish(houses(dataset.registry), path),
+            lambda: houses(_updated(dataset)),
+        ],
     )
     changes = materialize(serving.serving_changes(table.read(), new))
     serving.merge_serving_changes(table, changes)
@@ -115,7 +125,9 @@ def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
         present = vectors.search_vectors(dataset.registry)
         return present, serving.publish(vectors.index_entries(present), path, unique=None)
 
-    (old, table), new = run_together(spark, [publish_present, lambda: vectors.search_vectors(_updated(dataset))])
+    (old, table), new = run_together(
+        spark, [publish_present, lambda: vectors.search_vectors(_updated(dataset))]
+    )
     changes = materialize(vectors.index_changes(old, new))
     serving.merge_index_changes(table, changes)
     return changes.drop("region")

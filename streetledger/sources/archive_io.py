@@ -44,7 +44,9 @@ def list_members(volumes: Batches) -> Batches:
                 entries = _open_zip(resources, row["volume"]).infolist()
             members, offset = [], 0
             for entry in entries:
-                members.append({**row, "member": entry.filename, "size": entry.file_size, "offset": offset})
+                members.append(
+                    {**row, "member": entry.filename, "size": entry.file_size, "offset": offset}
+                )
                 offset += entry.file_size
             if members:
                 yield pa.RecordBatch.from_pylist(members)
@@ -143,7 +145,9 @@ def pack_volumes(folder: str, members: Batches) -> Batches:
             file_system.create_dir(parent)
             hidden = f"{parent}/.{name}.{task.taskAttemptId()}"
             final_paths[hidden] = path
-            return resources.enter_context(file_system.open_output_stream(hidden, None, BLOCK_BYTES))
+            return resources.enter_context(
+                file_system.open_output_stream(hidden, None, BLOCK_BYTES)
+            )
 
         for batch in members:
             for file_name, member, body in zip(*batch.columns):

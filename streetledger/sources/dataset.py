@@ -63,11 +63,16 @@ class Dataset:
         """A store with the dataset's releases and watermarks, and its rows of the named tables."""
         store = Store.create(self.spark, scratch_path(self.spark, "store"))
         jobs = [partial(store.write, name, self.registry.source_table(name)) for name in tables]
-        jobs += [partial(store.save_control, name, self.table(name)) for name in ("releases", "sync_state")]
+        jobs += [
+            partial(store.save_control, name, self.table(name))
+            for name in ("releases", "sync_state")
+        ]
         run_together(self.spark, jobs)
         return store
 
     def restore(self, tables: Collection[str] = tuple(STANDARD_LAYOUT)) -> tuple[Store, ZipLanding]:
         """Both a store with the named tables and the whole landing folder."""
-        store, landing = run_together(self.spark, [partial(self.restore_store, tables), self.restore_landing])
+        store, landing = run_together(
+            self.spark, [partial(self.restore_store, tables), self.restore_landing]
+        )
         return store, landing

@@ -16,7 +16,9 @@ STAGING_PREFIX = ".spark-staging-"
 
 
 def _regions_in(spark: SparkSession, folder: str) -> set[int]:
-    return {int(entry.name.partition("=")[2]) for entry in files.list_folder(spark, folder, "region=")}
+    return {
+        int(entry.name.partition("=")[2]) for entry in files.list_folder(spark, folder, "region=")
+    }
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -53,11 +55,13 @@ class RegionalTable:
             self._write_no_rows(0)
 
     def recover(self) -> None:
-        """Finish the swap of a job that died between removing a region and moving in the new one."""
+        """Move in the regions that a job which died in the middle of its swap left missing."""
         present = self.regions()
         for staging in files.list_folder(self.spark, self.path, prefix=STAGING_PREFIX):
             for region in _regions_in(self.spark, staging.path) - present:
-                files.rename(self.spark, f"{staging.path}/region={region}", f"{self.path}/region={region}")
+                files.rename(
+                    self.spark, f"{staging.path}/region={region}", f"{self.path}/region={region}"
+                )
                 present.add(region)
 
     def read(self) -> DataFrame:

@@ -143,11 +143,15 @@ class Store:
         if self.layout[name].is_regional:
             self.regional(name).create()
         elif not files.list_folder(self.spark, self._path(name)):
-            no_rows(self.spark, self.layout[name].ddl).write.parquet(self._path(name), mode="append")
+            no_rows(self.spark, self.layout[name].ddl).write.parquet(
+                self._path(name), mode="append"
+            )
 
     def regional(self, name: str) -> RegionalTable:
         """A regional table, for reading or for replacing regions."""
-        return RegionalTable(self.spark, self._path(name), StructType.fromDDL(self.layout[name].ddl))
+        return RegionalTable(
+            self.spark, self._path(name), StructType.fromDDL(self.layout[name].ddl)
+        )
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. A standard table that the schema lacks is empty."""
@@ -162,7 +166,9 @@ class Store:
             self.regional(name).replace(rows)
         else:
             rows = pin(rows)
-            (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(self._path(name), mode="overwrite")
+            (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(
+                self._path(name), mode="overwrite"
+            )
 
     def registry(self) -> Registry:
         """The store's tables for querying. Take a new one after an update."""

@@ -66,7 +66,9 @@ def _definitions(parts_type: str) -> list[str]:
                 {render_sql("parts", "address_format", "abbr")},
                 raise_error(concat_ws(' ', 'unknown address format', address_format)))""",
         f"""adm_address(
-                wanted BIGINT, address_format INT DEFAULT {levels.FULL_FORMAT}, abbr BOOLEAN DEFAULT true
+                wanted BIGINT,
+                address_format INT DEFAULT {levels.FULL_FORMAT},
+                abbr BOOLEAN DEFAULT true
             ) RETURNS STRING
             RETURN adm_render(
                 (SELECT first(parts) FROM adm_address_parts WHERE objectid = wanted),

@@ -12,7 +12,9 @@ from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import look_up
 from streetledger.plans.scratch import materialize
 
-ANSWERS_DDL = "lookup_id bigint, objectid bigint, objectguid string, address string, in_scope boolean"
+ANSWERS_DDL = (
+    "lookup_id bigint, objectid bigint, objectguid string, address string, in_scope boolean"
+)
 
 
 def object_directory(registry: Registry, catalog: DataFrame) -> DataFrame:
@@ -32,7 +34,9 @@ def object_directory(registry: Registry, catalog: DataFrame) -> DataFrame:
     )
 
 
-def answer_lookups(lookups: DataFrame, directory: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def answer_lookups(
+    lookups: DataFrame, directory: DataFrame, path: str, checkpoint: str
+) -> DataStreamWriter:
     """Append one answer per `lookup_id` to the table at `path`.
 
     Copies of a call may arrive any time apart, so the ids that were seen are kept for good. Each

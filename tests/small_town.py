@@ -1,4 +1,4 @@
-"""A registry of sixteen objects in which each shows one rule. All names are made up for the tests."""
+"""Sixteen objects, each of which shows one rule. All names are made up for the tests."""
 
 from datetime import date
 
@@ -52,7 +52,9 @@ def _rows(columns: str, values: list[tuple], **common) -> list[dict]:
 
 
 def tables() -> dict[str, list[dict]]:
-    result = {name: [] for name in ("reestr_objects", "adm_hierarchy", "addr_obj", "houses", "units")}
+    result = {
+        name: [] for name in ("reestr_objects", "adm_hierarchy", "addr_obj", "houses", "units")
+    }
     paths = {0: []}
     for objectid, level, parent, source, detail, inactive_in in OBJECTS:
         paths[objectid] = [*paths[parent], str(objectid)]
@@ -68,5 +70,7 @@ def tables() -> dict[str, list[dict]]:
     return result | {
         "type_words": _rows("source_table id level shortname name", TYPE_WORDS),
         "houses_params": _rows("id objectid typeid value enddate", PARAMS, region=REGION),
-        "scope_catalog": _rows("objectid name is_active", [(3, "city", True), (2, "district", False)]),
+        "scope_catalog": _rows(
+            "objectid name is_active", [(3, "city", True), (2, "district", False)]
+        ),
     }

@@ -66,7 +66,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             add_record("adm_hierarchy", index, path=maybe(paths), **edge)
 
         proper = [source for source, levels in DETAIL_TABLES.items() if level in levels]
-        for source in proper * rng.choice([1, 1, 2, 3]) + rng.sample([*DETAIL_TABLES], index % 7 == 0):
+        for source in proper * rng.choice([1, 1, 2, 3]) + rng.sample(
+            [*DETAIL_TABLES], index % 7 == 0
+        ):
             types = ("housetype", "addtype1", "addtype2", "aparttype", "roomtype")
             detail = {column: maybe([1, 2, 2, 7, 99, None]) for column in types}
             detail |= {column: maybe(NUMBERS) for column in ("housenum", "number")}
@@ -84,7 +86,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         row["nextid"] = maybe([0, 9999, row["id"], following, following, rng.choice(place_ids)])
 
     listed = {index: rng.random() < 0.7 for index in rng.sample(range(TAIL.stop, N_OBJECTS), 25)}
-    listed |= {DEEP_BRANCH[10]: False, DEEP_BRANCH[50]: True, TAIL[20]: True, LONG_CYCLE[5]: seed % 2 == 0}
+    listed |= {
+        DEEP_BRANCH[10]: False, DEEP_BRANCH[50]: True, TAIL[20]: True, LONG_CYCLE[5]: seed % 2 == 0
+    }
     result["scope_catalog"] = [
         {"objectid": objectids[index], "name": "note", "is_active": is_enabled}
         for index, is_enabled in listed.items()
@@ -94,9 +98,16 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     for lookup_id in range(300):
         asked = maybe(objectids)
         arguments = {
-            "address": {"objectid": asked, "address_format": maybe(range(11)), "abbr": maybe([True, False, None])},
+            "address": {
+                "objectid": asked,
+                "address_format": maybe(range(11)),
+                "abbr": maybe([True, False, None]),
+            },
             "ancestry": {"objectid": asked, "ancestor_id": maybe([*objectids[:4], asked])},
-            "search": {"picked_objectid": asked, "query_text": maybe([" ".join(rng.choices(words, k=rng.randint(1, 3)))])},
+            "search": {
+                "picked_objectid": asked,
+                "query_text": maybe([" ".join(rng.choices(words, k=rng.randint(1, 3)))]),
+            },
         }
         kind = rng.choice([*arguments])
         asked_at = datetime(2025, 3, 20) + timedelta(hours=lookup_id)

@@ -70,9 +70,13 @@ def test_records_are_decoded_once_and_typed(landed):
 def test_every_fault_is_counted_and_spares_its_neighbours(landed):
     key = {"id": 1, "objectid": 1}
     bad_values = [{"level": text} for text in (" 1", "1.0", "1\n", "١", 2**63)]
-    bad_values += [{"enddate": text} for text in ("2025-02-29", "2025-3-1", "0000-01-01", "2025-03-01T")]
+    bad_values += [
+        {"enddate": text} for text in ("2025-02-29", "2025-3-1", "0000-01-01", "2025-03-01T")
+    ]
     bad_values += [{"isactive": "yes"}, {"objectguid": GUID[:-1]}]
-    records = [key | {"level": -(2**63), "enddate": "1500-03-01"}, *(key | bad for bad in bad_values)]
+    records = [
+        key | {"level": -(2**63), "enddate": "1500-03-01"}, *(key | bad for bad in bad_values)
+    ]
     records += [{"id": 1}, {"id": "", "objectid": "x", "housenum": ""}]
     members = {"1/AS_ADDR_OBJ_1.XML": xml(*records), "1/AS_HOUSES_1.XML": xml(key)[:-3]}
     members |= {"1/AS_ROOMS_1.XML": "", "1/AS_STEADS_1.XML": "<ITEMS />"}
@@ -94,8 +98,12 @@ def test_a_long_member_is_numbered_through_and_void_if_its_end_is_cut(landed):
     body = xml(*({"id": number, "housenum": "ж" * 40} for number in range(1, n_records + 1)))
     scanned = scan(landed({"1/AS_HOUSES_1.XML": body, "2/AS_HOUSES_1.XML": body[:-1]}))
     in_order = "count_if(record_no = attributes.ID)"
-    assert bag(scanned.where("region = 1").selectExpr("count(*)", in_order)) == bag([(n_records,) * 2])
-    assert bag(scanned.where("region = 2").select("record_no", "is_malformed")) == bag([(None, True)])
+    assert bag(scanned.where("region = 1").selectExpr("count(*)", in_order)) == bag(
+        [(n_records,) * 2]
+    )
+    assert bag(
+        scanned.where("region = 2").select("record_no", "is_malformed")
+    ) == bag([(None, True)])
 
 
 def test_a_wrong_checksum_makes_a_member_malformed(spark, tmp_path):
@@ -126,7 +134,9 @@ def test_packed_volumes_scan_like_the_table(spark, tmp_path):
 
 def test_schema_comes_from_names_and_unsafe_names_make_no_tables(landed):
     members = {
-        "AS_KINDS_1.XML": xml({"id": 1, "validated": "x"}, {"desc": "", "width": "a", "isarchived": 0}),
+        "AS_KINDS_1.XML": xml(
+            {"id": 1, "validated": "x"}, {"desc": "", "width": "a", "isarchived": 0}
+        ),
         "61/AS_ROOMS_1.XML": xml(),
         "61/AS_../../ELSEWHERE_1.XML": xml({"id": 1}),
     }
@@ -152,7 +162,9 @@ def test_export_parses_back_and_never_overwrites(landed, tmp_path):
     assert written.parent.name == "table_name=mun_hierarchy"
     lines = written.read_text(encoding="utf-8").splitlines()
     originals = ElementTree.fromstring(PLACES.encode())
-    assert [ElementTree.fromstring(line).items() for line in lines] == [item.items() for item in originals]
+    assert [ElementTree.fromstring(line).items() for line in lines] == [
+        item.items() for item in originals
+    ]
     with pytest.raises(AnalysisException, match="already exists"):
         export_region(landing, ["100_full.zip"], 2, str(target))
 
@@ -169,11 +181,18 @@ def test_manifest_keeps_the_first_sound_entry_of_each_release(spark, tmp_path):
     path = tmp_path / "manifest.json"
     path.write_text(json.dumps(entries, indent=1), encoding="utf-8-sig")
     assert bag(read_manifest(spark, str(path))) == bag(
-        [(3, date(2025, 3, 4), "first", None), (5, date(2025, 3, 7), None, ""), (2**40, None, None, None)]
+        [
+            (3, date(2025, 3, 4), "first", None),
+            (5, date(2025, 3, 7), None, ""),
+            (2**40, None, None, None),
+        ]
     )
 
 
-@pytest.mark.parametrize("text", [None, "", "[]", '[{"VersionId": 1}, {"Vers', '{"VersionId": 1}', '[{"VersionId": 1}] x'])
+@pytest.mark.parametrize(
+    "text",
+    [None, "", "[]", '[{"VersionId": 1}, {"Vers', '{"VersionId": 1}', '[{"VersionId": 1}] x'],
+)
 def test_a_missing_or_unreadable_manifest_lists_nothing(spark, tmp_path, text):
     path = tmp_path / "manifest.json"
     if text is not None:

@@ -59,10 +59,16 @@ def test_marked_buildings_outscore_unmarked_ones_in_held_out_regions(spark, data
     )
     assert bag(row[:3] for row in rows) == bag(labels)
     assert all(0 <= row.score <= 1 for row in rows)
-    marked, unmarked = ([row.score for row in rows if row.is_marked == mark] for mark in (True, False))
-    auc = sum((a > b) + (a == b) / 2 for a in marked for b in unmarked) / len(marked) / len(unmarked)
+    marked, unmarked = (
+        [row.score for row in rows if row.is_marked == mark] for mark in (True, False)
+    )
+    auc = sum(
+        (a > b) + (a == b) / 2 for a in marked for b in unmarked
+    ) / len(marked) / len(unmarked)
     assert auc >= 0.8
-    assert spark.read.parquet(str(tmp_path / "quality")).first().auc == pytest.approx(auc, abs=0.005)
+    assert spark.read.parquet(
+        str(tmp_path / "quality")
+    ).first().auc == pytest.approx(auc, abs=0.005)
 
 
 def test_buildings_get_an_even_chance_when_there_is_nothing_to_learn_from(spark, tmp_path):
@@ -77,24 +83,44 @@ def test_the_learned_match_beats_plain_search_without_seeing_later_picks(spark,
     is_earlier = F.to_date("asked_at") < CUTOFF
 
     def match(rows, folder):
-        found = search_match.learned_search_match(dataset.registry, rows, CUTOFF, str(tmp_path / folder))
-        assert found.where("NOT confidence BETWEEN 0 AND 1 OR isnull(objectid) <> isnull(confidence)").isEmpty()
+        found = search_match.learned_search_match(
+            dataset.registry, rows, CUTOFF, str(tmp_path / folder)
+        )
+        assert found.where(
+            "NOT confidence BETWEEN 0 AND 1 OR isnull(objectid) <> isnull(confidence)"
+        ).isEmpty()
         return dict(found.select("lookup_id", "objectid").collect())
 
     predicted, later = match(searches, "model"), searches.where(~is_earlier).collect()
     assert set(predicted) == {row.lookup_id for row in later}
     picks = {(row.lookup_id, row.picked_objectid) for row in later if row.picked_objectid}
-    _, plain = run_sql(f"SELECT lookup_id, objectid FROM ({statement('search_addresses')}) WHERE rank = 1", data_dir)
-    learned_rate, plain_rate = (len(picks & set(pairs)) / len(picks) for pairs in (predicted.items(), plain))
+    _, plain = run_sql(
+        f"SELECT lookup_id, objectid FROM ({statement('search_addresses')}) WHERE rank = 1",
+        data_dir,
+    )
+    learned_rate, plain_rate = (
+        len(picks & set(pairs)) / len(picks) for pairs in (predicted.items(), plain)
+    )
     assert learned_rate >= plain_rate + 0.1
-    assert bag(spark.read.parquet(str(tmp_path / "model/quality"))) == bag([(len(picks), learned_rate, plain_rate)])
+    assert bag(spark.read.parquet(str(tmp_path / "model/quality"))) == bag(
+        [(len(picks), learned_rate, plain_rate)]
+    )
 
-    disguise = {"picked_objectid": F.when(is_earlier, F.col("picked_objectid")), "query_text": F.upper("query_text")}
+    disguise = {
+        "picked_objectid": F.when(is_earlier, F.col("picked_objectid")),
+        "query_text": F.upper("query_text"),
+    }
     assert match(searches.withColumns(disguise), "blind") == predicted
 
 
 def test_matching_works_before_anyone_has_picked(spark, tmp_path):
-    texts = {"г. Приморск, ул. Содовая, д. 12, кв. 45": 6, "Приморск Сад": 4, "qwerty": None, " , ": None, None: None}
+    texts = {
+        "г. Приморск, ул. Содовая, д. 12, кв. 45": 6,
+        "Приморск Сад": 4,
+        "qwerty": None,
+        " , ": None,
+        None: None,
+    }
     rows = [{"lookup_id": index, "query_text": text} for index, text in enumerate(texts)]
     searches = table(spark, "lookups", rows).withColumn("asked_at", F.lit(CUTOFF))
     town = registry_of(spark, small_town.tables())

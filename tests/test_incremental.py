@@ -27,12 +27,16 @@ def before_and_after(spark):
 
 def test_merging_building_changes_twice_gives_the_new_table(before_and_after, tmp_path):
     old, new = (
-        scope.scoped_houses(scope.scoped_objects(town.table("scope_catalog"), town), town, date(2025, 1, 1))
+        scope.scoped_houses(
+            scope.scoped_objects(town.table("scope_catalog"), town), town, date(2025, 1, 1)
+        )
         for town in before_and_after
     )
     published = serving.publish(old, str(tmp_path / "houses"))
     changes = materialize(serving.serving_changes(published.read(), new))
-    assert bag(changes.select("objectid", "change")) == bag([(5, "update"), (11, "insert"), (13, "delete")])
+    assert bag(changes.select("objectid", "change")) == bag(
+        [(5, "update"), (11, "insert"), (13, "delete")]
+    )
     for _ in range(2):
         serving.merge_serving_changes(published, changes)
         assert bag(published.read()) == bag(new)
@@ -55,17 +59,31 @@ def test_a_late_older_delta_is_counted_but_overwrites_nothing(spark, tmp_path):
         member = {"member": "7/AS_REESTR_OBJECTS_1.XML", "body": xml({"objectid": 1, **record})}
         return {"file_name": f"{version}_delta.zip", "landed_at": datetime(2025, 3, day), **member}
 
-    landed = [delta(30, 1), delta(10, 9, isactive=1, updatedate="2025-03-09"), delta(40, 9, isactive="maybe")]
+    landed = [
+        delta(30, 1),
+        delta(10, 9, isactive=1, updatedate="2025-03-09"),
+        delta(40, 9, isactive="maybe"),
+    ]
     data_dir = write_dataset(tmp_path, {"landed_files": landed})
-    assert bag(streams.stream_latest_registry(spark, data_dir)) == bag([(7, 1, 10, 30, 2, False, None)])
+    assert bag(streams.stream_latest_registry(spark, data_dir)) == bag(
+        [(7, 1, 10, 30, 2, False, None)]
+    )
 
 
-def test_a_call_that_comes_again_after_a_restart_is_answered_once(spark, before_and_after, tmp_path):
+def test_a_call_that_comes_again_after_a_restart_is_answered_once(
+    spark, before_and_after, tmp_path
+):
     town, _ = before_and_after
     directory = lookups.object_directory(town, town.table("scope_catalog"))
-    inbox, answers, checkpoint = (str(tmp_path / name) for name in ("inbox", "answers", "checkpoint"))
+    inbox, answers, checkpoint = (
+        str(tmp_path / name) for name in ("inbox", "answers", "checkpoint")
+    )
     first = [{"lookup_id": 1, "objectid": 11}, {"lookup_id": 2}]
-    for calls in (first, first, [*first, {"lookup_id": 3, "picked_objectid": 1}, {"lookup_id": 4, "objectid": 99}]):
+    for calls in (
+        first,
+        first,
+        [*first, {"lookup_id": 3, "picked_objectid": 1}, {"lookup_id": 4, "objectid": 99}],
+    ):
         table(spark, "lookups", calls).write.parquet(inbox, mode="append")
         stream = spark.readStream.schema(LOOKUPS_DDL).parquet(inbox)
         catch_up(lookups.answer_lookups(stream, directory, answers, checkpoint))

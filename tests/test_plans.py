@@ -35,14 +35,18 @@ def final_plan(rows) -> str:
 def crowded(spark):
     """Nodes of which a third have the same parent."""
     parent = "CASE WHEN id < 2 THEN NULL WHEN id % 3 = 0 THEN 1 ELSE id DIV 10 END AS parentobjid"
-    rows = spark.range(N_ROWS, numPartitions=8).selectExpr("id AS objectid", parent, "md5(string(id)) AS name")
+    rows = spark.range(N_ROWS, numPartitions=8).selectExpr(
+        "id AS objectid", parent, "md5(string(id)) AS name"
+    )
     with settings(spark, LARGE_DATA):
         yield materialize(rows)
 
 
 def test_a_hot_key_is_split_even_between_aggregations(crowded):
     counts = crowded.groupBy("parentobjid").count()
-    joined = skew_join(crowded, counts, "parentobjid").groupBy("parentobjid").agg(F.max("name"), F.max("count"))
+    joined = skew_join(crowded, counts, "parentobjid").groupBy("parentobjid").agg(
+        F.max("name"), F.max("count")
+    )
     assert "skew=true" in final_plan(joined)
 
 
@@ -72,7 +76,10 @@ def test_top_rows_are_cut_before_the_shuffle(crowded):
 
 def test_labels_shuffle_each_input_once_and_read_only_what_they_need(spark, data_dir):
     registry = Dataset(spark, data_dir).registry
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.maxMetadataStringLength": "999"}):
+    with settings(
+        spark,
+        {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.maxMetadataStringLength": "999"},
+    ):
         labelled = labels.object_labels(objects.detailed_nodes(registry), registry.type_words)
         plan = final_plan(labelled.select("objectid", "short_label"))
     assert plan.count("Exchange hashpartitioning") == 3

@@ -26,7 +26,17 @@ ROOM_LABELS = {
     ),
     None: "Тестовая|Северный|Приморск|Садовая|12 3 1|45|2",
 }
-SHOWN = {1: (0, 7), 2: (2, 7), 3: (3, 7), 4: (0, 3), 5: (0, 2), 6: (2, 3), 7: (3, 4), 8: (4, 7), 9: (6, 7)}
+SHOWN = {
+    1: (0, 7),
+    2: (2, 7),
+    3: (3, 7),
+    4: (0, 3),
+    5: (0, 2),
+    6: (2, 3),
+    7: (3, 4),
+    8: (4, 7),
+    9: (6, 7),
+}
 ROOM_VECTOR = "2:1B 45:2B 12:3A 3:4A 1:5A садовая:6A приморск:7C северный:8D тестовая:9D"
 
 
@@ -52,11 +62,20 @@ def sql(spark, town):
 
 
 def searches(spark, *texts):
-    return table(spark, "lookups", [{"lookup_id": i, "query_text": text} for i, text in enumerate(texts)])
+    return table(
+        spark, "lookups", [{"lookup_id": i, "query_text": text} for i, text in enumerate(texts)]
+    )
 
 
 def test_abbreviation_dot_depends_on_exact_case(spark):
-    dotted = {"ул": "ул.", "д.": "д.", "р-н": "р-н", "край": "край", "Край": "Край.", "лесопарк": "лесопарк"}
+    dotted = {
+        "ул": "ул.",
+        "д.": "д.",
+        "р-н": "р-н",
+        "край": "край",
+        "Край": "Край.",
+        "лесопарк": "лесопарк",
+    }
     row = spark.range(1).select(*[abbreviate(F.lit(text)) for text in (*dotted, None)]).first()
     assert list(row) == [*dotted.values(), None]
 
@@ -86,7 +105,9 @@ def test_unknown_format_is_refused(town, address_format):
 
 
 def test_calls_in_every_format_and_mode(spark, town):
-    expected = [(7, code, abbr, room_address(code, abbr), "ok") for code in SHOWN for abbr in ROOM_LABELS]
+    expected = [
+        (7, code, abbr, room_address(code, abbr), "ok") for code in SHOWN for abbr in ROOM_LABELS
+    ]
     expected += [
         (3, 8, True, None, "empty"),
         (10, 1, True, None, "not_found"),
@@ -163,7 +184,9 @@ def test_typo_search_corrects_words_but_not_numbers(spark, town_vectors):
 
 
 def test_sql_address_has_defaults_and_takes_columns(sql):
-    assert sql("SELECT adm_address(7), adm_address(7, 3), adm_address(7, 2, NULL), adm_address(99)") == [
+    assert sql(
+        "SELECT adm_address(7), adm_address(7, 3), adm_address(7, 2, NULL), adm_address(99)"
+    ) == [
         (room_address(1, True), room_address(3, True), room_address(2, None), None)
     ]
     by_format = sql("SELECT id, adm_address(7, CAST(id AS INT), false) FROM range(1, 10)")
@@ -179,7 +202,13 @@ def test_sql_address_refuses_an_unknown_format(sql):
 def test_sql_hierarchy_and_search_functions(sql):
     assert sql("SELECT abbr_dot_add('ул'), adm_address_tsvector(7)") == [("ул.", ROOM_VECTOR)]
     assert sorted(sql("SELECT * FROM adm_getallchildobjectid(5)")) == [(5,), (6,), (7,), (8,)]
-    assert sql("SELECT count(*) FROM rooms, LATERAL adm_getallparentobjectid(rooms.objectid)") == [(7,)]
-    pairs = {(7, 3): True, (7, 1): True, (15, 4): True, (3, 7): False, (7, 7): False, (99, 1): False}
-    answers = sql(f"SELECT a, b, adm_isparent(a, b) FROM VALUES {', '.join(map(str, pairs))} pair(a, b)")
+    assert sql(
+        "SELECT count(*) FROM rooms, LATERAL adm_getallparentobjectid(rooms.objectid)"
+    ) == [(7,)]
+    pairs = {
+        (7, 3): True, (7, 1): True, (15, 4): True, (3, 7): False, (7, 7): False, (99, 1): False
+    }
+    answers = sql(
+        f"SELECT a, b, adm_isparent(a, b) FROM VALUES {', '.join(map(str, pairs))} pair(a, b)"
+    )
     assert {(a, b): answer for a, b, answer in answers} == pairs

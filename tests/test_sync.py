@@ -47,7 +47,9 @@ ARCHIVES = {
     },
 }
 FIRST_HOUSES = [(1, 2, "99"), (61, 1, "12"), (61, 2, "14")]
-FINAL_HOUSES = [(1, 2, "99"), (61, 1, "12"), (61, 2, "14б"), (61, 3, None), (61, 4, "7"), (61, 4, "7")]
+FINAL_HOUSES = [
+    (1, 2, "99"), (61, 1, "12"), (61, 2, "14б"), (61, 3, None), (61, 4, "7"), (61, 4, "7")
+]
 
 
 class Site:
@@ -126,7 +128,9 @@ def test_a_fault_holds_back_its_own_region_entirely(site):
     reports = site.update().reports()
     assert site.houses() == bag(FIRST_HOUSES)
     assert site.watermarks() == {0: 120, 1: 120, 61: 100}
-    assert bag(reports["obstacles"].select("region", "version_id", "obstacle")) == bag([(61, 110, "faulty")])
+    assert bag(reports["obstacles"].select("region", "version_id", "obstacle")) == bag(
+        [(61, 110, "faulty")]
+    )
 
 
 def test_a_failed_update_moves_no_watermark_and_can_be_repeated(site, monkeypatch):
@@ -148,7 +152,9 @@ def test_a_failed_update_moves_no_watermark_and_can_be_repeated(site, monkeypatc
 
 def test_a_new_schema_reloads_regions_and_clears_what_the_archive_lacks(site):
     (site.root / "landing/manifest.json").write_text(manifest(130))
-    write_zip(site.root / "landing/130_full.zip", {"61/AS_HOUSES_130.XML": xml(house(9, "9", floors=5))})
+    write_zip(
+        site.root / "landing/130_full.zip", {"61/AS_HOUSES_130.XML": xml(house(9, "9", floors=5))}
+    )
     admin.init_store(site.store, site.landing, sample_region=61)
     site.update()
     assert bag(site.store.read("houses").select("region", "id", "floors")) == bag([(61, 9, "5")])
@@ -201,7 +207,9 @@ def test_the_nightly_job_refreshes_only_after_progress(spark, site):
     catalog, folder = table(spark, "scope_catalog", [{"objectid": 1}]), str(site.root / "serving")
 
     def nightly():
-        return serving.update_and_refresh(site.store, site.landing, catalog, folder, date(2025, 1, 1))
+        return serving.update_and_refresh(
+            site.store, site.landing, catalog, folder, date(2025, 1, 1)
+        )
 
     site.land("110_delta.zip")
     assert nightly()
@@ -226,19 +234,33 @@ def test_command_line(spark, site, capsys):
 
 
 def test_without_a_full_archive_only_loaded_regions_move(spark):
-    state = table(spark, "sync_state", [{"region": 1}, {"region": 2, "version_sync": 5}, {"region": 3, "version_sync": 6}])
-    known = table(spark, "releases", [{"version_id": 5}, {"version_id": 6, "gar_xml_delta_local_file": "6_delta.zip"}])
+    state = table(
+        spark,
+        "sync_state",
+        [{"region": 1}, {"region": 2, "version_sync": 5}, {"region": 3, "version_sync": 6}],
+    )
+    known = table(
+        spark,
+        "releases",
+        [{"version_id": 5}, {"version_id": 6, "gar_xml_delta_local_file": "6_delta.zip"}],
+    )
     steps = sync.mark_obstacles(sync.due_archives(state, known))
     assert bag(sync.advance_watermarks(state, steps)) == bag(
         [(1, None, None, 0, None, "missing"), (2, 5, 6, 1, None, None), (3, 6, 6, 0, None, None)]
     )
-    assert bag(releases.archive_availability(known).select("version_id", "needed")) == bag([(5, None), (6, "full")])
+    assert bag(releases.archive_availability(known).select("version_id", "needed")) == bag(
+        [(5, None), (6, "full")]
+    )
     assert bag(releases.stale_regions(state, known)) == bag([(1, None), (2, 5)])
 
 
 house_rows = st.lists(
     st.fixed_dictionaries(
-        {"region": st.integers(1, 2), "id": st.integers(1, 4), "housenum": st.none() | st.text("12", max_size=2)}
+        {
+            "region": st.integers(1, 2),
+            "id": st.integers(1, 4),
+            "housenum": st.none() | st.text("12", max_size=2),
+        }
     ),
     min_size=2,
     max_size=6,

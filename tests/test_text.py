@@ -41,12 +41,21 @@ def test_tokens_are_runs_of_letters_and_digits(spark):
 
 def test_one_edit_pairs_are_exactly_those_of_a_full_comparison(spark):
     alphabet = "aж𝔸"
-    words = ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
+    words = [
+        "".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)
+    ]
 
     def edits(word):
         splits = [(word[:index], word[index:]) for index in range(len(word) + 1)]
-        return {head + new + tail[cut:] for head, tail in splits for new in ("", *alphabet) for cut in (0, 1)}
-
-    expected = [(word, other) for word in words for other in edits(word) & set(words) if other != word]
+        return {
+            head + new + tail[cut:]
+            for head, tail in splits
+            for new in ("", *alphabet)
+            for cut in (0, 1)
+        }
+
+    expected = [
+        (word, other) for word in words for other in edits(word) & set(words) if other != word
+    ]
     table = spark.createDataFrame([(word,) for word in words], "a string")
     assert bag(one_edit_pairs(table, "a", table.toDF("b"), "b")) == bag(expected)

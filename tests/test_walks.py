@@ -68,7 +68,9 @@ def test_walks_reach_each_object_once(spark, edges):
 @pytest.mark.parametrize("length", [1, 3, 4, 5, 16, 17, 18])
 def test_a_chain_as_long_as_a_pass_is_not_taken_for_a_cycle(spark, length):
     parents = {node: node - 1 for node in range(1, length + 1)} | {100: 101, 101: 100}
-    depths = dict(walks.fold_chains(nodes_of(spark, parents), {}).select("objectid", "depth").collect())
+    depths = dict(
+        walks.fold_chains(nodes_of(spark, parents), {}).select("objectid", "depth").collect()
+    )
     assert depths == {node: node - 1 for node in range(1, length + 1)} | {100: None, 101: None}
 
 
