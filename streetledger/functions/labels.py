@@ -1,33 +1,25 @@
-"""How each kind of object is written inside an address."""
+"""How each kind of object is written inside an address. Null pieces are left out."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streetledger.functions import levels
-from streetledger.functions.text import join_words, non_empty
 
 
 def place_label(level: Column, word: Column, name: Column) -> Column:
     """`Северный р-н` for regions and districts, `ул. Садовая` for the places below them."""
-    is_territory = level.isin(*levels.TERRITORIES)
-    return join_words(
-        F.when(is_territory, name).otherwise(word), F.when(is_territory, word).otherwise(name)
-    )
+    name_first = F.when(level.isin(*levels.TERRITORIES), F.concat_ws(" ", name, word))
+    return name_first.otherwise(F.concat_ws(" ", word, name))
 
 
 def house_label(*pairs: tuple[Column, Column]) -> Column:
     """`д. 12 корп. 3`, from a building's pairs of type word and number."""
-    return join_words(*[piece for pair in pairs for piece in pair])
+    return F.concat_ws(" ", *[piece for pair in pairs for piece in pair])
 
 
 def unit_label(word: Column, number: Column) -> Column:
-    """`кв. 45`, for an apartment or a room."""
-    return join_words(word, number)
-
-
-def number_label(number: Column) -> Column:
-    """The bare number of a land plot or a parking place."""
-    return non_empty(number)
+    """`кв. 45` for an apartment or a room. Plots and parking places have no word, only a number."""
+    return F.concat_ws(" ", word, number)
 
 
 def unknown_level_label(level: Column, objectid: Column) -> Column:

@@ -57,6 +57,11 @@ def _name_of_group(level: Column, groups: Mapping[str, Sequence[int]]) -> Column
     return F.coalesce(*[F.when(level.isin(*levels), name) for name, levels in groups.items()])
 
 
+def is_place(level: Column) -> Column:
+    """Whether this is the level of a region, a street or anything between them."""
+    return level.between(min(PLACES), max(PLACES))
+
+
 def is_known_level(level: Column) -> Column:
     """Whether objects of this level have a detail table. False for a null level."""
     return F.coalesce(level.isin(*KNOWN), F.lit(False))

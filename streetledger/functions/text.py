@@ -22,11 +22,6 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def join_words(*words: Column) -> Column:
-    """The words that are neither null nor empty, joined by spaces. Null if there are none."""
-    return non_empty(F.array_join(F.array_remove(F.array(*words), ""), " "))
-
-
 def tokenize(text: Column) -> Column:
     """The runs of letters and digits in the lower-cased text. A null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)

@@ -82,7 +82,7 @@ def integrity_audit(registry: Registry) -> DataFrame:
     level, is_active = F.col("levelid"), F.col("isactive").eqNullSafe(True)
     is_registered, is_linked = has("region"), has("has_several")
     is_node = is_active & is_linked
-    is_detailed_place = level.isin(*levels.PLACES) & has("detail_id")
+    is_detailed_place = levels.is_place(level) & has("detail_id")
     problems = {
         "unregistered": ~is_registered,
         "no_edge": is_active & ~is_linked,
@@ -100,7 +100,7 @@ def similar_place_names(registry: Registry) -> DataFrame:
     siblings = ["parentobjid", "levelid"]
     names = materialize(
         active_nodes(registry)
-        .where(F.col("levelid").isin(*levels.PLACES) & (F.col("parentobjid") > 0))
+        .where(levels.is_place(F.col("levelid")) & (F.col("parentobjid") > 0))
         .join(current_records(registry.places, "name"), "objectid")
         .groupBy(*siblings, F.trim(F.lower("name")).alias("name"))
         .agg(F.min("objectid").alias("objectid"))

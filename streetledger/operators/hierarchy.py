@@ -93,7 +93,7 @@ def subtree_counts(nodes: DataFrame) -> DataFrame:
         F.lit(1).alias("height"),
         *[F.count_if(level.isin(*kind)).alias(name) for name, kind in SUBTREE_COUNTS.items()],
     )
-    relevant = nodes.where(F.col("is_parent") | level.isin(*levels.PLACES))
+    relevant = nodes.where(F.col("is_parent") | levels.is_place(level))
     relevant = materialize(relevant.join(children, "objectid", "left"))
     relevant = relevant.withColumn("chain", F.array(F.struct("objectid", "levelid")))
     return (
@@ -101,7 +101,7 @@ def subtree_counts(nodes: DataFrame) -> DataFrame:
         .select("height", *SUBTREE_COUNTS, F.posexplode("chain").alias("distance", "member"))
         .fillna(0)
         .select("member.*", "distance", "height", *SUBTREE_COUNTS)
-        .where(level.isin(*levels.PLACES))
+        .where(levels.is_place(level))
         .groupBy("objectid", "levelid")
         .agg(
             *[F.sum(name).alias(name) for name in SUBTREE_COUNTS],

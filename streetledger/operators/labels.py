@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions import labels, levels
-from streetledger.functions.text import abbreviate
+from streetledger.functions.text import abbreviate, non_empty
 from streetledger.plans.relational import latest, skew_join
 from streetledger.plans.scratch import pin
 
@@ -78,28 +78,26 @@ def object_labels(
 ) -> DataFrame:
     """Add the `LABEL_COLUMNS` of some `abbr` modes: short type words, full ones or none."""
     types = ("type", *ADDITIONAL_TYPES)
-    level, title = F.col("levelid"), F.col("title")
-    is_place = level.isin(*levels.PLACES)
-    is_unit = level.isin(levels.APARTMENT, levels.ROOM)
-    is_numbered = level.isin(levels.PLOT, levels.CARPLACE)
+    level = F.col("levelid")
+    title, addnum1, addnum2 = (non_empty(F.col(name)) for name in ("title", "addnum1", "addnum2"))
     unknown = labels.unknown_level_label(level, F.col("objectid"))
 
     def label(abbr: bool | None) -> Column:
         form = "short_word" if abbr else "full_word"
         word, word1, word2 = (
-            F.lit("") if abbr is None else F.col(f"{name}_words.{form}") for name in types
+            F.lit(None) if abbr is None else F.col(f"{name}_words.{form}") for name in types
         )
-        pairs = (word, title), (word1, F.col("addnum1")), (word2, F.col("addnum2"))
-        return (
-            F.when(is_place, labels.place_label(level, word, title))
-            .when(level == levels.HOUSE, labels.house_label(*pairs))
-            .when(is_unit, labels.unit_label(word, title))
-            .when(is_numbered, labels.number_label(title))
+        numbers = (word, title), (word1, addnum1), (word2, addnum2)
+        return non_empty(
+            F.when(level == levels.HOUSE, labels.house_label(*numbers))
+            .when(level.isin(*levels.PREMISES), labels.unit_label(word, title))
+            .when(levels.is_place(level), labels.place_label(level, word, title))
             .otherwise(unknown)
         )
 
     columns = [label(abbr).alias(LABEL_COLUMNS[abbr]) for abbr in modes]
-    return _with_words(details, type_words, *types).select(*details.columns, *columns)
+    usable_words = type_words.withColumn("name", non_empty(F.col("name")))
+    return _with_words(details, usable_words, *types).select(*details.columns, *columns)
 
 
 def unmatched_types(details: DataFrame, type_words: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """From scanned XML records to validated, typed rows."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.text import non_empty
-from streetledger.functions.values import column_name, parse_value
-from streetledger.model import STANDARD_LAYOUT, Layout, Table, data_type
-from streetledger.plans.relational import findings
+from streetledger.functions.values import VALUE_PATTERNS, column_name, parse_value
+from streetledger.model import STANDARD_LAYOUT, Layout, Table, data_type, spark_type
+from streetledger.plans.relational import computed_once, findings
 
-KEY_COLUMNS = ("id", "objectid")
 ORIGIN_COLUMNS = ("file_name", "member", "version_id", "kind", "region", "table_name")
 
 
@@ -18,48 +19,53 @@ def record_attributes(scanned: DataFrame) -> DataFrame:
     return pairs.withColumn("value", non_empty(F.col("value"))).drop("attributes")
 
 
+def _per_table(lists: Mapping[str, Iterable[str]]) -> Column:
+    """The list of words that belongs to a row's `table_name`."""
+    arrays = [f"{name!r}, array({', '.join(map(repr, words))})" for name, words in lists.items()]
+    return F.expr(f"map({', '.join(arrays)})[table_name]")
+
+
+def _is_unfit(text: Column, kind: Column) -> Column:
+    tests = [F.when(kind == name, parse_value(text, name).isNull()) for name in VALUE_PATTERNS]
+    return text.isNotNull() & F.coalesce(*tests)
+
+
 def check_records(scanned: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Type the scanned rows of kept members as a struct `record`, and list their `faults`.
+    """Line up the scanned rows of kept members with their tables, and list their `faults`.
 
-    A column has the same type in every table, so one struct with the columns of all tables serves
-    them in a single pass. The faults are `bad_xml` for the row of a malformed member, and
-    `unknown_attribute`, `missing_key` and `bad_value` for records. A member without records keeps
-    its one row, with `is_record` false.
+    `texts` holds a record's values in the order of its table's columns, so a single pass serves
+    all tables. The faults are `bad_xml` for the row of a malformed member, and `unknown_attribute`,
+    `missing_key` and `bad_value` for records. A member without records keeps its one row, with
+    `is_record` false.
     """
-    columns = sorted(
-        {column for table in layout.values() for column in table.columns} | {*KEY_COLUMNS}
-    )
-    by_table = ", ".join(
-        f"'{table.name}', array{(*table.columns, '')}" for table in layout.values()
-    )
-    named = scanned.select(
-        *ORIGIN_COLUMNS,
-        "is_malformed",
-        F.col("record_no").isNotNull().alias("is_record"),
-        F.transform(F.map_keys("attributes"), column_name).alias("names"),
-        F.map_values("attributes").alias("texts"),
-        F.expr(f"map({by_table})[table_name]").alias("columns"),
-    )
-    text_of = "nullif(get(texts, CAST(array_position(names, '{0}') AS INT) - 1), '') AS text_{0}"
-    spread = named.selectExpr("*", *map(text_of.format, columns))
-    typed = spread.withColumns(
-        {f"value_{name}": parse_value(F.col(f"text_{name}"), data_type(name)) for name in columns}
-    )
 
-    def for_any(names: list[str], test: str) -> Column:
-        tests = [f"({test.format(name)} AND array_contains(columns, '{name}'))" for name in names]
-        return F.expr(" OR ".join(tests))
+    def text_of(column: Column) -> Column:
+        text = F.get("values", F.array_position("names", column).cast("int") - 1)
+        return F.when(text != "", text)
 
-    parsed = [name for name in columns if data_type(name) != "text"]
+    def lacks(column: str) -> Column:
+        position = F.array_position("columns", column).cast("int")
+        return (position > 0) & F.get("texts", position - 1).isNull()
+
+    types = _per_table({name: map(data_type, table.columns) for name, table in layout.items()})
     faults = {
         "bad_xml": F.col("is_malformed"),
-        "unknown_attribute": F.size(F.array_except("names", "columns")) > 0,
-        "missing_key": F.col("is_record") & for_any(list(KEY_COLUMNS), "text_{0} IS NULL"),
-        "bad_value": for_any(parsed, "text_{0} IS NOT NULL AND value_{0} IS NULL"),
+        "unknown_attribute": F.exists("names", lambda name: ~F.array_contains("columns", name)),
+        "missing_key": F.col("is_record") & (lacks("id") | lacks("objectid")),
+        "bad_value": F.array_contains(F.zip_with("texts", types, _is_unfit), True),
     }
-    record = F.expr(f"struct({', '.join(f'value_{name} AS `{name}`' for name in columns)})")
-    return typed.select(
-        *ORIGIN_COLUMNS, "is_record", findings(faults).alias("faults"), record.alias("record")
+    return (
+        scanned.select(
+            *ORIGIN_COLUMNS,
+            "is_malformed",
+            F.col("record_no").isNotNull().alias("is_record"),
+            F.transform(F.map_keys("attributes"), column_name).alias("names"),
+            F.map_values("attributes").alias("values"),
+            _per_table({name: table.columns for name, table in layout.items()}).alias("columns"),
+        )
+        .withColumn("texts", F.transform("columns", text_of))
+        .withColumn("faults", computed_once(findings(faults)))
+        .select(*ORIGIN_COLUMNS, "is_record", "faults", "texts")
     )
 
 
@@ -75,9 +81,12 @@ def archive_faults(checked: DataFrame) -> DataFrame:
 def conform_records(checked: DataFrame, table: Table, *origin: str) -> DataFrame:
     """The sound records of one table as its rows, after the named `ORIGIN_COLUMNS`."""
     is_sound = F.col("is_record") & (F.size("faults") == 0)
-    fields = [f"record.`{column}`" for column in table.columns]
+    fields = []
+    for index, column in enumerate(table.columns):
+        text = f"lower(texts[{index}])" if data_type(column) == "uuid" else f"texts[{index}]"
+        fields.append(f"try_cast({text} AS {spark_type(column)}) AS `{column}`")
     rows = checked.where((F.col("table_name") == table.name) & is_sound)
-    return rows.select(*origin, *fields, *(["region"] if table.is_regional else []))
+    return rows.selectExpr(*origin, *fields, *(["region"] if table.is_regional else []))
 
 
 def record_text(table: Table) -> Column:

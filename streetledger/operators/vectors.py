@@ -11,7 +11,7 @@ from streetledger.functions.text import tokenize
 from streetledger.model import Registry
 from streetledger.operators import walks
 from streetledger.operators.objects import detailed_nodes, store_nodes
-from streetledger.plans.relational import changed_rows, skew_join
+from streetledger.plans.relational import changed_rows, computed_once, skew_join
 from streetledger.plans.scratch import materialize, materialize_measured
 
 Normalizer = Callable[[Column], Column]
@@ -33,7 +33,7 @@ def _own_tokens(registry: Registry) -> DataFrame:
     )
     nodes = detailed_nodes(registry).withColumn("text", text)
     tokens = F.when(F.col("text").isNotNull(), tokenize(F.col("text")))
-    return nodes.withColumn("tokens", tokens)
+    return nodes.withColumn("tokens", computed_once(tokens))
 
 
 def object_tokens(registry: Registry) -> DataFrame:
@@ -68,7 +68,7 @@ def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> Dat
     length = F.when(
         F.col("n_own").isNotNull(), F.when(mark > 0, mark - 1).otherwise(F.array_size("tokens"))
     )
-    return chains.withColumn("_length", length).select(
+    return chains.withColumn("_length", computed_once(length)).select(
         "objectid",
         "levelid",
         "region",
@@ -88,13 +88,9 @@ def vector_text() -> Column:
 
 
 def best_first(vectors: DataFrame) -> DataFrame:
-    """The vectors that have tokens, sorted by weight, so that a token's first entry is its best."""
-    entries = F.sort_array(F.arrays_zip("weights", "tokens"))
-    return (
-        vectors.withColumn("_entries", entries)
-        .where(F.array_size("tokens") > 0)
-        .select("objectid", "levelid", "region", "_entries.tokens", "_entries.weights")
-    )
+    """The vectors sorted by weight, so that a token's first entry is its best."""
+    ranked = vectors.withColumn("_entries", F.sort_array(F.arrays_zip("weights", "tokens")))
+    return ranked.select("objectid", "levelid", "region", "_entries.tokens", "_entries.weights")
 
 
 def best_weight(token: Column, tokens: Column, weights: Column) -> Column:

@@ -96,6 +96,15 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters use as it is, rather than computing it again.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, even
+    into the bodies of lambdas. It doesn't do so with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def findings(conditions: dict[str, Column]) -> Column:
     """An array with the names of the conditions that hold. Null counts as not holding."""
     names = [F.when(holds, name).otherwise("") for name, holds in conditions.items()]
