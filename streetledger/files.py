@@ -1,5 +1,7 @@
-"""Listing folders through the Hadoop file system of the session, on any storage it supports."""
+"""Folders on any storage that the session's Hadoop file systems support."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -49,9 +51,24 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder in `parent` that lasts until the application ends."""
-    folder = make_folder(spark, f"{parent}/streetledger-{uuid4().hex}")
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
+    return make_folder(spark, f"{parent}/streetledger-{uuid4().hex}")
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in `parent` that lasts until the application ends."""
+    folder = _make_unique_folder(spark, parent)
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.deleteOnExit(hadoop_path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in `parent` that lasts until the block ends."""
+    folder = _make_unique_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from streetledger.jobs.archives import newest_full_archive
 from streetledger.jobs.update import register_releases
 from streetledger.model import DICTIONARY_REGION
-from streetledger.operators.members import DEFAULT_SKIP, select_members
+from streetledger.operators.members import DEFAULT_SKIP, route_members, select_members
 from streetledger.operators.schema import infer_schema
 from streetledger.operators.sync import subscribe
 from streetledger.plans.concurrency import run_together
@@ -18,6 +18,10 @@ from streetledger.sources.landing import Landing
 from streetledger.sources.store import Store
 
 
+def _one_region(store: Store, region: int) -> DataFrame:
+    return store.spark.range(region, region + 1, numPartitions=1).toDF("region")
+
+
 def sample_schema(
     landing: Landing, releases: DataFrame, sample_region: int, skip: Sequence[str] = DEFAULT_SKIP
 ) -> DataFrame:
@@ -38,7 +42,7 @@ def init_store(
     loaded, and the next update reloads them.
     """
     schema = sample_schema(landing, register_releases(store, landing), sample_region, skip)
-    state = subscribe(store.sync_state(), DICTIONARY_REGION)
+    state = subscribe(store.sync_state(), _one_region(store, DICTIONARY_REGION))
     is_new = not schema.isEmpty() and not store.holds("schema", schema)
     if is_new:
         state = state.withColumn("version_sync", F.lit(None).cast("bigint"))
@@ -58,7 +62,13 @@ def _check_region(store: Store, region: int) -> None:
 def add_region(store: Store, region: int) -> None:
     """Subscribe a region. The next update loads it."""
     _check_region(store, region)
-    store.save_control("sync_state", subscribe(store.sync_state(), region))
+    store.save_control("sync_state", subscribe(store.sync_state(), _one_region(store, region)))
+
+
+def add_all_regions(store: Store, landing: Landing) -> None:
+    """Subscribe every region that the newest full archive holds."""
+    members = route_members(landing.members(newest_full_archive(store.releases())))
+    store.save_control("sync_state", subscribe(store.sync_state(), members))
 
 
 def drop_region(store: Store, region: int) -> None:

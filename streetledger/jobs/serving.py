@@ -1,4 +1,4 @@
-"""Publishing the serving tables and the search index, in full or by their changes."""
+"""Publishing the serving tables in full."""
 
 from datetime import date
 from functools import partial
@@ -11,7 +11,6 @@ from streetledger.model import Registry
 from streetledger.operators import scope
 from streetledger.operators.audits import repeated_keys
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.relational import changed_rows
 from streetledger.sources.landing import Landing
 from streetledger.sources.parquet import RegionalTable
 from streetledger.sources.store import Store
@@ -65,25 +64,3 @@ def update_and_refresh(
     """The nightly job: update the store, then refresh the serving tables if it has moved on."""
     update_store(store, landing, report_folder=report_folder)
     return refresh_if_stale(store, catalog, folder, as_of)
-
-
-def serving_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows to `insert`, `update` or `delete` to turn one serving table into another."""
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
-    rows = changed_rows(old, new, "objectid").withColumn("row", F.coalesce("new", "old"))
-    return rows.select(change.otherwise("update").alias("change"), "objectid", "row.*")
-
-
-def merge_serving_changes(table: RegionalTable, changes: DataFrame) -> None:
-    """Apply `serving_changes` to a published table."""
-    table.merge(
-        changes.withColumn("is_deleted", F.col("change") == "delete").drop("change"), ["objectid"]
-    )
-
-
-def merge_index_changes(table: RegionalTable, changes: DataFrame) -> None:
-    """Apply `vectors.index_changes` to a published table of `vectors.index_entries`."""
-    entries = changes.selectExpr(
-        "token", "objectid", "new_weight AS weight", "region", "new_weight IS NULL AS is_deleted"
-    )
-    table.merge(entries, ["objectid", "token"])

@@ -14,13 +14,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from streetledger.model import STANDARD_LAYOUT, Layout, Registry
+from streetledger.model import DICTIONARY_REGION, REGIONAL_TABLES, STANDARD_LAYOUT, Layout, Registry
 from streetledger.operators import sync
 from streetledger.operators.deltas import change_feed, replay_deltas
 from streetledger.operators.members import DEFAULT_SKIP, select_members
 from streetledger.operators.records import archive_faults, check_records, conform_records
 from streetledger.operators.releases import new_versions, note_arrivals
 from streetledger.plans.concurrency import run_together
+from streetledger.plans.relational import skew_join, union_all
 from streetledger.plans.scratch import materialize, pin
 from streetledger.sources.landing import Landing
 from streetledger.sources.parquet import write_table
@@ -116,8 +117,8 @@ class PendingUpdate:
 
     @cached_property
     def plan(self) -> list[Row]:
-        """The steps to apply: at most one per region and release."""
-        return sync.sync_plan(self.steps).collect()
+        """The steps to apply, in order: at most one per region and release."""
+        return sorted(sync.sync_plan(self.steps).collect())
 
     @cached_property
     def _shipments(self) -> list[Row]:
@@ -129,9 +130,8 @@ class PendingUpdate:
 
     @cached_property
     def _applied(self) -> DataFrame:
-        reached = {}
-        for step in sorted(self.plan):
-            reached[step.region] = step.version_id
+        """The staged records up to the release that their region reaches."""
+        reached = {step.region: step.version_id for step in self.plan}
         pairs = ", ".join(f"{region}L, {version}L" for region, version in reached.items())
         return self.staged.where(f"version_id <= map({pairs})[region]" if reached else "false")
 
@@ -143,7 +143,29 @@ class PendingUpdate:
         if not self._reloaded_regions:
             return current
         kept = current.where(~F.col("region").isin(self._reloaded_regions))
-        return kept.unionByName(self._records(name, "full"))
+        return union_all([kept, self._records(name, "full")])
+
+    @property
+    def n_regional_records(self) -> int:
+        """The number of records to apply, without those of dictionaries."""
+        return sum(row.n_records for row in self._shipments if row.region != DICTIONARY_REGION)
+
+    def new_rows(self, name: str) -> DataFrame:
+        """All records that the applied archives bring for a table, superseded ones too."""
+        return conform_records(self._applied, self.layout[name])
+
+    def touched_objects(self, registry: Registry) -> DataFrame:
+        """The distinct `objectid` of every row that the update brings, replaces or discards."""
+        owners = []
+        for name in self.layout.keys() & REGIONAL_TABLES:
+            stored, new = registry.source_table(name), self.new_rows(name)
+            keys = [self.layout[name].key, "region"]
+            owners += [
+                new,
+                skew_join(stored, new.select(keys).distinct(), keys, "left_semi"),
+                stored.where(F.col("region").isin(self._reloaded_regions)),
+            ]
+        return union_all(rows.select("objectid") for rows in owners).distinct()
 
     def touched_regions(self, name: str) -> list[int]:
         """The regions in which a table is rewritten. Even an empty dictionary replaces the old."""
@@ -169,9 +191,12 @@ class PendingUpdate:
 
     def preview(self, registry: Registry) -> Registry:
         """The registry as it will be after the update, without writing anything."""
-        return Registry.from_source_tables(
-            lambda name: self.apply(name, registry.source_table(name))
-        )
+
+        def read(name: str) -> DataFrame:
+            current = registry.source_table(name)
+            return self.apply(name, current) if name in self.layout else current
+
+        return Registry.from_source_tables(read)
 
     def change_feed(self, objects: DataFrame) -> DataFrame:
         """Which of the registry's `objects` each delta creates, retires, revives or changes."""

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.plans.relational import union_all
+from streetledger.plans.relational import skew_join, union_all
 
 DICTIONARY_REGION = 0
 
@@ -181,6 +181,17 @@ class Registry:
                 return self.table(group).where(F.col("source_table") == name).select(*columns)
         return self.table(name).select(*columns)
 
+    def only(self, objectids: DataFrame) -> Registry:
+        """The registry with the rows of the given objects alone, and all dictionaries."""
+
+        def load(name: str) -> DataFrame:
+            rows = self.table(name)
+            if "objectid" not in rows.columns:
+                return rows
+            return skew_join(rows, objectids, "objectid", "left_semi")
+
+        return Registry(load)
+
     def as_of(self, day: date) -> Registry:
         """The registry on a past day: a record is active if its period covers that day.
 

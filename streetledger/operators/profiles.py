@@ -21,7 +21,7 @@ def table_counts(read: Callable[[str], DataFrame], tables: Iterable[Table]) -> D
         read(table.name).select(
             F.col("region") if table.is_regional else F.lit(DICTIONARY_REGION).alias("region"),
             F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("key"),
+            (F.col(table.key) if table.key in table.columns else F.lit(None)).alias("key"),
             F.col("isactive") if "isactive" in table.columns else F.lit(False).alias("isactive"),
         )
         for table in tables

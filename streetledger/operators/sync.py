@@ -70,9 +70,7 @@ def advance_watermarks(sync_state: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(sync_state: DataFrame, region: int) -> DataFrame:
-    """`sync_state` with `region` as never loaded, unless it is there already."""
-    wanted = sync_state.sparkSession.range(region, region + 1, numPartitions=1).toDF("region")
-    return sync_state.unionByName(
-        wanted.join(sync_state, "region", "left_anti"), allowMissingColumns=True
-    )
+def subscribe(sync_state: DataFrame, regions: DataFrame) -> DataFrame:
+    """`sync_state` with each `region` of `regions` as never loaded, unless it is there already."""
+    added = regions.select("region").distinct().join(sync_state, "region", "left_anti")
+    return sync_state.unionByName(added, allowMissingColumns=True)

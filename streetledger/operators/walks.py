@@ -148,12 +148,18 @@ def walk_down(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def walk_up(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The distinct (`seed`, `objectid`) pairs at or above the given ones."""
+    """The distinct (`seed`, `objectid`) pairs at or above the given ones.
+
+    Siblings have the same ancestors, so the walk proper starts from the distinct parents.
+    """
     edges = edges.select("objectid", "parentobjid").where(F.col("parentobjid").isNotNull())
     upwards = ("objectid", "parentobjid AS target")
-    parents = _hop(starts, edges.selectExpr(*upwards))
-    above = _reach(parents, _having_children(edges).selectExpr(*upwards))
-    return above.unionByName(starts).distinct()
+    parents = materialize(_hop(starts, edges.selectExpr(*upwards)).distinct())
+    above = _reach(
+        parents.selectExpr("objectid AS seed", "objectid"),
+        _having_children(edges).selectExpr(*upwards),
+    )
+    return _hop(parents, above.toDF("objectid", "target")).unionByName(starts).distinct()
 
 
 def _having_children(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,5 +19,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     If one fails, its error is raised once all the others have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

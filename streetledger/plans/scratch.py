@@ -5,7 +5,9 @@ and tells Spark its true size, on which Spark bases its choice between a broadca
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -16,7 +18,8 @@ from streetledger import files
 
 MAX_PINNED_ROWS = 50_000
 
-_run_folder = cache(files.make_temporary_folder)
+_run_folder = cache(files.folder_until_exit)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +36,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in this application's own scratch folder, which goes away when it ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    folder = _block_folder.get() or _run_folder(spark, shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Give a block scratch space of its own that ends with it, such as one batch of a stream."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(

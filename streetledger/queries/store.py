@@ -35,6 +35,23 @@ def init_store(spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_R
     return admin.init_store(_store_with_releases(dataset), dataset.restore_landing(), sample_region)
 
 
+def bootstrap_store(
+    spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_REGION
+) -> DataFrame:
+    """Build a store from the landed archives, and count its rows per region and table.
+
+    This is a first installation: derive the schema, subscribe all regions of the newest full
+    archive and update. The derived schema also has tables beyond the standard ones.
+    """
+    dataset = Dataset(spark, data_dir)
+    store, landing = _store_with_releases(dataset), dataset.restore_landing()
+    if admin.init_store(store, landing, sample_region).isEmpty():
+        store = Store.create(spark, store.root)
+    admin.add_all_regions(store, landing)
+    update.update_store(store, landing, report_folder=scratch_path(spark, "reports"))
+    return with_watermarks(table_counts(store.read, store.layout.values()), store)
+
+
 def register_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the manifest's new releases, and show which archives have landed or are needed."""
     dataset = Dataset(spark, data_dir)

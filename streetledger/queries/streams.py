@@ -15,7 +15,7 @@ from streetledger.streaming import lookups, monitors, sync
 from streetledger.streaming.replay import catch_up, replay, split_by_time
 
 
-def sync_stream(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
+def sync_stream(spark: SparkSession, data_dir: str, n_deliveries: int = 3) -> DataFrame:
     """Keep a store in sync while the deltas land, and list its records of places at the end."""
     dataset = Dataset(spark, data_dir)
     store, landed = dataset.restore_store(), dataset.table("landed_files")

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetledger.jobs import serving
+from streetledger.jobs import changes, serving
 from streetledger.jobs.update import PendingUpdate, current_releases, plan_update
-from streetledger.model import DICTIONARIES, Registry
-from streetledger.operators import addresses, scope, sync, vectors
+from streetledger.model import DICTIONARIES
+from streetledger.operators import scope, sync, vectors
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import union_all
-from streetledger.plans.scratch import materialize, pin, scratch_path
+from streetledger.plans.scratch import pin, scratch_path
 from streetledger.queries import AS_OF
 from streetledger.sources.dataset import Dataset
 from streetledger.sources.parquet import RegionalTable
@@ -28,10 +28,6 @@ def _pending(dataset: Dataset, steps: str = "true") -> PendingUpdate:
     return PendingUpdate.stage(dataset.landing(), _due(dataset).where(steps))
 
 
-def _updated(dataset: Dataset) -> Registry:
-    return _pending(dataset).preview(dataset.registry)
-
-
 def _merge_into_copy(dataset: Dataset, *names: str, steps: str = "true") -> list[DataFrame]:
     """Update some tables of a restored store, and return their rows with `from_version`."""
     store, pending = run_together(
@@ -86,48 +82,33 @@ def delta_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects whose full address the update changes, also through a change further up."""
     dataset = Dataset(spark, data_dir)
-    old, new = run_together(
-        spark,
-        [
-            lambda: addresses.node_addresses(dataset.registry),
-            lambda: addresses.node_addresses(_updated(dataset)),
-        ],
-    )
-    return addresses.address_changes(old, new)
+    return changes.address_changes(changes.Impact.of(_pending(dataset), dataset.registry))
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the buildings in scope, merge in what the update changes, and list those changes."""
-    dataset, path = Dataset(spark, data_dir), f"{scratch_path(spark, 'serving')}/gar_houses"
-
-    def houses(registry: Registry) -> DataFrame:
-        return scope.scoped_houses(
-            scope.scoped_objects(dataset.table("scope_catalog"), registry), registry, as_of
-        )
-
-    table, new = run_together(
-        spark,
-        [
-            lambda: serving.publish(houses(dataset.registry), path),
-            lambda: houses(_updated(dataset)),
-        ],
+    dataset = Dataset(spark, data_dir)
+    registry, catalog = dataset.registry, dataset.table("scope_catalog")
+
+    def publish() -> RegionalTable:
+        houses = scope.scoped_houses(scope.scoped_objects(catalog, registry), registry, as_of)
+        return serving.publish(houses, f"{scratch_path(spark, 'serving')}/gar_houses")
+
+    published, impact = run_together(
+        spark, [publish, lambda: changes.Impact.of(_pending(dataset), registry, catalog)]
     )
-    changes = materialize(serving.serving_changes(table.read(), new))
-    serving.merge_serving_changes(table, changes)
-    return changes.drop("region")
+    return changes.refresh_houses(published, impact, catalog, as_of).drop("region")
 
 
 def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the search index, merge in what the update changes, and list those changes."""
-    dataset, path = Dataset(spark, data_dir), scratch_path(spark, "search_index")
+    dataset = Dataset(spark, data_dir)
 
-    def publish_present() -> tuple[DataFrame, RegionalTable]:
-        present = vectors.search_vectors(dataset.registry)
-        return present, serving.publish(vectors.index_entries(present), path, unique=None)
+    def publish() -> RegionalTable:
+        entries = vectors.index_entries(vectors.search_vectors(dataset.registry))
+        return serving.publish(entries, scratch_path(spark, "search_index"), unique=None)
 
-    (old, table), new = run_together(
-        spark, [publish_present, lambda: vectors.search_vectors(_updated(dataset))]
+    published, impact = run_together(
+        spark, [publish, lambda: changes.Impact.of(_pending(dataset), dataset.registry)]
     )
-    changes = materialize(vectors.index_changes(old, new))
-    serving.merge_index_changes(table, changes)
-    return changes.drop("region")
+    return changes.refresh_index(published, impact).drop("region")

@@ -10,7 +10,7 @@ from streetledger.operators.objects import active_nodes, registered_objects
 from streetledger.operators.scope import mark_catalog, nodes_in_scope
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import look_up
-from streetledger.plans.scratch import materialize
+from streetledger.plans.scratch import materialize, scratch_block
 
 ANSWERS_DDL = (
     "lookup_id bigint, objectid bigint, objectguid string, address string, in_scope boolean"
@@ -44,6 +44,7 @@ def answer_lookups(
     """
     named = lookups.select("lookup_id", F.coalesce("objectid", "picked_objectid").alias("objectid"))
 
+    @scratch_block(directory.sparkSession)
     def answer(calls: DataFrame, batch_id: int) -> None:
         calls = materialize(calls, session=directory.sparkSession)
         answers = look_up(calls, directory, "objectid").fillna({"in_scope": False})

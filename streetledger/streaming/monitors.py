@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from streetledger.model import STANDARD_LAYOUT
 from streetledger.operators.members import select_members
 from streetledger.operators.records import check_records, conform_records
+from streetledger.plans.scratch import scratch_block
 from streetledger.sources.landing import TableLanding
 from streetledger.sources.parquet import RegionalTable
 
@@ -56,8 +57,10 @@ def keep_in_table(
     summary: DataFrame, table: RegionalTable, keys: Sequence[str], checkpoint: str
 ) -> DataStreamWriter:
     """Merge the groups that each batch changes into `table`. A repeated batch changes nothing."""
-    return (
-        summary.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch_id: table.merge(changed, keys))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    @scratch_block(table.spark)
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        table.merge(changed, keys)
+
+    writer = summary.writeStream.outputMode("update").foreachBatch(merge)
+    return writer.option("checkpointLocation", checkpoint)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from streetledger import files
 from streetledger.jobs.update import update_store
+from streetledger.plans.scratch import scratch_block
 from streetledger.sources.landing import ZipLanding
 from streetledger.sources.store import Store
 
@@ -21,6 +22,7 @@ def sync_stream(store: Store, landing_folder: str, checkpoint: str) -> DataStrea
     """
     root = files.make_folder(store.spark, landing_folder)
 
+    @scratch_block(store.spark)
     def apply_arrivals(batch: DataFrame, batch_id: int) -> None:
         store.save_control("arrivals", store.control("arrivals").union(batch).distinct())
         arrived = {row.file_name for row in store.control("arrivals").collect()}

@@ -3,55 +3,96 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from streetledger.jobs import serving
-from streetledger.model import LOOKUPS_DDL
+from streetledger.jobs import changes, serving
+from streetledger.jobs.update import PendingUpdate
+from streetledger.model import DICTIONARIES, LOOKUPS_DDL
 from streetledger.operators import scope, vectors
-from streetledger.plans.scratch import materialize
+from streetledger.operators.sync import due_archives
 from streetledger.queries import streams
+from streetledger.sources.landing import TableLanding
 from streetledger.streaming import lookups
 from streetledger.streaming.replay import catch_up
 from tests import small_town
-from tests.support import bag, registry_of, table, write_dataset, xml
+from tests.support import bag, by_id, ids, registry_of, table, write_dataset, xml
 
 
 @pytest.fixture(scope="module")
-def before_and_after(spark):
-    """The small town, and the same with a street renamed, one revived and a building retired."""
-    changed = small_town.tables()
-    next(row for row in changed["addr_obj"] if row["objectid"] == 4)["name"] = "Северный сад"
-    for row in changed["reestr_objects"]:
-        row["isactive"] = row["objectid"] != 13
-    return registry_of(spark, small_town.tables()), registry_of(spark, changed)
+def town(spark):
+    return registry_of(spark, small_town.tables())
 
 
-def test_merging_building_changes_twice_gives_the_new_table(before_and_after, tmp_path):
+def pending(spark, **members):
+    """An update of the small town by one delta with the given records per table."""
+    rows = [
+        {
+            "file_name": "2_delta.zip",
+            "member": f"{0 if name in DICTIONARIES else small_town.REGION}/AS_{name}_2.XML",
+            "body": xml(*records),
+        }
+        for name, records in members.items()
+    ]
+    state = [{"region": region, "version_sync": 1} for region in (0, small_town.REGION)]
+    known = [{"version_id": 2, "gar_xml_delta_local_file": "2_delta.zip"}]
+    due = due_archives(table(spark, "sync_state", state), table(spark, "releases", known))
+    return PendingUpdate.stage(TableLanding(table(spark, "landed_files", rows)), due)
+
+
+@pytest.fixture(scope="module")
+def update(spark):
+    """Street 10 is revived, and the record of building 13 is handed to an unknown object."""
+    return pending(
+        spark,
+        reestr_objects=[{"objectid": 10, "levelid": 8, "isactive": 1}],
+        houses=[{"id": 13, "objectid": 99, "housenum": "5", "isactive": 1}],
+        rooms=[{"id": 7, "objectid": 7, "number": "Северный", "isactive": 1}],
+        houses_params=[{"id": 3, "objectid": 5, "typeid": 5, "enddate": "2099-12-31"}],
+    )
+
+
+@pytest.fixture(scope="module")
+def impact(town, update):
+    return changes.Impact.of(update, town, town.table("scope_catalog"), max_share=1)
+
+
+def test_a_small_update_is_narrowed_to_its_branches(impact):
+    assert ids(impact.old.objects) == ids(impact.new.objects) == [*range(1, 9), 10, 11, 12, 13]
+    found = by_id(changes.address_changes(impact), "change")
+    assert found == {7: "changed", 10: "gained", 11: "changed", 13: "changed"}
+
+
+def test_a_large_update_or_a_new_type_word_is_not_narrowed(spark, town, update):
+    assert changes.Impact.of(update, town).objectids is None
+    reworded = pending(spark, room_types=[{"id": 1, "shortname": "каб"}])
+    assert changes.Impact.of(reworded, town, max_share=1).objectids is None
+
+
+def test_merging_building_changes_gives_the_new_table(town, update, impact, tmp_path):
+    catalog, as_of = town.table("scope_catalog"), date(2025, 1, 1)
     old, new = (
-        scope.scoped_houses(
-            scope.scoped_objects(town.table("scope_catalog"), town), town, date(2025, 1, 1)
-        )
-        for town in before_and_after
+        scope.scoped_houses(scope.scoped_objects(catalog, registry), registry, as_of)
+        for registry in (town, update.preview(town))
     )
     published = serving.publish(old, str(tmp_path / "houses"))
-    changes = materialize(serving.serving_changes(published.read(), new))
-    assert bag(changes.select("objectid", "change")) == bag(
-        [(5, "update"), (11, "insert"), (13, "delete")]
-    )
-    for _ in range(2):
-        serving.merge_serving_changes(published, changes)
+    for expected in ({5: "update", 11: "insert", 13: "delete"}, {}):
+        merged = changes.refresh_houses(published, impact, catalog, as_of)
+        assert by_id(merged, "change") == expected
         assert bag(published.read()) == bag(new)
-    serving.merge_serving_changes(published, serving.serving_changes(new, new.limit(0)))
+    published.merge(new.withColumn("is_deleted", F.lit(True)), ["objectid"])
     assert published.read().isEmpty()
 
 
-def test_merging_index_changes_twice_gives_the_new_index(before_and_after, tmp_path):
-    old, new = map(vectors.search_vectors, before_and_after)
-    published = serving.publish(vectors.index_entries(old), str(tmp_path / "index"), unique=None)
-    changes = materialize(vectors.index_changes(old, new))
-    assert ("северный", 7, "D", "A", small_town.REGION) in bag(changes)
+def test_merging_index_changes_twice_gives_the_new_index(town, update, impact, tmp_path):
+    old, new = (
+        vectors.index_entries(vectors.search_vectors(registry))
+        for registry in (town, update.preview(town))
+    )
+    published = serving.publish(old, str(tmp_path / "index"), unique=None)
     for _ in range(2):
-        serving.merge_index_changes(published, changes)
-        assert bag(published.read()) == bag(vectors.index_entries(new))
+        merged = changes.refresh_index(published, impact)
+        assert ("северный", 7, "D", "B", small_town.REGION) in bag(merged)
+        assert bag(published.read()) == bag(new)
 
 
 def test_a_late_older_delta_is_counted_but_overwrites_nothing(spark, tmp_path):
@@ -70,10 +111,7 @@ def test_a_late_older_delta_is_counted_but_overwrites_nothing(spark, tmp_path):
     )
 
 
-def test_a_call_that_comes_again_after_a_restart_is_answered_once(
-    spark, before_and_after, tmp_path
-):
-    town, _ = before_and_after
+def test_a_call_that_comes_again_after_a_restart_is_answered_once(spark, town, tmp_path):
     directory = lookups.object_directory(town, town.table("scope_catalog"))
     inbox, answers, checkpoint = (
         str(tmp_path / name) for name in ("inbox", "answers", "checkpoint")

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from streetledger import files
 from streetledger.operators import labels, objects, walks
 from streetledger.operators.deltas import replay_deltas
+from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import number_rows, skew_join, top_rows
-from streetledger.plans.scratch import materialize, pin, scratch_path, shared_folder
+from streetledger.plans.scratch import materialize, pin, scratch_block, scratch_path, shared_folder
 from streetledger.sources.dataset import Dataset
 from tests.support import bag, settings
 
@@ -105,6 +107,15 @@ def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
         assert scratch_path(spark, "test").startswith(f"file:{tmp_path}/")
 
 
+def test_a_block_takes_its_scratch_tables_with_it_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with scratch_block(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(1))])
+        assert inside.count() == 1
+    assert not files.exists(spark, inside.inputFiles()[0])
+    assert outside.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,6 +16,7 @@ from streetledger.operators import releases, sync
 from streetledger.operators.deltas import apply_delta, replay_deltas
 from streetledger.plans.relational import union_all
 from streetledger.sources.landing import ZipLanding
+from streetledger.sources.parquet import STAGING_PREFIX
 from streetledger.sources.store import Store
 from streetledger.streaming.replay import catch_up
 from streetledger.streaming.sync import sync_stream
@@ -150,6 +151,16 @@ def test_a_failed_update_moves_no_watermark_and_can_be_repeated(site, monkeypatc
     assert site.houses() == bag(FINAL_HOUSES)
 
 
+def test_a_region_that_an_interrupted_swap_left_in_staging_is_not_lost(site):
+    houses = site.root / "store/tables/houses"
+    staging = houses / f"{STAGING_PREFIX}interrupted"
+    staging.mkdir()
+    (houses / "region=61").rename(staging / "region=61")
+    site.land("110_delta.zip", "120_delta.zip")
+    site.update()
+    assert site.houses() == bag(FINAL_HOUSES)
+
+
 def test_a_new_schema_reloads_regions_and_clears_what_the_archive_lacks(site):
     (site.root / "landing/manifest.json").write_text(manifest(130))
     write_zip(
