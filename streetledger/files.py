@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+OWNER_MARK = "_streetledger"
+
 
 class Entry(NamedTuple):
     name: str
@@ -51,6 +53,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Mark a new or empty folder as one whose tables this library may rewrite.
+
+    Any other folder is refused, so a mistyped path can't cost anyone their data.
+    """
+    if not exists(spark, f"{path}/{OWNER_MARK}"):
+        if list_folder(spark, path):
+            raise FileExistsError(f"{path} holds files that streetledger didn't write")
+        file_system, mark = _resolve(spark, f"{path}/{OWNER_MARK}")
+        file_system.create(mark).close()
+
+
 def _make_unique_folder(spark: SparkSession, parent: str) -> str:
     return make_folder(spark, f"{parent}/streetledger-{uuid4().hex}")
 

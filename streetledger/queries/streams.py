@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetledger import files
 from streetledger.plans.scratch import scratch_path
 from streetledger.queries.store import with_watermarks
 from streetledger.sources.dataset import Dataset
@@ -61,7 +60,7 @@ def stream_address_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call in the stream of lookups that names an object, with its guid and address."""
     dataset = Dataset(spark, data_dir)
     directory = lookups.object_directory(dataset.registry, dataset.table("scope_catalog"))
-    path = files.make_folder(spark, scratch_path(spark, "answers"))
+    path = scratch_path(spark, "answers")
     replay(
         dataset.table("lookups"),
         "asked_at",

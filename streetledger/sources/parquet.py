@@ -38,7 +38,8 @@ class RegionalTable:
 
     Rows are replaced by Spark's dynamic partition overwrite. It writes the new files beside the
     table and swaps them in only when all tasks have succeeded, so a failed job leaves the old rows
-    in place, and new rows may be computed from the old ones.
+    in place, and new rows may be computed from the old ones. A folder that something else has
+    filled is never written to.
     """
 
     spark: SparkSession
@@ -76,6 +77,7 @@ class RegionalTable:
         Rebalancing splits a large region over many tasks and gathers small ones, and sorting lets
         readers skip row groups when they look for an object.
         """
+        files.claim_folder(self.spark, self.path)
         stale = self.regions() if regions is None else self.regions() & set(regions)
         written = Observation()
         order = [column for column in ("region", "objectid") if column in rows.columns]
@@ -98,6 +100,7 @@ class RegionalTable:
                 self._write_no_rows(region)
 
     def _write_no_rows(self, region: int) -> None:
+        files.claim_folder(self.spark, self.path)
         nothing = no_rows(self.spark, self.schema).drop("region")
         nothing.write.parquet(f"{self.path}/region={region:d}", mode="overwrite")
 

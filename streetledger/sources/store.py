@@ -106,6 +106,7 @@ class Store:
         """Add a revision of a control table, unless it would equal the last one."""
         rows = pin(rows.to(StructType.fromDDL(CONTROL_TABLES[name])))
         if not self.holds(name, rows):
+            files.claim_folder(self.spark, self.root)
             number = max((int(revision.name) for revision in self._revisions(name)), default=0) + 1
             rows.coalesce(1).write.parquet(f"{self.root}/control/{name}/{number:08d}")
 
@@ -130,6 +131,7 @@ class Store:
 
     def save_schema(self, schema: DataFrame) -> None:
         """Make the folders of the schema's tables, and save the schema."""
+        files.claim_folder(self.spark, self.root)
         self.layout = layout_of(schema)
         for name in self.layout:
             files.make_folder(self.spark, self._path(name))

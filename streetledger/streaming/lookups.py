@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from streetledger import files
 from streetledger.model import Registry
 from streetledger.operators.addresses import node_addresses
 from streetledger.operators.objects import active_nodes, registered_objects
@@ -42,6 +43,7 @@ def answer_lookups(
     Copies of a call may arrive any time apart, so the ids that were seen are kept for good. Each
     batch owns one partition of the table, which a repeated batch fills anew.
     """
+    files.claim_folder(directory.sparkSession, path)
     named = lookups.select("lookup_id", F.coalesce("objectid", "picked_objectid").alias("objectid"))
 
     @scratch_block(directory.sparkSession)

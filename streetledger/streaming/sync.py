@@ -20,6 +20,7 @@ def sync_stream(store: Store, landing_folder: str, checkpoint: str) -> DataStrea
     counts as landed from its batch on, and waits until its predecessors have been applied. The
     arrivals and the watermarks are kept in the store, so a batch that is repeated does no harm.
     """
+    store.require()
     root = files.make_folder(store.spark, landing_folder)
 
     @scratch_block(store.spark)

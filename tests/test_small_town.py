@@ -11,6 +11,7 @@ from streetledger.jobs.serving import publish, refresh_serving
 from streetledger.operators import addresses, hierarchy, search, vectors
 from streetledger.operators.buildings import apartment_buildings
 from streetledger.plans.scratch import materialize
+from streetledger.sources.store import Store
 from streetledger.sql import register_functions, register_serving_tables, register_tables
 from tests import small_town
 from tests.support import bag, by_id, ids, registry_of, table
@@ -163,6 +164,16 @@ def test_publishing_a_repeated_object_fails(town, tmp_path):
         publish(town.objects.union(town.objects), str(tmp_path / "table"))
 
 
+def test_a_folder_with_foreign_files_is_never_overwritten(spark, town, tmp_path):
+    town.houses.write.parquet(str(tmp_path / "theirs"), partitionBy="region")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        publish(town.objects, str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        Store.create(spark, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_vectors_stop_at_a_nameless_ancestor(town_vectors):
     texts = by_id(town_vectors.withColumn("text", vectors.vector_text()), "text")
     assert (texts[7], texts[12], texts[13]) == (ROOM_VECTOR, None, "5:1A")
