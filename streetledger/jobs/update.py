@@ -110,9 +110,7 @@ class PendingUpdate:
         )
         steps = pin(sync.mark_obstacles(due, shipments.where("is_faulty")))
         applied = shipments.join(sync.sync_plan(steps), ARCHIVE_OF_REGION, "left_semi")
-        skipped = members.where(~F.col("is_kept")).select(
-            "file_name", "member", "region", "table_name"
-        )
+        skipped = members.where("NOT is_kept").select("file_name", "member", "region", "table_name")
         return cls(layout, steps, applied.drop("is_faulty"), staged, skipped)
 
     @cached_property

@@ -84,9 +84,8 @@ def predict_apartment_buildings(registry: Registry, as_of: date, folder: str) ->
     )
 
     def learn(remainder: int, name: str) -> Scorer:
-        Scorer.fit(examples.where(parity == remainder), features, UNINFORMED).save(
-            spark, f"{folder}/{name}"
-        )
+        scorer = Scorer.fit(examples.where(parity == remainder), features, UNINFORMED)
+        scorer.save(spark, f"{folder}/{name}")
         return Scorer.load(spark, f"{folder}/{name}")
 
     even, odd = run_together(

@@ -14,6 +14,8 @@ from streetledger.plans.scratch import materialize_measured
 INTERCEPT = "intercept"
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 30
+# Further digits only reflect the order in which tasks happened to finish.
+WEIGHT_DECIMALS = 5
 
 
 @dataclass(frozen=True)
@@ -42,19 +44,13 @@ class Scorer:
         )
         if len(seen["labels"]) < 2:
             return fallback
-        assembled = VectorAssembler(
-            inputCols=list(features), outputCol="features"
-        ).transform(merged)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         trainer = LogisticRegression(
             weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
         )
-        model = trainer.fit(assembled)
-        return cls(
-            {
-                INTERCEPT: model.intercept,
-                **dict(zip(features, model.coefficients.toArray().tolist())),
-            }
-        )
+        model = trainer.fit(assembler.transform(merged))
+        learned = zip([INTERCEPT, *features], [model.intercept, *model.coefficients])
+        return cls({name: round(float(value), WEIGHT_DECIMALS) for name, value in learned})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights as a new table of `feature` and `weight`."""

@@ -38,9 +38,8 @@ UNTRAINED = Scorer({INTERCEPT: 1.0, "n_missing": -4.0, "n_surplus": -0.5, "is_la
 def _type_tokens(type_words: DataFrame) -> DataFrame:
     dictionaries = ["addr_obj_types", *[name for _, name in TYPE_CODES.values()]]
     entries = type_words.where(F.col("source_table").isin(dictionaries))
-    return entries.select(
-        F.explode(tokenize(F.concat_ws(" ", "shortname", "name"))).alias("term")
-    ).distinct()
+    tokens = tokenize(F.concat_ws(" ", "shortname", "name"))
+    return entries.select(F.explode(tokens).alias("term")).distinct()
 
 
 def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) -> DataFrame:
@@ -80,9 +79,8 @@ def read_texts(searches: DataFrame, words: DataFrame, type_words: DataFrame) ->
 
 
 def _fits(reading: Column, token: Column) -> Column:
-    return F.array_contains(
-        reading["fits"], token
-    ) | token.startswith(reading["prefix"]).eqNullSafe(True)
+    completes = token.startswith(reading["prefix"]).eqNullSafe(True)
+    return F.array_contains(reading["fits"], token) | completes
 
 
 def _features() -> dict[str, Column]:
@@ -92,17 +90,13 @@ def _features() -> dict[str, Column]:
     def is_own(reading: Column) -> Column:
         return F.exists(own, lambda token: _fits(reading, token))
 
-    def is_missing(reading: Column) -> Column:
-        return ~F.exists("tokens", lambda token: _fits(reading, token))
-
     def count(values: Column, wanted: object) -> Column:
         return F.size(values) - F.size(F.array_remove(values, wanted))
 
     omitted = F.col("omitted_weights")
-    n_missing = F.size(F.filter("readings", is_missing))
     n_found, n_mentioned = F.size("readings") - F.col("n_missing"), count(omitted, "")
     return {
-        "n_missing": n_missing,
+        "n_missing": F.col("n_missing"),
         "n_surplus": F.size("tokens") - n_found,
         "n_mentioned_twice": F.greatest(n_found - n_mentioned, F.lit(0)),
         "n_held_twice": F.greatest(n_mentioned - n_found, F.lit(0)),
@@ -118,45 +112,46 @@ def _features() -> dict[str, Column]:
     }
 
 
-def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per `query_id` and candidate `objectid`, followed by the features of that pair."""
+def _probes(queries: DataFrame, words: DataFrame) -> DataFrame:
+    """Each query once per `token` that fits its rarest reading, with all its readings as one."""
     unfinished = queries.withColumn("prefix", F.col("rarest.prefix"))
-    completed = skew_join(unfinished, completions(unfinished, words), "prefix").select(
-        *queries.columns, "token"
-    )
-    probes = queries.withColumn("token", F.explode("rarest.fits")).unionByName(completed).distinct()
-    probes = probes.withColumns(
-        {
-            "mentioned": F.flatten("readings.fits"),
-            "prefix": F.try_element_at("readings.prefix", F.lit(-1)),
-        }
+    completed = skew_join(unfinished, completions(unfinished, words), "prefix")
+    listed = queries.withColumn("token", F.explode("rarest.fits"))
+    any_reading = F.struct(
+        F.flatten("readings.fits").alias("fits"), F.array_max("readings.prefix").alias("prefix")
     )
+    probes = listed.union(completed.select(listed.columns)).distinct()
+    return materialize(probes.withColumn("any_reading", any_reading))
+
+
+def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
+    """One row per `query_id` and candidate `objectid`, followed by the features of that pair."""
 
     def is_mentioned(token: Column) -> Column:
-        return F.array_contains(
-            "mentioned", token
-        ) | token.startswith(F.col("prefix")).eqNullSafe(True)
+        return _fits(F.col("any_reading"), token)
 
-    own = F.slice("tokens", 1, F.col("n_own"))
-    names_itself = F.when(F.col("prefix").isNull(), F.arrays_overlap(own, "mentioned"))
+    def is_missing(reading: Column) -> Column:
+        return ~F.exists("tokens", lambda token: _fits(reading, token))
+
+    def weight_if_omitted(token: Column, weight: Column) -> Column:
+        return F.when(is_mentioned(token), "").otherwise(weight)
+
+    is_named = F.exists(F.slice("tokens", 1, F.col("n_own")), is_mentioned)
     # An object with two tokens that fit the rarest word is met twice; the first token keeps it.
     first_fit = F.get(F.filter("tokens", lambda token: _fits(F.col("rarest"), token)), 0)
-    omitted = F.zip_with(
-        "tokens", "weights", lambda t, weight: F.when(is_mentioned(t), "").otherwise(weight)
-    )
     return (
-        skew_join(postings(vectors), materialize(probes), "token")
-        .where(names_itself.otherwise(F.exists(own, is_mentioned)) & (F.col("token") == first_fit))
-        .withColumn("omitted_weights", omitted)
+        skew_join(postings(vectors), _probes(queries, words), "token")
+        .where(is_named & (F.col("token") == first_fit))
+        .withColumn("omitted_weights", F.zip_with("tokens", "weights", weight_if_omitted))
+        .withColumn("n_missing", F.size(F.filter("readings", is_missing)))
         .select("query_id", "objectid", *[value.alias(name) for name, value in _features().items()])
     )
 
 
 def train(pairs: DataFrame, picks: DataFrame) -> Scorer:
     """Learn from candidate `pairs` and the `picked_objectid` of earlier lookups per `query_id`."""
-    chosen = picks.groupBy("query_id", F.col("picked_objectid").alias("objectid")).agg(
-        F.count("*").alias("yes")
-    )
+    picks = picks.selectExpr("query_id", "picked_objectid AS objectid")
+    chosen = picks.groupBy("query_id", "objectid").agg(F.count("*").alias("yes"))
     asked = picks.groupBy("query_id").agg(F.count("*").alias("asked"))
     votes = skew_join(pairs, asked, "query_id").join(chosen, ["query_id", "objectid"], "left")
     features = pairs.columns[2:]
@@ -177,16 +172,11 @@ def predict(pairs: DataFrame, scorer: Scorer) -> DataFrame:
 def hit_rates(searches: DataFrame, **answers: DataFrame) -> DataFrame:
     """The share of picks that each named table of `lookup_id` and `objectid` gets right."""
     picks = searches.where(F.col("picked_objectid").isNotNull())
+    rates = []
     for name, answer in answers.items():
-        picks = picks.join(
-            answer.select("lookup_id", F.col("objectid").alias(name)), "lookup_id", "left"
-        )
-    rates = [
-        F.avg(F.col(name).eqNullSafe(F.col("picked_objectid")).cast("int")).alias(
-            f"{name}_hit_rate"
-        )
-        for name in answers
-    ]
+        picks = picks.join(answer.selectExpr("lookup_id", f"objectid {name}"), "lookup_id", "left")
+        is_hit = F.col(name).eqNullSafe(F.col("picked_objectid"))
+        rates.append(F.avg(is_hit.cast("int")).alias(f"{name}_hit_rate"))
     return picks.agg(F.count("*").alias("n_picks"), *rates)
 
 

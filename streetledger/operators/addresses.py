@@ -88,9 +88,8 @@ def address_parts(registry: Registry) -> DataFrame:
     nodes = object_labels(detailed_nodes(registry), registry.type_words)
     nodes = store_nodes(nodes, *LABEL_COLUMNS.values()).withColumn("chain", F.array(part))
     parts = F.struct(part.alias("own"), F.reverse("chain").alias("chain"))
-    return walks.fold_chains(nodes, {"chain": walks.listed}).select(
-        "objectid", parts.alias("parts")
-    )
+    chains = walks.fold_chains(nodes, {"chain": walks.listed})
+    return chains.select("objectid", parts.alias("parts"))
 
 
 def render_sql(parts: str, address_format: str, abbr: str) -> str:

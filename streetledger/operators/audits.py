@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions import levels
-from streetledger.model import Registry
+from streetledger.model import REGIONAL_TABLES, Registry
 from streetledger.operators import spelling
 from streetledger.operators.objects import (
     active_details,
@@ -30,29 +30,29 @@ def check_constraints(
 ) -> DataFrame:
     """What a database with unique and foreign keys would refuse, as rows of `rule`, `value`, `n`.
 
-    An object in scope must have `one_parent`, `one_detail` and a `unique_guid`, and a watermark
-    must be a `known_version`.
+    An object in scope must have `one_parent`, `one_detail` and a `unique_guid`. A catalog entry
+    must be a `unique_entry` and a `complete_entry`, a release must have a `unique_version`, and a
+    watermark must be a `known_version`.
     """
     scope = materialize(nodes_in_scope(mark_catalog(active_nodes(registry), catalog, "objectguid")))
     scope = scope.withColumn("source_table", levels.detail_table(F.col("levelid")))
     parents = active_records(registry.edges).select("objectid", "parentobjid").distinct()
-    details = active_details(registry).groupBy("objectid", "source_table").agg(
-        F.count("*").alias("n")
-    )
-    details = details.where(F.col("n") > 1).join(scope, ["objectid", "source_table"], "left_semi")
+    details = active_details(registry).groupBy("objectid", "source_table").count()
+    details = details.where("count > 1").join(scope, ["objectid", "source_table"], "left_semi")
+    incomplete = catalog.where("objectid IS NULL OR name IS NULL OR is_active IS NULL")
     watermarks = sync_state.selectExpr("version_sync AS version_id").dropna()
+    unknown = watermarks.join(releases, "version_id", "left_anti")
     violations = {
         "one_parent": repeated_keys(parents, "objectid").join(scope, "objectid", "left_semi"),
         "one_detail": details.drop("source_table"),
         "unique_guid": repeated_keys(scope, "objectguid"),
-        "known_version": watermarks.join(
-            releases, "version_id", "left_anti"
-        ).groupBy("version_id").count(),
+        "unique_entry": repeated_keys(catalog, "objectid"),
+        "complete_entry": incomplete.groupBy("objectid").count(),
+        "unique_version": repeated_keys(releases, "version_id"),
+        "known_version": unknown.groupBy("version_id").count(),
     }
     return union_all(
-        rows.toDF("value", "n").select(
-            F.lit(rule).alias("rule"), F.col("value").cast("string"), "n"
-        )
+        rows.toDF("value", "n").selectExpr(f"'{rule}' AS rule", "string(value)", "n")
         for rule, rows in violations.items()
     )
 
@@ -67,10 +67,8 @@ def integrity_audit(registry: Registry) -> DataFrame:
             (F.min("id") != F.max("id")).alias("has_several"),
         )
     )
-    tables = registry.edges, registry.places, registry.houses, registry.units, registry.params
-    mentioned = union_all(
-        table.select("objectid") for table in (registry.objects, *tables)
-    ).distinct()
+    mentioned = union_all(registry.source_table(name) for name in REGIONAL_TABLES)
+    mentioned = mentioned.select("objectid").distinct()
     entries = registered_objects(registry.objects)
     facts = mentioned.join(entries, "objectid", "left").join(links, "objectid", "left")
     known_parents = entries.selectExpr("objectid AS parentobjid", "region AS parent_region")

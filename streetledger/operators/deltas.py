@@ -79,17 +79,14 @@ def reconcile(store: Callable[[str], DataFrame], archive: Callable[[str], DataFr
         for side, read in sides.items()
         for name in REGIONAL_TABLES
     )
-    difference = F.when(F.size("archive") == 0, "only_store").when(
-        F.size("store") == 0, "only_archive"
+    difference = (
+        F.when(F.size("archive") == 0, "only_store")
+        .when(F.size("store") == 0, "only_archive")
+        .otherwise("differs")
     )
     return (
         rows.groupBy("region", "table_name", "record_key")
         .agg(*[F.sort_array(F.collect_set(side)).alias(side) for side in sides])
         .where(F.col("store") != F.col("archive"))
-        .select(
-            "region",
-            "table_name",
-            "record_key",
-            difference.otherwise("differs").alias("difference"),
-        )
+        .select("region", "table_name", "record_key", difference.alias("difference"))
     )

@@ -66,9 +66,8 @@ def objects_under_name(registry: Registry, name: str) -> DataFrame:
     named = registry.places.where(F.col("name") == name)
     named = named.selectExpr("objectid AS parentobjid").distinct()
     children = skew_join(active_records(registry.edges), named, "parentobjid", "left_semi")
-    return walks.walk_down(
-        children.selectExpr("0 AS seed", "objectid"), registry.edges
-    ).drop("seed")
+    starts = children.selectExpr("0 AS seed", "objectid")
+    return walks.walk_down(starts, registry.edges).drop("seed")
 
 
 def hierarchy_closure(nodes: DataFrame) -> DataFrame:

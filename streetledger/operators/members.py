@@ -34,9 +34,8 @@ def route_members(members: DataFrame) -> DataFrame:
         "region": F.when(member.contains("/"), folder).otherwise(DICTIONARY_REGION),
         "table_name": non_empty(F.lower(F.regexp_extract(member, TABLE_PATTERN, 1))),
     }
-    return members.where(member.endswith(".XML")).withColumns(routes).dropna(
-        subset=["version_id", "region"]
-    )
+    routed = members.where(member.endswith(".XML")).withColumns(routes)
+    return routed.dropna(subset=["version_id", "region"])
 
 
 def select_members(

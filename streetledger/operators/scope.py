@@ -80,10 +80,8 @@ def scope_down(marked: DataFrame) -> DataFrame:
 def scope_up(marked: DataFrame) -> DataFrame:
     """The nodes above the seeds that the catalog doesn't list."""
     above = walks.walk_up(marked.where("is_seed").selectExpr("0 AS seed", "objectid"), marked)
-    unlisted = marked.where("is_parent AND NOT is_listed").select(
-        "objectid", "levelid", "parentobjid"
-    )
-    return unlisted.join(above, "objectid", "left_semi")
+    found = marked.where("is_parent AND NOT is_listed").join(above, "objectid", "left_semi")
+    return found.select("objectid", "levelid", "parentobjid")
 
 
 def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
@@ -99,11 +97,9 @@ def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
     # A null member reports an endless chain that has not yet come back to any of its members.
     listing = F.when(F.col("is_endless") & ~has_repeats, F.array(F.lit(None)))
     listing = listing.when(F.col("is_seed"), F.col("_members"))
+    members = chains.where("is_seed OR is_parent").select(F.explode(listing).alias("objectid"))
     members, found = materialize_measured(
-        chains.where("is_seed OR is_parent").select(
-            F.explode(listing).alias("objectid")
-        ).distinct(),
-        has_long_chains=F.max(F.col("objectid").isNull()),
+        members.distinct(), has_long_chains=F.max(F.col("objectid").isNull())
     )
     others = members.join(marked.where("is_listed"), "objectid", "left_anti")
     if found["has_long_chains"]:

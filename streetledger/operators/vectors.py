@@ -24,9 +24,8 @@ def unchanged(tokens: Column) -> Column:
 def _own_tokens(registry: Registry) -> DataFrame:
     """Every node with its own `tokens`. They are null if the node lacks what it is known by."""
     level, title = F.col("levelid"), F.col("title")
-    is_nameless = F.col("detail_id").isNull() | (
-        title.isNull() & level.isin(*levels.PLACES, levels.PLOT)
-    )
+    needs_title = level.isin(*levels.PLACES, levels.PLOT)
+    is_nameless = F.col("detail_id").isNull() | (needs_title & title.isNull())
     text = (
         F.when(~levels.is_known_level(level), unknown_level_label(level, F.col("objectid")))
         .when(~is_nameless, F.concat_ws(" ", title, "addnum1", "addnum2"))
@@ -126,9 +125,8 @@ def search_index(vectors: DataFrame) -> DataFrame:
 def index_entries(vectors: DataFrame) -> DataFrame:
     """The lean form of the index that can be kept current: token, object, weight and region."""
     weight = best_weight(F.col("token"), F.col("tokens"), F.col("weights"))
-    return postings(best_first(vectors)).select(
-        "token", "objectid", weight.alias("weight"), "region"
-    )
+    entries = postings(best_first(vectors))
+    return entries.select("token", "objectid", weight.alias("weight"), "region")
 
 
 def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:

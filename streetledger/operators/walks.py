@@ -173,7 +173,8 @@ def _hop(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def _reach(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Breadth-first search along `links` (`objectid`, `target`), several hops per pass."""
-    links = materialize(links.distinct())
+    links, given = materialize_measured(links.distinct(), n_links=F.count("*"))
+    max_links = MAX_LINK_GROWTH * given["n_links"]
     reached = frontier = starts.select("seed", "objectid").dropna().distinct()
     for passes in count(1):
         layers = [reached.withColumn("hops", F.lit(0))]
@@ -188,21 +189,14 @@ def _reach(starts: DataFrame, links: DataFrame) -> DataFrame:
         reached, frontier = found.drop("hops"), found.where(is_frontier).drop("hops")
         if not progress["n_open"]:
             return reached
-        if passes >= PASSES_BEFORE_DOUBLING and _can_double(links):
+        if passes >= PASSES_BEFORE_DOUBLING and _count_double_hops(links) <= max_links:
             # Long hops miss nothing as long as they start from every object reached so far.
             twice = _hop(links.toDF("seed", "objectid"), links).toDF("objectid", "target")
             links, frontier = materialize(twice.distinct()), reached
 
 
-def _can_double(links: DataFrame) -> bool:
-    ends = union_all(
-        [
-            links.selectExpr("objectid", "1 AS n_out"),
-            links.selectExpr("target AS objectid", "1 AS n_in"),
-        ]
-    )
-    degrees = ends.groupBy("objectid").agg(
-        F.count("n_in").alias("n_in"), F.count("n_out").alias("n_out")
-    )
-    n_doubled, n_links = degrees.selectExpr("sum(n_in * n_out)", "sum(n_out)").first()
-    return n_doubled <= MAX_LINK_GROWTH * n_links
+def _count_double_hops(links: DataFrame) -> int:
+    """The number of walks of two hops, from the objects' numbers of links in and out."""
+    ends = links.selectExpr("stack(2, objectid, 0, target, 1) AS (objectid, is_target)")
+    degrees = ends.groupBy("objectid").agg(F.expr("sum(is_target) * sum(1 - is_target) AS n"))
+    return degrees.agg(F.sum("n")).first()[0]

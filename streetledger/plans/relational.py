@@ -90,10 +90,8 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     The other columns come as the structs `old` and `new`, null on a side that lacks the key.
     """
     values = F.struct(*[column for column in old.columns if column != key])
-    both = old.select(key, values.alias("old")).join(
-        new.select(key, values.alias("new")), key, "full"
-    )
-    return both.where(~F.col("old").eqNullSafe(F.col("new")))
+    old, new = old.select(key, values.alias("old")), new.select(key, values.alias("new"))
+    return old.join(new, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def computed_once(value: Column) -> Column:

@@ -36,9 +36,8 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive members worth reading, with the table and region that each one feeds."""
-    return members.select_members(
-        Dataset(spark, data_dir).landing().members()
-    ).drop("size", "source")
+    landing = Dataset(spark, data_dir).landing()
+    return members.select_members(landing.members()).drop("size", "source")
 
 
 def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +104,8 @@ def municipal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = archives.Snapshot.read(
         landing, names, "mun_hierarchy", skip, without=["houses_params"]
     )
-    return node_addresses(snapshot.registry()).select(
-        "objectid", "region", "parentobjid", "address"
-    )
+    addresses = node_addresses(snapshot.registry())
+    return addresses.select("objectid", "region", "parentobjid", "address")
 
 
 def snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,10 +145,9 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     store = Store.create(spark, scratch_path(spark, "store"))
     admin.compact_store(store, read=dataset.registry.source_table)
-    before, after = (
-        table_counts(read, STANDARD_LAYOUT.values()).select(
-            "region", "table_name", F.col("n_rows").alias(name)
-        )
-        for read, name in ((dataset.registry.source_table, "n_before"), (store.read, "n_after"))
+    keys = ["region", "table_name"]
+    before = table_counts(dataset.registry.source_table, STANDARD_LAYOUT.values())
+    after = table_counts(store.read, STANDARD_LAYOUT.values())
+    return before.selectExpr(*keys, "n_rows AS n_before").join(
+        after.selectExpr(*keys, "n_rows AS n_after"), keys, "left"
     )
-    return before.join(after, ["region", "table_name"], "left")

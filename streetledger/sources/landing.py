@@ -69,7 +69,9 @@ class ZipLanding(Landing):
     it must appear under its name only once it is complete. `is_visible` can hide files by name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, is_visible: Callable[[str], bool] = bool):
+    def __init__(
+        self, spark: SparkSession, folder: str, is_visible: Callable[[str], bool] = lambda _: True
+    ):
         self.spark, self.folder, self.is_visible = spark, folder, is_visible
 
     def _entries(self) -> list[files.Entry]:
@@ -113,9 +115,8 @@ class ZipLanding(Landing):
 
         def read(chosen: DataFrame) -> DataFrame:
             runs = chosen.repartition(n_tasks, F.col("source.volume"), run)
-            return _scan(
-                runs.sortWithinPartitions("source.volume", "source.offset"), archive_io.scan_zipped
-            )
+            runs = runs.sortWithinPartitions("source.volume", "source.offset")
+            return _scan(runs, archive_io.scan_zipped)
 
         if (sizes["largest"] or 0) <= task_bytes:
             return read(members)
@@ -142,9 +143,9 @@ class TableLanding(Landing):
         return self.rows.select("file_name").distinct()
 
     def members(self, archives: Collection[str] | None = None) -> DataFrame:
-        rows = self.rows if archives is None else self.rows.where(
-            F.col("file_name").isin([*archives])
-        )
+        rows = self.rows
+        if archives is not None:
+            rows = rows.where(F.col("file_name").isin([*archives]))
         size = F.octet_length("body").cast("bigint")
         return rows.select("file_name", "member", size.alias("size"), F.col("body").alias("source"))
 
@@ -158,9 +159,8 @@ class TableLanding(Landing):
     def pack(self, folder: str) -> ZipLanding:
         """Write the rows back as a landing folder. Each task zips its own rows into volumes."""
         is_member = F.col("file_name").rlike(ARCHIVE_PATTERN) & (F.col("member") != "")
-        rows = self.rows.where(is_member | self._is_manifest()).select(
-            "file_name", "member", "body"
-        )
+        rows = self.rows.select("file_name", "member", "body")
+        rows = rows.where(is_member | self._is_manifest())
         pack_task = partial(archive_io.pack_volumes, files.make_folder(self.spark, folder))
         rows.mapInArrow(pack_task, "path string").write.format("noop").mode("append").save()
         return ZipLanding(self.spark, folder)

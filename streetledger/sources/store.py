@@ -145,9 +145,8 @@ class Store:
         if self.layout[name].is_regional:
             self.regional(name).create()
         elif not files.list_folder(self.spark, self._path(name)):
-            no_rows(self.spark, self.layout[name].ddl).write.parquet(
-                self._path(name), mode="append"
-            )
+            nothing = no_rows(self.spark, self.layout[name].ddl)
+            nothing.write.parquet(self._path(name), mode="append")
 
     def regional(self, name: str) -> RegionalTable:
         """A regional table, for reading or for replacing regions."""
@@ -167,10 +166,10 @@ class Store:
         if self.layout[name].is_regional:
             self.regional(name).replace(rows)
         else:
+            # The rows may come from the very files that the write replaces.
             rows = pin(rows)
-            (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(
-                self._path(name), mode="overwrite"
-            )
+            rows = rows.coalesce(1) if rows.isLocal() else rows
+            rows.write.parquet(self._path(name), mode="overwrite")
 
     def registry(self) -> Registry:
         """The store's tables for querying. Take a new one after an update."""

@@ -35,8 +35,7 @@ def sync_stream(store: Store, landing_folder: str, checkpoint: str) -> DataStrea
 
     # An archive is a zip file, or the folder around its volumes.
     name = F.regexp_extract("path", r"/([0-9]+_delta\.zip)(/[^/]+)?\z", 1)
-    landed = store.spark.readStream.option("recursiveFileLookup", True).load(
-        root, "binaryFile", FILE_DDL
-    )
+    reader = store.spark.readStream.format("binaryFile").schema(FILE_DDL)
+    landed = reader.load(root, recursiveFileLookup=True)
     deltas = landed.select(name.alias("file_name")).where(F.col("file_name") != "")
     return deltas.writeStream.foreachBatch(apply_arrivals).option("checkpointLocation", checkpoint)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streetledger.functions.text import abbreviate
 from streetledger.jobs.serving import publish, refresh_serving
 from streetledger.operators import addresses, hierarchy, search, vectors
+from streetledger.operators.audits import check_constraints
 from streetledger.operators.buildings import apartment_buildings
 from streetledger.plans.scratch import materialize
 from streetledger.sources.store import Store
@@ -159,6 +160,21 @@ def test_serving_tables_are_replaced_even_by_nothing(spark, town, tmp_path):
     assert ids(tables["gar_houses"]) == ids(tables["gar_rooms"]) == []
 
 
+def test_broken_control_tables_are_reported(spark, town):
+    entry = {"objectid": 3, "name": "city", "is_active": True}
+    catalog = table(spark, "scope_catalog", [entry, entry, {"objectid": 4}])
+    releases = table(spark, "releases", [{"version_id": 1}] * 2)
+    state = table(spark, "sync_state", [{"region": 0}, {"region": 61, "version_sync": 2}])
+    assert bag(check_constraints(town, catalog, releases, state)) == bag(
+        [
+            ("unique_entry", "3", 2),
+            ("complete_entry", "4", 1),
+            ("unique_version", "1", 2),
+            ("known_version", "2", 1),
+        ]
+    )
+
+
 def test_publishing_a_repeated_object_fails(town, tmp_path):
     with pytest.raises(ValueError, match="objectid"):
         publish(town.objects.union(town.objects), str(tmp_path / "table"))
