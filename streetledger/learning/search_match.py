@@ -21,9 +21,10 @@ from streetledger.operators.search import (
     completions,
     corrections,
     distinct_queries,
+    matching_pairs,
     search_addresses,
 )
-from streetledger.operators.vectors import postings, search_vectors, vocabulary
+from streetledger.operators.vectors import search_vectors, vocabulary
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import skew_join
 from streetledger.plans.scratch import materialize
@@ -121,7 +122,7 @@ def _probes(queries: DataFrame, words: DataFrame) -> DataFrame:
         F.flatten("readings.fits").alias("fits"), F.array_max("readings.prefix").alias("prefix")
     )
     probes = listed.union(completed.select(listed.columns)).distinct()
-    return materialize(probes.withColumn("any_reading", any_reading))
+    return probes.withColumn("any_reading", any_reading)
 
 
 def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
@@ -140,8 +141,7 @@ def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> Data
     # An object with two tokens that fit the rarest word is met twice; the first token keeps it.
     first_fit = F.get(F.filter("tokens", lambda token: _fits(F.col("rarest"), token)), 0)
     return (
-        skew_join(postings(vectors), _probes(queries, words), "token")
-        .where(is_named & (F.col("token") == first_fit))
+        matching_pairs(vectors, _probes(queries, words), is_named & (F.col("token") == first_fit))
         .withColumn("omitted_weights", F.zip_with("tokens", "weights", weight_if_omitted))
         .withColumn("n_missing", F.size(F.filter("readings", is_missing)))
         .select("query_id", "objectid", *[value.alias(name) for name, value in _features().items()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetledger.functions import labels, levels
 from streetledger.functions.text import abbreviate, non_empty
-from streetledger.plans.relational import latest, skew_join
+from streetledger.plans.relational import latest
 from streetledger.plans.scratch import pin
 
 # The label column for each value of the `abbr` argument that the address functions take.
@@ -59,9 +59,7 @@ def _words_by_key(type_words: DataFrame) -> DataFrame:
 def _with_words(details: DataFrame, type_words: DataFrame, *types: str) -> DataFrame:
     dictionary, keys = _words_by_key(type_words), _type_keys()
     for name in types:
-        details = skew_join(
-            details.withColumn("type_key", keys[name]), dictionary, "type_key", "left"
-        )
+        details = details.withColumn("type_key", keys[name]).join(dictionary, "type_key", "left")
         details = details.withColumnRenamed("words", f"{name}_words").drop("type_key")
     return details
 
@@ -79,8 +77,9 @@ def object_labels(
     """Add the `LABEL_COLUMNS` of some `abbr` modes: short type words, full ones or none."""
     types = ("type", *ADDITIONAL_TYPES)
     level = F.col("levelid")
-    title, addnum1, addnum2 = (non_empty(F.col(name)) for name in ("title", "addnum1", "addnum2"))
-    unknown = labels.unknown_level_label(level, F.col("objectid"))
+    pieces = {f"_{name}": non_empty(F.col(name)) for name in ("title", "addnum1", "addnum2")}
+    pieces["_unknown"] = labels.unknown_level_label(level, F.col("objectid"))
+    title, addnum1, addnum2, unknown = map(F.col, pieces)
 
     def label(abbr: bool | None) -> Column:
         form = "short_word" if abbr else "full_word"
@@ -97,7 +96,8 @@ def object_labels(
 
     columns = [label(abbr).alias(LABEL_COLUMNS[abbr]) for abbr in modes]
     usable_words = type_words.withColumn("name", non_empty(F.col("name")))
-    return _with_words(details, usable_words, *types).select(*details.columns, *columns)
+    worded = _with_words(details, usable_words, *types)
+    return worded.withColumns(pieces).select(*details.columns, *columns)
 
 
 def unmatched_types(details: DataFrame, type_words: DataFrame) -> DataFrame:

@@ -80,10 +80,10 @@ def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> Dat
 def vector_text() -> Column:
     """A row's vector as text, such as `12:1A садовая:2A приморск:3C`."""
 
-    def entry(token: Column, index: Column) -> Column:
-        return F.concat(token, F.lit(":"), index + 1, F.get("weights", index))
+    def written(entry: Column, index: Column) -> Column:
+        return F.concat(entry["tokens"], F.lit(":"), index + 1, entry["weights"])
 
-    return F.array_join(F.transform("tokens", entry), " ")
+    return F.array_join(F.transform(F.arrays_zip("tokens", "weights"), written), " ")
 
 
 def best_first(vectors: DataFrame) -> DataFrame:
@@ -107,26 +107,49 @@ def vocabulary(vectors: DataFrame) -> DataFrame:
     return postings(vectors).groupBy("token").agg(F.count("*").alias("n_objects"))
 
 
+def _token_summaries(vectors: DataFrame) -> DataFrame:
+    """Each vector once per distinct `token`, with its best `weight`, `first_pos` and `n_times`.
+
+    Sorting a vector makes a run of each token, which spares a shuffle of all entries. Positions and
+    weights are sorted separately, so a run starts with the least of both.
+    """
+    positions = F.sequence(F.lit(1), F.size("tokens")).alias("pos")
+    by_position = F.sort_array(F.arrays_zip("tokens", positions))
+    by_weight = F.sort_array(F.arrays_zip("tokens", "weights"))
+    runs = F.arrays_zip(by_position.alias("first"), by_weight.alias("best"))
+
+    def if_run_starts(entry: Column, index: Column) -> Column:
+        before = F.get("_runs", index - 1)["first"]["tokens"]
+        return F.when(~entry["first"]["tokens"].eqNullSafe(before), index)
+
+    def summary(start: Column, number: Column) -> Column:
+        entry, end = F.get("_runs", start), F.coalesce(
+            F.get("_starts", number + 1), F.size("_runs")
+        )
+        return F.struct(
+            entry["first"]["tokens"].alias("token"),
+            entry["best"]["weights"].alias("weight"),
+            entry["first"]["pos"].alias("first_pos"),
+            (end - start).alias("n_times"),
+        )
+
+    return (
+        vectors.withColumn("_runs", runs)
+        .withColumn("_starts", F.array_compact(F.transform("_runs", if_run_starts)))
+        .select(*vectors.columns, F.inline(F.transform("_starts", summary)))
+    )
+
+
 def search_index(vectors: DataFrame) -> DataFrame:
     """The inverted index: per token and object its best weight, first position and counts."""
     vectors = materialize(vectors.select("objectid", "tokens", "weights"))
-    token = F.col("token")
-    ranked = vectors.withColumn("ranked", F.sort_array(F.arrays_zip("weights", "tokens")))
-    entries = postings(ranked).select(
-        token,
-        "objectid",
-        best_weight(token, F.col("ranked.tokens"), F.col("ranked.weights")).alias("weight"),
-        F.array_position("tokens", token).cast("int").alias("first_pos"),
-        (F.size("tokens") - F.size(F.array_remove("tokens", token))).alias("n_times"),
-    )
-    return skew_join(entries, vocabulary(vectors), "token")
+    entries = _token_summaries(vectors).drop("tokens", "weights")
+    return skew_join(entries, materialize(vocabulary(vectors)), "token", "left")
 
 
 def index_entries(vectors: DataFrame) -> DataFrame:
     """The lean form of the index that can be kept current: token, object, weight and region."""
-    weight = best_weight(F.col("token"), F.col("tokens"), F.col("weights"))
-    entries = postings(best_first(vectors))
-    return entries.select("token", "objectid", weight.alias("weight"), "region")
+    return _token_summaries(vectors).select("token", "objectid", "weight", "region")
 
 
 def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from streetledger import files
+from streetledger.plans.concurrency import run_together
 
 MAX_PINNED_ROWS = 50_000
 
@@ -65,6 +66,11 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and evaluate some aggregates over them in the same pass."""
     observation = Observation()

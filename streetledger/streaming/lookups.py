@@ -1,5 +1,8 @@
 """Answering a stream of application calls with the address of the object that each names."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,6 +38,16 @@ def object_directory(registry: Registry, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _first_calls(calls: DataFrame) -> DataFrame:
+    """Each call once. Spark's deduplication shuffles every copy, so most are dropped before it."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return calls.mapInArrow(distinct_rows, calls.schema).dropDuplicates(["lookup_id"])
+
+
 def answer_lookups(
     lookups: DataFrame, directory: DataFrame, path: str, checkpoint: str
 ) -> DataStreamWriter:
@@ -56,5 +69,5 @@ def answer_lookups(
             .parquet(path, mode="overwrite", partitionBy="batch")
         )
 
-    first_calls = named.dropna().dropDuplicates(["lookup_id"])
-    return first_calls.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    writer = _first_calls(named.dropna()).writeStream.foreachBatch(answer)
+    return writer.option("checkpointLocation", checkpoint)

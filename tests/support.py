@@ -65,7 +65,7 @@ def manifest(*versions: int) -> str:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
+def session_settings(spark: SparkSession, values: Mapping[str, str]):
     """Change settings of the session for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in values}
     try:

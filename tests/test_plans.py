@@ -14,7 +14,7 @@ from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import number_rows, skew_join, top_rows
 from streetledger.plans.scratch import materialize, pin, scratch_block, scratch_path, shared_folder
 from streetledger.sources.dataset import Dataset
-from tests.support import bag, settings
+from tests.support import bag, session_settings
 
 N_ROWS = 60_000
 
@@ -40,7 +40,7 @@ def crowded(spark):
     rows = spark.range(N_ROWS, numPartitions=8).selectExpr(
         "id AS objectid", parent, "md5(string(id)) AS name"
     )
-    with settings(spark, LARGE_DATA):
+    with session_settings(spark, LARGE_DATA):
         yield materialize(rows)
 
 
@@ -78,7 +78,7 @@ def test_top_rows_are_cut_before_the_shuffle(crowded):
 
 def test_labels_shuffle_each_input_once_and_read_only_what_they_need(spark, data_dir):
     registry = Dataset(spark, data_dir).registry
-    with settings(
+    with session_settings(
         spark,
         {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.maxMetadataStringLength": "999"},
     ):
@@ -103,7 +103,9 @@ def test_only_a_small_table_is_pinned_as_a_constant(spark):
 
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     overrides = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, overrides), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, overrides), session_settings(
+        spark, {"spark.checkpoint.dir": str(tmp_path)}
+    ):
         assert scratch_path(spark, "test").startswith(f"file:{tmp_path}/")
 
 

@@ -195,7 +195,9 @@ def test_vectors_stop_at_a_nameless_ancestor(town_vectors):
     assert (texts[7], texts[12], texts[13]) == (ROOM_VECTOR, None, "5:1A")
 
 
-def test_search_needs_every_term(spark, town_vectors):
+@pytest.mark.parametrize("broadcast_limit", [0, search.MAX_BROADCAST_BYTES])
+def test_search_needs_every_term(spark, town_vectors, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(search, "MAX_BROADCAST_BYTES", broadcast_limit)
     texts = searches(spark, "45, САДОВАЯ садовая", "ул. Садовая", "", None)
     assert bag(search.search_addresses(town_vectors, texts)) == bag([(0, 1, 6, 14), (0, 2, 7, 14)])
 

@@ -20,7 +20,7 @@ from streetledger.sources.parquet import STAGING_PREFIX
 from streetledger.sources.store import Store
 from streetledger.streaming.replay import catch_up
 from streetledger.streaming.sync import sync_stream
-from tests.support import bag, ids, manifest, table, write_zip, xml
+from tests.support import bag, ids, manifest, session_settings, table, write_zip, xml
 
 
 def house(record_id, number, **more):
@@ -201,9 +201,11 @@ def test_an_unfinished_revision_of_the_watermarks_is_passed_over(site):
     assert site.watermarks() == {0: 100, 1: 100, 61: 100, 7: None}
 
 
-def test_the_stream_holds_an_early_delta_until_its_predecessor_lands(site):
+def test_the_stream_holds_an_early_delta_until_its_predecessor_lands(spark, site):
     def resume():
-        catch_up(sync_stream(site.store, site.landing.folder, str(site.root / "checkpoint")))
+        # This limit fails any stream that carries the contents of the files.
+        with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+            catch_up(sync_stream(site.store, site.landing.folder, str(site.root / "checkpoint")))
 
     site.land("120_delta.zip")
     resume()
