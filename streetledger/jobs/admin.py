@@ -78,6 +78,7 @@ def drop_region(store: Store, region: int) -> None:
     """
     _check_region(store, region)
     store.save_control("sync_state", store.sync_state().where(F.col("region") != region))
+    store.recover()
     regional = [store.regional(name) for name, table in store.layout.items() if table.is_regional]
     run_together(store.spark, [partial(table.clear, [region]) for table in regional])
 
@@ -87,6 +88,7 @@ def compact_store(store: Store, read: Callable[[str], DataFrame] | None = None)
 
     The rows are the store's own, unless `read` supplies those of another copy by table name.
     """
+    store.recover()
     read = read or store.read
     run_together(
         store.spark, [partial(store.write, name, read(name).distinct()) for name in store.layout]

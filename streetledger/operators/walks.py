@@ -77,7 +77,8 @@ def fold_chains(
     parents = stretches.where("is_parent").select("objectid", "_next", "depth", *folds)
     is_open = F.col("_next").isNotNull()
     metrics = {
-        "n_open": F.count_if(is_open), "longest": F.max(F.when(~is_open, F.col("depth") + 1))
+        "n_open": F.count_if(is_open),
+        "longest": F.max(F.when(~is_open, F.col("depth") + 1)),
     }
     for passes in count(1):
         parents, progress = materialize_measured(_lengthen(parents, extend), **metrics)

@@ -6,5 +6,5 @@ is never changed: whatever a query writes goes to the application's scratch fold
 
 from datetime import date
 
-# The day on which parameters are judged valid, unless a query is given another.
+# The day on which parameters must be valid, unless a query is given another.
 AS_OF = date(2025, 4, 1)

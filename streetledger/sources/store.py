@@ -148,6 +148,12 @@ class Store:
             nothing = no_rows(self.spark, self.layout[name].ddl)
             nothing.write.parquet(self._path(name), mode="append")
 
+    def recover(self) -> None:
+        """Complete the table writes of an earlier job that died while committing them."""
+        for name, table in self.layout.items():
+            if table.is_regional:
+                self.regional(name).recover()
+
     def regional(self, name: str) -> RegionalTable:
         """A regional table, for reading or for replacing regions."""
         return RegionalTable(

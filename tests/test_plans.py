@@ -90,9 +90,11 @@ def test_labels_shuffle_each_input_once_and_read_only_what_they_need(spark, data
     assert not re.search("startdate|objectguid|path:|Python|NestedLoop|Cartesian", plan)
 
 
-def test_one_region_of_a_store_is_read_alone(spark, data_dir):
+def test_one_region_of_a_store_is_read_alone_and_in_order(spark, data_dir):
     houses = Dataset(spark, data_dir).restore_store(["houses"]).read("houses")
     assert re.search(r"PartitionFilters: \[[^]]*= 48", final_plan(houses.where("region = 48")))
+    stored = [row.objectid for row in houses.where("region = 48").collect()]
+    assert stored and stored == sorted(stored)
 
 
 def test_only_a_small_table_is_pinned_as_a_constant(spark):
