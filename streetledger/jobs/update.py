@@ -122,6 +122,9 @@ class PendingUpdate:
     def _shipments(self) -> list[Row]:
         return self.shipments.collect()
 
+    def _shipments_of(self, name: str) -> list[Row]:
+        return [row for row in self._shipments if row.table_name == name]
+
     @property
     def _reloaded_regions(self) -> list[int]:
         return [step.region for step in self.plan if step.kind == "full"]
@@ -154,8 +157,8 @@ class PendingUpdate:
 
     def touched_objects(self, registry: Registry) -> DataFrame:
         """The distinct `objectid` of every row that the update brings, replaces or discards."""
-        owners = []
-        for name in self.layout.keys() & REGIONAL_TABLES:
+        owners = [registry.objects.limit(0)]
+        for name in filter(self.touched_regions, REGIONAL_TABLES):
             stored, new = registry.source_table(name), self.new_rows(name)
             keys = [self.layout[name].key, "region"]
             owners += [
@@ -167,34 +170,31 @@ class PendingUpdate:
 
     def touched_regions(self, name: str) -> list[int]:
         """The regions in which a table is rewritten. Even an empty dictionary replaces the old."""
-        shipments = [row for row in self._shipments if row.table_name == name]
+        if name not in self.layout:
+            return []
+        shipments = self._shipments_of(name)
         if not self.layout[name].is_regional:
-            return sorted({row.region for row in shipments})
-        return sorted(
-            {*self._reloaded_regions, *(row.region for row in shipments if row.n_records)}
-        )
+            return [DICTIONARY_REGION] if shipments else []
+        changed = {row.region for row in shipments if row.n_records}
+        return sorted(changed.union(self._reloaded_regions))
 
     def apply(self, name: str, current: DataFrame) -> DataFrame:
         """A table after the update. `from_version` names the delta or dictionary of a new row."""
+        if not self.touched_regions(name):
+            return current.withColumn("from_version", F.lit(None).cast("bigint"))
         table = self.layout[name]
         if table.is_regional:
             deltas = self._records(name, "delta", "version_id")
             return replay_deltas(self._after_full_loads(name, current), deltas, table.key)
-        newest = max(
-            (row.version_id for row in self._shipments if row.table_name == name), default=None
-        )
-        if newest is not None:
-            current = conform_records(self.staged.where(F.col("version_id") == newest), table)
-        return current.withColumn("from_version", F.lit(newest).cast("bigint"))
+        newest = max(row.version_id for row in self._shipments_of(name))
+        entries = conform_records(self.staged.where(F.col("version_id") == newest), table)
+        return entries.withColumn("from_version", F.lit(newest).cast("bigint"))
 
     def preview(self, registry: Registry) -> Registry:
         """The registry as it will be after the update, without writing anything."""
-
-        def read(name: str) -> DataFrame:
-            current = registry.source_table(name)
-            return self.apply(name, current) if name in self.layout else current
-
-        return Registry.from_source_tables(read)
+        return Registry.from_source_tables(
+            lambda name: self.apply(name, registry.source_table(name))
+        )
 
     def change_feed(self, objects: DataFrame) -> DataFrame:
         """Which of the registry's `objects` each delta creates, retires, revives or changes."""
@@ -210,10 +210,11 @@ class PendingUpdate:
             table = store.regional(name)
             table.recover()
             merged = self.apply(name, table.read().where(F.col("region").isin(regions)))
-            table.replace(merged.drop("from_version"), regions)
+            n_rows = table.replace(merged.drop("from_version"), regions)
+            log.info("%s: wrote %s rows for regions %s", name, n_rows, regions)
         else:
             store.write(name, self.apply(name, store.read(name)))
-        log.info("%s: rewrote regions %s", name, regions)
+            log.info("%s: replaced", name)
 
     def reports(self) -> dict[str, DataFrame]:
         """What was loaded, what was left out and what is still awaited, by report name."""

@@ -11,8 +11,7 @@ from streetledger.session import SETTINGS
 def spark():
     local = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs spend their time on compiling and on describing their plans.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tiny jobs would otherwise spend much of their time on describing their plans.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
