@@ -66,6 +66,10 @@ class Commands:
         """Subscribe a region. The next update loads it."""
         admin.add_region(self.store, self.args.region)
 
+    def add_all_regions(self) -> None:
+        """Subscribe every region of the newest full archive."""
+        admin.add_all_regions(self.store, self.landing)
+
     def drop_region(self) -> None:
         """Unsubscribe a region and remove its rows."""
         admin.drop_region(self.store, self.args.region)
@@ -116,6 +120,7 @@ COMMAND_OPTIONS: dict[Callable, str] = {
     Commands.init: "store landing region skip",
     Commands.releases: "store landing",
     Commands.add_region: "store region",
+    Commands.add_all_regions: "store landing",
     Commands.drop_region: "store region",
     Commands.update: "store landing regions skip reports",
     Commands.status: "store",

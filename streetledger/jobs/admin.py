@@ -67,6 +67,7 @@ def add_region(store: Store, region: int) -> None:
 
 def add_all_regions(store: Store, landing: Landing) -> None:
     """Subscribe every region that the newest full archive holds."""
+    store.require()
     members = route_members(landing.members(newest_full_archive(store.releases())))
     store.save_control("sync_state", subscribe(store.sync_state(), members))
 

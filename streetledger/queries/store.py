@@ -46,6 +46,7 @@ def bootstrap_store(
     dataset = Dataset(spark, data_dir)
     store, landing = _store_with_releases(dataset), dataset.restore_landing()
     if admin.init_store(store, landing, sample_region).isEmpty():
+        # No full archive has landed to derive tables from, so the standard ones stand in.
         store = Store.create(spark, store.root)
     admin.add_all_regions(store, landing)
     update.update_store(store, landing, report_folder=scratch_path(spark, "reports"))
