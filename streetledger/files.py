@@ -40,6 +40,12 @@ def list_folder(spark: SparkSession, path: str, prefix: str = "") -> list[Entry]
     return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything in a folder. A missing folder has none."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if exists(spark, path) else 0
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, hadoop_path = _resolve(spark, source)
     if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):

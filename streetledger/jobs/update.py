@@ -24,7 +24,7 @@ from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import skew_join, union_all
 from streetledger.plans.scratch import materialize, pin
 from streetledger.sources.landing import Landing
-from streetledger.sources.parquet import write_table
+from streetledger.sources.parquet import by_region, write_table
 from streetledger.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -140,12 +140,19 @@ class PendingUpdate:
         applied = self._applied.where(F.col("kind") == kind)
         return conform_records(applied, self.layout[name], *origin)
 
+    def _n_delta_records(self, name: str) -> int:
+        return sum(row.n_records for row in self._shipments_of(name) if row.kind == "delta")
+
     def _after_full_loads(self, name: str, current: DataFrame) -> DataFrame:
         if not self._reloaded_regions:
             return current
         kept = current.where(~F.col("region").isin(self._reloaded_regions))
         return union_all([kept, self._records(name, "full")])
 
+    def _replay(self, name: str, current: DataFrame, deltas: DataFrame) -> DataFrame:
+        base = self._after_full_loads(name, current)
+        return replay_deltas(base, deltas, self.layout[name].key, self._n_delta_records(name))
+
     @property
     def n_regional_records(self) -> int:
         """The number of records to apply, without those of dictionaries."""
@@ -184,8 +191,7 @@ class PendingUpdate:
             return current.withColumn("from_version", F.lit(None).cast("bigint"))
         table = self.layout[name]
         if table.is_regional:
-            deltas = self._records(name, "delta", "version_id")
-            return replay_deltas(self._after_full_loads(name, current), deltas, table.key)
+            return self._replay(name, current, self._records(name, "delta", "version_id"))
         newest = max(row.version_id for row in self._shipments_of(name))
         entries = conform_records(self.staged.where(F.col("version_id") == newest), table)
         return entries.withColumn("from_version", F.lit(newest).cast("bigint"))
@@ -206,15 +212,19 @@ class PendingUpdate:
         regions = self.touched_regions(name)
         if not regions:
             return
-        if self.layout[name].is_regional:
-            table = store.regional(name)
-            table.recover()
-            merged = self.apply(name, table.read().where(F.col("region").isin(regions)))
-            n_rows = table.replace(merged.drop("from_version"), regions)
-            log.info("%s: wrote %s rows for regions %s", name, n_rows, regions)
-        else:
+        if not self.layout[name].is_regional:
             store.write(name, self.apply(name, store.read(name)))
             log.info("%s: replaced", name)
+            return
+        table = store.regional(name)
+        table.recover()
+        current = table.read().where(F.col("region").isin(regions))
+        deltas = self._records(name, "delta", "version_id")
+        is_routine = not self._reloaded_regions
+        keep_layout = is_routine and table.can_keep_layout(self._n_delta_records(name))
+        merged = self._replay(name, current, by_region(deltas) if keep_layout else deltas)
+        n_rows = table.replace(merged.drop("from_version"), regions, keep_layout)
+        log.info("%s: wrote %s rows for regions %s", name, n_rows, regions)
 
     def reports(self) -> dict[str, DataFrame]:
         """What was loaded, what was left out and what is still awaited, by report name."""

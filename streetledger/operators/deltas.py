@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.model import REGIONAL_TABLES, STANDARD_LAYOUT
-from streetledger.plans.relational import skew_join, union_all
+from streetledger.plans.relational import is_few, skew_join, union_all
 
 
 def apply_delta(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -18,12 +18,16 @@ def apply_delta(base: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return replay_deltas(base, delta.withColumn("version_id", F.lit(1)), key).drop("from_version")
 
 
-def replay_deltas(base: DataFrame, deltas: DataFrame, key: str) -> DataFrame:
+def replay_deltas(
+    base: DataFrame, deltas: DataFrame, key: str, n_records: int | None = None
+) -> DataFrame:
     """`base` after several deltas, told apart by `version_id`, in a single pass over it.
 
     Each key ends with the rows of the highest release that holds it, named in `from_version`.
+    If `n_records`, the size of the deltas, is given and small, `base` is not shuffled.
     """
     newest = deltas.groupBy(key, "region").agg(F.max("version_id").alias("from_version"))
+    newest = F.broadcast(newest) if is_few(n_records) else newest
     versions = skew_join(union_all([base, deltas]), newest, [key, "region"], "left")
     current = versions.where(F.col("version_id").eqNullSafe(F.col("from_version")))
     return current.select(*base.columns, "from_version")

@@ -30,6 +30,7 @@ MAIN_TABLE = "gar_reestr_objects"
 
 def catalog_seeds(catalog: DataFrame, registry: Registry) -> DataFrame:
     """Each catalog entry with a `status`: `seed`, or the reason why it can't be served."""
+    registry = registry.only(catalog.select("objectid"))
     edges = current_edges(registry.edges).select("objectid", "parentobjid", F.lit(1).alias("_edge"))
     status = (
         F.when(~F.col("is_active"), "disabled")

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from streetledger.plans.scratch import materialize
 
+MAX_BROADCAST_KEYS = 500_000
+
+
+def is_few(n_keys: int | None) -> bool:
+    """Whether this many keys, if their number is known, may be broadcast."""
+    return n_keys is not None and n_keys <= MAX_BROADCAST_KEYS
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. A column that a table lacks is null in its rows."""

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetledger import files
-from streetledger.plans.relational import skew_join
+from streetledger.plans.relational import is_few, skew_join
 from streetledger.plans.scratch import materialize
 
 # Where Spark keeps the new files of a dynamic overwrite until it swaps them in.
 STAGING_PREFIX = ".spark-staging-"
+LARGE_REGION_BYTES = 64 << 20
 
 
 def _regions_in(spark: SparkSession, folder: str) -> set[int]:
@@ -26,6 +27,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def by_region(rows: DataFrame) -> DataFrame:
+    """Shuffle rows for writing: large regions are split over tasks and small ones gathered."""
+    return rows.hint("rebalance", "region")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back. An existing path is an error."""
     rows.write.parquet(path)
@@ -71,19 +77,29 @@ class RegionalTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
-    def replace(self, rows: DataFrame, regions: Collection[int] | None = None) -> int:
+    def can_keep_layout(self, n_changed_keys: int) -> bool:
+        """Whether a change had best be applied file by file, without shuffling the stored rows.
+
+        Its keys must be few enough to broadcast, and regions large enough to bear a further file.
+        """
+        size = files.total_bytes(self.spark, self.path)
+        return is_few(n_changed_keys) and size > LARGE_REGION_BYTES * len(self.regions())
+
+    def replace(
+        self, rows: DataFrame, regions: Collection[int] | None = None, keep_layout: bool = False
+    ) -> int:
         """Make `rows` the contents of `regions`, by default of all, and return their number.
 
-        Rebalancing splits a large region over many tasks and gathers small ones, and sorting lets
+        Unless `keep_layout` is set, rows are first brought together `by_region`. Sorting lets
         readers skip row groups when they look for an object.
         """
         files.claim_folder(self.spark, self.path)
         stale = self.regions() if regions is None else self.regions() & set(regions)
         written = Observation()
         order = [column for column in ("region", "objectid") if column in rows.columns]
+        rows = rows if keep_layout else by_region(rows)
         (
-            rows.hint("rebalance", "region")
-            .observe(written, F.count("*").alias("n"), F.collect_set("region").alias("regions"))
+            rows.observe(written, F.count("*").alias("n"), F.collect_set("region").alias("regions"))
             .sortWithinPartitions(*order)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy="region")
@@ -110,12 +126,17 @@ class RegionalTable:
         Only regions with changes are read and rewritten. Merging twice is the same as once.
         """
         changes = materialize(changes, session=self.spark)
-        touched = [row.region for row in changes.select("region").distinct().collect()]
+        touched = dict(changes.groupBy("region").count().collect())
         if not touched:
             return
         self.recover()
-        current = self.read().where(F.col("region").isin(touched))
-        kept = skew_join(current, changes.select("region", *keys), [*keys, "region"], "left_anti")
+        n_changes = sum(touched.values())
+        changed = changes.select(*keys, "region")
+        changed = F.broadcast(changed) if is_few(n_changes) else changed
+        current = self.read().where(F.col("region").isin(*touched))
+        kept = skew_join(current, changed, changed.columns, "left_anti").select(current.columns)
         if "is_deleted" in changes.columns:
             changes = changes.where(~F.col("is_deleted")).drop("is_deleted")
-        self.replace(kept.unionByName(changes).select(current.columns), touched)
+        keep_layout = self.can_keep_layout(n_changes)
+        merged = kept.unionByName(by_region(changes) if keep_layout else changes)
+        self.replace(merged, touched, keep_layout)

@@ -120,7 +120,7 @@ def test_an_unreadable_archive_is_an_error_rather_than_an_empty_release(spark, t
         ZipLanding(spark, str(tmp_path)).members().collect()
 
 
-def test_packed_volumes_scan_like_the_table(spark, tmp_path):
+def test_volumes_scan_like_the_table_even_if_packed_twice(spark, tmp_path):
     rows = [
         {"file_name": f"{version}_delta.zip", "member": f"{region}/AS_ADDR_OBJ_1.XML", "body": body}
         for version in (1, 2)
@@ -128,7 +128,8 @@ def test_packed_volumes_scan_like_the_table(spark, tmp_path):
     ]
     landing = TableLanding(table(spark, "landed_files", rows).repartition(3))
     columns = "file_name", "member", "size", "record_no", "to_json(attributes)", "is_malformed"
-    packed = landing.pack(str(tmp_path / "with space"))
+    for _ in range(2):
+        packed = landing.pack(str(tmp_path / "with space"))
     assert bag(scan(packed).selectExpr(*columns)) == bag(scan(landing).selectExpr(*columns))
 
 

@@ -83,7 +83,10 @@ def test_merging_building_changes_gives_the_new_table(town, update, impact, tmp_
     assert published.read().isEmpty()
 
 
-def test_merging_index_changes_twice_gives_the_new_index(town, update, impact, tmp_path):
+def test_merging_index_changes_twice_gives_the_new_index(
+    town, update, impact, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("streetledger.sources.parquet.LARGE_REGION_BYTES", 0)
     old, new = (
         vectors.index_entries(vectors.search_vectors(registry))
         for registry in (town, update.preview(town))

@@ -63,6 +63,13 @@ def test_copies_of_one_key_are_split_when_deltas_are_replayed(crowded):
     assert "skew=true" in final_plan(replay_deltas(base, deltas, "id"))
 
 
+def test_a_delta_of_known_small_size_leaves_the_table_unshuffled(crowded):
+    base = crowded.selectExpr("objectid AS id", "name", "1L AS region")
+    deltas = base.where("id < 10").withColumn("version_id", F.lit(1))
+    assert "BroadcastHashJoin" in final_plan(replay_deltas(base, deltas, "id", n_records=10))
+    assert "BroadcastHashJoin" not in final_plan(replay_deltas(base, deltas, "id", n_records=10**9))
+
+
 def test_a_hot_key_is_numbered_across_ranges_as_by_one_window(crowded):
     rows = crowded.withColumn("day", F.nullif(F.col("objectid") % 7, F.lit(0)))
     rows = rows.withColumn("name", F.when(F.col("objectid") % 2 == 0, F.col("name")))

@@ -15,8 +15,8 @@ from streetledger.jobs.update import PendingUpdate, update_store
 from streetledger.operators import releases, sync
 from streetledger.operators.deltas import apply_delta, replay_deltas
 from streetledger.plans.relational import union_all
+from streetledger.sources import parquet
 from streetledger.sources.landing import ZipLanding
-from streetledger.sources.parquet import STAGING_PREFIX
 from streetledger.sources.store import Store
 from streetledger.streaming.replay import catch_up
 from streetledger.streaming.sync import sync_stream
@@ -110,7 +110,11 @@ def test_repeating_the_set_up_or_an_update_writes_nothing(site):
     assert site.files() == before
 
 
-def test_deltas_replace_keys_and_whole_dictionaries(spark, site, tmp_path):
+@pytest.mark.parametrize("large_region", [0, parquet.LARGE_REGION_BYTES])
+def test_deltas_replace_keys_and_whole_dictionaries(
+    spark, site, tmp_path, monkeypatch, large_region
+):
+    monkeypatch.setattr(parquet, "LARGE_REGION_BYTES", large_region)
     untouched = site.files("store/tables/houses/region=1")
     site.land("110_delta.zip", "120_delta.zip")
     site.update(report_folder=str(tmp_path / "reports"))
@@ -153,7 +157,7 @@ def test_a_failed_update_moves_no_watermark_and_can_be_repeated(site, monkeypatc
 
 def test_a_region_that_an_interrupted_swap_left_in_staging_is_not_lost(site):
     houses = site.root / "store/tables/houses"
-    staging = houses / f"{STAGING_PREFIX}interrupted"
+    staging = houses / f"{parquet.STAGING_PREFIX}interrupted"
     staging.mkdir()
     (houses / "region=61").rename(staging / "region=61")
     site.land("110_delta.zip", "120_delta.zip")
