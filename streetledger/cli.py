@@ -50,6 +50,7 @@ class Commands:
 
     @property
     def publication(self) -> tuple[DataFrame, str, date]:
+        """The catalog, the serving folder and the day of a refresh."""
         catalog = self.spark.read.schema(CATALOG_DDL).parquet(self.args.catalog)
         return catalog, self.args.serving, self.args.as_of or date.today()
 
@@ -134,6 +135,7 @@ COMMAND_OPTIONS: dict[Callable, str] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands, whose help texts are the docstrings of `Commands`."""
     parser = argparse.ArgumentParser(prog="streetledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for method, options in COMMAND_OPTIONS.items():
@@ -146,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its result, if it has one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("streetledger").setLevel(logging.INFO)

@@ -11,6 +11,8 @@ OWNER_MARK = "_streetledger"
 
 
 class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
     name: str
     path: str
     is_folder: bool
@@ -22,6 +24,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
 
@@ -47,6 +50,7 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that doesn't exist yet."""
     file_system, hadoop_path = _resolve(spark, source)
     if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

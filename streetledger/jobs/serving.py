@@ -39,18 +39,13 @@ def refresh_serving(
     return {scope.MAIN_TABLE: main, **dict(zip(dependents, published))}
 
 
-def refresh_if_stale(store: Store, catalog: DataFrame, folder: str, as_of: date) -> bool:
-    """Refresh the serving tables unless they were built at the store's present watermarks.
+def _watermarks(store: Store, folder: str) -> DataFrame:
+    return store.sync_state().withColumn("folder", F.lit(folder))
 
-    The store remembers those watermarks, so a refresh that failed is made up for by the next call
-    even if no further archive has been applied. Returns whether it refreshed.
-    """
-    watermarks = store.sync_state().withColumn("folder", F.lit(folder))
-    if store.holds("served", watermarks):
-        return False
-    refresh_serving(store.registry(), catalog, folder, as_of)
-    store.save_control("served", watermarks)
-    return True
+
+def mark_served(store: Store, folder: str) -> None:
+    """Note in the store that the serving tables in `folder` reflect its present watermarks."""
+    store.save_control("served", _watermarks(store, folder))
 
 
 def update_and_refresh(
@@ -61,6 +56,14 @@ def update_and_refresh(
     as_of: date,
     report_folder: str | None = None,
 ) -> bool:
-    """The nightly job: update the store, then refresh the serving tables if it has moved on."""
+    """The nightly job: update the store, then refresh the serving tables if it has moved on.
+
+    It goes by the watermarks of the last refresh, so one that failed is made up for by the next run
+    even if that applies no further archive. Returns whether it refreshed.
+    """
     update_store(store, landing, report_folder=report_folder)
-    return refresh_if_stale(store, catalog, folder, as_of)
+    if store.holds("served", _watermarks(store, folder)):
+        return False
+    refresh_serving(store.registry(), catalog, folder, as_of)
+    mark_served(store, folder)
+    return True

@@ -64,10 +64,12 @@ class Table:
 
     @property
     def stored_columns(self) -> tuple[str, ...]:
+        """The columns as they are stored."""
         return (*self.columns, "region") if self.is_regional else self.columns
 
     @property
     def ddl(self) -> str:
+        """The stored columns with their Spark types."""
         fields = [f"`{column}` {spark_type(column)}" for column in self.columns]
         return ", ".join([*fields, "region bigint"] if self.is_regional else fields)
 

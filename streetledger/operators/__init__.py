@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that walk the hierarchy or reuse a costly result run their first jobs when they
+are called, and keep the results in scratch tables (see `streetledger.plans.scratch`).
+"""

@@ -18,6 +18,7 @@ Normalizer = Callable[[Column], Column]
 
 
 def unchanged(tokens: Column) -> Column:
+    """The normalizer of exact search."""
     return tokens
 
 

@@ -1,6 +1,7 @@
 """The jobs that set up and change a store, each run on a restored copy of the dataset."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from streetledger.model import DICTIONARY_REGION, REGIONAL_TABLES, STANDARD_LAYO
 from streetledger.operators import releases, scope
 from streetledger.operators.profiles import table_counts
 from streetledger.operators.records import record_text
+from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import union_all
 from streetledger.plans.scratch import scratch_path
 from streetledger.queries import AS_OF
@@ -116,9 +118,10 @@ def update_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_and_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the nightly job on a store that is being served, and show the main serving table."""
     dataset, folder = Dataset(spark, data_dir), scratch_path(spark, "serving")
-    store, landing = dataset.restore()
     catalog = dataset.table("scope_catalog")
-    serving.refresh_if_stale(store, catalog, folder, as_of)
+    publish = partial(serving.refresh_serving, dataset.registry, catalog, folder, as_of)
+    (store, landing), _ = run_together(spark, [dataset.restore, publish])
+    serving.mark_served(store, folder)
     serving.update_and_refresh(store, landing, catalog, folder, as_of)
     return spark.read.parquet(f"{folder}/{scope.MAIN_TABLE}").drop("region")
 
