@@ -45,8 +45,10 @@ def object_tokens(registry: Registry) -> DataFrame:
     return tokens.withColumn("pos", F.col("pos") + 1)
 
 
-def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> DataFrame:
-    """Every node with its vector: its own tokens, then those of its ancestors in turn.
+def search_vectors(
+    registry: Registry, normalize: Normalizer = unchanged, places_only: bool = False
+) -> DataFrame:
+    """Every node, or every place, with its vector: its own tokens, then its ancestors' in turn.
 
     A vector is the array `tokens` and the array `weights` of the same length; the first `n_own`
     entries are the node's own. A nameless node has a null vector and hides its ancestors from the
@@ -56,7 +58,9 @@ def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> Dat
     # No real token is empty, so an empty one can mark the place of a nameless node in a chain.
     marked = F.coalesce("tokens", F.array(F.lit("")))
     own = normalize(F.col("tokens")).alias("tokens")
-    nodes = store_nodes(_own_tokens(registry), "region", own).withColumns(
+    is_wanted = levels.is_place(F.col("levelid")) if places_only else F.lit(True)
+    needed = _own_tokens(registry).where(is_wanted | F.col("is_parent"))
+    nodes = store_nodes(needed, "region", own).withColumns(
         {
             "n_own": F.array_size("tokens"),
             "tokens": marked,
@@ -68,7 +72,8 @@ def search_vectors(registry: Registry, normalize: Normalizer = unchanged) -> Dat
     length = F.when(
         F.col("n_own").isNotNull(), F.when(mark > 0, mark - 1).otherwise(F.array_size("tokens"))
     )
-    return chains.withColumn("_length", computed_once(length)).select(
+    cut = chains.where(is_wanted).withColumn("_length", computed_once(length))
+    return cut.select(
         "objectid",
         "levelid",
         "region",
