@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,3 +20,16 @@ SETTINGS = {
 def get_session(app_name: str = "streetledger") -> SparkSession:
     """Start or reuse a session. Master, memory and `spark.checkpoint.dir` are the cluster's."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -1,7 +1,7 @@
 """The steps that run inside Spark tasks: listing zip files and streaming XML out of them.
 
 Spark's XML source can't look into a zip file, so these few functions do, on Arrow batches. They
-depend on nothing else in the package and are shipped to the executors along with the tasks.
+are shipped to the executors along with the tasks.
 """
 
 import io
@@ -15,23 +15,18 @@ from typing import IO
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
+from streetledger.sources.task_files import locate
+
 BLOCK_BYTES = 1 << 20
 BATCH_RECORDS = 10_000
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _open_zip(resources: ExitStack, uri: str) -> zipfile.ZipFile:
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     stream = resources.enter_context(file_system.open_input_file(path))
     return resources.enter_context(zipfile.ZipFile(stream))
 
@@ -135,7 +130,7 @@ def pack_volumes(folder: str, members: Batches) -> Batches:
     then given one that depends on the partition alone, so a retried task leaves no second copy.
     """
     task = TaskContext.get()
-    file_system, root = _locate(folder)
+    file_system, root = locate(folder)
     volumes, final_paths = {}, {}
 
     with ExitStack() as resources:

@@ -4,7 +4,6 @@ import json
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 from threading import Timer
 from xml.sax.saxutils import quoteattr
@@ -64,19 +63,6 @@ def manifest(*versions: int) -> str:
     return json.dumps([{"VersionId": version} for version in versions])
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]):
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def ids(rows: DataFrame) -> list[int]:
     """The sorted values of `objectid`, with repeats."""
     return sorted(row.objectid for row in rows.select("objectid").collect())

@@ -13,8 +13,9 @@ from streetledger.operators.deltas import replay_deltas
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import number_rows, skew_join, top_rows
 from streetledger.plans.scratch import materialize, pin, scratch_block, scratch_path, shared_folder
+from streetledger.session import session_settings
 from streetledger.sources.dataset import Dataset
-from tests.support import bag, session_settings
+from tests.support import bag
 
 N_ROWS = 60_000
 

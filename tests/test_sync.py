@@ -15,12 +15,13 @@ from streetledger.jobs.update import PendingUpdate, update_store
 from streetledger.operators import releases, sync
 from streetledger.operators.deltas import apply_delta, replay_deltas
 from streetledger.plans.relational import union_all
+from streetledger.session import session_settings
 from streetledger.sources import parquet
 from streetledger.sources.landing import ZipLanding
 from streetledger.sources.store import Store
 from streetledger.streaming.replay import catch_up
 from streetledger.streaming.sync import sync_stream
-from tests.support import bag, ids, manifest, session_settings, table, write_zip, xml
+from tests.support import bag, ids, manifest, table, write_zip, xml
 
 
 def house(record_id, number, **more):
