@@ -8,7 +8,9 @@ condense texts and spans into counts and digests, by which two runs can be compa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetledger.llm import mixing, pii, url_filter, warc
+from streetledger.llm import decontamination, mixing, pii, quality, simhash, url_filter, warc
+from streetledger.llm.substring_dedup import remove_repeated_passages
+from streetledger.llm.suffix_dedup import remove_repeated_bytes
 from streetledger.llm.url_filter import Rule
 from streetledger.plans.relational import skew_join
 from streetledger.plans.scratch import scratch_path
@@ -30,6 +32,13 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    docs = corpus_table(spark, folder, "documents")
+    trusted = quality.trusted_documents(docs, corpus_table(spark, folder, "labels"))
+    return quality.classify_quality(docs, trusted).drop("doc_key")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = corpus_table(spark, folder, "documents")
@@ -65,6 +74,43 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.describe_payloads(warc.read_archives(index))
 
 
+def _n_removed() -> Column:
+    total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return total.alias("n_removed")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when runs of 13 words that an earlier one has are removed."""
+    cleaned = remove_repeated_passages(corpus_table(spark, folder, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", _n_removed(), digest)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(corpus_table(spark, folder, "documents"))
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice are removed."""
+    return remove_repeated_bytes(corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        _n_removed(),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document copies or paraphrases an item of the benchmark."""
+    docs, items = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, items)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL, by `URL_RULES` or else by its path template.
 
