@@ -15,7 +15,6 @@ class Entry(NamedTuple):
 
     name: str
     path: str
-    is_folder: bool
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -30,14 +29,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_folder(spark: SparkSession, path: str, prefix: str = "") -> list[Entry]:
-    """A folder's entries that begin with `prefix`, or else all that aren't hidden, by name."""
+    """A folder's entries that begin with `prefix`, or else all that aren't hidden, by name.
+
+    A file lists itself.
+    """
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    entries = []
-    for status in file_system.listStatus(hadoop_path):
-        location = status.getPath().toString()
-        entries.append(Entry(location.rpartition("/")[2], location, status.isDirectory()))
+    locations = [status.getPath().toString() for status in file_system.listStatus(hadoop_path)]
+    entries = [Entry(location.rpartition("/")[2], location) for location in locations]
     if prefix:
         return sorted(entry for entry in entries if entry.name.startswith(prefix))
     return sorted(entry for entry in entries if not entry.name.startswith((".", "_")))
@@ -63,6 +63,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.create(hadoop_path).close()
+
+
 def claim_folder(spark: SparkSession, path: str) -> None:
     """Mark a new or empty folder as one whose tables this library may rewrite.
 
@@ -71,8 +77,7 @@ def claim_folder(spark: SparkSession, path: str) -> None:
     if not exists(spark, f"{path}/{OWNER_MARK}"):
         if list_folder(spark, path):
             raise FileExistsError(f"{path} holds files that streetledger didn't write")
-        file_system, mark = _resolve(spark, f"{path}/{OWNER_MARK}")
-        file_system.create(mark).close()
+        touch(spark, f"{path}/{OWNER_MARK}")
 
 
 def _make_unique_folder(spark: SparkSession, parent: str) -> str:

@@ -10,10 +10,10 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import islice
 from typing import IO
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
@@ -21,6 +21,9 @@ from streetledger.sources.task_files import locate
 
 BLOCK_BYTES = 1 << 20
 BATCH_RECORDS = 10_000
+# The records of a member up to this size are held until its end has shown that it is sound.
+MAX_HELD_BYTES = 8 << 20
+DAMAGE = (expat.ExpatError, zipfile.BadZipFile, zlib.error, EOFError)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -28,78 +31,160 @@ Batches = Iterable[pa.RecordBatch]
 def _open_zip(resources: ExitStack, uri: str) -> zipfile.ZipFile:
     file_system, path = locate(uri)
     stream = resources.enter_context(file_system.open_input_file(path))
+    if stream.size() < zipfile.sizeEndCentDir:
+        raise zipfile.BadZipFile(f"{uri} is too short for a zip file")
     return resources.enter_context(zipfile.ZipFile(stream))
 
 
-def list_members(volumes: Batches) -> Batches:
-    """Turn (`file_name`, `volume`) into one row per member, reading only the zip's directory."""
-    for batch in volumes:
-        for row in batch.to_pylist():
+def list_members(tolerant: bool, volumes: Batches) -> Batches:
+    """Turn (`file_name`, `volume`) into one row per member, reading only the zip's directory.
+
+    A volume that is no zip file is an error, or if `tolerant` a row with a null member.
+    """
+    for row in (row for batch in volumes for row in batch.to_pylist()):
+        try:
             with ExitStack() as resources:
                 entries = _open_zip(resources, row["volume"]).infolist()
-            members, offset = [], 0
-            for entry in entries:
-                members.append(
-                    {**row, "member": entry.filename, "size": entry.file_size, "offset": offset}
-                )
-                offset += entry.file_size
-            if members:
-                yield pa.RecordBatch.from_pylist(members)
-
-
-def _elements(stream: IO[bytes], keep: bool) -> Iterator[tuple[str, list[str]]]:
-    """The elements that have attributes, each with its attribute names and values in turn."""
-    found = []
-    parser = expat.ParserCreate("utf-8")
-    parser.ordered_attributes = True
-    if keep:
-        parser.StartElementHandler = lambda name, pairs: pairs and found.append((name, pairs))
+            names, sizes = [e.filename for e in entries], [e.file_size for e in entries]
+        except zipfile.BadZipFile:
+            if not tolerant:
+                raise
+            names, sizes = [None], [0]
+        if names:
+            columns = {name: pa.repeat(value, len(names)) for name, value in row.items()}
+            columns |= {"member": pa.array(names, pa.string()), "size": sizes}
+            yield pa.record_batch(columns | {"offset": np.cumsum(sizes) - sizes})
+
+
+class _Records:
+    """The scanned rows of some members of one batch, gathered column by column."""
+
+    def __init__(self, members: pa.RecordBatch):
+        self.members = members
+        self.indexes, self.numbers, self.malformed = [], [], []
+        self.elements, self.pairs, self.ends = [], [], []
+
+    def add_element(self, name: str, pairs: list[str]) -> None:
+        """Take an element, with its attribute names and values in turn, if it has any."""
+        if pairs:
+            self.elements.append(name)
+            self.pairs += pairs
+            self.ends.append(len(self.pairs))
+
+    def assign(self, index: int, n_before: int) -> int:
+        """Give the new elements to a member that has `n_before` records; return its new count."""
+        n_new = len(self.elements) - len(self.indexes)
+        self.indexes += [index] * n_new
+        self.numbers += range(n_before + 1, n_before + n_new + 1)
+        self.malformed += [False] * n_new
+        return n_before + n_new
+
+    def add_blank(self, index: int, is_malformed: bool) -> None:
+        """Forget the new elements, and give their member one row without a record."""
+        del self.elements[len(self.indexes) :], self.ends[len(self.indexes) :]
+        del self.pairs[self.ends[-1] if self.ends else 0 :]
+        self.indexes.append(index)
+        self.numbers.append(None)
+        self.malformed.append(is_malformed)
+        self.elements.append(None)
+        self.ends.append(len(self.pairs))
+
+    def flush(self, min_rows: int) -> Batches:
+        """Hand the rows over as a batch, if there are enough."""
+        if len(self.indexes) >= min_rows:
+            pairs, offsets = pa.array(self.pairs, pa.string()), np.array([0, *self.ends]) // 2
+            attributes = pa.MapArray.from_arrays(offsets.astype(np.int32), pairs[0::2], pairs[1::2])
+            yield (
+                self.members.take(pa.array(self.indexes))
+                .append_column("record_no", pa.array(self.numbers, pa.int64()))
+                .append_column("element", pa.array(self.elements, pa.string()))
+                .append_column("attributes", attributes)
+                .append_column("is_malformed", pa.array(self.malformed))
+            )
+            self.__init__(self.members)
+
+
+def _parse(stream: IO[bytes], on_element: Callable | None) -> Iterator[int]:
+    """Parse a member block by block, and yield the number of bytes read after each."""
+    parser, n_bytes = expat.ParserCreate("utf-8"), 0
+    parser.ordered_attributes, parser.StartElementHandler = True, on_element
     with stream:
-        is_last = False
-        while not is_last:
-            block = stream.read(BLOCK_BYTES)
-            is_last = not block
-            parser.Parse(block, is_last)
-            yield from found
-            found.clear()
-
-
-def _member_rows(index: int, open_member: Callable[[], IO[bytes]]) -> Iterator[tuple]:
-    # Damage may show only at the very end. A first, much faster pass that keeps nothing finds it,
-    # so that no record of a damaged member is ever emitted and no member is held in memory.
+        while block := stream.read(BLOCK_BYTES):
+            parser.Parse(block)
+            yield (n_bytes := n_bytes + len(block))
+    parser.Parse(b"", True)
+
+
+def _scan_member(records: _Records, index: int, open_member: Callable[[], IO[bytes]]) -> Batches:
+    """Damage may show only at the very end, and no record of a damaged member may get out.
+
+    So records are held back. A member that turns out too large for that is checked to its end
+    first, by a much faster pass that keeps nothing.
+    """
+    n_records, is_checked = 0, False
     try:
-        list(_elements(open_member(), keep=False))
-    except (expat.ExpatError, zipfile.BadZipFile, zlib.error, EOFError):
-        yield index, None, None, None, True
-        return
-    number = 0
-    for number, (name, pairs) in enumerate(_elements(open_member(), keep=True), start=1):
-        yield index, number, name, pairs, False
-    if not number:
-        yield index, None, None, None, False
+        for n_bytes in _parse(open_member(), records.add_element):
+            if n_bytes > MAX_HELD_BYTES:
+                is_checked = is_checked or all(_parse(open_member(), None))
+                n_records = records.assign(index, n_records)
+                yield from records.flush(BATCH_RECORDS)
+    except DAMAGE:
+        if is_checked:
+            raise
+        records.add_blank(index, is_malformed=True)
+    else:
+        if not records.assign(index, n_records):
+            records.add_blank(index, is_malformed=False)
+    yield from records.flush(BATCH_RECORDS)
 
 
 def _scan(members: Batches, open_source: Callable[[pa.Scalar], IO[bytes]]) -> Batches:
     for batch in members:
-        carried = batch.drop_columns(["source"])
-        rows = (
-            row
-            for index, source in enumerate(batch["source"])
-            for row in _member_rows(index, partial(open_source, source))
-        )
-        while chunk := list(islice(rows, BATCH_RECORDS)):
-            indexes, numbers, names, pairs, malformed = zip(*chunk)
-            pairs = pa.array(pairs, pa.list_(pa.string()))
-            attributes = pa.MapArray.from_arrays(
-                pairs.offsets.to_numpy() // 2, pairs.values[0::2], pairs.values[1::2]
-            )
-            yield (
-                carried.take(pa.array(indexes))
-                .append_column("record_no", pa.array(numbers, pa.int64()))
-                .append_column("element", pa.array(names, pa.string()))
-                .append_column("attributes", attributes)
-                .append_column("is_malformed", pa.array(malformed))
-            )
+        records = _Records(batch.drop_columns(["source"]))
+        for index, source in enumerate(batch["source"]):
+            yield from _scan_member(records, index, partial(open_source, source))
+        yield from records.flush(1)
+
+
+def _documents(stream: IO[bytes]) -> Iterator[bytes]:
+    """Cut a member before tags into blocks, and wrap each in the member's prolog and root.
+
+    If all of these documents are well-formed, so is the member, and they have its records. A cut
+    inside a comment or a nested element leaves one that is not.
+    """
+    data, starts, parser = stream.read(BLOCK_BYTES), [], expat.ParserCreate("utf-8")
+    parser.StartElementHandler = lambda *tag: starts.append((*tag, parser.CurrentByteIndex))
+    parser.Parse(data[: 1 << 16])
+    if len(starts) < 2 or starts[0][1]:
+        raise expat.ExpatError("not a plain list of records")
+    opening, closing = data[: starts[1][2]], f"</{starts[0][0]}>".encode()
+    data = data[len(opening) :]
+    while len(more := stream.read(BLOCK_BYTES)) == BLOCK_BYTES:
+        cut = max(data.rfind(b"<"), 0)
+        yield opening + data[:cut] + closing
+        data = data[cut:] + more
+    yield opening + data + more
+
+
+def split_zipped(members: Batches) -> Batches:
+    """Inflate zipped members into small XML documents, as `source` and `block_no`, without parsing.
+
+    A member that can't be split to its end gets an empty document, which isn't well-formed.
+    """
+
+    def documents(source: dict) -> Iterator[bytes]:
+        try:
+            with ExitStack() as resources:
+                yield from _documents(_open_zip(resources, source["volume"]).open(source["member"]))
+        except DAMAGE:
+            yield b""
+
+    for batch in members:
+        for index, source in enumerate(batch["source"].to_pylist()):
+            member = batch.slice(index, 1).drop_columns(["source"])
+            for number, document in enumerate(documents(source)):
+                block = member.append_column("source", pa.array([document], pa.binary()))
+                yield block.append_column("block_no", pa.array([number]))
 
 
 def scan_bodies(members: Batches) -> Batches:

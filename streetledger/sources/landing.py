@@ -6,13 +6,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetledger import files
 from streetledger.operators.members import ARCHIVE_PATTERN
-from streetledger.plans.scratch import materialize_measured
+from streetledger.plans.scratch import materialize, materialize_measured
 from streetledger.sources import archive_io
 from streetledger.sources.manifest import MANIFEST_NAME, parse_manifest, read_manifest
 
@@ -40,11 +40,12 @@ class Landing(ABC):
         """The distinct `file_name` of everything that has landed."""
 
     @abstractmethod
-    def members(self, archives: Collection[str] | None = None) -> DataFrame:
+    def members(self, archives: Collection[str] | None = None, tolerant: bool = False) -> DataFrame:
         """The members of the named archives, or of all: `file_name`, `member`, `size`, `source`.
 
         Filter these rows and add columns at will before passing them to `scan`, which needs only
-        `source`. What is filtered out is never parsed.
+        `source`. What is filtered out is never parsed. An archive that can't be opened is an error;
+        if `tolerant`, it has one member without a name instead, which scans as malformed.
         """
 
     @abstractmethod
@@ -62,20 +63,44 @@ def _scan(members: DataFrame, scan_task: Callable) -> DataFrame:
     return members.mapInArrow(scan_task, schema)
 
 
+def _scan_in_blocks(members: DataFrame, n_tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The records of those zipped members whose blocks all parse, and the `source` of these.
+
+    A compressed member can only be read from its start, so one task inflates it. That task only
+    cuts it into blocks, and many tasks parse those.
+    """
+    members = members.withColumn("origin", F.col("source"))
+    blocks = [*members.drop("source").schema, *StructType.fromDDL("source binary, block_no bigint")]
+    blocks = members.mapInArrow(archive_io.split_zipped, StructType(blocks))
+    block = ["origin", "block_no"]
+    parsed = materialize(_scan(blocks.repartition(n_tasks, *block), archive_io.scan_bodies))
+    member = Window.partitionBy("origin")
+    is_done = ~F.max("has_failed").over(member) & (F.sum("n").over(member) > 0)
+    offsets = materialize(
+        parsed.groupBy(block)
+        .agg(F.count("record_no").alias("n"), F.max("is_malformed").alias("has_failed"))
+        .withColumn("n_before", F.sum("n").over(member.orderBy("block_no")) - F.col("n"))
+        .withColumn("is_done", is_done)
+        .where("is_done")
+        .select(*block, "n_before")
+    )
+    records = parsed.where(F.col("record_no").isNotNull()).join(offsets, block)
+    records = records.withColumn("record_no", F.col("record_no") + F.col("n_before"))
+    return records.drop(*block, "n_before"), offsets.selectExpr("origin AS source")
+
+
 class ZipLanding(Landing):
     """A folder on shared storage with the zip files as published. They are never unpacked.
 
     An archive may also be a folder of that name with several zip files, its *volumes*. Either way
-    it must appear under its name only once it is complete. `is_visible` can hide files by name.
+    it must appear under its name only once it is complete.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, is_visible: Callable[[str], bool] = lambda _: True
-    ):
-        self.spark, self.folder, self.is_visible = spark, folder, is_visible
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
     def _entries(self) -> list[files.Entry]:
-        return [e for e in files.list_folder(self.spark, self.folder) if self.is_visible(e.name)]
+        return files.list_folder(self.spark, self.folder)
 
     def manifest(self) -> DataFrame:
         return read_manifest(self.spark, f"{self.folder}/{MANIFEST_NAME}")
@@ -88,24 +113,20 @@ class ZipLanding(Landing):
         volumes = []
         for entry in self._entries():
             if entry.name.endswith(".zip") and (archives is None or entry.name in archives):
-                parts = files.list_folder(self.spark, entry.path) if entry.is_folder else [entry]
+                parts = files.list_folder(self.spark, entry.path)
                 volumes += [{"file_name": entry.name, "volume": part.path} for part in parts]
         schema = pa.schema({"file_name": pa.string(), "volume": pa.string()})
         listed = self.spark.createDataFrame(pa.Table.from_pylist(volumes, schema))
         return listed.where(F.col("file_name").rlike(ARCHIVE_PATTERN))
 
-    def members(self, archives: Collection[str] | None = None) -> DataFrame:
+    def members(self, archives: Collection[str] | None = None, tolerant: bool = False) -> DataFrame:
         ddl = "file_name string, volume string, member string, size bigint, offset bigint"
-        listed = self._volumes(archives).mapInArrow(archive_io.list_members, ddl)
+        listed = self._volumes(archives).mapInArrow(partial(archive_io.list_members, tolerant), ddl)
         source = F.struct("volume", "member", "size", "offset")
         return listed.select("file_name", "member", "size", source.alias("source"))
 
     def scan(self, members: DataFrame) -> DataFrame:
-        """Neighbouring members are read together, in runs of about equal size.
-
-        A compressed member can only be read from its start. So one that is too large for a task
-        is streamed by one, and its records are dealt out to many for all further work.
-        """
+        """Small members are read in runs of neighbours, and a large one by many tasks."""
         size = F.col("source.size")
         members, sizes = materialize_measured(members, total=F.sum(size), largest=F.max(size))
         total, cores = sizes["total"] or 0, self.spark.sparkContext.defaultParallelism
@@ -113,15 +134,16 @@ class ZipLanding(Landing):
         n_tasks = max(total // task_bytes, 1)
         run = F.floor(F.col("source.offset") * RUNS_PER_TASK / task_bytes)
 
-        def read(chosen: DataFrame) -> DataFrame:
+        def in_runs(chosen: DataFrame) -> DataFrame:
             runs = chosen.repartition(n_tasks, F.col("source.volume"), run)
-            runs = runs.sortWithinPartitions("source.volume", "source.offset")
-            return _scan(runs, archive_io.scan_zipped)
+            return runs.sortWithinPartitions("source.volume", "source.offset")
 
-        if (sizes["largest"] or 0) <= task_bytes:
-            return read(members)
-        dealt_out = read(members.where(size > task_bytes)).repartition(n_tasks, "record_no")
-        return read(members.where(size <= task_bytes)).union(dealt_out)
+        if (sizes["largest"] or 0) <= archive_io.MAX_HELD_BYTES:
+            return _scan(in_runs(members), archive_io.scan_zipped)
+        large = in_runs(members.where(size > archive_io.MAX_HELD_BYTES))
+        records, done = _scan_in_blocks(large, n_tasks)
+        others = in_runs(members.join(done, "source", "left_anti"))
+        return _scan(others, archive_io.scan_zipped).unionByName(records)
 
 
 class TableLanding(Landing):
@@ -142,7 +164,7 @@ class TableLanding(Landing):
     def file_names(self) -> DataFrame:
         return self.rows.select("file_name").distinct()
 
-    def members(self, archives: Collection[str] | None = None) -> DataFrame:
+    def members(self, archives: Collection[str] | None = None, tolerant: bool = False) -> DataFrame:
         rows = self.rows
         if archives is not None:
             rows = rows.where(F.col("file_name").isin([*archives]))

@@ -1,4 +1,4 @@
-"""Reaching shared storage from inside a Python task, where Hadoop's file systems are out of reach."""
+"""Reaching shared storage from inside a Python task, which can't use Hadoop's file systems."""
 
 import sys
 

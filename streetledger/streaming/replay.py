@@ -2,13 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from streetledger.plans.scratch import scratch_path
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores those with a week-old time."""
+    return spark.readStream.schema(schema).option("maxFileAge", "100000d")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, let it work off what has arrived, and stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -33,4 +39,4 @@ def replay(
     inbox, checkpoint = scratch_path(spark, "inbox"), scratch_path(spark, "checkpoint")
     for is_in_period in split_by_time(rows, time_column, n_periods):
         rows.where(is_in_period).write.parquet(inbox, mode="append")
-        catch_up(job(spark.readStream.schema(rows.schema).parquet(inbox), checkpoint))
+        catch_up(job(file_stream(spark, rows.schema).parquet(inbox), checkpoint))

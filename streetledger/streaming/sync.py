@@ -1,7 +1,6 @@
 """Keeping a store in sync as archives land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streetledger import files
@@ -9,6 +8,7 @@ from streetledger.jobs.update import update_store
 from streetledger.plans.scratch import scratch_block
 from streetledger.sources.landing import ZipLanding
 from streetledger.sources.store import Store
+from streetledger.streaming.replay import file_stream
 
 FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,26 +16,17 @@ FILE_DDL = "path string, modificationTime timestamp, length bigint, content bina
 def sync_stream(store: Store, landing_folder: str, checkpoint: str) -> DataStreamWriter:
     """Update the store with every batch of files that appears in the landing folder.
 
-    The stream carries file names only; the update opens the archives itself, in parallel. A delta
-    counts as landed from its batch on, and waits until its predecessors have been applied. The
-    arrivals and the watermarks are kept in the store, so a batch that is repeated does no harm.
+    The stream carries file names only, and they only tell when to act. Each batch is a regular
+    update over all that the folder then holds, so a delta waits for its predecessors however late
+    they come, and a batch that is repeated does no harm.
     """
     store.require()
     root = files.make_folder(store.spark, landing_folder)
 
     @scratch_block(store.spark)
-    def apply_arrivals(batch: DataFrame, batch_id: int) -> None:
-        store.save_control("arrivals", store.control("arrivals").union(batch).distinct())
-        arrived = {row.file_name for row in store.control("arrivals").collect()}
+    def update(arrivals: DataFrame, batch_id: int) -> None:
+        update_store(store, ZipLanding(store.spark, root))
 
-        def has_landed(name: str) -> bool:
-            return name in arrived or not name.endswith("_delta.zip")
-
-        update_store(store, ZipLanding(store.spark, root, has_landed))
-
-    # An archive is a zip file, or the folder around its volumes.
-    name = F.regexp_extract("path", r"/([0-9]+_delta\.zip)(/[^/]+)?\z", 1)
-    reader = store.spark.readStream.format("binaryFile").schema(FILE_DDL)
-    landed = reader.load(root, recursiveFileLookup=True)
-    deltas = landed.select(name.alias("file_name")).where(F.col("file_name") != "")
-    return deltas.writeStream.foreachBatch(apply_arrivals).option("checkpointLocation", checkpoint)
+    reader = file_stream(store.spark, FILE_DDL).format("binaryFile")
+    landed = reader.load(root, recursiveFileLookup=True).select("path")
+    return landed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
