@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.jobs.archives import newest_full_archive
-from streetledger.jobs.update import register_releases
+from streetledger.jobs.update import PendingUpdate, commit_update, register_releases
 from streetledger.model import DICTIONARY_REGION
 from streetledger.operators.members import DEFAULT_SKIP, route_members, select_members
 from streetledger.operators.schema import infer_schema
-from streetledger.operators.sync import subscribe
+from streetledger.operators.sync import due_archives, subscribe
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.scratch import pin
+from streetledger.plans.scratch import pin, scratch_block
 from streetledger.sources.landing import Landing
-from streetledger.sources.store import Store
+from streetledger.sources.store import Store, layout_of
 
 
 def _one_region(store: Store, region: int) -> DataFrame:
@@ -32,21 +32,24 @@ def sample_schema(
 
 
 def init_store(
-    store: Store, landing: Landing, sample_region: int, skip: Sequence[str] = DEFAULT_SKIP
+    store: Store, landing: Landing, sample_region: int, skip: Sequence[str] | None = None
 ) -> DataFrame:
     """Set up a store with the tables of `sample_schema`, and return that schema.
 
     The dictionaries are subscribed at once. Choose a large sample region, as an attribute that it
-    lacks is a fault in any other. Running this again changes nothing unless the schema comes out
+    lacks is a fault in any other. `skip` is saved with the store for all later jobs; without it the
+    store keeps its list. Running this again changes nothing unless the list or the schema comes out
     different, as when the publisher has changed the format. Then all regions are marked as never
     loaded, and the next update reloads them.
     """
+    skip = store.skip if skip is None else skip
     schema = sample_schema(landing, register_releases(store, landing), sample_region, skip)
     state = subscribe(store.sync_state(), _one_region(store, DICTIONARY_REGION))
     is_new = not schema.isEmpty() and not store.holds("schema", schema)
-    if is_new:
+    if is_new or set(skip) != set(store.skip):
         state = state.withColumn("version_sync", F.lit(None).cast("bigint"))
     store.save_control("sync_state", state)
+    store.save_skip(skip)
     if is_new:
         store.save_schema(schema)
         run_together(store.spark, [partial(store.create_table, name) for name in store.layout])
@@ -72,6 +75,25 @@ def add_all_regions(store: Store, landing: Landing) -> None:
     store.save_control("sync_state", subscribe(store.sync_state(), members))
 
 
+def import_archive(
+    store: Store, landing: Landing, sample_region: int, report_folder: str | None = None
+) -> DataFrame:
+    """Fill a new store with all regions of the newest full archive, and return its schema.
+
+    It is meant for exploring an archive, so records needn't have keys. They must fit the sample's
+    schema as it is; a region with one that doesn't is held back and reported.
+    """
+    schema = init_store(store, landing, sample_region)
+    if not schema.isEmpty():
+        add_all_regions(store, landing)
+        due = due_archives(store.sync_state(), store.releases()).where(F.col("kind") == "full")
+        with scratch_block(store.spark):
+            layout = layout_of(schema)
+            pending = PendingUpdate.stage(landing, due, layout, store.skip, require_keys=False)
+            commit_update(store, pending, report_folder)
+    return schema
+
+
 def drop_region(store: Store, region: int) -> None:
     """Unsubscribe a region and empty its partition of every regional table.
 
@@ -80,7 +102,7 @@ def drop_region(store: Store, region: int) -> None:
     _check_region(store, region)
     store.save_control("sync_state", store.sync_state().where(F.col("region") != region))
     store.recover()
-    regional = [store.regional(name) for name, table in store.layout.items() if table.is_regional]
+    regional = [store.table(name) for name, table in store.layout.items() if table.is_regional]
     run_together(store.spark, [partial(table.clear, [region]) for table in regional])
 
 

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions.text import xml_element
-from streetledger.model import DICTIONARY_REGION, STANDARD_LAYOUT, Layout, Registry
+from streetledger.model import DICTIONARY_REGION, STANDARD_LAYOUT, Layout, Registry, completed
 from streetledger.operators.addresses import format_addresses
 from streetledger.operators.deltas import reconcile
 from streetledger.operators.members import DEFAULT_SKIP, route_members, select_members
 from streetledger.operators.records import archive_faults, check_records, conform_records
 from streetledger.operators.releases import latest_full
+from streetledger.operators.schema import infer_schema
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.scratch import materialize
+from streetledger.plans.scratch import materialize, scratch_block
 from streetledger.sources.landing import Landing
 from streetledger.sources.parquet import RegionalTable, write_table
+from streetledger.sources.store import layout_of
 
 
 def newest_full_archive(releases: DataFrame) -> list[str]:
@@ -24,6 +26,14 @@ def newest_full_archive(releases: DataFrame) -> list[str]:
     return [row.file_name for row in latest_full(releases).collect()]
 
 
+def archive_layout(
+    landing: Landing, archives: Collection[str], skip: Sequence[str] = DEFAULT_SKIP
+) -> Layout:
+    """Tables with every attribute that an archive has, so that none of them is unknown."""
+    members = select_members(landing.members(archives), skip=skip)
+    return completed(layout_of(infer_schema(landing.scan(members))))
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The checked records of a full archive. A faulty record is left out on its own."""
@@ -39,14 +49,15 @@ class Snapshot:
         hierarchy: str = "adm_hierarchy",
         skip: Sequence[str] = DEFAULT_SKIP,
         regions: Collection[int] | None = None,
-        without: Collection[str] = (),
+        layout: Layout = STANDARD_LAYOUT,
     ) -> "Snapshot":
-        """Stage the given regions, or all, of the standard tables except those in `without`.
+        """Stage the given regions, or all, of the standard tables, with the columns of `layout`.
 
         The table `hierarchy`, which `skip` must let through, supplies the edges.
         """
-        tables = {name: table for name, table in STANDARD_LAYOUT.items() if name not in without}
-        tables["adm_hierarchy"] = replace(tables["adm_hierarchy"], name=hierarchy)
+        tables = {name: layout[name] for name in STANDARD_LAYOUT}
+        edges = replace(tables["adm_hierarchy"], name=hierarchy)
+        tables["adm_hierarchy"] = layout.get(hierarchy, edges)
         layout = {table.name: table for table in tables.values()}
         members = select_members(landing.members(archives), layout, skip).where("is_kept")
         if regions is not None:
@@ -69,18 +80,20 @@ def archive_to_addresses(
     folder: str,
     hierarchy: str = "adm_hierarchy",
     skip: Sequence[str] = DEFAULT_SKIP,
+    layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Write a full archive's `addresses`, by region, and its `faults` into a new folder."""
-    snapshot = Snapshot.read(landing, archives, hierarchy, skip, without=["houses_params"])
-    addresses, _ = run_together(
-        landing.spark,
-        [
-            lambda: format_addresses(snapshot.registry()),
-            lambda: write_table(archive_faults(snapshot.staged), f"{folder}/faults"),
-        ],
-    )
-    table = RegionalTable(landing.spark, f"{folder}/addresses", addresses.schema)
-    table.replace(addresses)
+    with scratch_block(landing.spark):
+        snapshot = Snapshot.read(landing, archives, hierarchy, skip, layout=layout)
+        addresses, _ = run_together(
+            landing.spark,
+            [
+                lambda: format_addresses(snapshot.registry()),
+                lambda: write_table(archive_faults(snapshot.staged), f"{folder}/faults"),
+            ],
+        )
+        table = RegionalTable(landing.spark, f"{folder}/addresses", addresses.schema)
+        table.replace(addresses)
     return table.read()
 
 
@@ -105,10 +118,13 @@ def export_region(
     """Write one region of an archive into a new folder as text, one XML record per line.
 
     That makes it readable by line-based tools. Each table gets a subfolder, and none is skipped.
+    Its files, in the order of their names, hold its members one after the other in document order.
     Region 0 exports the dictionaries. Returns the lines with their `member` and `record_no`.
     """
     members = route_members(landing.members(archives)).where(F.col("region") == region)
     records = landing.scan(members).where(F.col("record_no").isNotNull())
-    lines = records.withColumn("line", xml_element(F.col("element"), F.col("attributes")))
-    lines.select("table_name", "line").write.partitionBy("table_name").text(folder)
-    return lines.select("member", "record_no", "line")
+    order = "table_name", "member", "record_no"
+    line = xml_element(F.col("element"), F.col("attributes")).alias("line")
+    lines = materialize(records.select(*order, line))
+    lines.orderBy(*order).select("table_name", "line").write.partitionBy("table_name").text(folder)
+    return lines.drop("table_name")

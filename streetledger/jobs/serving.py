@@ -3,25 +3,36 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.jobs.update import update_store
 from streetledger.model import Registry
 from streetledger.operators import scope
-from streetledger.operators.audits import repeated_keys
 from streetledger.plans.concurrency import run_together
+from streetledger.plans.scratch import scratch_block
 from streetledger.sources.landing import Landing
 from streetledger.sources.parquet import RegionalTable
 from streetledger.sources.store import Store
 
 
 def publish(rows: DataFrame, path: str, unique: str | None = "objectid") -> RegionalTable:
-    """Replace a published table completely, and check that its column `unique` is unique."""
+    """Replace a published table completely, unless a value of the column `unique` is repeated.
+
+    The tasks that write the new files check that, so a refusal leaves the old rows in place.
+    """
     table = RegionalTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    if unique and (repeated := repeated_keys(table.read(), unique).first()):
-        raise ValueError(f"{path} holds {unique} {repeated[unique]} {repeated.n} times")
+    if unique:
+        counted = rows.withColumn("_n", F.count(unique).over(Window.partitionBy(unique)))
+        complaint = F.concat_ws(" ", F.lit(f"{path} would hold {unique}"), unique, F.lit("twice"))
+        rows = counted.where(F.assert_true(F.col("_n") <= 1, complaint).isNull()).drop("_n")
+    try:
+        table.replace(rows)
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ValueError(error.getMessageParameters()["errorMessage"]) from error
     return table
 
 
@@ -32,7 +43,9 @@ def refresh_serving(
 
     The main table is written first, and the other six are derived from what was written.
     """
-    main = publish(scope.scoped_objects(catalog, registry), f"{folder}/{scope.MAIN_TABLE}").read()
+    with scratch_block(catalog.sparkSession):
+        objects = scope.scoped_objects(catalog, registry)
+        main = publish(objects, f"{folder}/{scope.MAIN_TABLE}").read()
     dependents = scope.dependent_tables(main, registry, as_of)
     jobs = [partial(publish, rows, f"{folder}/{name}") for name, rows in dependents.items()]
     published = [table.read() for table in run_together(catalog.sparkSession, jobs)]
@@ -61,7 +74,8 @@ def update_and_refresh(
     It goes by the watermarks of the last refresh, so one that failed is made up for by the next run
     even if that applies no further archive. Returns whether it refreshed.
     """
-    update_store(store, landing, report_folder=report_folder)
+    with scratch_block(store.spark):
+        update_store(store, landing, report_folder=report_folder)
     if store.holds("served", _watermarks(store, folder)):
         return False
     refresh_serving(store.registry(), catalog, folder, as_of)

@@ -9,6 +9,7 @@ interrupted is simply run again.
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
@@ -55,11 +56,16 @@ def register_releases(
 def _due_members(
     landing: Landing, due: DataFrame, layout: Layout, skip: Sequence[str]
 ) -> DataFrame:
-    """The selected members that regions reach before their first missing archive."""
-    reachable = pin(sync.sync_plan(sync.mark_obstacles(due)).select(ARCHIVE_OF_REGION))
-    archives = {row.file_name for row in reachable.collect()}
-    members = select_members(landing.members(archives), layout, skip)
-    return members.join(reachable, ARCHIVE_OF_REGION, "left_semi")
+    """The selected members that regions reach before their first missing archive.
+
+    An archive that can't be opened gives each of its regions a nameless member. That one scans as
+    malformed, and so holds the region back like any other fault.
+    """
+    reachable = pin(sync.sync_plan(sync.mark_obstacles(due)).drop("step"))
+    listed = landing.members({row.file_name for row in reachable.collect()}, tolerant=True)
+    members = select_members(listed, layout, skip).join(reachable, ARCHIVE_OF_REGION, "left_semi")
+    unreadable = listed.where(F.col("member").isNull()).join(reachable, "file_name")
+    return union_all([members, unreadable.withColumn("is_kept", F.lit(True))])
 
 
 def plan_update(
@@ -96,11 +102,12 @@ class PendingUpdate:
         due: DataFrame,
         layout: Layout = STANDARD_LAYOUT,
         skip: Sequence[str] = DEFAULT_SKIP,
+        require_keys: bool = True,
     ) -> "PendingUpdate":
         """Read and validate the archives in `due`, the result of `sync.due_archives`."""
         due = pin(due)
         members = _due_members(landing, due, layout, skip)
-        checked = check_records(landing.scan(members.where("is_kept")), layout)
+        checked = check_records(landing.scan(members.where("is_kept")), layout, require_keys)
         staged = materialize(checked, partition_by=["table_name"])
         shipments = pin(
             staged.groupBy(*ARCHIVE_OF_REGION, "version_id", "kind", "table_name").agg(
@@ -151,13 +158,10 @@ class PendingUpdate:
 
     def _replay(self, name: str, current: DataFrame, deltas: DataFrame) -> DataFrame:
         base = self._after_full_loads(name, current)
+        if not self._n_delta_records(name):
+            return base.withColumn("from_version", F.lit(None).cast("bigint"))
         return replay_deltas(base, deltas, self.layout[name].key, self._n_delta_records(name))
 
-    @property
-    def n_regional_records(self) -> int:
-        """The number of records to apply, without those of dictionaries."""
-        return sum(row.n_records for row in self._shipments if row.region != DICTIONARY_REGION)
-
     def new_rows(self, name: str) -> DataFrame:
         """All records that the applied archives bring for a table, superseded ones too."""
         return conform_records(self._applied, self.layout[name])
@@ -216,8 +220,7 @@ class PendingUpdate:
             store.write(name, self.apply(name, store.read(name)))
             log.info("%s: replaced", name)
             return
-        table = store.regional(name)
-        table.recover()
+        table = store.table(name)
         current = table.read().where(F.col("region").isin(regions))
         deltas = self._records(name, "delta", "version_id")
         is_routine = not self._reloaded_regions
@@ -226,6 +229,16 @@ class PendingUpdate:
         n_rows = table.replace(merged.drop("from_version"), regions, keep_layout)
         log.info("%s: wrote %s rows for regions %s", name, n_rows, regions)
 
+    def write_and_list(self, store: Store, name: str) -> DataFrame:
+        """Like `write_table`, but also return what `apply` gives. The merge is computed once."""
+        merged = materialize(self.apply(name, store.read(name)))
+        rows, regions = merged.drop("from_version"), self.touched_regions(name)
+        if regions and self.layout[name].is_regional:
+            store.table(name).replace(rows.where(F.col("region").isin(regions)), regions)
+        elif regions:
+            store.write(name, rows)
+        return merged
+
     def reports(self) -> dict[str, DataFrame]:
         """What was loaded, what was left out and what is still awaited, by report name."""
         return {
@@ -240,29 +253,32 @@ def stage_update(
     store: Store,
     landing: Landing,
     regions: Collection[int] | None = None,
-    skip: Sequence[str] = DEFAULT_SKIP,
     full_only: bool = False,
 ) -> PendingUpdate:
     """Record new releases, then read and validate what the store's regions are due."""
-    layout = store.layout
+    store.recover()
     due = sync.due_archives(store.sync_state(), register_releases(store, landing))
     if regions is not None:
         due = due.where(F.col("region").isin([*regions]))
     if full_only:
         due = due.where(F.col("kind") == "full")
-    return PendingUpdate.stage(landing, due, layout, skip)
+    return PendingUpdate.stage(landing, due, store.layout, store.skip)
 
 
 def commit_update(store: Store, update: PendingUpdate, report_folder: str | None = None) -> None:
-    """Write all tables and the reports, and only then move the watermarks."""
+    """Write all tables and the reports, and only then move the watermarks.
+
+    Each report is a table in `report_folder`, to which every run adds a partition `run=<time>`.
+    """
     jobs = [
         partial(update.write_table, store, name)
         for name in update.layout
         if update.touched_regions(name)
     ]
     if report_folder:
-        reports = update.reports().items()
-        jobs += [partial(write_table, rows, f"{report_folder}/{name}") for name, rows in reports]
+        run = f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+        for name, rows in update.reports().items():
+            jobs.append(partial(write_table, rows, f"{report_folder}/{name}/{run}"))
     run_together(store.spark, jobs)
     watermarks = pin(sync.advance_watermarks(store.sync_state(), update.steps))
     store.save_control("sync_state", watermarks.withColumnRenamed("version_after", "version_sync"))
@@ -276,11 +292,10 @@ def update_store(
     store: Store,
     landing: Landing,
     regions: Collection[int] | None = None,
-    skip: Sequence[str] = DEFAULT_SKIP,
     report_folder: str | None = None,
 ) -> PendingUpdate:
-    """Update the given regions, or all, and return what was done. `report_folder` must be new."""
-    update = stage_update(store, landing, regions, skip)
+    """Update the given regions, or all, and return what was done."""
+    update = stage_update(store, landing, regions)
     commit_update(store, update, report_folder)
     return update
 

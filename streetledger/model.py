@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
 
@@ -62,6 +62,11 @@ class Table:
         """The column by which a delta replaces rows."""
         return "objectid" if self.name == "reestr_objects" else "id"
 
+    @property
+    def takes_deltas(self) -> bool:
+        """Whether a delta can be applied. A regional table without its key loads only in full."""
+        return not self.is_regional or self.key in self.columns
+
     @property
     def stored_columns(self) -> tuple[str, ...]:
         """The columns as they are stored."""
@@ -110,6 +115,22 @@ STANDARD_LAYOUT: Layout = {
 REGIONAL_TABLES = tuple(name for name in STANDARD_LAYOUT if name not in DICTIONARIES)
 
 
+def standard_table(name: str) -> Table | None:
+    """The usual columns of a table. All parameter tables are alike, and so are the hierarchies."""
+    kin = {"params": "houses_params", "hierarchy": "adm_hierarchy"}.get(name.rpartition("_")[2])
+    known = STANDARD_LAYOUT.get(kin or name)
+    return known and replace(known, name=name)
+
+
+def completed(layout: Layout) -> Layout:
+    """A layout with the usual columns for the tables of which its sample showed nothing."""
+    tables = {
+        name: table if table.columns else standard_table(name) or table
+        for name, table in layout.items()
+    }
+    return {**STANDARD_LAYOUT, **tables}
+
+
 class Registry:
     """One state of the registry, as the seven DataFrames that the operators work on.
 

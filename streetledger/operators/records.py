@@ -22,7 +22,7 @@ def record_attributes(scanned: DataFrame) -> DataFrame:
 def _per_table(lists: Mapping[str, Iterable[str]]) -> Column:
     """The list of words that belongs to a row's `table_name`."""
     arrays = [f"{name!r}, array({', '.join(map(repr, words))})" for name, words in lists.items()]
-    return F.expr(f"map({', '.join(arrays)})[table_name]")
+    return F.expr(f"CAST(map({', '.join(arrays)})[table_name] AS array<string>)")
 
 
 def _is_unfit(text: Column, kind: Column) -> Column:
@@ -30,13 +30,15 @@ def _is_unfit(text: Column, kind: Column) -> Column:
     return text.isNotNull() & F.coalesce(*tests)
 
 
-def check_records(scanned: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def check_records(
+    scanned: DataFrame, layout: Layout = STANDARD_LAYOUT, require_keys: bool = True
+) -> DataFrame:
     """Line up the scanned rows of kept members with their tables, and list their `faults`.
 
     `texts` holds a record's values in the order of its table's columns, so a single pass serves
     all tables. The faults are `bad_xml` for the row of a malformed member, and `unknown_attribute`,
     `missing_key` and `bad_value` for records. A member without records keeps its one row, with
-    `is_record` false.
+    `is_record` false. In a delta, every record of a table without a key column misses its key.
     """
 
     def text_of(column: Column) -> Column:
@@ -48,10 +50,13 @@ def check_records(scanned: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
         return (position > 0) & F.get("texts", position - 1).isNull()
 
     types = _per_table({name: map(data_type, table.columns) for name, table in layout.items()})
+    keyless = [name for name, table in layout.items() if not table.takes_deltas]
+    cannot_replace = (F.col("kind") == "delta") & F.col("table_name").isin(keyless)
+    misses_key = (lacks("id") | lacks("objectid")) & F.lit(require_keys) | cannot_replace
     faults = {
         "bad_xml": F.col("is_malformed"),
         "unknown_attribute": F.exists("names", lambda name: ~F.array_contains("columns", name)),
-        "missing_key": F.col("is_record") & (lacks("id") | lacks("objectid")),
+        "missing_key": F.col("is_record") & misses_key,
         "bad_value": F.array_contains(F.zip_with("texts", types, _is_unfit), True),
     }
     return (

@@ -26,12 +26,12 @@ def _newest_full(dataset: Dataset) -> list[str]:
 
 def _newest_full_as_zip(dataset: Dataset) -> tuple[ZipLanding, list[str]]:
     names = _newest_full(dataset)
-    return dataset.restore_landing(names), names
+    return dataset.restore_landing(F.col("file_name").isin(names)), names
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases that the publisher's manifest file lists."""
-    return Dataset(spark, data_dir).restore_landing([MANIFEST_NAME]).manifest()
+    return Dataset(spark, data_dir).restore_landing(F.col("file_name") == MANIFEST_NAME).manifest()
 
 
 def select_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,7 @@ def municipal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest full archive's addresses along the municipal hierarchy, which loads skip."""
     landing, names = _newest_full_as_zip(Dataset(spark, data_dir))
     skip = [text for text in members.DEFAULT_SKIP if text != "MUN_HIERARCHY"]
-    snapshot = archives.Snapshot.read(
-        landing, names, "mun_hierarchy", skip, without=["houses_params"]
-    )
+    snapshot = archives.Snapshot.read(landing, names, "mun_hierarchy", skip)
     addresses = node_addresses(snapshot.registry())
     return addresses.select("objectid", "region", "parentobjid", "address")
 

@@ -1,18 +1,18 @@
 """A dataset: a portable, read-only copy of an installation, as one Parquet table per name.
 
 It holds the registry's seven tables, `releases`, `sync_state`, the user's `scope_catalog`, the
-landing folder as `landed_files` and the applications' calls as `lookups`. Jobs that write are
-tried out on a store or a landing folder that is restored from it into scratch space.
+landing folder as `landed_files` and the applications' calls as `lookups` and `phrase_lookups`.
+Jobs that write are tried out on a store or a landing folder restored from it into scratch space.
 """
 
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetledger import model
-from streetledger.model import STANDARD_LAYOUT, TABLE_GROUPS, Registry
+from streetledger.model import STANDARD_LAYOUT, TABLE_GROUPS, Layout, Registry
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.scratch import scratch_path
 from streetledger.sources.landing import TableLanding, ZipLanding
@@ -29,6 +29,7 @@ SCHEMAS = {
     "scope_catalog": model.CATALOG_DDL,
     "landed_files": model.LANDED_FILES_DDL,
     "lookups": model.LOOKUPS_DDL,
+    "phrase_lookups": "lookup_id bigint, query_text string, picked_objectid bigint",
 }
 
 
@@ -52,16 +53,16 @@ class Dataset:
         """The landed files, read straight from their table."""
         return TableLanding(self.table("landed_files"))
 
-    def restore_landing(self, file_names: Collection[str] | None = None) -> ZipLanding:
-        """The named landed files, or all, as a folder with the manifest and zip files."""
-        landed = self.table("landed_files")
-        if file_names is not None:
-            landed = landed.where(F.col("file_name").isin([*file_names]))
+    def restore_landing(self, chosen: Column | str = "true") -> ZipLanding:
+        """The landed files that meet a condition, as a folder with the manifest and zip files."""
+        landed = self.table("landed_files").where(chosen)
         return TableLanding(landed).pack(scratch_path(self.spark, "landing"))
 
-    def restore_store(self, tables: Collection[str] = tuple(STANDARD_LAYOUT)) -> Store:
+    def restore_store(
+        self, tables: Collection[str] = tuple(STANDARD_LAYOUT), layout: Layout = STANDARD_LAYOUT
+    ) -> Store:
         """A store with the dataset's releases and watermarks, and its rows of the named tables."""
-        store = Store.create(self.spark, scratch_path(self.spark, "store"))
+        store = Store.create(self.spark, scratch_path(self.spark, "store"), layout)
         jobs = [partial(store.write, name, self.registry.source_table(name)) for name in tables]
         jobs += [
             partial(store.save_control, name, self.table(name))
@@ -70,9 +71,13 @@ class Dataset:
         run_together(self.spark, jobs)
         return store
 
-    def restore(self, tables: Collection[str] = tuple(STANDARD_LAYOUT)) -> tuple[Store, ZipLanding]:
-        """Both a store with the named tables and the whole landing folder."""
-        store, landing = run_together(
-            self.spark, [partial(self.restore_store, tables), self.restore_landing]
-        )
+    def restore(
+        self,
+        tables: Collection[str] = tuple(STANDARD_LAYOUT),
+        landed: Column | str = "true",
+        layout: Layout = STANDARD_LAYOUT,
+    ) -> tuple[Store, ZipLanding]:
+        """Both a store with the named tables and a folder with the chosen `landed` files."""
+        jobs = [partial(self.restore_store, tables, layout), partial(self.restore_landing, landed)]
+        store, landing = run_together(self.spark, jobs)
         return store, landing

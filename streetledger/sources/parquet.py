@@ -63,13 +63,11 @@ class RegionalTable:
 
     def recover(self) -> None:
         """Move in the regions that a job which died in the middle of its swap left missing."""
-        present = self.regions()
         for staging in files.list_folder(self.spark, self.path, prefix=STAGING_PREFIX):
-            for region in _regions_in(self.spark, staging.path) - present:
+            for region in _regions_in(self.spark, staging.path) - self.regions():
                 files.rename(
                     self.spark, f"{staging.path}/region={region}", f"{self.path}/region={region}"
                 )
-                present.add(region)
 
     def read(self) -> DataFrame:
         """The table as it is now. It has no rows before it is first written."""
@@ -91,8 +89,11 @@ class RegionalTable:
         """Make `rows` the contents of `regions`, by default of all, and return their number.
 
         Unless `keep_layout` is set, rows are first brought together `by_region`. Sorting lets
-        readers skip row groups when they look for an object.
+        readers skip row groups when they look for an object. A table without columns has no rows.
         """
+        if self.schema.names == ["region"]:
+            self.create()
+            return 0
         files.claim_folder(self.spark, self.path)
         stale = self.regions() if regions is None else self.regions() & set(regions)
         written = Observation()
@@ -117,7 +118,9 @@ class RegionalTable:
 
     def _write_no_rows(self, region: int) -> None:
         files.claim_folder(self.spark, self.path)
-        nothing = no_rows(self.spark, self.schema).drop("region")
+        # A Parquet file needs a column, so a table that has no other keeps its region there.
+        columns = [name for name in self.schema.names if name != "region"] or ["region"]
+        nothing = no_rows(self.spark, self.schema).select(columns)
         nothing.write.parquet(f"{self.path}/region={region:d}", mode="overwrite")
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:

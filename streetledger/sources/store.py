@@ -1,7 +1,6 @@
 """The store: a folder with the local copy of the registry and its bookkeeping.
 
-    tables/<name>/region=<code>/   a regional table
-    tables/<name>/                 a dictionary
+    tables/<name>/region=<code>/   a table; a dictionary has region 0 only
     control/<name>/<revision>/     a control table, such as releases or sync_state
 
 A control table is never overwritten. Each save adds a revision of one file, and readers take the
@@ -10,22 +9,28 @@ newest that is complete, so a crash can't lose the watermarks. One job at a time
 
 import re
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetledger import files
 from streetledger.model import (
+    DICTIONARY_REGION,
     RELEASES_DDL,
     STANDARD_LAYOUT,
     SYNC_STATE_DDL,
     Layout,
     Registry,
     Table,
+    completed,
     data_type,
 )
+from streetledger.operators.members import DEFAULT_SKIP
 from streetledger.operators.schema import SCHEMA_DDL
 from streetledger.plans.scratch import pin
 from streetledger.sources.parquet import RegionalTable, no_rows
@@ -34,7 +39,7 @@ CONTROL_TABLES = {
     "schema": SCHEMA_DDL,
     "releases": RELEASES_DDL,
     "sync_state": SYNC_STATE_DDL,
-    "arrivals": "file_name string",
+    "skip": "name_part string",
     "served": f"{SYNC_STATE_DDL}, folder string",
 }
 
@@ -43,18 +48,15 @@ SAFE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 def layout_of(schema: DataFrame) -> Layout:
-    """The tables that a schema describes, without those that lack a key or a safe name."""
+    """The tables that a schema describes, without tables and columns of unsafe names."""
     columns, is_regional = {}, {}
     for row in sorted(schema.collect(), key=lambda row: (row.table_name, row.position)):
         is_regional[row.table_name] = row.is_regional
+        names = columns.setdefault(row.table_name, {})
         if row.column_name != "region" and SAFE_NAME.fullmatch(row.column_name):
-            columns.setdefault(row.table_name, {})[row.column_name] = None
+            names[row.column_name] = None
     tables = [Table(name, tuple(columns[name]), is_regional[name]) for name in columns]
-    return {
-        table.name: table
-        for table in tables
-        if SAFE_NAME.fullmatch(table.name) and (table.key in table.columns or not table.is_regional)
-    }
+    return {table.name: table for table in tables if SAFE_NAME.fullmatch(table.name)}
 
 
 def schema_of(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -80,9 +82,16 @@ class Store:
         self.spark, self.root = spark, root
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, layout: Layout = STANDARD_LAYOUT) -> "Store":
+    def create(
+        cls,
+        spark: SparkSession,
+        root: str,
+        layout: Layout = STANDARD_LAYOUT,
+        skip: Sequence[str] = DEFAULT_SKIP,
+    ) -> "Store":
         """Set up a store whose tables are given rather than derived from an archive."""
         store = cls(spark, root)
+        store.save_skip(skip)
         store.save_schema(schema_of(spark, layout))
         return store
 
@@ -125,14 +134,27 @@ class Store:
 
     @cached_property
     def layout(self) -> Layout:
-        """The store's tables, from its saved schema."""
+        """The tables of the saved schema, and the standard ones that it lacks."""
         self.require()
-        return layout_of(self.control("schema"))
+        return completed(layout_of(self.control("schema")))
+
+    @property
+    def skip(self) -> Sequence[str]:
+        """Members whose name contains one of these are not read by any job on this store."""
+        if not self._revisions("skip"):
+            return DEFAULT_SKIP
+        return [row.name_part for row in self.control("skip").collect()]
+
+    def save_skip(self, skip: Sequence[str]) -> None:
+        """Choose the members to skip. Regions that are loaded already don't catch up on any."""
+        if set(skip) != set(self.skip):
+            rows = pa.table({"name_part": pa.array(sorted(set(skip)), pa.string())})
+            self.save_control("skip", self.spark.createDataFrame(rows))
 
     def save_schema(self, schema: DataFrame) -> None:
         """Make the folders of the schema's tables, and save the schema."""
         files.claim_folder(self.spark, self.root)
-        self.layout = layout_of(schema)
+        self.layout = completed(layout_of(schema))
         for name in self.layout:
             files.make_folder(self.spark, self._path(name))
         self.save_control("schema", schema)
@@ -142,40 +164,28 @@ class Store:
 
     def create_table(self, name: str) -> None:
         """Write a table that has no files yet as an empty one."""
-        if self.layout[name].is_regional:
-            self.regional(name).create()
-        elif not files.list_folder(self.spark, self._path(name)):
-            nothing = no_rows(self.spark, self.layout[name].ddl)
-            nothing.write.parquet(self._path(name), mode="append")
+        self.table(name).create()
 
     def recover(self) -> None:
         """Complete the table writes of an earlier job that died while committing them."""
-        for name, table in self.layout.items():
-            if table.is_regional:
-                self.regional(name).recover()
-
-    def regional(self, name: str) -> RegionalTable:
-        """A regional table, for reading or for replacing regions."""
-        return RegionalTable(
-            self.spark, self._path(name), StructType.fromDDL(self.layout[name].ddl)
-        )
+        for name in self.layout:
+            self.table(name).recover()
+
+    def table(self, name: str) -> RegionalTable:
+        """A table as it is stored, for replacing regions."""
+        table = replace(self.layout[name], is_regional=True)
+        return RegionalTable(self.spark, self._path(name), StructType.fromDDL(table.ddl))
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows. A standard table that the schema lacks is empty."""
-        if name not in self.layout:
-            return no_rows(self.spark, STANDARD_LAYOUT[name].ddl)
-        return self.spark.read.schema(self.layout[name].ddl).parquet(self._path(name))
+        """A table's rows, with all its columns."""
+        return self.table(name).read().select(*self.layout[name].stored_columns)
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows of a table."""
+        """Replace all rows of a table. The old ones stay until the new ones are written."""
         rows = rows.select(*self.layout[name].stored_columns)
-        if self.layout[name].is_regional:
-            self.regional(name).replace(rows)
-        else:
-            # The rows may come from the very files that the write replaces.
-            rows = pin(rows)
-            rows = rows.coalesce(1) if rows.isLocal() else rows
-            rows.write.parquet(self._path(name), mode="overwrite")
+        if not self.layout[name].is_regional:
+            rows = rows.withColumn("region", F.lit(DICTIONARY_REGION))
+        self.table(name).replace(rows)
 
     def registry(self) -> Registry:
         """The store's tables for querying. Take a new one after an update."""

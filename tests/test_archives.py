@@ -8,12 +8,13 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from streetledger.jobs.archives import export_region
+from streetledger.jobs.archives import archive_to_addresses, export_region
 from streetledger.model import STANDARD_LAYOUT
 from streetledger.operators.members import select_members
 from streetledger.operators.records import archive_faults, check_records, conform_records
 from streetledger.operators.schema import infer_schema
-from streetledger.sources.archive_io import BATCH_RECORDS
+from streetledger.session import session_settings
+from streetledger.sources import archive_io
 from streetledger.sources.landing import TableLanding, ZipLanding
 from streetledger.sources.manifest import read_manifest
 from streetledger.sources.store import layout_of
@@ -93,9 +94,17 @@ def test_every_fault_is_counted_and_spares_its_neighbours(landed):
     assert conform_records(checked, STANDARD_LAYOUT["addr_obj"]).count() == 1
 
 
-def test_a_long_member_is_numbered_through_and_void_if_its_end_is_cut(landed):
-    n_records = 2 * BATCH_RECORDS + 5
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(archive_io, "BLOCK_BYTES", 1 << 16)
+    monkeypatch.setattr(archive_io, "MAX_HELD_BYTES", 1 << 18)
+
+
+@pytest.mark.parametrize("obstacle", ["", "<!--" + '<ITEM ID="0" />' * 20_000 + "-->"], ids=len)
+def test_a_long_member_is_numbered_through_and_void_if_cut_off(landed, small_blocks, obstacle):
+    n_records = 2 * archive_io.BATCH_RECORDS + 5
     body = xml(*({"id": number, "housenum": "ж" * 40} for number in range(1, n_records + 1)))
+    body = body.replace('<ITEM ID="900"', obstacle + '<ITEM ID="900"')
     scanned = scan(landed({"1/AS_HOUSES_1.XML": body, "2/AS_HOUSES_1.XML": body[:-1]}))
     in_order = "count_if(record_no = attributes.ID)"
     assert bag(scanned.where("region = 1").selectExpr("count(*)", in_order)) == bag(
@@ -152,7 +161,7 @@ def test_schema_comes_from_names_and_unsafe_names_make_no_tables(landed):
             ("rooms", "region", 1, "int", True),
         ]
     )
-    assert list(layout_of(schema)) == ["kinds"]
+    assert list(layout_of(schema)) == ["kinds", "rooms"]
 
 
 def test_export_parses_back_and_never_overwrites(landed, tmp_path):
@@ -170,6 +179,24 @@ def test_export_parses_back_and_never_overwrites(landed, tmp_path):
         export_region(landing, ["100_full.zip"], 2, str(target))
 
 
+def test_export_keeps_the_order_of_an_oversized_member(spark, landed, small_blocks, tmp_path):
+    records = [{"id": number, "housenum": str(number**5)} for number in range(80_000)]
+    members = {"2/AS_HOUSES_1_a.XML": xml(*records[:-9]), "2/AS_HOUSES_1_b.XML": xml(*records[-9:])}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export_region(landed(members), ["100_full.zip"], 2, str(tmp_path / "export"))
+    written = sorted(tmp_path.glob("export/*/part-*"))
+    lines = [line for path in written for line in path.read_text().splitlines()]
+    assert len(written) > 1
+    assert [int(ElementTree.fromstring(line).get("ID")) for line in lines] == [*range(80_000)]
+
+
+def test_addresses_from_an_archive_report_faulty_parameters_too(spark, landed, tmp_path):
+    landing = landed({"2/AS_HOUSES_PARAMS_1.XML": xml({"id": 1, "objectid": 1, "typeid": "x"})})
+    archive_to_addresses(landing, ["100_full.zip"], str(tmp_path / "out"))
+    faults = spark.read.parquet(str(tmp_path / "out/faults"))
+    assert bag(faults.select("table_name", "fault")) == bag([("houses_params", "bad_value")])
+
+
 def test_manifest_keeps_the_first_sound_entry_of_each_release(spark, tmp_path):
     entries = [
         {"VersionId": 3, "Date": "04.03.2025", "GarXMLDeltaURL": "first", "Other": {"a": [1]}},
