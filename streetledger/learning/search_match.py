@@ -22,6 +22,7 @@ from streetledger.operators.search import (
     corrections,
     distinct_queries,
     matching_pairs,
+    pair_keys,
     search_addresses,
 )
 from streetledger.operators.vectors import search_vectors, vocabulary
@@ -114,15 +115,25 @@ def _features() -> dict[str, Column]:
 
 
 def _probes(queries: DataFrame, words: DataFrame) -> DataFrame:
-    """Each query once per `token` that fits its rarest reading, with all its readings as one."""
-    unfinished = queries.withColumn("prefix", F.col("rarest.prefix"))
-    completed = skew_join(unfinished, completions(unfinished, words), "prefix")
-    listed = queries.withColumn("token", F.explode("rarest.fits"))
+    """The queries, with all their readings as one, and with `keys` in one row per fitting token.
+
+    The keys pair each token of the rarest reading with itself and with those of the others.
+    """
     any_reading = F.struct(
         F.flatten("readings.fits").alias("fits"), F.array_max("readings.prefix").alias("prefix")
     )
+    queries = queries.withColumn("any_reading", any_reading)
+    unfinished = queries.withColumn("prefix", F.col("any_reading.prefix"))
+    completed = skew_join(unfinished, completions(unfinished, words), "prefix")
+    listed = queries.withColumn("token", F.explode("any_reading.fits"))
     probes = listed.union(completed.select(listed.columns)).distinct()
-    return probes.withColumn("any_reading", any_reading)
+    token, rarest = F.array("token"), F.col("rarest")
+    others = F.filter("any_reading.fits", lambda other: ~_fits(rarest, other))
+    keys = (
+        F.when(_fits(rarest, F.col("token")), pair_keys(F.concat(token, others), token))
+        .when(~F.array_contains(others, F.col("token")), pair_keys(token, rarest["fits"]))
+    )
+    return probes.withColumn("keys", keys).drop("token")
 
 
 def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
@@ -137,11 +148,15 @@ def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> Data
     def weight_if_omitted(token: Column, weight: Column) -> Column:
         return F.when(is_mentioned(token), "").otherwise(weight)
 
-    is_named = F.exists(F.slice("tokens", 1, F.col("n_own")), is_mentioned)
-    # An object with two tokens that fit the rarest word is met twice; the first token keeps it.
-    first_fit = F.get(F.filter("tokens", lambda token: _fits(F.col("rarest"), token)), 0)
+    def first(tokens: str, reading: str) -> Column:
+        return F.get(F.filter(tokens, lambda token: _fits(F.col(reading), token)), 0)
+
+    # An object may be met through several keys, of which one keeps it.
+    named_by = F.coalesce(first("own", "rarest"), first("own", "any_reading"))
+    is_first_meeting = F.col("key") == F.xxhash64(named_by, first("tokens", "rarest"))
+    vectors = vectors.withColumn("own", F.slice("tokens", 1, F.col("n_own")))
     return (
-        matching_pairs(vectors, _probes(queries, words), is_named & (F.col("token") == first_fit))
+        matching_pairs(vectors, _probes(queries, words), is_first_meeting)
         .withColumn("omitted_weights", F.zip_with("tokens", "weights", weight_if_omitted))
         .withColumn("n_missing", F.size(F.filter("readings", is_missing)))
         .select("query_id", "objectid", *[value.alias(name) for name, value in _features().items()])

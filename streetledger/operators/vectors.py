@@ -48,12 +48,13 @@ def object_tokens(registry: Registry) -> DataFrame:
 def search_vectors(
     registry: Registry, normalize: Normalizer = unchanged, places_only: bool = False
 ) -> DataFrame:
-    """Every node, or every place, with its vector: its own tokens, then its ancestors' in turn.
+    """Every node with its vector: its own tokens, then its ancestors' in turn.
 
-    A vector is the array `tokens` and the array `weights` of the same length; the first `n_own`
-    entries are the node's own. A nameless node has a null vector and hides its ancestors from the
-    nodes beneath it. An endless chain gives a null vector too. `normalize` rewrites each
-    node's own array of tokens before its descendants inherit them.
+    A vector is three arrays of one length: `tokens`, `weights` and the ids of their `owners`; the
+    first `n_own` entries are the node's own. A nameless node has a null vector and hides its
+    ancestors from the nodes beneath it. An endless chain gives a null vector too. `normalize`
+    rewrites each node's own array of tokens before its descendants inherit them. `places_only`
+    leaves out the leaves that aren't places.
     """
     # No real token is empty, so an empty one can mark the place of a nameless node in a chain.
     marked = F.coalesce("tokens", F.array(F.lit("")))
@@ -65,14 +66,15 @@ def search_vectors(
             "n_own": F.array_size("tokens"),
             "tokens": marked,
             "weights": F.array_repeat(levels.level_weight(F.col("levelid")), F.size(marked)),
+            "owners": F.array_repeat("objectid", F.size(marked)),
         }
     )
-    chains = walks.fold_chains(nodes, {"tokens": walks.listed, "weights": walks.listed})
+    chains = walks.fold_chains(nodes, dict.fromkeys(("tokens", "weights", "owners"), walks.listed))
     mark = F.array_position("tokens", "").cast("int")
     length = F.when(
         F.col("n_own").isNotNull(), F.when(mark > 0, mark - 1).otherwise(F.array_size("tokens"))
     )
-    cut = chains.where(is_wanted).withColumn("_length", computed_once(length))
+    cut = chains.withColumn("_length", computed_once(length))
     return cut.select(
         "objectid",
         "levelid",
@@ -80,6 +82,7 @@ def search_vectors(
         "n_own",
         F.slice("tokens", 1, F.col("_length")).alias("tokens"),
         F.slice("weights", 1, F.col("_length")).alias("weights"),
+        F.slice("owners", 1, F.col("_length")).alias("owners"),
     )
 
 
@@ -92,10 +95,10 @@ def vector_text() -> Column:
     return F.array_join(F.transform(F.arrays_zip("tokens", "weights"), written), " ")
 
 
-def best_first(vectors: DataFrame) -> DataFrame:
-    """The vectors sorted by weight, so that a token's first entry is its best."""
+def best_first(vectors: DataFrame, *columns: str) -> DataFrame:
+    """Some `columns`, and the vectors sorted so that a token's first entry has its best weight."""
     ranked = vectors.withColumn("_entries", F.sort_array(F.arrays_zip("weights", "tokens")))
-    return ranked.select("objectid", "levelid", "region", "_entries.tokens", "_entries.weights")
+    return ranked.select(*columns, "_entries.tokens", "_entries.weights")
 
 
 def best_weight(token: Column, tokens: Column, weights: Column) -> Column:
@@ -163,7 +166,7 @@ def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Whole vectors are compared first, so only those that changed are split into entries.
     """
-    old, new = (best_first(side).drop("levelid") for side in (old, new))
+    old, new = (best_first(side, "objectid", "region") for side in (old, new))
     either = F.flatten(F.array_compact(F.array("old.tokens", "new.tokens")))
 
     def weight(side: str) -> Column:

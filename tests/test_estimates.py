@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetledger.learning import apartment_buildings, search_match
-from streetledger.queries import AS_OF, audits
+from streetledger.queries import AS_OF, audits, search
 from streetledger.queries.sql import statement
 from streetledger.sources.dataset import Dataset
 from tests import small_town
@@ -113,6 +113,13 @@ def test_the_learned_match_beats_plain_search_without_seeing_later_picks(spark,
     assert match(searches.withColumns(disguise), "blind") == predicted
 
 
+def test_stems_find_far_more_of_the_picks_of_spoken_phrases(spark, data_dir):
+    ranks = search.search_phrases(spark, data_dir).dropna(subset="picked_objectid")
+    counts = map(F.count, ("*", "plain_rank", "stemmed_rank"))
+    n_picks, plain, stemmed = ranks.select(*counts).first()
+    assert stemmed > max(2 * plain, n_picks / 3)
+
+
 def test_matching_works_before_anyone_has_picked(spark, tmp_path):
     texts = {
         "г. Приморск, ул. Содовая, д. 12, кв. 45": 6,

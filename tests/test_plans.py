@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streetledger import files
-from streetledger.operators import labels, objects, walks
+from streetledger.operators import labels, objects, search, walks
 from streetledger.operators.deltas import replay_deltas
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import number_rows, skew_join, top_rows
@@ -84,6 +84,33 @@ def test_top_rows_are_cut_before_the_shuffle(crowded):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_search_pairs_grow_like_the_data_when_names_repeat(spark, monkeypatch):
+    """Both the town and the texts grow, while street names and house numbers keep recurring."""
+    n_pairs, candidate_pairs = [], search.candidate_pairs
+
+    def counted(vectors, probes):
+        n_pairs.append(candidate_pairs(vectors, probes).count())
+        return candidate_pairs(vectors, probes)
+
+    monkeypatch.setattr(search, "candidate_pairs", counted)
+    for n_streets in (40, 400):
+        vectors, texts = [(0, ["town"], [0])], ["town", "town 1", "1"]
+        for street in range(100, 100 * (n_streets + 1), 100):
+            name = f"street{street // 400}"
+            vectors.append((street, [name, "town"], [street, 0]))
+            for number in range(1, 30):
+                house = street + number
+                vectors.append((house, [str(number), name, "town"], [house, street, 0]))
+            texts += [name, f"town {name}", f"{name} {street % 29}"]
+        ddl = "objectid long, tokens array<string>, owners array<long>"
+        vectors = spark.createDataFrame(vectors, ddl)
+        vectors = vectors.withColumn("weights", F.array_repeat(F.lit("A"), F.size("tokens")))
+        texts = spark.createDataFrame(enumerate(texts), "lookup_id long, query_text string")
+        best = search.search_addresses(vectors, texts, k=3).where("lookup_id = 0")
+        assert bag(best.select("rank", "objectid")) == bag([(1, 0), (2, 100), (3, 101)])
+    assert n_pairs[1] <= 10.5 * n_pairs[0] and n_pairs[1] < vectors.count() / 3
+
+
 def test_labels_shuffle_each_input_once_and_read_only_what_they_need(spark, data_dir):
     registry = Dataset(spark, data_dir).registry
     with session_settings(
