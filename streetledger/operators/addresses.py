@@ -11,11 +11,20 @@ from streetledger.functions import levels
 from streetledger.model import Registry
 from streetledger.operators import walks
 from streetledger.operators.labels import LABEL_COLUMNS, object_labels
-from streetledger.operators.objects import detailed_nodes, store_nodes, unplaced_objects
+from streetledger.operators.objects import (
+    active_records,
+    detailed_nodes,
+    object_details,
+    store_nodes,
+    unplaced_objects,
+)
 from streetledger.plans.relational import changed_rows, look_up
+from streetledger.plans.scratch import materialize
 
 SEPARATOR = ", "
 ADDRESS_FOLD = walks.joined(SEPARATOR)
+PART_DDL = "struct<levelid: bigint, short_label: string, full_label: string, bare_label: string>"
+PARTS_DDL = f"struct<own: {PART_DDL}, chain: array<{PART_DDL}>>"
 
 # The columns of the flat address table: an id and a text for each group of levels.
 DIMENSION_COLUMNS = {
@@ -63,6 +72,25 @@ def with_addresses(objects: DataFrame, addresses: DataFrame) -> DataFrame:
     return look_up(objects, addresses.select("objectid", "address"), "objectid")
 
 
+def addresses_of(objects: DataFrame, registry: Registry) -> DataFrame:
+    """Add the `address` of each row's `objectid`, labelling only those and their ancestors."""
+    objects = materialize(objects)
+    starts = objects.selectExpr("0 AS seed", "objectid")
+    needed = materialize(walks.walk_up(starts, active_records(registry.edges)).select("objectid"))
+    return with_addresses(objects, node_addresses(registry.only(needed)))
+
+
+def chain_addresses(nodes: DataFrame, registry: Registry, *columns: str) -> DataFrame:
+    """Some `columns` and the full `address` of stored nodes that include their whole chains.
+
+    The details of all other objects are dropped before they are aggregated or labelled.
+    """
+    details = object_details(nodes, registry.only(nodes.select("objectid")))
+    labelled = object_labels(details, registry.type_words, [True])
+    stored = store_nodes(labelled, *columns, F.col("short_label").alias("address"))
+    return walks.fold_chains(stored, {"address": ADDRESS_FOLD})
+
+
 def address_formats(registry: Registry, abbr: bool | None = True) -> DataFrame:
     """Every node's address in each of the nine formats, from a single walk."""
     columns = {code: f"format_{code}" for code in levels.FORMATS if code != levels.OWN_FORMAT}

@@ -87,13 +87,13 @@ def _with_node_flag(registry: Registry) -> DataFrame:
     return entries.withColumn("is_node", is_node)
 
 
-def active_details(registry: Registry) -> DataFrame:
-    """The active records of all six detail tables in one shape, repeats included."""
-    common = ("objectid", "id AS detail_id")
-    places = active_records(registry.places).selectExpr(
+def detail_records(registry: Registry) -> DataFrame:
+    """The records of all six detail tables in one shape, repeats included."""
+    common = ("objectid", "id AS detail_id", "startdate", "enddate", "isactive")
+    places = registry.places.selectExpr(
         *common, "'addr_obj' AS source_table", "name AS title", "typename", "level"
     )
-    houses = active_records(registry.houses).selectExpr(
+    houses = registry.houses.selectExpr(
         *common,
         "'houses' AS source_table",
         "housenum AS title",
@@ -103,7 +103,7 @@ def active_details(registry: Registry) -> DataFrame:
         "addtype2",
         "addnum2",
     )
-    units = active_records(registry.units).selectExpr(
+    units = registry.units.selectExpr(
         *common,
         "source_table",
         "number AS title",
@@ -112,6 +112,11 @@ def active_details(registry: Registry) -> DataFrame:
     return union_all([places, houses, units])
 
 
+def active_details(registry: Registry) -> DataFrame:
+    """The active ones of the `detail_records`."""
+    return active_records(detail_records(registry))
+
+
 def object_details(nodes: DataFrame, registry: Registry) -> DataFrame:
     """Add `DETAIL_COLUMNS` to each node; they are null if it has no detail.
 

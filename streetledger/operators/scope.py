@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from streetledger.functions import levels
 from streetledger.model import UNIT_TABLES, Registry
 from streetledger.operators import walks
-from streetledger.operators.addresses import ADDRESS_FOLD, labelled_nodes
+from streetledger.operators.addresses import chain_addresses
 from streetledger.operators.objects import (
+    active_nodes,
     current_edges,
     current_records,
     registered_objects,
@@ -85,15 +86,20 @@ def scope_up(marked: DataFrame) -> DataFrame:
     return found.select("objectid", "levelid", "parentobjid")
 
 
-def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
-    """The rows of `marked` that `scope_down` or `scope_up` return, with some columns folded.
+def nodes_in_scope(marked: DataFrame) -> DataFrame:
+    """The rows of `marked` that `scope_down` or `scope_up` return."""
+    return scope_with_chains(marked).where("in_scope").drop("in_scope")
 
-    One walk serves both directions and the folds. It also goes all the way along short endless
-    chains. Only if there are long ones are the endless chains walked again, on their own.
+
+def scope_with_chains(marked: DataFrame) -> DataFrame:
+    """The rows of `marked` that are `in_scope`, and the disabled entries on their chains.
+
+    One walk serves both directions. It also goes all the way along short endless chains. Only if
+    there are long ones are the endless chains walked again, on their own.
     """
     tracked = {"_has_seed": or_, "_members": walks.listed}
     flagged = marked.withColumns({"_has_seed": F.col("is_seed"), "_members": F.array("objectid")})
-    chains = walks.fold_chains(flagged, tracked | folds, keep_partial=tracked)
+    chains = walks.fold_chains(flagged, tracked, keep_partial=tracked)
     has_repeats = F.size(F.array_distinct("_members")) < F.size("_members")
     # A null member reports an endless chain that has not yet come back to any of its members.
     listing = F.when(F.col("is_endless") & ~has_repeats, F.array(F.lit(None)))
@@ -102,37 +108,41 @@ def nodes_in_scope(marked: DataFrame, **folds: walks.Fold) -> DataFrame:
     members, found = materialize_measured(
         members.distinct(), has_long_chains=F.max(F.col("objectid").isNull())
     )
-    others = members.join(marked.where("is_listed"), "objectid", "left_anti")
+    others = members.withColumn("_is_beneath", F.lit(False))
     if found["has_long_chains"]:
         endless = store_nodes(chains.where("is_endless"), "is_listed", "is_seed")
-        cyclic = scope_down(endless).select("objectid").union(scope_up(endless).select("objectid"))
-        others = materialize(others.union(cyclic).distinct())
+        others = others.union(scope_down(endless).select("objectid", F.lit(True)))
+        others = others.union(scope_up(endless).select("objectid", F.lit(False)))
+        others = materialize(others.groupBy("objectid").agg(F.expr("max(_is_beneath) _is_beneath")))
     return (
-        chains.join(others.withColumn("_is_other", F.lit(True)), "objectid", "left")
-        .where("_has_seed OR _is_other")
-        .select(marked.columns)
+        chains.join(others, "objectid", "left")
+        .where("_has_seed OR _is_beneath IS NOT NULL")
+        .selectExpr(*marked.columns, "_has_seed OR _is_beneath OR NOT is_listed AS in_scope")
     )
 
 
 def scoped_objects(catalog: DataFrame, registry: Registry) -> DataFrame:
-    """The main serving table. An address also shows the ancestors that are out of scope."""
-    marked = mark_catalog(
-        labelled_nodes(registry), catalog, "objectguid", "object_table", "region", "label"
-    )
-    return nodes_in_scope(marked, label=ADDRESS_FOLD).selectExpr(
+    """The main serving table. An address also shows the ancestors that are out of scope.
+
+    The scope is found on the bare links, and only it and its chains get details and labels.
+    """
+    columns = "objectguid", "object_table", "region"
+    needed = materialize(scope_with_chains(mark_catalog(active_nodes(registry), catalog, *columns)))
+    return chain_addresses(needed, registry, *columns, "in_scope").where("in_scope").selectExpr(
         "objectid",
         "objectguid",
         "levelid",
         "object_table",
         "parentobjid AS parentobjectid_adm",
-        "label AS full_address",
+        "address AS full_address",
         "region",
     )
 
 
 def _with_record(scope: DataFrame, registry: Registry, source: str, *columns: str) -> DataFrame:
     of_kind = scope.where(F.col("object_table") == levels.SERVING_TABLES[source])
-    return of_kind.join(current_records(registry.source_table(source), *columns), "objectid")
+    records = registry.only(of_kind.select("objectid")).source_table(source)
+    return of_kind.join(current_records(records, *columns), "objectid")
 
 
 def scoped_addresses(scope: DataFrame, registry: Registry) -> DataFrame:
@@ -151,7 +161,8 @@ def scoped_houses(scope: DataFrame, registry: Registry, as_of: date) -> DataFram
     buildings = _with_record(scope, registry, "houses", *numbers, "housetype")
     types = registry.source_table("house_types").groupBy(F.col("id").alias("housetype"))
     types = types.agg(F.lower(F.max("name")).alias("type_name"))
-    typed = skew_join(pivot_params(buildings, registry.params, as_of), types, "housetype", "left")
+    params = registry.only(scope.where(F.col("levelid") == levels.HOUSE).select("objectid")).params
+    typed = skew_join(pivot_params(buildings, params, as_of), types, "housetype", "left")
     return typed.select(
         *scope.columns, *numbers, *HOUSE_PARAMS, F.col("type_name").alias("housetype")
     )

@@ -23,6 +23,8 @@ HOPS_PER_PASS = 5
 PASSES_BEFORE_DOUBLING = 3
 # unless that would multiply the number of links by more than this.
 MAX_LINK_GROWTH = 4
+# The columns that bound a row's period, if rows have periods. The end is excluded.
+PERIOD = ("since", "until")
 
 # Combines the value of a stretch of a chain with that of the stretch above. Must be associative.
 Fold = Callable[[Column, Column], Column]
@@ -60,6 +62,7 @@ def fold_chains(
     folds: Mapping[str, Fold],
     parent: str = "parentobjid",
     keep_partial: Collection[str] = (),
+    is_dated: bool = False,
 ) -> DataFrame:
     """Replace each column named in `folds` by its fold over the node's chain.
 
@@ -71,10 +74,14 @@ def fold_chains(
     `nodes` is a stored table with one row per `objectid` and the flag of `mark_parents`. Each row
     starts as a stretch of one node and is repeatedly extended by the stretch above it (pointer
     jumping), so the number of passes grows with the logarithm of the depth.
+
+    If `is_dated`, an object has one row for each `PERIOD` instead. Its periods cover all time, and
+    `is_node` tells in which of them it exists. A row is divided where the chain above it changes.
     """
-    extend = _extender(folds)
-    stretches = nodes.withColumns({"_next": F.col(parent), "depth": F.lit(0)})
-    parents = stretches.where("is_parent").select("objectid", "_next", "depth", *folds)
+    extend, period = _extender(folds, is_dated), PERIOD if is_dated else ()
+    depth = F.when(F.col("is_node"), 0) if is_dated else F.lit(0)
+    stretches = nodes.withColumns({"_next": F.col(parent), "depth": depth})
+    parents = stretches.where("is_parent").select("objectid", "_next", "depth", *period, *folds)
     is_open = F.col("_next").isNotNull()
     metrics = {
         "n_open": F.count_if(is_open),
@@ -112,7 +119,9 @@ def trace_cycles(endless: DataFrame) -> DataFrame:
     return marked.selectExpr("objectid", "cycle_id", "is_parent AS is_on_cycle")
 
 
-def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def _extender(
+    folds: Mapping[str, Fold], is_dated: bool = False
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A step that appends to each stretch the one that starts at its `_next`, or else ends it."""
     folds = {"depth": lambda below, above: below + above + 1, **folds}
     has_ended = F.col("_above_depth").isNull()
@@ -120,12 +129,16 @@ def _extender(folds: Mapping[str, Fold]) -> Callable[[DataFrame, DataFrame], Dat
     for name, fold in folds.items():
         own = F.col(name)
         values[name] = F.when(has_ended, own).otherwise(fold(own, F.col(f"_above_{name}")))
+    if is_dated:
+        values["since"] = F.greatest("since", "_above_since")
+        values["until"] = F.least("until", "_above_until")
 
     def extend(stretches: DataFrame, above: DataFrame) -> DataFrame:
         above = above.selectExpr("objectid AS _next", *[f"{name} _above_{name}" for name in values])
         # Neither side is partitioned on the key, so adaptive execution can split a crowded parent.
         pairs = stretches.join(above, "_next", "left")
-        return pairs.withColumns(values).drop(*[f"_above_{name}" for name in values])
+        pairs = pairs.withColumns(values).drop(*[f"_above_{name}" for name in values])
+        return pairs.where("since < until") if is_dated else pairs
 
     return extend
 

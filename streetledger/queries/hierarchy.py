@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger.operators import buildings, hierarchy
-from streetledger.operators.addresses import node_addresses, with_addresses
+from streetledger.operators.addresses import addresses_of
 from streetledger.operators.objects import active_nodes
-from streetledger.plans.concurrency import run_together
 from streetledger.plans.scratch import scratch_path
 from streetledger.sources.dataset import Dataset
 from streetledger.sources.parquet import write_table
@@ -36,11 +35,7 @@ def has_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
 def objects_under_name(spark: SparkSession, data_dir: str, name: str = TOWN) -> DataFrame:
     """All objects in the town of this name, with their addresses."""
     registry = Dataset(spark, data_dir).registry
-    found, addresses = run_together(
-        spark,
-        [lambda: hierarchy.objects_under_name(registry, name), lambda: node_addresses(registry)],
-    )
-    return with_addresses(found, addresses)
+    return addresses_of(hierarchy.objects_under_name(registry, name), registry)
 
 
 def apartment_buildings_under_name(
