@@ -16,29 +16,28 @@ from pyspark.sql import functions as F
 from streetledger.jobs.update import PendingUpdate
 from streetledger.model import Registry
 from streetledger.operators import addresses, scope, vectors, walks
-from streetledger.operators.objects import active_records
+from streetledger.operators.labels import users_of_entries
+from streetledger.operators.objects import active_details, active_records
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import changed_rows
-from streetledger.plans.scratch import materialize
+from streetledger.plans.scratch import materialize, pin
 from streetledger.sources.parquet import RegionalTable
 
-# With more records per registered object than this, finding the affected branches costs more than
-# it saves.
-MAX_NARROW_SHARE = 0.05
 
-
-def _differ(a: DataFrame, b: DataFrame) -> bool:
-    b = b.select(a.columns)
-    return not a.subtract(b).union(b.subtract(a)).isEmpty()
+def _reworded(old: Registry, new: Registry) -> DataFrame:
+    """The dictionary entries, old and new, whose part in an address differs."""
+    columns = "source_table", "id", "level", "shortname", "name"
+    before, after = old.type_words.select(*columns), new.type_words.select(*columns)
+    return pin(before.subtract(after).union(after.subtract(before)))
 
 
 @dataclass(frozen=True)
 class Impact:
-    """The registry before and after an update, cut down to `objectids` unless that is None."""
+    """The registry before and after an update, cut down to `objectids`."""
 
     old: Registry
     new: Registry
-    objectids: DataFrame | None = None
+    objectids: DataFrame
 
     @classmethod
     def of(
@@ -46,22 +45,23 @@ class Impact:
         update: PendingUpdate,
         registry: Registry,
         catalog: DataFrame | None = None,
-        max_share: float = MAX_NARROW_SHARE,
+        with_type_words: bool = True,
     ) -> "Impact":
         """Keep the touched objects, all beneath them, and the chains that these need.
 
-        The scope also depends on the seeds beneath an object, so the chains of a `catalog` are kept
-        too. Nothing is cut if the update is large or rewords a dictionary.
+        A reworded dictionary entry touches the objects that use it, unless type words don't matter,
+        as for the search index. The scope also depends on the seeds beneath an object, so the
+        chains of a `catalog` are kept too.
         """
-        updated = update.preview(registry)
-        is_large = update.n_regional_records > max_share * registry.objects.count()
-        if is_large or _differ(registry.type_words, updated.type_words):
-            return cls(registry, updated)
+        updated, touched = update.preview(registry), update.touched_objects(registry)
+        if with_type_words:
+            entries = _reworded(registry, updated)
+            touched = touched.union(users_of_entries(active_details(registry), entries))
         edges = registry.edges.unionByName(
             update.new_rows("adm_hierarchy"), allowMissingColumns=True
         )
-        starts = update.touched_objects(registry).selectExpr("0 AS seed", "objectid")
-        needed = walks.walk_down(materialize(starts), active_records(edges))
+        starts = materialize(touched.selectExpr("0 AS seed", "objectid"))
+        needed = walks.walk_down(starts, active_records(edges))
         if catalog is not None:
             needed = needed.unionByName(catalog.selectExpr("0 AS seed", "objectid"))
         needed = walks.walk_up(materialize(needed), active_records(edges))
@@ -70,8 +70,6 @@ class Impact:
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows of the objects that were kept."""
-        if self.objectids is None:
-            return rows
         return rows.join(self.objectids, "objectid", "left_semi")
 
     def both(self, compute: Callable[[Registry], DataFrame]) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetledger.functions import labels, levels
 from streetledger.functions.text import abbreviate, non_empty
-from streetledger.plans.relational import latest
+from streetledger.plans.relational import latest, skew_join
 from streetledger.plans.scratch import pin
 
 # The label column for each value of the `abbr` argument that the address functions take.
@@ -100,6 +100,18 @@ def object_labels(
     return worded.withColumns(pieces).select(*details.columns, *columns)
 
 
+def users_of_entries(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `objectid` of each detail record whose type words may come from one of the `entries`."""
+    is_for_places = F.col("source_table").startswith("addr_obj")
+    entry_key = F.when(is_for_places, F.col("shortname"))
+    entry_key = entry_key.otherwise(_code_key(F.col("source_table"), "id"))
+    dictionary = F.regexp_replace("source_table", "s$", "_types")
+    codes = [_code_key(dictionary, name) for name in ("type_id", *ADDITIONAL_TYPES)]
+    uses = records.select("objectid", F.explode(F.array("typename", *codes)).alias("type_key"))
+    keys = entries.select(entry_key.alias("type_key")).distinct()
+    return skew_join(uses, keys, "type_key", "left_semi").select("objectid")
+
+
 def unmatched_types(details: DataFrame, type_words: DataFrame) -> DataFrame:
     """The type codes in use that no dictionary explains, whose words addresses silently lose."""
     main_column = F.coalesce(

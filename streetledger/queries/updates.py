@@ -33,8 +33,8 @@ def _merge_into_copy(dataset: Dataset, *names: str, steps: str = "true") -> list
     store, pending = run_together(
         dataset.spark, [partial(dataset.restore_store, names), partial(_pending, dataset, steps)]
     )
-    run_together(dataset.spark, [partial(pending.write_table, store, name) for name in names])
-    return [pending.apply(name, dataset.registry.source_table(name)) for name in names]
+    jobs = [partial(pending.write_and_list, store, name) for name in names]
+    return run_together(dataset.spark, jobs)
 
 
 def sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = vectors.index_entries(vectors.search_vectors(dataset.registry))
         return serving.publish(entries, scratch_path(spark, "search_index"), unique=None)
 
-    published, impact = run_together(
-        spark, [publish, lambda: changes.Impact.of(_pending(dataset), dataset.registry)]
-    )
-    return changes.refresh_index(published, impact).drop("region")
+    def assess() -> changes.Impact:
+        return changes.Impact.of(_pending(dataset), dataset.registry, with_type_words=False)
+
+    return changes.refresh_index(*run_together(spark, [publish, assess])).drop("region")

@@ -1,8 +1,5 @@
 """Answering a stream of application calls with the address of the object that each names."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,30 +35,25 @@ def object_directory(registry: Registry, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _first_calls(calls: DataFrame) -> DataFrame:
-    """Each call once. Spark's deduplication shuffles every copy, so most are dropped before it."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    return calls.mapInArrow(distinct_rows, calls.schema).dropDuplicates(["lookup_id"])
-
-
 def answer_lookups(
     lookups: DataFrame, directory: DataFrame, path: str, checkpoint: str
 ) -> DataStreamWriter:
     """Append one answer per `lookup_id` to the table at `path`.
 
-    Copies of a call may arrive any time apart, so the ids that were seen are kept for good. Each
-    batch owns one partition of the table, which a repeated batch fills anew.
+    Copies of a call may arrive any time apart. The table itself tells which were answered, so the
+    stream keeps no state. Each batch owns one partition of it, which a repeated batch fills anew.
     """
-    files.claim_folder(directory.sparkSession, path)
+    spark = directory.sparkSession
+    files.claim_folder(spark, path)
     named = lookups.select("lookup_id", F.coalesce("objectid", "picked_objectid").alias("objectid"))
 
-    @scratch_block(directory.sparkSession)
+    @scratch_block(spark)
     def answer(calls: DataFrame, batch_id: int) -> None:
-        calls = materialize(calls, session=directory.sparkSession)
+        earlier = spark.read.schema(f"{ANSWERS_DDL}, batch bigint").parquet(path)
+        earlier = earlier.where(F.col("batch") < batch_id)
+        calls = materialize(calls.distinct(), session=spark)
+        repeated = earlier.select("lookup_id").join(calls, "lookup_id", "left_semi")
+        calls = calls.join(repeated, "lookup_id", "left_anti")
         answers = look_up(calls, directory, "objectid").fillna({"in_scope": False})
         (
             answers.withColumn("batch", F.lit(batch_id))
@@ -69,5 +61,5 @@ def answer_lookups(
             .parquet(path, mode="overwrite", partitionBy="batch")
         )
 
-    writer = _first_calls(named.dropna()).writeStream.foreachBatch(answer)
+    writer = named.dropna().writeStream.foreachBatch(answer)
     return writer.option("checkpointLocation", checkpoint)

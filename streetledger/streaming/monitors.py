@@ -17,6 +17,13 @@ from streetledger.plans.scratch import scratch_block
 from streetledger.sources.landing import TableLanding
 from streetledger.sources.parquet import RegionalTable
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def landing_progress(landed: DataFrame) -> DataFrame:
     """Members, records and bytes per archive and region, to spot damaged or small deliveries."""
@@ -56,7 +63,12 @@ def latest_registry(landed: DataFrame) -> DataFrame:
 def keep_in_table(
     summary: DataFrame, table: RegionalTable, keys: Sequence[str], checkpoint: str
 ) -> DataStreamWriter:
-    """Merge the groups that each batch changes into `table`. A repeated batch changes nothing."""
+    """Merge the groups that each batch changes into `table`. A repeated batch changes nothing.
+
+    The groups are kept for good, so this sets the session to keep new streams' state in RocksDB.
+    """
+    for key, value in STATE_ON_DISK.items():
+        summary.sparkSession.conf.set(key, value)
 
     @scratch_block(table.spark)
     def merge(changed: DataFrame, batch_id: int) -> None:

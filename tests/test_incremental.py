@@ -53,7 +53,7 @@ def update(spark):
 
 @pytest.fixture(scope="module")
 def impact(town, update):
-    return changes.Impact.of(update, town, town.table("scope_catalog"), max_share=1)
+    return changes.Impact.of(update, town, town.table("scope_catalog"))
 
 
 def test_a_small_update_is_narrowed_to_its_branches(impact):
@@ -62,10 +62,16 @@ def test_a_small_update_is_narrowed_to_its_branches(impact):
     assert found == {7: "changed", 10: "gained", 11: "changed", 13: "changed"}
 
 
-def test_a_large_update_or_a_new_type_word_is_not_narrowed(spark, town, update):
-    assert changes.Impact.of(update, town).objectids is None
-    reworded = pending(spark, room_types=[{"id": 1, "shortname": "каб"}])
-    assert changes.Impact.of(reworded, town, max_share=1).objectids is None
+def test_a_reworded_type_touches_only_the_branches_that_use_it(spark, town):
+    reworded = pending(
+        spark,
+        apartment_types=[{"id": 2, "shortname": "пом", "name": "Квартира"}],
+        room_types=[{"id": 1, "shortname": "ком.", "name": "Комната", "desc": "now described"}],
+    )
+    impact = changes.Impact.of(reworded, town)
+    assert ids(impact.new.objects) == [*range(1, 8)]
+    assert by_id(changes.address_changes(impact), "change") == {6: "changed", 7: "changed"}
+    assert ids(changes.Impact.of(reworded, town, with_type_words=False).objectids) == []
 
 
 def test_merging_building_changes_gives_the_new_table(town, update, impact, tmp_path):
