@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetledger import sql
 from streetledger.jobs import admin, archives, serving, update
 from streetledger.model import CATALOG_DDL
 from streetledger.operators.members import DEFAULT_SKIP
@@ -14,6 +15,7 @@ from streetledger.operators.releases import archive_availability, sync_status
 from streetledger.plans.scratch import MAX_PINNED_ROWS
 from streetledger.session import get_session
 from streetledger.sources.landing import ZipLanding
+from streetledger.sources.parquet import write_table
 from streetledger.sources.store import Store
 from streetledger.streaming.sync import sync_stream
 
@@ -26,9 +28,12 @@ OPTIONS = {
     "catalog": {"required": True, "help": "a Parquet table of objectid, name and is_active"},
     "serving": {"required": True, "help": "the folder of the serving tables"},
     "out": {"required": True, "help": "a new folder for the result"},
-    "reports": {"help": "a new folder for the reports on loaded, skipped and faulty members"},
+    "reports": {"help": "a folder for the reports on loaded, skipped and faulty members"},
     "as-of": {"type": date.fromisoformat, "help": "the day for parameters; today by default"},
-    "skip": {"nargs": "*", "default": DEFAULT_SKIP, "help": "skip members with these in the name"},
+    "skip": {"nargs": "*", "help": f"skip members with these in the name, not {DEFAULT_SKIP}"},
+    "functions": {"required": True, "help": "the folder of the published SQL functions"},
+    "with-functions": {"help": "the folder of published SQL functions that the statement calls"},
+    "statement": {"required": True, "help": "a SELECT over the store's tables"},
     "hierarchy": {"default": "adm_hierarchy", "help": "the table that supplies the edges"},
     "every": {"help": "keep running at this interval, such as '10 minutes'"},
 }
@@ -77,8 +82,7 @@ class Commands:
 
     def update(self) -> DataFrame:
         """Apply the landed archives to the subscribed regions."""
-        args = self.args
-        update.update_store(self.store, self.landing, args.regions, args.skip, args.reports)
+        update.update_store(self.store, self.landing, self.args.regions, self.args.reports)
         return self.status()
 
     def status(self) -> DataFrame:
@@ -111,10 +115,26 @@ class Commands:
 
     def addresses(self) -> None:
         """Write the addresses of a full archive, without a store."""
-        args = self.args
-        archives.archive_to_addresses(
-            self.landing, [args.archive], args.out, args.hierarchy, args.skip
-        )
+        args, names = self.args, [self.args.archive]
+        usual = [part for part in DEFAULT_SKIP if part != args.hierarchy.upper()]
+        skip = usual if args.skip is None else args.skip
+        layout = archives.archive_layout(self.landing, names, skip)
+        archives.archive_to_addresses(self.landing, names, args.out, args.hierarchy, skip, layout)
+
+    def publish_functions(self) -> None:
+        """Publish the address, hierarchy and search functions for SQL sessions."""
+        sql.publish_functions(self.store.registry(), self.args.functions)
+
+    def profile(self) -> DataFrame:
+        """Show the counts and extremes of every column of the store."""
+        return sql.profile_store(self.store).orderBy("table_name", "column_name")
+
+    def query(self) -> None:
+        """Write the result of a SQL statement over all tables of the store."""
+        sql.register_store(self.store)
+        if self.args.with_functions:
+            sql.register_published_functions(self.spark, self.args.with_functions)
+        write_table(self.spark.sql(self.args.statement), self.args.out)
 
 
 COMMAND_OPTIONS: dict[Callable, str] = {
@@ -123,7 +143,7 @@ COMMAND_OPTIONS: dict[Callable, str] = {
     Commands.add_region: "store region",
     Commands.add_all_regions: "store landing",
     Commands.drop_region: "store region",
-    Commands.update: "store landing regions skip reports",
+    Commands.update: "store landing regions reports",
     Commands.status: "store",
     Commands.refresh: "store catalog serving as-of",
     Commands.nightly: "store landing catalog serving as-of reports",
@@ -131,6 +151,9 @@ COMMAND_OPTIONS: dict[Callable, str] = {
     Commands.compact: "store",
     Commands.export: "landing archive region out",
     Commands.addresses: "landing archive out hierarchy skip",
+    Commands.publish_functions: "store functions",
+    Commands.profile: "store",
+    Commands.query: "store statement out with-functions",
 }
 
 

@@ -41,6 +41,22 @@ def ancestors(seeds: DataFrame, registry: Registry) -> DataFrame:
     return walks.walk_up(_active_starts(seeds, registry), edges)
 
 
+def all_relatives(registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """The `descendants` and the `ancestors` of every object. One is the other turned round."""
+    edges, active = active_records(registry.edges), _active_starts(registry.objects, registry)
+    starts = edges.selectExpr("objectid AS seed", "objectid").union(active)
+    pairs = upwards = materialize(walks.walk_up(starts.distinct(), edges))
+    # The way up ends below an id that isn't positive, even if that id has a parent of its own.
+    if not edges.where("objectid <= 0").isEmpty():
+        upwards = ancestors(registry.objects, registry)
+    directions = (
+        pairs.selectExpr("objectid AS seed", "seed AS objectid"),
+        upwards.where("objectid > 0 OR objectid = seed"),
+    )
+    below, above = (skew_join(rows, active.select("seed"), "seed", "semi") for rows in directions)
+    return below, above
+
+
 def path_ancestors(edges: DataFrame) -> DataFrame:
     """Each `objectid` with every `ancestor`, as text, that one of its stored paths names."""
     elements = F.split("path", r"\.")

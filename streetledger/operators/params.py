@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetledger.functions import levels
 from streetledger.operators.objects import active_records
-from streetledger.plans.relational import skew_join
+from streetledger.plans.relational import latest, skew_join, union_all
 
 # The registry's codes for the building parameters that are served as columns.
 APARTMENT_BUILDING = 19
@@ -25,14 +26,36 @@ def valid_params(params: DataFrame, as_of: date) -> DataFrame:
     return unexpired.select("id", "objectid", "typeid", "value", "enddate")
 
 
-def named_params(params: DataFrame, type_words: DataFrame, as_of: date) -> DataFrame:
-    """The distinct valid records, each with the name of its parameter type."""
+def _with_names(params: DataFrame, type_words: DataFrame) -> DataFrame:
     names = type_words.where(F.col("source_table") == "param_types")
     names = names.selectExpr("id AS typeid", "name AS param_name").distinct()
-    named = skew_join(valid_params(params, as_of).distinct(), names, "typeid", "left")
+    return skew_join(params, names, "typeid", "left")
+
+
+def named_params(params: DataFrame, type_words: DataFrame, as_of: date) -> DataFrame:
+    """The distinct valid records, each with the name of its parameter type."""
+    named = _with_names(valid_params(params, as_of).distinct(), type_words)
     return named.select("id", "objectid", "typeid", "param_name", "value", "enddate")
 
 
+def object_params(
+    nodes: DataFrame, tables: Mapping[str, DataFrame], type_words: DataFrame, as_of: date
+) -> DataFrame:
+    """Each node once per `typeid` of its valid parameters, with `param_name` and served `value`.
+
+    `tables` are the parameter tables by name. A node's level selects one, its `param_table`, such
+    as `steads_params` for a land plot.
+    """
+    records = union_all(
+        valid_params(rows, as_of).withColumn("param_table", F.lit(name))
+        for name, rows in tables.items()
+    ).where(F.col("typeid").isNotNull())
+    keys = ["objectid", "param_table"]
+    served = latest(records, [*keys, "typeid"], ["value"], _precedence())
+    selected = F.concat(levels.detail_table(F.col("levelid")), F.lit("_params"))
+    return _with_names(served.join(nodes.withColumn("param_table", selected), keys), type_words)
+
+
 def pivot_params(
     objects: DataFrame, params: DataFrame, as_of: date, columns: Mapping[str, int] = HOUSE_PARAMS
 ) -> DataFrame:

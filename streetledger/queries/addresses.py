@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetledger.operators import addresses, buildings
+from streetledger import sql
+from streetledger.operators import addresses, buildings, periods
 from streetledger.operators.objects import active_nodes
 from streetledger.plans.scratch import scratch_path
 from streetledger.queries import AS_OF
 from streetledger.sources.dataset import Dataset
 from streetledger.sources.parquet import write_table
-from streetledger.sql import register_functions
 
 PAST_DAY = date(2020, 1, 1)
 
@@ -26,6 +26,28 @@ CATALOG_OVERVIEW = """
     FROM {catalog} AS entry
     LEFT JOIN {nodes} AS node ON node.objectid = entry.objectid
 """
+CALL_ANSWERS = """
+    WITH call AS (
+        SELECT DISTINCT lookup_id, kind, objectid, ancestor_id,
+            IF(kind = 'address', address_format, 1) AS address_format,
+            IF(kind = 'address', abbr, true) AS abbr
+        FROM {lookups}
+        WHERE kind IN ('address', 'ancestry')
+    )
+    SELECT
+        lookup_id,
+        kind,
+        call.objectid,
+        adm_address(
+            IF(call.address_format BETWEEN 1 AND 9, call.objectid, NULL),
+            IF(call.address_format BETWEEN 1 AND 9, call.address_format, 1),
+            call.abbr) AS address,
+        IF(kind = 'ancestry', adm_isparent(call.objectid, call.ancestor_id), NULL) AS is_ancestor,
+        adm_address_tsvector(call.objectid) AS vector,
+        (SELECT count(*) FROM adm_getallchildobjectid(call.objectid)) AS n_below,
+        (SELECT count(*) FROM adm_getallparentobjectid(call.objectid)) AS n_above
+    FROM call
+"""
 
 
 def full_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +80,12 @@ def addresses_as_of(spark: SparkSession, data_dir: str, day: date = PAST_DAY) ->
     return rendered.select("objectid", "parentobjid", "address")
 
 
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written table of every address that each object has had, with its period."""
+    runs = periods.address_history(Dataset(spark, data_dir).registry)
+    return write_table(runs, scratch_path(spark, "address_history"))
+
+
 def city_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings of every city, with their addresses and numbers of apartments."""
     return buildings.city_buildings(Dataset(spark, data_dir).registry)
@@ -76,9 +104,18 @@ def postcode_directory(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL functions, and use them to describe every entry of the catalog."""
     dataset = Dataset(spark, data_dir)
-    register_functions(dataset.registry)
+    sql.register_functions(dataset.registry)
     return spark.sql(
         CATALOG_OVERVIEW,
         catalog=dataset.table("scope_catalog"),
         nodes=active_nodes(dataset.registry),
     )
+
+
+def publish_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the SQL functions, and answer address and ancestry calls in a new session."""
+    folder = scratch_path(spark, "functions")
+    sql.publish_functions(Dataset(spark, data_dir).registry, folder)
+    session = spark.newSession()
+    sql.register_published_functions(session, folder)
+    return session.sql(CALL_ANSWERS, lookups=Dataset(session, data_dir).table("lookups"))

@@ -1,8 +1,18 @@
-WITH members AS (
+WITH sampled AS (SELECT * FROM ${init_store} WHERE column_name <> 'region'),
+layout AS (
+    SELECT table_name, column_name, data_type FROM sampled
+    UNION ALL
+    SELECT named.table_name, column_name, if(column_name = 'objectguid', 'uuid', lower(column_type))
+    FROM (
+        SELECT table_name FROM ${init_store} UNION SELECT table_name FROM ${stored_columns}
+    ) named
+    JOIN ${stored_columns} usual
+        ON usual.table_name = if(named.table_name LIKE '%_params', 'houses_params', named.table_name)
+    WHERE named.table_name NOT IN (SELECT table_name FROM sampled)
+),
+members AS (
     SELECT * FROM ${xml_members}
-    WHERE (table_name, region > 0) IN (
-        SELECT table_name, is_regional FROM ${init_store}
-        WHERE NOT is_regional OR column_name = if(table_name = 'reestr_objects', 'objectid', 'id'))
+    WHERE is_kept OR (table_name, region > 0) IN (SELECT table_name, is_regional FROM ${init_store})
 ),
 records AS (
     SELECT file_name, region, table_name,
@@ -17,7 +27,7 @@ records AS (
             WHEN 'uuid' THEN try_cast(value AS UUID) IS NOT NULL ELSE true END)) AS fits
     FROM ${xml_attributes}
     JOIN members USING (file_name, member)
-    LEFT JOIN ${init_store} USING (table_name, column_name)
+    LEFT JOIN layout USING (table_name, column_name)
     GROUP BY file_name, member, record_no, region, table_name
 ),
 faulty AS (
@@ -25,7 +35,7 @@ faulty AS (
     UNION
     SELECT region, file_name FROM records
     WHERE NOT fits OR n_key_columns < (
-        SELECT count(*) FROM ${init_store}
+        SELECT count(*) FROM layout
         WHERE table_name = records.table_name AND column_name IN ('id', 'objectid'))
 ),
 archives AS (

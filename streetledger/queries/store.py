@@ -1,23 +1,35 @@
 """The jobs that set up and change a store, each run on a restored copy of the dataset."""
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetledger import sql
 from streetledger.jobs import admin, serving, update
-from streetledger.model import DICTIONARY_REGION, REGIONAL_TABLES, STANDARD_LAYOUT
-from streetledger.operators import releases, scope
+from streetledger.model import DICTIONARY_REGION, REGIONAL_TABLES, STANDARD_LAYOUT, standard_table
+from streetledger.operators import params, releases, scope
+from streetledger.operators.addresses import node_addresses
+from streetledger.operators.members import ARCHIVE_PATTERN, select_members
 from streetledger.operators.profiles import table_counts
 from streetledger.operators.records import record_text
+from streetledger.operators.sync import subscribe
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.relational import union_all
 from streetledger.plans.scratch import scratch_path
 from streetledger.queries import AS_OF
 from streetledger.queries.archives import SAMPLE_REGION, read_manifest
 from streetledger.sources.dataset import Dataset
+from streetledger.sources.landing import TableLanding
+from streetledger.sources.parquet import write_table
 from streetledger.sources.store import Store
+from streetledger.streaming.replay import catch_up
+from streetledger.streaming.sync import sync_stream
+
+NO_DELTAS = "NOT endswith(file_name, '_delta.zip')"
+SKIP_WITH_MUNICIPAL_HIERARCHY = ("NORMATIVE_DOCS", "CHANGE_HISTORY", "CARPLACES")
 
 
 def with_watermarks(rows: DataFrame, store: Store) -> DataFrame:
@@ -31,10 +43,64 @@ def _store_with_releases(dataset: Dataset) -> Store:
     return store
 
 
+def _records(store: Store, names: Iterable[str]) -> DataFrame:
+    """The rows of some tables in one listing, each with its key and its region's watermark."""
+    listed = union_all(
+        store.read(table.name).select(
+            F.col("region") if table.is_regional else F.lit(DICTIONARY_REGION).alias("region"),
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("record_key"),
+            record_text(table).alias("fields"),
+        )
+        for table in map(store.layout.get, names)
+    )
+    return with_watermarks(listed, store)
+
+
 def init_store(spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_REGION) -> DataFrame:
     """Set up an empty store from the newest full archive, and show the schema that it gets."""
     dataset = Dataset(spark, data_dir)
-    return admin.init_store(_store_with_releases(dataset), dataset.restore_landing(), sample_region)
+    store, landing = _store_with_releases(dataset), dataset.restore_landing(NO_DELTAS)
+    return admin.init_store(store, landing, sample_region)
+
+
+def sql_tables(spark: SparkSession, data_dir: str, sample_region: int = SAMPLE_REGION) -> DataFrame:
+    """Import the newest full archive, offer all its tables to SQL, and profile every column."""
+    dataset = Dataset(spark, data_dir)
+    store, landing = _store_with_releases(dataset), dataset.restore_landing(NO_DELTAS)
+    admin.import_archive(store, landing, sample_region, scratch_path(spark, "reports"))
+    return sql.profile_store(Store(spark.newSession(), store.root))
+
+
+def configure_store(
+    spark: SparkSession,
+    data_dir: str,
+    skip: Sequence[str] = SKIP_WITH_MUNICIPAL_HIERARCHY,
+    nightly_release: int = 20250321,
+) -> DataFrame:
+    """List the regional records of a store that has the municipal hierarchy and its own skip list.
+
+    The list is given at set-up only. An update then takes the full archive, the nightly job the
+    deltas up to `nightly_release`, and the stream the rest, each knowing only the store's folder.
+    """
+    dataset = Dataset(spark, data_dir)
+    root, folder = scratch_path(spark, "store"), scratch_path(spark, "landing")
+    layout = {name: standard_table(name) for name in (*STANDARD_LAYOUT, "mun_hierarchy")}
+    store = Store.create(spark, root, layout, skip)
+    store.save_control("releases", dataset.table("releases"))
+    store.save_control("sync_state", subscribe(store.sync_state(), dataset.table("sync_state")))
+
+    release = F.regexp_extract("file_name", ARCHIVE_PATTERN, 1).try_cast("bigint")
+    delivery = F.when(F.expr(NO_DELTAS), 0).when(release <= nightly_release, 1).otherwise(2)
+    first, second, third = (
+        TableLanding(dataset.table("landed_files").where(delivery == number)) for number in range(3)
+    )
+    publication = dataset.table("scope_catalog"), scratch_path(spark, "serving"), AS_OF
+    update.update_store(Store(spark, root), first.pack(folder))
+    serving.update_and_refresh(Store(spark, root), second.pack(folder), *publication)
+    third.pack(folder)
+    catch_up(sync_stream(Store(spark, root), folder, scratch_path(spark, "checkpoint")))
+    return _records(store, (*REGIONAL_TABLES, "mun_hierarchy"))
 
 
 def bootstrap_store(
@@ -80,18 +146,9 @@ def sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the regions that were never loaded, and list the records that their tables then hold."""
-    store, landing = Dataset(spark, data_dir).restore(tables=())
+    store, landing = Dataset(spark, data_dir).restore(tables=(), landed=NO_DELTAS)
     update.load_snapshot(store, landing, scratch_path(spark, "reports"))
-    loaded = union_all(
-        store.read(name).select(
-            F.col("region") if table.is_regional else F.lit(DICTIONARY_REGION).alias("region"),
-            F.lit(name).alias("table_name"),
-            F.col(table.key).alias("record_key"),
-            record_text(table).alias("fields"),
-        )
-        for name, table in store.layout.items()
-    )
-    loaded = with_watermarks(loaded, store).withColumnRenamed("version_sync", "version_id")
+    loaded = _records(store, store.layout).withColumnRenamed("version_sync", "version_id")
     return loaded.select("region", "table_name", "version_id", "record_key", "fields")
 
 
@@ -102,6 +159,21 @@ def update_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_watermarks(table_counts(store.read, store.layout.values()), store)
 
 
+def object_params(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Update a store with all parameter tables, and serve each object's values and address."""
+    dataset = Dataset(spark, data_dir)
+    members = select_members(dataset.landing().members())
+    shipped = members.where("region > 0 AND endswith(table_name, '_params')").select("table_name")
+    names = [*STANDARD_LAYOUT, *(row.table_name for row in shipped.distinct().collect())]
+    store, landing = dataset.restore(layout={name: standard_table(name) for name in names})
+    update.update_store(store, landing, report_folder=scratch_path(spark, "reports"))
+    registry = store.registry()
+    tables = {name: store.read(name) for name in store.layout if name.endswith("_params")}
+    served = params.object_params(node_addresses(registry), tables, registry.type_words, as_of)
+    columns = "objectid", "typeid", "levelid", "param_table", "param_name", "value", "address"
+    return write_table(served.select(*columns), scratch_path(spark, "object_params"))
+
+
 def update_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon an update after its first table, then run it twice more.
 

@@ -7,20 +7,52 @@
     adm_getallchildobjectid(objectid)           rows: the object and all beneath it
     adm_getallparentobjectid(objectid)          rows: the object and all above it
 
-The hierarchy is walked once, when the functions are registered. They are SQL functions over the
-results, so Spark turns a call on every row of a large table into an ordinary join.
+The hierarchy is walked once, when the functions are published as lookup tables. Any later session
+registers them without running a job. They are SQL functions over those tables, so Spark turns a
+call on every row of a large table into an ordinary join, and a single call into a pruned scan.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger import files
 from streetledger.functions import levels
 from streetledger.functions.text import NO_DOT_PATTERN
-from streetledger.model import STANDARD_LAYOUT, Registry
+from streetledger.model import STANDARD_LAYOUT, Registry, data_type
 from streetledger.operators import hierarchy
-from streetledger.operators.addresses import address_parts, render_sql
+from streetledger.operators.addresses import PARTS_DDL, address_parts, render_sql
 from streetledger.operators.vectors import search_vectors, vector_text
 from streetledger.plans.concurrency import run_together
+from streetledger.plans.scratch import scratch_block, scratch_path
+from streetledger.sources.store import Store
+
+# The published tables. Each is sorted by its first column, which the functions look up.
+LOOKUPS = {
+    "adm_address_parts": f"objectid bigint, parts {PARTS_DDL}",
+    "adm_vectors": "objectid bigint, vector string",
+    "adm_path_ancestors": "objectid bigint, ancestor string",
+    "adm_descendants": "seed bigint, objectid bigint",
+    "adm_ancestors": "seed bigint, objectid bigint",
+}
+EDITION = "edition-"
+
+COLUMN_PROFILE = """
+    WITH profile AS (
+        SELECT table_name, column_name, count(*) AS n_rows, count(text) AS n_filled,
+            count(DISTINCT text) AS n_distinct,
+            coalesce(string(min(number)), min(text)) AS min_value,
+            coalesce(string(max(number)), max(text)) AS max_value
+        FROM (%s) AS cell(table_name, column_name, text, number)
+        GROUP BY table_name, column_name
+    )
+    SELECT table_name, column_name, coalesce(n_rows, 0) AS n_rows,
+        coalesce(n_filled, 0) AS n_filled, coalesce(n_distinct, 0) AS n_distinct,
+        min_value, max_value
+    FROM (SELECT DISTINCT table_name, column_name FROM {schema})
+    LEFT JOIN profile USING (table_name, column_name)
+"""
 
 
 def register_tables(registry: Registry) -> None:
@@ -29,38 +61,98 @@ def register_tables(registry: Registry) -> None:
         registry.source_table(name).createOrReplaceTempView(name)
 
 
+def register_store(store: Store) -> None:
+    """Offer every table of a store, with all its columns, as a temporary view of that name."""
+    for name in store.layout:
+        store.read(name).createOrReplaceTempView(name)
+
+
+def profile_store(store: Store) -> DataFrame:
+    """Register a store, and count rows and values and find the extremes of its schema's columns."""
+    schema = store.control("schema")
+    cells = ["SELECT '', '', '', 0L WHERE false"]
+    if not schema.isEmpty():
+        register_store(store)
+        for table in store.layout.values():
+            fields = [
+                f"'{table.name}', '{column}', string(`{column}`), "
+                + (f"`{column}`" if column == "region" or data_type(column) == "bigint" else "NULL")
+                for column in table.stored_columns
+            ]
+            cells.append(f"SELECT stack({len(fields)}, {', '.join(fields)}) FROM `{table.name}`")
+    return store.spark.sql(COLUMN_PROFILE % " UNION ALL ".join(cells), schema=schema)
+
+
 def register_serving_tables(spark: SparkSession, folder: str) -> None:
     """Offer the tables published in `folder` as temporary views under their own names."""
     for table in files.list_folder(spark, folder):
         spark.read.parquet(table.path).createOrReplaceTempView(table.name)
 
 
-def register_functions(registry: Registry) -> None:
-    """Create the six temporary functions. Call this again after an update."""
+def _latest_edition(spark: SparkSession, folder: str) -> int:
+    marks = files.list_folder(spark, folder, EDITION)
+    return max((int(mark.name.removeprefix(EDITION)) for mark in marks), default=0)
+
+
+def publish_functions(registry: Registry, folder: str) -> None:
+    """Write the functions' lookup tables, in place of any that `folder` holds.
+
+    Editions take turns in two subfolders, and one counts only once it is complete. So a failed run
+    harms nobody, and a session that has registered an edition can use it until the next but one.
+    """
     spark = registry.objects.sparkSession
+    files.claim_folder(spark, folder)
+    edition = _latest_edition(spark, folder) + 1
+
+    def write(name: str, compute: Callable[[], DataFrame]) -> None:
+        rows = compute()
+        rows = rows.hint("rebalance", rows.columns[0]).sortWithinPartitions(rows.columns[0])
+        rows.write.parquet(f"{folder}/slot-{edition % 2}/{name}", mode="overwrite")
+
+    def write_relatives() -> None:
+        below, above = hierarchy.all_relatives(registry)
+        write("adm_descendants", lambda: below)
+        write("adm_ancestors", lambda: above)
 
     def vectors() -> DataFrame:
         return search_vectors(registry).select("objectid", vector_text().alias("vector"))
 
-    lookups = {
-        "adm_address_parts": lambda: address_parts(registry),
-        "adm_vectors": vectors,
-        "adm_path_ancestors": lambda: hierarchy.path_ancestors(registry.edges),
-        "adm_descendants": lambda: hierarchy.descendants(registry.objects, registry),
-        "adm_ancestors": lambda: hierarchy.ancestors(registry.objects, registry),
-    }
-    for name, rows in zip(lookups, run_together(spark, lookups.values())):
+    jobs = [
+        write_relatives,
+        partial(write, "adm_address_parts", partial(address_parts, registry)),
+        partial(write, "adm_vectors", vectors),
+        partial(write, "adm_path_ancestors", hierarchy.path_ancestors(registry.edges).distinct),
+    ]
+    with scratch_block(spark):
+        run_together(spark, jobs)
+    files.touch(spark, f"{folder}/{EDITION}{edition}")
+
+
+def register_published_functions(spark: SparkSession, folder: str) -> None:
+    """Create the six temporary functions over the newest edition in `folder`."""
+    edition = _latest_edition(spark, folder)
+    if not edition:
+        raise FileNotFoundError(f"no functions have been published in {folder}")
+    for name, ddl in LOOKUPS.items():
+        rows = spark.read.schema(ddl).parquet(f"{folder}/slot-{edition % 2}/{name}")
         rows.createOrReplaceTempView(name)
-    parts_type = spark.table("adm_address_parts").schema["parts"].dataType.simpleString()
-    for definition in _definitions(parts_type):
+    for definition in _definitions():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def _definitions(parts_type: str) -> list[str]:
+def register_functions(registry: Registry) -> None:
+    """Publish the functions in scratch space and register them, for this application alone."""
+    spark = registry.objects.sparkSession
+    folder = scratch_path(spark, "functions")
+    publish_functions(registry, folder)
+    register_published_functions(spark, folder)
+
+
+def _definitions() -> list[str]:
     return [
         f"""abbr_dot_add(short_name STRING) RETURNS STRING
             RETURN IF(short_name RLIKE '{NO_DOT_PATTERN}', short_name, short_name || '.')""",
-        f"""adm_render(parts {parts_type}, address_format INT, abbr BOOLEAN) RETURNS STRING
+        f"""adm_render(parts {PARTS_DDL}, address_format INT, abbr BOOLEAN) RETURNS STRING
             RETURN IF(
                 address_format IN {tuple(levels.FORMATS)},
                 {render_sql("parts", "address_format", "abbr")},

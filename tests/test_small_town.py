@@ -11,9 +11,16 @@ from streetledger.jobs.serving import publish, refresh_serving
 from streetledger.operators import addresses, hierarchy, search, vectors
 from streetledger.operators.audits import check_constraints
 from streetledger.operators.buildings import apartment_buildings
+from streetledger.operators.scope import scoped_objects
 from streetledger.plans.scratch import materialize
 from streetledger.sources.store import Store
-from streetledger.sql import register_functions, register_serving_tables, register_tables
+from streetledger.sql import (
+    publish_functions,
+    register_functions,
+    register_published_functions,
+    register_serving_tables,
+    register_tables,
+)
 from tests import small_town
 from tests.support import bag, by_id, ids, registry_of, table
 
@@ -175,9 +182,26 @@ def test_broken_control_tables_are_reported(spark, town):
     )
 
 
-def test_publishing_a_repeated_object_fails(town, tmp_path):
+def test_publishing_a_repeated_object_fails_and_leaves_the_good_table(town, tmp_path):
+    published = publish(town.objects, str(tmp_path / "table"))
     with pytest.raises(ValueError, match="objectid"):
         publish(town.objects.union(town.objects), str(tmp_path / "table"))
+    assert bag(published.read()) == bag(town.objects)
+
+
+def test_only_the_scope_and_its_chains_get_labels(spark, town, monkeypatch):
+    labelled, object_labels = [], addresses.object_labels
+
+    def watched(details, *arguments):
+        labelled.append(ids(details))
+        return object_labels(details, *arguments)
+
+    monkeypatch.setattr(addresses, "object_labels", watched)
+    catalog = table(spark, "scope_catalog", [{"objectid": 6}, {"objectid": 2, "is_active": False}])
+    served = by_id(scoped_objects(catalog, town), "full_address")
+    assert sorted(served) == [1, 3, 4, 5, 6, 7] and served[7] == room_address(1, True)
+    addresses.addresses_of(hierarchy.objects_under_name(town, "Пустая"), town)
+    assert labelled == [[*range(1, 8)], [1, 2, 3, 12, 13]]
 
 
 def test_a_folder_with_foreign_files_is_never_overwritten(spark, town, tmp_path):
@@ -241,3 +265,21 @@ def test_sql_hierarchy_and_search_functions(sql):
         f"SELECT a, b, adm_isparent(a, b) FROM VALUES {', '.join(map(str, pairs))} pair(a, b)"
     )
     assert {(a, b): answer for a, b, answer in answers} == pairs
+
+
+def test_a_new_session_registers_the_latest_publication_without_a_job(spark, town, tmp_path):
+    def new_session():
+        session, jobs = spark.newSession(), spark.sparkContext.statusTracker().getJobIdsForGroup
+        before = set(jobs())
+        register_published_functions(session, str(tmp_path))
+        assert set(jobs()) <= before
+        return session
+
+    with pytest.raises(FileNotFoundError):
+        new_session()
+    publish_functions(town, str(tmp_path))
+    earlier = new_session()
+    publish_functions(town.only(spark.range(1, 4).toDF("objectid")), str(tmp_path))
+    call = "SELECT adm_address(7), (SELECT count(*) FROM adm_getallchildobjectid(2))"
+    assert tuple(earlier.sql(call).first()) == (room_address(1, True), 14)
+    assert tuple(new_session().sql(call).first()) == (None, 2)

@@ -1,5 +1,6 @@
 """The life of a store: set-up, loads, deltas, faults, interruptions and the stream."""
 
+import os
 import shutil
 from datetime import date
 from pathlib import Path
@@ -7,9 +8,10 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from streetledger import cli
+from streetledger import cli, sql
 from streetledger.jobs import admin, serving
 from streetledger.jobs.update import PendingUpdate, update_store
 from streetledger.operators import releases, sync
@@ -139,6 +141,69 @@ def test_a_fault_holds_back_its_own_region_entirely(site):
     )
 
 
+def test_a_cut_off_archive_lets_earlier_releases_through_and_reports_add_up(spark, site):
+    site.land("110_delta.zip", "120_delta.zip")
+    damaged, reports = site.root / "landing/120_delta.zip", str(site.root / "reports")
+    damaged.write_bytes(damaged.read_bytes()[:-30])
+    site.update(report_folder=reports)
+    assert site.watermarks() == {0: 110, 1: 110, 61: 110}
+    site.land("120_delta.zip")
+    site.update(report_folder=reports)
+    assert site.houses() == bag(FINAL_HOUSES)
+    obstacles = spark.read.parquet(f"{reports}/obstacles")
+    obstacles = obstacles.select("region", "version_id", "obstacle")
+    assert bag(obstacles) == bag((region, 120, "faulty") for region in (0, 1, 61))
+    assert spark.read.parquet(f"{reports}/loaded_records").select("run").distinct().count() == 2
+
+
+def test_every_command_keeps_to_the_saved_skip_list(spark, site):
+    def land(name, version):
+        edge = xml({"id": version, "objectid": 1})
+        site.land(name, extra={f"61/AS_MUN_HIERARCHY_{version}.XML": edge})
+
+    place = ["--store", site.store.root, "--landing", site.landing.folder]
+    catalog = str(site.root / "catalog")
+    table(spark, "scope_catalog", []).write.parquet(catalog)
+    land("100_full.zip", 100)
+    cli.main(["init", *place, "--region", "61", "--skip", "STEADS"])
+    land("110_delta.zip", 110)
+    cli.main(["nightly", *place, "--catalog", catalog, "--serving", str(site.root / "serving")])
+    land("120_delta.zip", 120)
+    cli.main(["follow", *place])
+    store = Store(spark, site.store.root)
+    assert bag(store.read("mun_hierarchy").select("id")) == bag([(100,), (110,), (120,)])
+    assert "steads_params" not in store.layout
+
+
+def test_tables_that_the_sample_leaves_empty_are_loaded_or_hold_their_region_back(spark, site):
+    extra = {
+        "61/AS_CARPLACES_100.XML": xml(),
+        "61/AS_FENCES_100.XML": xml(),
+        "61/AS_NOTES_100.XML": xml({"text": "no id"}),
+        "01/AS_CARPLACES_100.XML": xml({"id": 5, "objectid": 5, "number": "007"}),
+        "07/AS_FENCES_100.XML": xml({"id": 1}),
+    }
+    site.land("100_full.zip", extra=extra)
+    site.land("110_delta.zip", extra={"61/AS_NOTES_110.XML": xml({"text": "replaces what?"})})
+    admin.init_store(site.store, site.landing, sample_region=61)
+    admin.add_region(site.store, 7)
+    site.update()
+    assert site.watermarks() == {0: 110, 1: 110, 7: None, 61: 100}
+    sql.register_store(site.store)
+    assert bag(spark.sql("SELECT number, region FROM carplaces")) == bag([("007", 1)])
+    assert bag(spark.sql("SELECT * FROM notes")) == bag([("no id", 61)])
+    assert spark.sql("SELECT region FROM fences").isEmpty()
+
+
+def test_a_dictionary_survives_a_failed_rewrite(site):
+    before = bag(site.store.read("house_types"))
+    failure = F.raise_error("lost").cast("string")
+    failing = site.store.read("house_types").withColumn("name", failure)
+    with pytest.raises(PySparkException, match="lost"):
+        site.store.write("house_types", failing)
+    assert bag(site.store.read("house_types")) == before
+
+
 def test_a_failed_update_moves_no_watermark_and_can_be_repeated(site, monkeypatch):
     write_table = PendingUpdate.write_table
 
@@ -157,10 +222,13 @@ def test_a_failed_update_moves_no_watermark_and_can_be_repeated(site, monkeypatc
 
 
 def test_a_region_that_an_interrupted_swap_left_in_staging_is_not_lost(site):
-    houses = site.root / "store/tables/houses"
-    staging = houses / f"{parquet.STAGING_PREFIX}interrupted"
-    staging.mkdir()
-    (houses / "region=61").rename(staging / "region=61")
+    for name, region in (("houses", "region=61"), ("room_types", "region=0")):
+        folder = site.root / "store/tables" / name
+        staging = folder / f"{parquet.STAGING_PREFIX}interrupted"
+        staging.mkdir()
+        (folder / region).rename(staging / region)
+    site.update()
+    assert bag(site.store.read("room_types")) == bag([(1, "Комната")])
     site.land("110_delta.zip", "120_delta.zip")
     site.update()
     assert site.houses() == bag(FINAL_HOUSES)
@@ -216,6 +284,8 @@ def test_the_stream_holds_an_early_delta_until_its_predecessor_lands(spark, site
     resume()
     assert site.houses() == bag(FIRST_HOUSES)
     site.land("110_delta.zip")
+    # A copy that keeps timestamps makes a late file look older than those before it.
+    os.utime(site.root / "landing/110_delta.zip", (86_400, 86_400))
     resume()
     assert site.houses() == bag(FINAL_HOUSES)
     assert site.watermarks() == {0: 120, 1: 120, 61: 120}
@@ -247,6 +317,11 @@ def test_command_line(spark, site, capsys):
     cli.main(["update", *store, *landing, "--regions", "61"])
     assert site.watermarks() == {0: 100, 1: 100, 61: 110}
     assert "releases_behind" in capsys.readouterr().out
+    statement = ["--statement", "SELECT value FROM steads_params"]
+    cli.main(["query", *store, *statement, "--out", str(site.root / "values")])
+    assert bag(spark.read.parquet(str(site.root / "values"))) == bag([("007",)])
+    entry = {"objectid": 1, "levelid": 10, "isactive": 1, "changeid": 7}
+    site.land("100_full.zip", extra={"61/AS_REESTR_OBJECTS_100.XML": xml(entry)})
     cli.main(["addresses", *landing, "--archive", "100_full.zip", "--out", str(site.root / "out")])
     assert bag(spark.read.parquet(str(site.root / "out/addresses"))) == bag([(1, "12", 61)])
 
