@@ -46,7 +46,7 @@ MAX_HEAD_GRAMS = 1_000_000
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. The most frequent n-grams are in the broadcast `head`, the rest in `tail`."""
+    """A trained model: its most frequent n-grams in the broadcast `head`, the rest in `tail`."""
 
     order: int
     vocabulary: np.ndarray
@@ -86,7 +86,8 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
 
 def _discounted(counts: DataFrame) -> DataFrame:
     n = F.col("n")
-    counts, seen = materialize_measured(counts, **{f"n{k}": F.count_if(n == k) for k in range(1, 5)})
+    counts_of_counts = {f"n{k}": F.count_if(n == k) for k in range(1, 5)}
+    counts, seen = materialize_measured(counts, **counts_of_counts)
     once, twice, more = discounts(**seen)
     return counts.withColumn("discount", F.when(n == 1, once).when(n == 2, twice).otherwise(more))
 
@@ -162,7 +163,9 @@ def train(
     return NgramModel(order, vocabulary, shared, weights.where(~in_head).select("gram", "weight"))
 
 
-def _count_for_join(vocabulary: np.ndarray, order: int, head: Broadcast, batches: Batches) -> Batches:
+def _count_for_join(
+    vocabulary: np.ndarray, order: int, head: Broadcast, batches: Batches
+) -> Batches:
     """Each text's counts of the n-grams beyond the head, and one row that settles the others.
 
     That row counts all tokens. Its negative `gram` joins nothing and differs from text to text.

@@ -80,7 +80,8 @@ def _count_passages(block_words: int, batches: Batches) -> Batches:
 
 def inverse_frequencies(texts: DataFrame, block_words: int) -> tuple[np.ndarray, int]:
     """The smoothed IDF of each of the `N_TERMS` terms over all passages, and their number."""
-    shares = texts.select("text").mapInArrow(partial(_count_passages, block_words), "term long, n long")
+    count = partial(_count_passages, block_words)
+    shares = texts.select("text").mapInArrow(count, "term long, n long")
     totals = shares.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(N_TERMS, np.int64)
     counts[totals["term"].to_numpy()] = totals["n"].to_numpy()

@@ -34,7 +34,7 @@ class QualitySettings:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `text` of the documents that `labels` calls of good `quality` and doesn't call `toxic`."""
+    """The documents that `labels` calls of good `quality` and doesn't call `toxic`."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     return docs.select("doc_id", "text").join(good.select("doc_id"), "doc_id", "left_semi")
 

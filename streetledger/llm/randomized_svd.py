@@ -54,7 +54,7 @@ def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
 def randomized_svd(
     matrix: DataFrame, n_columns: int, rank: int, power_iterations: int = 1, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest singular values of a matrix that has rows, and their right vectors as columns."""
+    """The greatest singular values of a non-empty matrix, and their right vectors as columns."""
     shape = n_columns, min(rank + OVERSAMPLING, n_columns)
     basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(power_iterations + 1):

@@ -64,7 +64,8 @@ class SimHashSettings:
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), ">u8")
+    shingles = map(b" ".join, runs)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
     votes = np.zeros(64, int)
     for start in range(0, len(hashes), VOTES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + VOTES_AT_ONCE].view(np.uint8))
@@ -95,7 +96,7 @@ def _route(forest: Broadcast, settings: SimHashSettings, batches: Batches) -> Ba
     for batch in filter(len, batches):
         for number, tree in enumerate(trees):
             leaves, groups = zip(*tree.visits(_points(batch), settings.reach))
-            leaves, rows = np.repeat(leaves, [len(group) for group in groups]), np.concatenate(groups)
+            leaves, rows = np.repeat(leaves, list(map(len, groups))), np.concatenate(groups)
             homes = tree.homes(_points(batch))[rows]
             yield (
                 batch.take(rows)
@@ -167,7 +168,9 @@ def _links(distinct: DataFrame, n_distinct: int, settings: SimHashSettings) -> D
 
 
 @staged
-def group_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """Add `component_id`, the least `doc_key` reachable through links from the `fingerprint`.
 
     Equal fingerprints are searched once, under their least key.
@@ -182,17 +185,22 @@ def group_fingerprints(prints: DataFrame, settings: SimHashSettings = SimHashSet
     return skew_join(prints, groups, "fingerprint").select(*prints.columns, "component_id")
 
 
-def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """`doc_id`, `doc_key`, `fingerprint` and `component_id` for each row (`doc_id`, `text`).
 
     The component is named by its smallest id, or by a stand-in if none of its rows has an id.
     Texts without words, also null ones, have fingerprint 0 and are linked like any others.
     """
     fingerprint = simhash("text", settings.shingle_words).alias("fingerprint")
-    return group_fingerprints(docs.select("doc_id", doc_key().alias("doc_key"), fingerprint), settings)
+    prints = docs.select("doc_id", doc_key().alias("doc_key"), fingerprint)
+    return group_fingerprints(prints, settings)
 
 
-def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, the one with the smallest id.
 
     A repeated row stays once. Of different texts that share a kept id, a hash picks one.

@@ -98,7 +98,8 @@ class _Anchoring:
             spans = [[] for _ in texts]
             for row in np.flatnonzero(chunk["starts"].is_valid()):
                 starts = chunk["starts"][row].values.to_numpy()
-                runs = np.minimum(repeats.merge_spans(starts, starts + self.window), words.counts[row])
+                runs = repeats.merge_spans(starts, starts + self.window)
+                runs = np.minimum(runs, words.counts[row])
                 own = words.starts[words.bounds[row] : words.bounds[row + 1]]
                 offsets = np.append(own - words.text_starts[row], len(texts[row]))
                 texts[row] = repeats.cut_out(texts[row], *offsets[runs])

@@ -30,7 +30,9 @@ from streetledger.plans.scratch import materialize
 from streetledger.sources.task_files import locate
 
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = pa.schema(
     {"page_id": pa.int64(), "path": pa.string(), "offset": pa.int64(), "length": pa.int64()}

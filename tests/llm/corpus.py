@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All their text is made up, and some of it is corrupted on purpose."""
+"""Small corpora for the tests. All their text is made up, and some is corrupted on purpose."""
 
 import random
 from itertools import accumulate, product

@@ -17,7 +17,8 @@ def test_svd_finds_the_leading_directions(spark):
     dense = rng.normal(size=(700, 5)) * [9, 7, 5, 3, 2] @ rng.normal(size=(5, 90))
     dense[np.abs(dense) < 0.5] = 0
     rows = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in dense]
-    values, vectors = randomized_svd(frame(spark, rows, "columns array<int>, values array<float>"), 90, 5)
+    matrix = frame(spark, rows, "columns array<int>, values array<float>")
+    values, vectors = randomized_svd(matrix, 90, 5)
     _, exact_values, exact_vectors = np.linalg.svd(dense, full_matrices=False)
     assert values == pytest.approx(exact_values[:5], rel=1e-3)
     assert np.abs(exact_vectors[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-2)
@@ -25,13 +26,15 @@ def test_svd_finds_the_leading_directions(spark):
 
 def test_subsequence_weight_equals_the_recurrence():
     rng = np.random.default_rng(2)
-    for a, b, weights in zip(rng.integers(4, size=(50, 9)), rng.integers(4, size=(50, 12)), rng.random((50, 9))):
+    for _ in range(50):
+        a, b, weights = rng.integers(4, size=9), rng.integers(4, size=12), rng.random(9)
 
         @cache
         def best(i, j):
             if i == len(a) or j == len(b):
                 return 0
-            return max(best(i + 1, j), best(i, j + 1), best(i + 1, j + 1) + weights[i] * (a[i] == b[j]))
+            matched = best(i + 1, j + 1) + weights[i] * (a[i] == b[j])
+            return max(best(i + 1, j), best(i, j + 1), matched)
 
         assert heaviest_common_subsequence(a[:, None] == b, weights) == pytest.approx(best(0, 0))
 
@@ -41,7 +44,8 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
     items = [words(rng, rng.randint(14, 150)) for _ in range(60)]
     # Made-up paraphrases: every fifth word is replaced.
     reworded = [[word if at % 5 else "zzz" for at, word in enumerate(item)] for item in items]
-    planted = [" ".join(words(rng, rng.randrange(50)) + item + words(rng, 9)) for item in items + reworded]
+    planted = [words(rng, rng.randrange(50)) + item + words(rng, 9) for item in items + reworded]
+    planted = list(map(" ".join, planted))
     docs = documents(spark, list(enumerate(planted + [prose(rng, 150) for _ in range(100)])))
     benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
 
@@ -49,8 +53,10 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
         leaks = decontamination.find_leaks(docs, benchmark, LeakSettings(**settings))
         return set(map(tuple, leaks.select("doc_key", "item_id").collect()))
 
-    retrieved, exhaustive = pairs(rank=40, block_parts=70, sample_passages=500), pairs(min_cosine=-9)
-    assert {(n, n) for n in range(60)} <= retrieved <= exhaustive <= {(n, n % 60) for n in range(120)}
+    retrieved = pairs(rank=40, block_parts=70, sample_passages=500)
+    exhaustive = pairs(min_cosine=-9)
+    copies, true_pairs = {(n, n) for n in range(60)}, {(n, n % 60) for n in range(120)}
+    assert copies <= retrieved <= exhaustive <= true_pairs
     assert len(retrieved) >= 0.95 * len(exhaustive) > 100
 
 
@@ -58,7 +64,7 @@ def test_answers_decide_paraphrases_and_odd_rows_pass(spark):
     rng = random.Random(14)
     question = " ".join(f"q{n}" for n in range(20))
     reworded = " ".join(f"q{n}" if n % 3 else "other" for n in range(20))
-    items = [(1, question, "forty two"), (1, question, "forty two"), (2, None), (3, "ka lo"), (None, "")]
+    items = [(1, question, "forty two")] * 2 + [(2, None), (3, "ka lo"), (None, "")]
     clean = [(1, reworded), (2, None), (3, ""), (None, prose(rng, 40)), (1, reworded)]
     clean += [(4, " ".join(reversed(question.split())) + " forty two")]
     leaking = [(5, f"{reworded}? Forty-two."), (None, question.upper().replace(" ", ",\n"))]
@@ -73,7 +79,8 @@ def test_answers_decide_paraphrases_and_odd_rows_pass(spark):
 
 def test_report_flags_the_given_documents_that_quote_an_item(spark, data_dir):
     items = [text.split() for (text,) in given(data_dir, "benchmark", "text")]
-    flags = dict(queries.benchmark_leaks(spark, data_dir).select("doc_id", "contaminated").collect())
+    report = queries.benchmark_leaks(spark, data_dir)
+    flags = dict(report.select("doc_id", "contaminated").collect())
     for doc, text in given(data_dir, "documents", "doc_id", "text"):
         tokens = (text or "").split()
         pairs = set(zip(tokens, tokens[1:]))

@@ -59,7 +59,8 @@ def test_budgets_meet_their_targets_and_nest(spark, rows):
 
 def test_mix_repeats_rows_whatever_the_partitioning(spark, rows):
     docs = documents(spark, rows)
-    weights = frame(spark, [("hot", 1.0), (None, 1.0), ("unknown", 5.0)], "source string, weight double")
+    weights = [("hot", 1.0), (None, 1.0), ("unknown", 5.0)]
+    weights = frame(spark, weights, "source string, weight double")
     mix = mixing.mix_sources(docs, weights, 0.5)
     assert mix.columns == [name for name in docs.columns if name != "epoch"] + ["epoch"]
     plan = mixing.plan_mix(docs.repartition(7), weights, [0.5]).collect()

@@ -48,7 +48,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
     }
     ddl = ", ".join(f"{name} string" for name in ["text", *versions])
     rows = frame(spark, [(text, *versions.values())], ddl)
-    row = compare_versions(rows, {name: name for name in versions}, OrderMinHash(n_tuples=256)).first()
+    names = {name: name for name in versions}
+    row = compare_versions(rows, names, OrderMinHash(n_tuples=256)).first()
     assert row.near_same == 1 and row.near_typo > 0.95
     assert max(row.near_moved, row.near_repeated) < 0.25 and row.near_other < 0.05
 

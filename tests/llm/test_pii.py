@@ -38,14 +38,15 @@ def spans_of(spark, texts, **options):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(6)
-    bits = ["a", "_", "@", "@b.c", ".", ".1", "1.2.3.4", "256", "0", "007", " ", "-", "+", "+49", "("]
+    bits = [*"a_@. -+(", "@b.c", ".1", "1.2.3.4", "256", "0", "007", "+49"]
     bits += [")", "4111111111111111", "555 0100", "я", "\U0001f600", "\n", "0" * 12, "9" * 25]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 14))) for _ in range(3000)] + [None]
     found = spans_of(spark, texts, recognizers=pii.BASE_RECOGNIZERS)
     for text, spans in zip(texts, found):
         assert [(span.kind, span.start, span.end) for span in spans] == plain_spans(text), text
         for span in spans:
-            assert text.encode()[span.byte_start : span.byte_end].decode() == text[span.start : span.end]
+            in_bytes = text.encode()[span.byte_start : span.byte_end]
+            assert in_bytes.decode() == text[span.start : span.end]
 
 
 def test_checksums_confirm_and_context_decides(spark):
@@ -68,7 +69,8 @@ def test_checksums_confirm_and_context_decides(spark):
 
 
 def test_very_long_texts_need_neither_deep_stacks_nor_quadratic_time(spark):
-    texts = ["7" * 300_000, "a" * 300_000, "1 " * 150_000, "a@b" + ".c" * 100_000, "я a@b.c " * 20_000]
+    texts = ["7" * 300_000, "a" * 300_000, "1 " * 150_000]
+    texts += ["a@b" + ".c" * 100_000, "я a@b.c " * 20_000]
     found = spans_of(spark, texts)
     assert [len(spans) for spans in found] == [0, 0, 0, 1, 20_000]
     assert found[-1][-1].end == len(texts[-1]) - 1
@@ -96,6 +98,6 @@ def test_report_on_the_given_documents(spark, data_dir):
         spans = plain_spans(texts.pop(row.doc_id))
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(s[0] == k for s in spans) for k in PLAIN]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN)
         assert set(listed) <= set(row.spans.split(","))
     assert not texts

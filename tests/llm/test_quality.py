@@ -64,7 +64,7 @@ def test_joined_weights_give_the_textbook_perplexity(spark, order, max_head):
 
     scores = kneser_ney.perplexities(documents(spark, [*enumerate(texts), (0, texts[0])]), model)
     expected = {number: textbook.perplexity(text) for number, text in enumerate(texts)}
-    assert {row.doc_key: row.perplexity for row in scores.collect()} == pytest.approx(expected, 1e-4)
+    assert dict(scores.drop("n_tokens").collect()) == pytest.approx(expected, rel=1e-4)
 
 
 def test_junk_goes_and_odd_rows_are_judged(spark):

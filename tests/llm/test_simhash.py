@@ -48,12 +48,14 @@ def test_sharded_trees_find_the_groups_of_all_pairs(spark, settings):
         values.append(flipped(rng, values[-1], 4))
     prints = dict(zip(rng.sample(range(10**6), len(values)), values))
     signed = [(key, value - (value >> 63 << 64)) for key, value in prints.items()]
-    groups = simhash.group_fingerprints(frame(spark, signed, "doc_key long, fingerprint long"), settings)
+    rows = frame(spark, signed, "doc_key long, fingerprint long")
+    groups = simhash.group_fingerprints(rows, settings)
     assert dict(groups.select("doc_key", "component_id").collect()) == plain_components(prints)
 
 
 def test_triangle_bounds_prune_most_leaves():
-    points, settings = np.random.default_rng(1).integers(2**64, size=50_000, dtype="u8"), SimHashSettings()
+    points = np.random.default_rng(1).integers(2**64, size=50_000, dtype="u8")
+    settings = SimHashSettings()
     tree = VantageTree(points, 64, settings.mask(0))
     n_leaves = len(dict(tree.visits(points, None)))
     n_visits = sum(len(asking) for _, asking in tree.visits(points, settings.reach))
@@ -82,6 +84,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_report_on_the_given_documents(spark, data_dir):
-    prints = {doc: plain_simhash(text) for doc, text in given(data_dir, "documents", "doc_id", "text")}
-    expected = {(doc, f"{prints[doc]:016x}", root) for doc, root in plain_components(prints).items()}
+    docs = given(data_dir, "documents", "doc_id", "text")
+    prints = {doc: plain_simhash(text) for doc, text in docs}
+    expected = {(n, f"{prints[n]:016x}", root) for n, root in plain_components(prints).items()}
     assert set(map(tuple, queries.near_duplicates(spark, data_dir).collect())) == expected

@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+from itertools import product
 
 import pytest
 
@@ -30,21 +31,24 @@ def test_cover_has_every_difference(period):
 @pytest.mark.parametrize("window, period", [(13, 7), (4, 4)])
 def test_removals_equal_those_of_all_windows(spark, window, period):
     rng, texts = random.Random(8), []
-    for before, after, length in ((a, b, window + n) for a in range(7) for b in range(7) for n in (-1, 0)):
+    for before, after, length in product(range(7), range(7), (window - 1, window)):
         shared = words(rng, length)
         texts += [" ".join(words(rng, n) + shared + words(rng, n % 2)) for n in (before, after)]
     common, long_text = prose(rng, 60), prose(rng, 350_000)
     texts += [f"{prose(rng, n % 9)}\n{common}\t{prose(rng, 5)}" for n in range(150)]
     texts += [common.upper(), common.replace(" ", " \r\n"), common.replace(" ", " ")]
-    texts += ["ka " * 40, "ka " * 13, prose(rng, 20) * 3, None, "", " ", long_text, long_text[-900:]]
+    texts += ["ka " * 40, "ka " * 13, prose(rng, 20) * 3, None, "", " "]
+    texts += [long_text, long_text[-900:]]
     texts += [" ".join(["w" * 20 + letter + "w" * 20] * 13) for letter in "ab"]
     docs = [*zip(rng.sample(range(-500, 500), len(texts)), texts), (None, common)]
     docs += docs[:3]
-    expected, rows = kept_words(docs, window), remove_repeated_passages(documents(spark, docs), window, period).collect()
+    expected = kept_words(docs, window)
+    rows = remove_repeated_passages(documents(spark, docs), window, period).collect()
     assert len(rows) == len(docs)
     for row in rows:
         assert (row.n_words, row.text.encode().split()) == expected[row.doc_id]
-        assert sum(end - start for start, end in row.removed) == row.n_words - len(expected[row.doc_id][1])
+        n_removed = sum(end - start for start, end in row.removed)
+        assert n_removed == row.n_words - len(expected[row.doc_id][1])
 
 
 def test_the_rest_keeps_its_layout(spark):

@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, given, prose
 
 def plain_removal(docs, window):
     texts = [(doc, (text or "").encode()) for doc, text in docs]
-    hashes = [[hash(text[at : at + window]) for at in range(len(text) - window + 1)] for _, text in texts]
+    hashes = [
+        [hash(text[at : at + window]) for at in range(len(text) - window + 1)] for _, text in texts
+    ]
     counts = Counter(value for own in hashes for value in own)
     for (doc, text), own in zip(texts, hashes):
         stays = bytearray(b"\1" * len(text))
@@ -48,7 +50,7 @@ def test_removals_equal_those_of_all_windows(spark, window, max_variants):
 
     for length in [window - 1, window, window + 1] * 10:
         shared = letters(length)
-        texts += [f"{letters(rng.randrange(300))}{mark}{shared}{mark}{letters(40)}" for mark in "12"]
+        texts += [letters(rng.randrange(300)) + n + shared + n + letters(40) for n in "12"]
     common, half, long_text = prose(rng, 70), letters(window // 2), letters(300_000)
     texts += [letters(n) + common + letters(150) for n in range(100)]
     texts += ["x" * window, "y" * (window + 1), "яb" * 400, half, half, half, None, "", long_text]

@@ -15,7 +15,7 @@ def test_longest_fitting_rule_decides(spark):
     cases = {
         "http://A.Com/x?y=/z": ("a.com", "/x", "com/", "allow"),
         "http://m.example.com/en/1#top": ("m.example.com", "/en/1", "example.com/en/", "block"),
-        "ftp://x.WWW.example.com/en/": ("x.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://x.WWW.example.com/en/": ("x.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/1": ("notexample.com", "/en/1", "com/", "allow"),
         "http://example.com/EN/1": ("example.com", "/EN/1", "com/", "allow"),
         "http://net/es/\n": ("net", "/es/\n", "net/es/", "block"),

@@ -16,7 +16,7 @@ PAGES = "page_id long, url string, html string"
 def expected_descriptions(pages):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     for page_id, payload in payloads:
-        first = min((n for n, other in payloads if other == payload and n is not None), default=None)
+        first = min((n for n, same in payloads if same == payload and n is not None), default=None)
         revisits = len(payload) >= 100 and page_id not in (first, None)
         kind = ("revisit", first) if revisits else ("response", None)
         yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
@@ -29,7 +29,8 @@ def archived(spark, tmp_path_factory):
     pages = [(n, f"https://example.org/{n}", shell.format(n, prose(rng, 30))) for n in range(600)]
     pages += [(1000 + n, f"https://example.org/copy/{n}", pages[5][2]) for n in range(300)]
     # The line breaks and record marks in this URL and page are made up to confuse a reader.
-    pages += [(-1, "http://x/\r\nWARC-Type: я", "\r\n\r\nWARC/1.1\r\n" * 20), (None, None, pages[5][2])]
+    pages += [(-1, "http://x/\r\nWARC-Type: я", "\r\n\r\nWARC/1.1\r\n" * 20)]
+    pages += [(None, None, pages[5][2])]
     pages += [(-2, None, None), (-3, "", ""), (-4, None, "я" * 50), (-5, None, "я" * 50)]
     pages += [(-6, None, "x" * 99), (-7, None, "x" * 99), (-8, None, prose(rng, 500_000))]
     pages += [pages[5], pages[600]]
@@ -52,8 +53,9 @@ def test_a_record_is_read_alone_with_the_leading_dictionary(archived):
     packed = plain = 0
     for row in (row for row in archived[2] if row.page_id in range(100) and row.offset):
         data = Path(row.path.removeprefix("file:")).read_bytes()
-        record = warc_format.open_archive(io.BytesIO(data)).decompress(data[row.offset :][: row.length])
-        assert record.startswith(b"WARC/1.1\r\n") and b"WARC-Page-ID: %d\r\n" % row.page_id in record
+        decompressor = warc_format.open_archive(io.BytesIO(data))
+        record = decompressor.decompress(data[row.offset :][: row.length])
+        assert record.startswith(b"WARC/1.1\r\n") and b"Page-ID: %d\r\n" % row.page_id in record
         if data.startswith(b"\x5d\x2a\x4d\x18"):
             packed, plain = packed + row.length, plain + len(zstandard.compress(record))
     assert 0 < packed < 0.6 * plain
@@ -80,4 +82,5 @@ def test_tiny_tables_round_trip(spark, tmp_path, pages):
 
 def test_given_pages_round_trip(spark, data_dir):
     expected = expected_descriptions(given(data_dir, "pages", "page_id", "url", "html"))
-    assert Counter(map(tuple, queries.archived_pages(spark, data_dir).collect())) == Counter(expected)
+    described = queries.archived_pages(spark, data_dir).collect()
+    assert Counter(map(tuple, described)) == Counter(expected)
