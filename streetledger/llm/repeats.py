@@ -20,6 +20,11 @@ SPANS_DDL = "array<struct<start:int,end:int>>"
 FLAGS_DDL = "salt int, is_repeated boolean"
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Texts in an order that gives a task the same chunks, and so salts, if it has to run again."""
+    return texts.sortWithinPartitions("doc_key")
+
+
 def salts(is_settled: np.ndarray, doc_keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """0 for the open rows, and for the settled ones an odd number that depends on their place."""
     place = scramble(doc_keys.view(np.uint64)) + starts.astype(np.uint64) * np.uint64(2)

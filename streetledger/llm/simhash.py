@@ -33,7 +33,7 @@ from streetledger.plans.scratch import materialize, materialize_measured
 
 HASH_SEED = 42
 VOTES_AT_ONCE = 60_000
-MIN_SAMPLE_PER_SHARD = 16
+SAMPLE_PER_SHARD, MIN_SAMPLE_PER_SHARD = 64, 16
 LEAF_SIZE = 128
 
 
@@ -152,7 +152,7 @@ def _search(settings: SimHashSettings, batches: Batches) -> Batches:
 
 def _links(distinct: DataFrame, n_distinct: int, settings: SimHashSettings) -> DataFrame:
     """Links (`node`, `other`) that connect exactly the nodes whose fingerprints are connected."""
-    every = n_distinct // settings.max_sample + 1
+    every = max(settings.shard_size // SAMPLE_PER_SHARD, n_distinct // settings.max_sample + 1)
     chosen = distinct.where(F.pmod(F.xxhash64("fingerprint"), every) == 0)
     sample = _points(chosen.select("fingerprint").toArrow())
     per_shard = max(settings.shard_size // every, MIN_SAMPLE_PER_SHARD)
@@ -163,7 +163,9 @@ def _links(distinct: DataFrame, n_distinct: int, settings: SimHashSettings) -> D
         "fingerprint long, node long, shard long, is_visitor boolean",
     )
     n_tasks = settings.n_trees * (len(sample) // per_shard + 1)
-    shards = routed.repartition(n_tasks, "shard").sortWithinPartitions("shard", "is_visitor")
+    # In a fixed order, a task that has to run again comes up with the same spanning forest.
+    order = "shard", "is_visitor", "fingerprint"
+    shards = routed.repartition(n_tasks, "shard").sortWithinPartitions(*order)
     return shards.mapInArrow(partial(_search, settings), "node long, other long")
 
 

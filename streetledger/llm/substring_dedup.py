@@ -121,11 +121,11 @@ def _starts_by_document(rows: DataFrame) -> DataFrame:
 @staged
 def _repeated_windows(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
     """`doc_key` and the `starts` of its windows that a document with a smaller key has too."""
-    anchors = texts.mapInArrow(
+    anchors = repeats.in_fixed_order(texts).mapInArrow(
         anchoring.anchors, f"anchor long, doc_key long, start int, {repeats.FLAGS_DDL}"
     )
     shared = materialize(_starts_by_document(repeats.repeated_rows(anchors, ["anchor"])))
-    windows = texts.join(shared, "doc_key").mapInArrow(
+    windows = repeats.in_fixed_order(texts.join(shared, "doc_key")).mapInArrow(
         anchoring.extensions, "high long, low long, doc_key long, start int, salt int"
     )
     earliest = F.min("doc_key").over(Window.partitionBy("high", "low", "salt"))

@@ -98,7 +98,7 @@ def _cut(window: int, anchor: int, keys: list[str], batches: Batches) -> Batches
 
 
 def _shared_pieces(texts: DataFrame, window: int, anchor: int, keys: list[str]) -> DataFrame:
-    cut = partial(_cut, window, anchor, keys)
+    cut, texts = partial(_cut, window, anchor, keys), repeats.in_fixed_order(texts)
     pieces = texts.select("doc_key", "start", "text").mapInArrow(cut, PIECES_DDL)
     return repeats.repeated_rows(pieces, keys)
 
