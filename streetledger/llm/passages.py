@@ -31,7 +31,8 @@ class Passages:
     """The passages of some texts. Texts are cut into `blocks` of terms, and a passage is two.
 
     Passage `p` is of text `owners[p]`, and begins with block `first_blocks[p]` at word `starts[p]`
-    of that text. A text has one passage at least, unless it has no words.
+    of that text. A text has one passage at least, unless it has no words. A word that repeats the
+    one before it in its block doesn't count, so that a stutter can't drown out the rest.
     """
 
     def __init__(self, texts: pa.Array, block_words: int):
@@ -42,6 +43,7 @@ class Passages:
         self.blocks = np.zeros((n_blocks.sum(), block_words), np.int32)
         shifts = np.repeat(block_starts * block_words - words.bounds[:-1], words.counts)
         self.blocks.ravel()[shifts + np.arange(len(shifts))] = terms_of(self.hashes)
+        self.blocks[:, 1:] *= self.blocks[:, 1:] != self.blocks[:, :-1]
         self.owners = np.repeat(np.arange(len(texts)), n_passages)
         self.first_blocks = block_starts[self.owners] + count_up(n_passages)
         self.starts = count_up(n_passages) * block_words
