@@ -53,12 +53,13 @@ def _score_half(
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each language's limit, from its distinct texts, so that copies don't move the quantile.
+    """Each language's limit, from its distinct texts with words, so that copies don't move it.
 
     Rounding bounds the histogram from which Spark takes the exact quantile.
     """
-    texts = scored.select("language", "text_hash", "perplexity").distinct()
-    quantile = F.exp(F.percentile(F.round(F.log("perplexity"), 3), settings.quantile))
+    surprise = F.when(F.col("has_words"), F.round(F.log("perplexity"), 3)).alias("surprise")
+    texts = scored.select("language", "text_hash", surprise).distinct()
+    quantile = F.exp(F.percentile("surprise", settings.quantile))
     return texts.groupBy("language").agg((settings.tolerance * quantile).alias("language_limit"))
 
 
@@ -81,8 +82,9 @@ def classify_quality(
         F.xxhash64(whole_text()).alias("text_hash"),
     )
     scored = materialize(rows.join(scores, "doc_key"))
+    scored = scored.withColumn("has_words", F.col("n_tokens") >= settings.order)
     allowed = F.col("language_limit") * F.exp(settings.noise / F.sqrt("n_tokens"))
-    keep = (F.col("n_tokens") >= settings.order) & (F.col("perplexity") <= allowed)
+    keep = F.col("has_words") & (F.col("perplexity") <= allowed)
     return skew_join(scored, materialize(_limits(scored, settings)), "language").select(
         "doc_id",
         "doc_key",
