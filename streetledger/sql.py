@@ -12,9 +12,6 @@ registers them without running a job. They are SQL functions over those tables,
 call on every row of a large table into an ordinary join, and a single call into a pruned scan.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from streetledger import files
@@ -36,7 +33,7 @@ LOOKUPS = {
     "adm_descendants": "seed bigint, objectid bigint",
     "adm_ancestors": "seed bigint, objectid bigint",
 }
-EDITION = "edition-"
+EDITION, COMPLETE_MARK = "edition-", "_complete"
 
 COLUMN_PROFILE = """
     WITH profile AS (
@@ -89,52 +86,47 @@ def register_serving_tables(spark: SparkSession, folder: str) -> None:
         spark.read.parquet(table.path).createOrReplaceTempView(table.name)
 
 
-def _latest_edition(spark: SparkSession, folder: str) -> int:
-    marks = files.list_folder(spark, folder, EDITION)
-    return max((int(mark.name.removeprefix(EDITION)) for mark in marks), default=0)
-
-
 def publish_functions(registry: Registry, folder: str) -> None:
-    """Write the functions' lookup tables, in place of any that `folder` holds.
+    """Write the functions' lookup tables as a new edition, which supersedes those in `folder`.
 
-    Editions take turns in two subfolders, and one counts only once it is complete. So a failed run
-    harms nobody, and a session that has registered an edition can use it until the next but one.
+    An edition counts only once it is complete and never changes after that. So a failed run harms
+    nobody, and a session keeps its answers. Delete old editions when no session uses them.
     """
     spark = registry.objects.sparkSession
     files.claim_folder(spark, folder)
-    edition = _latest_edition(spark, folder) + 1
+    names = [edition.name for edition in files.list_folder(spark, folder, EDITION)]
+    number = max((int(name.removeprefix(EDITION)) for name in names), default=0) + 1
+    edition = f"{folder}/{EDITION}{number:08d}"
 
-    def write(name: str, compute: Callable[[], DataFrame]) -> None:
-        rows = compute()
-        rows = rows.hint("rebalance", rows.columns[0]).sortWithinPartitions(rows.columns[0])
-        rows.write.parquet(f"{folder}/slot-{edition % 2}/{name}", mode="overwrite")
+    def write(name: str, rows: DataFrame) -> None:
+        key = rows.columns[0]
+        rows.hint("rebalance", key).sortWithinPartitions(key).write.parquet(f"{edition}/{name}")
 
     def write_relatives() -> None:
         below, above = hierarchy.all_relatives(registry)
-        write("adm_descendants", lambda: below)
-        write("adm_ancestors", lambda: above)
-
-    def vectors() -> DataFrame:
-        return search_vectors(registry).select("objectid", vector_text().alias("vector"))
+        write("adm_descendants", below)
+        write("adm_ancestors", above)
 
+    vector = vector_text().alias("vector")
     jobs = [
         write_relatives,
-        partial(write, "adm_address_parts", partial(address_parts, registry)),
-        partial(write, "adm_vectors", vectors),
-        partial(write, "adm_path_ancestors", hierarchy.path_ancestors(registry.edges).distinct),
+        lambda: write("adm_address_parts", address_parts(registry)),
+        lambda: write("adm_vectors", search_vectors(registry).select("objectid", vector)),
+        lambda: write("adm_path_ancestors", hierarchy.path_ancestors(registry.edges).distinct()),
     ]
     with scratch_block(spark):
         run_together(spark, jobs)
-    files.touch(spark, f"{folder}/{EDITION}{edition}")
+    files.touch(spark, f"{edition}/{COMPLETE_MARK}")
 
 
 def register_published_functions(spark: SparkSession, folder: str) -> None:
     """Create the six temporary functions over the newest edition in `folder`."""
-    edition = _latest_edition(spark, folder)
-    if not edition:
+    editions = [edition.path for edition in files.list_folder(spark, folder, EDITION)]
+    complete = [path for path in editions if files.exists(spark, f"{path}/{COMPLETE_MARK}")]
+    if not complete:
         raise FileNotFoundError(f"no functions have been published in {folder}")
     for name, ddl in LOOKUPS.items():
-        rows = spark.read.schema(ddl).parquet(f"{folder}/slot-{edition % 2}/{name}")
+        rows = spark.read.schema(ddl).parquet(f"{complete[-1]}/{name}")
         rows.createOrReplaceTempView(name)
     for definition in _definitions():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

@@ -3,7 +3,8 @@
 import json
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache
 from pathlib import Path
 from threading import Timer
 from xml.sax.saxutils import quoteattr
@@ -11,7 +12,7 @@ from xml.sax.saxutils import quoteattr
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,10 +96,18 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
             watchdog.cancel()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+@cache
+def run_query(spark: SparkSession, query: Callable, data_dir: str) -> tuple[list[tuple], list[Row]]:
+    """The column types and rows of a query, computed once however many tests look at them."""
+    result = query(spark, data_dir)
+    return result.dtypes, result.collect()
+
+
+def assert_matches_statement(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """Compare a query's columns and rows with those of its DuckDB statement."""
+    name, (types, found) = query.__name__, run_query(spark, query, data_dir)
     columns, rows = run_sql(statement(name), data_dir)
-    assert result.columns == columns
-    actual, expected = bag(result), bag(rows)
+    assert [column for column, _ in types] == columns
+    actual, expected = bag(found), bag(rows)
     surplus, missing = list(actual - expected)[:5], list(expected - actual)[:5]
     assert not surplus and not missing, f"{name}: surplus {surplus}, missing {missing}"
