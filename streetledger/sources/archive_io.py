@@ -61,6 +61,9 @@ class _Records:
 
     def __init__(self, members: pa.RecordBatch):
         self.members = members
+        self._clear()
+
+    def _clear(self) -> None:
         self.indexes, self.numbers, self.malformed = [], [], []
         self.elements, self.pairs, self.ends = [], [], []
 
@@ -101,7 +104,7 @@ class _Records:
                 .append_column("attributes", attributes)
                 .append_column("is_malformed", pa.array(self.malformed))
             )
-            self.__init__(self.members)
+            self._clear()
 
 
 def _parse(stream: IO[bytes], on_element: Callable | None) -> Iterator[int]:
