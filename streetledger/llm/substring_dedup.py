@@ -103,7 +103,7 @@ class _Anchoring:
                 own = words.starts[words.bounds[row] : words.bounds[row + 1]]
                 offsets = np.append(own - words.text_starts[row], len(texts[row]))
                 texts[row] = repeats.cut_out(texts[row], *offsets[runs])
-                spans[row] = list(zip(*runs.tolist()))
+                spans[row] = [(start, end) for start, end in runs.T.tolist() if start < end]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].cast(pa.int64()),

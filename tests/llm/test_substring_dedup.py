@@ -51,10 +51,13 @@ def test_removals_equal_those_of_all_windows(spark, window, period):
         assert n_removed == row.n_words - len(expected[row.doc_id][1])
 
 
-def test_the_rest_keeps_its_layout(spark):
-    docs = documents(spark, [(1, "b c d"), (2, " a\tb  c d\ne\n\nf b c d")])
-    row = remove_repeated_passages(docs, 3, 2).where("doc_id = 2").first()
-    assert (row.text, row.removed) == (" a\te\n\nf ", [(1, 4), (6, 9)])
+def test_the_rest_keeps_its_layout_and_an_id_is_one_document(spark):
+    docs = documents(spark, [(1, "b c d"), (2, " a\tb  c d\ne\n\nf b c d"), (2, "x y")])
+    rows = sorted(remove_repeated_passages(docs, 3, 2).where("doc_id = 2").collect())
+    assert [row[1::2] for row in rows] == [(" a\te\n\nf ", [(1, 4), (6, 9)]), ("x ", [(1, 2)])]
+
+
+def test_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
