@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from streetledger.plans.scratch import scratch_block, scratch_path
 from streetledger.session import session_settings
 
-# Each step ends in a table on shared storage, so nothing ever reads its shuffle files again.
-STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Each step ends in a table on shared storage, so nothing ever reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The tasks work on small chunks of text. Larger batches would only sit in memory, twice.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def staged(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
