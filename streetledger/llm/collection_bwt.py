@@ -4,7 +4,7 @@ This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Round j ins
 suffix of j bytes, as the symbol before that suffix and its longest common prefix (LCP) with the
 suffix above. A round reads the previous round's file once from start to end and writes the next,
 holding one block in memory. The same scan finds what the following round needs: how many equal
-symbols precede each new one, and the least LCP back to the previous equal symbol and on to the next.
+symbols precede each new one, and the least LCP back to the previous equal one and on to the next.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -50,7 +50,8 @@ def _merge(
         rows = column.row[new] - low
         block, is_new = np.empty(high - low, entry), np.zeros(high - low, bool)
         is_new[rows] = True
-        block[~is_new] = np.frombuffer(source.read((len(block) - len(rows)) * entry.itemsize), entry)
+        n_old = len(block) - len(rows)
+        block[~is_new] = np.frombuffer(source.read(n_old * entry.itemsize), entry)
         block[rows] = column.above[new] << 8 | column.symbol[new]
         pushing = slice(*np.searchsorted(column.row, [low - 1, high - 1]))
         pushed = column.row[pushing] + 1 - low
@@ -88,7 +89,7 @@ def _survey(
         below[waiting[present]] = since[present]
         waiting[present] = nobody
 
-        by_symbol = np.flatnonzero(is_new[rows])
+        by_symbol = np.flatnonzero(is_new.take(rows))
         new, n_done = np.arange(n_done, n_done + len(by_symbol)), n_done + len(by_symbol)
         own, places = symbols[new], np.empty_like(by_symbol)
         places[np.argsort(own, kind="stable")] = by_symbol

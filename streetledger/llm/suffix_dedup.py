@@ -9,9 +9,11 @@ of the documents instead of whole ones, in shards that hold all occurrences of a
 2. Equal windows lie in pieces with equal anchors, so the anchor decides the shard. A piece whose
    anchor no other has can't hold a repeat.
 3. Identical pieces repeat each other entirely. One of them stands for all in the shard, and only
-   if there is a different piece to compare it with.
+   if there is a different piece to compare it with. There the anchor is written as a short name,
+   which saves a round for each of its bytes.
 4. An anchor with too many different pieces for one shard is split up: its pieces are cut into
-   single windows, each its own anchor.
+   single windows, each its own anchor. So is an anchor that overlaps itself in a periodic run,
+   since it starts another piece of a few windows with every period.
 """
 
 from collections.abc import Iterator
@@ -37,8 +39,12 @@ from streetledger.plans.scratch import materialize, materialize_measured, scratc
 SCAN_WINDOWS = 1 << 15
 SHARD_PIECES = 4096
 MAX_VARIANTS = 512
+# No UTF-8 text has this byte. With two more it names an anchor within a shard.
+NAME_MARK, NAME_BYTES = 0xFE, 3
+PLACE = ["anchor", "lead", "doc_key", "start", "end"]
 PIECES_DDL = (
-    f"anchor long, high long, low long, doc_key long, start int, end int, {repeats.FLAGS_DDL}"
+    "anchor long, lead int, is_periodic boolean, high long, low long, doc_key long, "
+    f"start int, end int, {repeats.FLAGS_DDL}"
 )
 
 
@@ -82,12 +88,16 @@ def _cut(window: int, anchor: int, keys: list[str], batches: Batches) -> Batches
         cuts = np.sort(np.concatenate([changes, bounds, window_ends]))
         owners = np.searchsorted(bounds[:-1], cuts[:-1], side="right") - 1
         is_piece = (cuts[:-1] < cuts[1:]) & (cuts[:-1] < window_ends[owners])
-        starts, ends, owners = cuts[:-1][is_piece], cuts[1:][is_piece] + window - 1, owners[is_piece]
+        starts, ends = cuts[:-1][is_piece], cuts[1:][is_piece] + window - 1
+        owners = owners[is_piece]
         anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
         shift = (chunk["start"].to_numpy() - bounds[:-1])[owners]
         high, low = _hashes(data, starts, ends)
+        names = high if anchor == window else _hashes(data, anchors, anchors + anchor)[0]
         columns = {
-            "anchor": _hashes(data, anchors, anchors + anchor)[0],
+            "anchor": names,
+            "lead": (anchors - starts).astype(np.int32),
+            "is_periodic": (np.diff(names, prepend=0) == 0) & (np.diff(owners, prepend=-1) == 0),
             "high": high,
             "low": low,
             "doc_key": chunk["doc_key"].to_numpy()[owners],
@@ -103,23 +113,27 @@ def _shared_pieces(texts: DataFrame, window: int, anchor: int, keys: list[str])
     return repeats.repeated_rows(pieces, keys)
 
 
-def _shards(batches: Batches) -> Iterator[list[dict]]:
-    """Pieces that come sorted by anchor, in shards that don't divide an anchor."""
+def _shards(anchor: int, batches: Batches) -> Iterator[list[dict]]:
+    """Pieces that come sorted by anchor, with that named, in shards that don't divide an anchor."""
     shard, pieces = [], (piece for batch in batches for piece in batch.to_pylist())
     for _, variants in groupby(pieces, itemgetter("anchor")):
         if len(shard) >= 2 * SHARD_PIECES:
             yield shard
             shard = []
-        shard.extend(variants)
+        name = bytes([NAME_MARK, *divmod(len(shard), NAME_MARK)])
+        for piece in variants:
+            text, lead = piece["text"], piece["lead"]
+            shard.append(piece | {"text": text[:lead] + name + text[lead + anchor :]})
     if shard:
         yield shard
 
 
-def _compare(window: int, folder: str, batches: Batches) -> Batches:
+def _compare(window: int, anchor: int, folder: str, batches: Batches) -> Batches:
     """The spans of the windows whose suffix shares a whole window with a neighbouring suffix."""
-    for shard in _shards(batches):
-        suffixes = suffix_array([piece["text"] for piece in shard], window, folder)
-        rows = np.flatnonzero(suffixes.lcp == window)
+    named_window = window - anchor + NAME_BYTES
+    for shard in _shards(anchor, batches):
+        suffixes = suffix_array([piece["text"] for piece in shard], named_window, folder)
+        rows = np.flatnonzero(suffixes.lcp == named_window)
         if len(rows):
             rows = np.concatenate([rows - 1, rows])
             # Pieces are shorter than two windows, so on this scale their spans never touch.
@@ -146,31 +160,33 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 @staged
 def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFrame:
     """`doc_key` and the `spans`, which may overlap, that its repeated windows cover."""
-    whole = texts.withColumn("start", F.lit(0))
-    pieces = materialize(_shared_pieces(whole, window, window // 2 + 1, ["anchor"]))
-    place = [F.first(name).alias(name) for name in ("anchor", "doc_key", "start", "end")]
-    variants = materialize(pieces.groupBy("high", "low").agg(F.count("*").alias("copies"), *place))
+    whole, anchor = texts.withColumn("start", F.lit(0)), window // 2 + 1
+    pieces = materialize(_shared_pieces(whole, window, anchor, ["anchor"]))
+    place = [F.first(name).alias(name) for name in PLACE]
+    traits = F.count("*").alias("copies"), F.max("is_periodic").alias("is_periodic")
+    variants = materialize(pieces.groupBy("high", "low").agg(*traits, *place))
     copied = variants.where("copies > 1").select("high", "low")
+    fits = (F.count("*") <= max_variants) & ~F.max("is_periodic")
     contested = (
         variants.groupBy("anchor")
-        .agg(F.count("*").alias("n_variants"), F.min("copies").alias("fewest_copies"))
-        .where("n_variants > 1 AND fewest_copies = 1")
-        .select("anchor", (F.col("n_variants") <= max_variants).alias("fits"))
+        .agg(fits.alias("fits"), F.expr("count(*) > 1 AND min(copies) = 1").alias("is_contested"))
+        .where("is_contested")
+        .select("anchor", "fits")
     )
-    to_compare = skew_join(variants.drop("high", "low", "copies"), contested, "anchor")
+    to_compare = skew_join(variants.select(PLACE), contested, "anchor")
     to_compare, n = materialize_measured(_with_bytes(to_compare, texts), fit=F.count_if("fits"))
 
     folder = files.make_folder(texts.sparkSession, scratch_path(texts.sparkSession, "rounds"))
     shards = to_compare.where("fits").repartition(n["fit"] // SHARD_PIECES + 1, "anchor")
     found = (
         shards.sortWithinPartitions("anchor").mapInArrow(
-            partial(_compare, window, folder), "doc_key long, start int, end int"
+            partial(_compare, window, anchor, folder), "doc_key long, start int, end int"
         ),
         skew_join(pieces, copied, ["high", "low"], "left_semi"),
         _shared_pieces(to_compare.where("NOT fits"), window, window, ["high", "low"]),
     )
-    spans = union_all(rows.select("doc_key", F.struct("start", "end").alias("span")) for rows in found)
-    return spans.groupBy("doc_key").agg(F.collect_list("span").alias("spans"))
+    spans = union_all(rows.select("doc_key", "start", "end") for rows in found)
+    return spans.groupBy("doc_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _remove(batches: Batches) -> Batches:
