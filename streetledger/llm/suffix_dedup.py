@@ -185,7 +185,7 @@ def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFra
         skew_join(pieces, copied, ["high", "low"], "left_semi"),
         _shared_pieces(to_compare.where("NOT fits"), window, window, ["high", "low"]),
     )
-    spans = union_all(rows.select("doc_key", "start", "end") for rows in found)
+    spans = union_all(materialize(rows.select("doc_key", "start", "end")) for rows in found)
     return spans.groupBy("doc_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
