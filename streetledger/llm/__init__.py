@@ -5,7 +5,7 @@ They share these rules for odd input; each operator's docstring adds its own.
 - A null text is an empty text. Texts are processed whole, whatever their length.
 - `doc_id` identifies a document. A repeated row gets the same result as its twin. A row without an
   id is identified by its text, and ranks after all ids below 2^62. Different texts under one id
-  fail no job, but count as one document: what is found in one of them applies to all.
+  are judged, cleaned and kept each on its own; only a mix takes them together.
 - An empty table gives an empty result with the usual columns.
 - Only the documented columns are read. Reports leave other columns out, and filters pass them on
   untouched, whatever their names.

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetledger.plans.relational import skew_join
+from streetledger.plans.scratch import materialize, materialize_measured
+
 WORD = r"[^\x20\x09-\x0D]+"
 FIRST_STAND_IN_KEY = 1 << 62
 
@@ -12,10 +15,13 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def _stand_in(*traits: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*traits), 2) + FIRST_STAND_IN_KEY
+
+
 def doc_key() -> Column:
     """A document's id, or for a row that has none a stand-in that depends on its text."""
-    stand_in = F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + FIRST_STAND_IN_KEY
-    return F.coalesce(F.col("doc_id").cast("long"), stand_in)
+    return F.coalesce(F.col("doc_id").cast("long"), _stand_in(whole_text()))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -23,12 +29,32 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", doc_key().alias("doc_key"), whole_text().alias("text"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """`keyed_texts` and the whole `row`, with a `doc_key` that only rows of equal text share.
+
+    Of different texts under one id, a hash picks the one that keeps it as its key, and the others
+    get stand-ins. Where no id is repeated, finding that out reads nothing but the ids.
+    """
+    columns = doc_key().alias("doc_key"), whole_text().alias("text"), F.struct("*").alias("row")
+    rows = docs.select("doc_id", *columns)
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_key")).dropna()
+    repeated, found = materialize_measured(
+        ids.groupBy("doc_key").count().where("count > 1"), n=F.count("*")
+    )
+    if not found["n"]:
+        return rows
+    stand_in = _stand_in("doc_key", "text")
+    claims = skew_join(rows.select("doc_key", stand_in.alias("claim")), repeated, "doc_key")
+    holders = materialize(claims.groupBy("doc_key").agg(F.min("claim").alias("holder")))
+    key = F.when(F.col("holder") != stand_in, stand_in).otherwise(F.col("doc_key"))
+    return skew_join(rows, holders, "doc_key", "left").withColumn("doc_key", key)[rows.columns]
+
+
 def word_count() -> Column:
     """The number of runs of characters between ASCII white space."""
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
 
-def without_keys(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is no `doc_key` of `rejected`."""
-    rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
+def without_keys(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The `keyed_rows`, as they were given, whose key is no `doc_key` of `rejected`."""
     return rows.join(rejected.select("doc_key"), "doc_key", "left_anti").select("row.*")

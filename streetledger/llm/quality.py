@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.llm import kneser_ney
-from streetledger.llm.documents import doc_key, whole_text, without_keys
+from streetledger.llm.documents import keyed_rows, whole_text, without_keys
 from streetledger.llm.staging import staged
 from streetledger.plans.relational import skew_join, union_all
 from streetledger.plans.scratch import materialize
@@ -64,22 +64,15 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
 
 
 @staged
-def classify_quality(
-    docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
-) -> DataFrame:
-    """Judge each document (`doc_id`, `text`, `lang`) by the `text` of `trusted`.
-
-    Returns `doc_id`, `doc_key`, `lang`, `n_tokens`, `perplexity`, `max_perplexity` and `keep` for
-    every row. A null language is a language of its own. A text without words is rejected. A
-    perplexity that ties with the limit is kept, and without trusted text all others are kept.
-    """
-    scores = union_all(_score_half(docs, trusted, half, settings) for half in (0, 1))
-    rows = docs.select(
+def _verdicts(rows: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
+    texts = rows.selectExpr("doc_key AS doc_id", "row.text")
+    scores = union_all(_score_half(texts, trusted, half, settings) for half in (0, 1))
+    rows = rows.select(
         "doc_id",
-        doc_key().alias("doc_key"),
-        "lang",
-        F.coalesce("lang", F.lit("")).alias("language"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        "doc_key",
+        "row.lang",
+        F.coalesce("row.lang", F.lit("")).alias("language"),
+        F.xxhash64("text").alias("text_hash"),
     )
     scored = materialize(rows.join(scores, "doc_key"))
     scored = scored.withColumn("has_words", F.col("n_tokens") >= settings.order)
@@ -96,8 +89,21 @@ def classify_quality(
     )
 
 
+def classify_quality(
+    docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
+    """Judge each document (`doc_id`, `text`, `lang`) by the `text` of `trusted`.
+
+    Returns `doc_id`, `doc_key`, `lang`, `n_tokens`, `perplexity`, `max_perplexity` and `keep` for
+    every row. A null language is a language of its own. A text without words is rejected. A
+    perplexity that ties with the limit is kept, and without trusted text all others are kept.
+    """
+    return _verdicts(keyed_rows(docs), trusted, settings)
+
+
 def drop_low_quality(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
     """The rows of `docs` that `classify_quality` keeps, with all their columns."""
-    return without_keys(docs, classify_quality(docs, trusted, settings).where(~F.col("keep")))
+    rows = keyed_rows(docs)
+    return without_keys(rows, _verdicts(rows, trusted, settings).where(~F.col("keep")))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.llm.components import connected_components, unite
-from streetledger.llm.documents import doc_key, whole_text
+from streetledger.llm.documents import doc_key, keyed_rows, whole_text
 from streetledger.llm.staging import staged
 from streetledger.llm.vantage_tree import VantageTree
 from streetledger.llm.words import Batches
@@ -193,7 +193,8 @@ def near_duplicate_groups(
     """`doc_id`, `doc_key`, `fingerprint` and `component_id` for each row (`doc_id`, `text`).
 
     The component is named by its smallest id, or by a stand-in if none of its rows has an id.
-    Texts without words, also null ones, have fingerprint 0 and are linked like any others.
+    Texts without words, also null ones, have fingerprint 0 and are linked like any others. As an
+    id names one component, different texts under one id are in the same.
     """
     fingerprint = simhash("text", settings.shingle_words).alias("fingerprint")
     prints = docs.select("doc_id", doc_key().alias("doc_key"), fingerprint)
@@ -205,10 +206,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, the one with the smallest id.
 
-    A repeated row stays once. Of different texts that share a kept id, a hash picks one.
+    Of rows with the same id and text, a hash of the other columns picks one. Different texts under
+    one id are grouped by their fingerprints alone, and all but one rank like rows without an id.
     """
-    kept = near_duplicate_groups(docs, settings).where("doc_key = component_id").select("doc_key")
-    rows = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy(F.xxhash64("row.text")))
+    rows = keyed_rows(docs)
+    groups = near_duplicate_groups(rows.selectExpr("doc_key AS doc_id", "row.text"), settings)
+    kept = groups.where("doc_key = component_id").select("doc_key")
+    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy(others))
     rows = rows.join(kept, "doc_key", "left_semi").withColumn("copy", copy)
     return rows.where("copy = 1").select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetledger.llm import repeats
-from streetledger.llm.documents import keyed_texts
+from streetledger.llm.documents import doc_key, keyed_rows
 from streetledger.llm.staging import staged
 from streetledger.llm.words import Batches, Words, chunks, count_up, odd_factors, scramble, utf8
 from streetledger.plans.scratch import materialize
@@ -67,7 +67,8 @@ class _Anchoring:
     def extensions(self, batches: Batches) -> Batches:
         """The windows around the anchors at `starts`, with 128-bit hashes.
 
-        A window that an earlier document of the chunk has too is settled, and gets a salt.
+        A window that a document of lower `rank` in the chunk has too is settled, and gets a salt.
+        The key is nearly always the rank, and is then left null to keep the shuffle small.
         """
         for chunk in chunks(batches):
             words = Words(utf8(chunk["text"]))
@@ -81,13 +82,15 @@ class _Anchoring:
             at, hashes = np.flatnonzero(is_candidate), words.hashes()
             owners = words.owners()[at]
             keys, starts = chunk["doc_key"].to_numpy()[owners], at - words.bounds[owners]
+            ranks = chunk["rank"].to_numpy()[owners]
             columns = {
                 "high": _run_hashes(hashes, at, self.window),
                 "low": _run_hashes(scramble(hashes), at, self.window),
-                "doc_key": keys,
+                "rank": ranks,
             }
             groups = pd.DataFrame(columns).groupby(["high", "low"], sort=False)
-            salt = repeats.salts(keys > groups["doc_key"].transform("min").to_numpy(), keys, starts)
+            salt = repeats.salts(ranks > groups["rank"].transform("min").to_numpy(), keys, starts)
+            columns["doc_key"] = pa.array(keys, mask=keys == ranks)
             yield pa.record_batch({**columns, "start": starts.astype(np.int32), "salt": salt})
 
     def removals(self, batches: Batches) -> Batches:
@@ -98,12 +101,11 @@ class _Anchoring:
             spans = [[] for _ in texts]
             for row in np.flatnonzero(chunk["starts"].is_valid()):
                 starts = chunk["starts"][row].values.to_numpy()
-                runs = repeats.merge_spans(starts, starts + self.window)
-                runs = np.minimum(runs, words.counts[row])
+                runs = np.array(repeats.merge_spans(starts, starts + self.window))
                 own = words.starts[words.bounds[row] : words.bounds[row + 1]]
                 offsets = np.append(own - words.text_starts[row], len(texts[row]))
                 texts[row] = repeats.cut_out(texts[row], *offsets[runs])
-                spans[row] = [(start, end) for start, end in runs.T.tolist() if start < end]
+                spans[row] = list(zip(*runs.tolist()))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].cast(pa.int64()),
@@ -115,22 +117,23 @@ class _Anchoring:
 
 
 def _starts_by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc_key").agg(F.collect_list("start").alias("starts"))
+    """A set is no longer than its text, however often the row is repeated."""
+    return rows.groupBy("doc_key").agg(F.collect_set("start").alias("starts"))
 
 
 @staged
 def _repeated_windows(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
-    """`doc_key` and the `starts` of its windows that a document with a smaller key has too."""
-    anchors = repeats.in_fixed_order(texts).mapInArrow(
+    """`doc_key` and the `starts` of its windows that a document of lower `rank` has too."""
+    anchors = repeats.in_fixed_order(texts.drop("rank")).mapInArrow(
         anchoring.anchors, f"anchor long, doc_key long, start int, {repeats.FLAGS_DDL}"
     )
     shared = materialize(_starts_by_document(repeats.repeated_rows(anchors, ["anchor"])))
     windows = repeats.in_fixed_order(texts.join(shared, "doc_key")).mapInArrow(
-        anchoring.extensions, "high long, low long, doc_key long, start int, salt int"
+        anchoring.extensions, "high long, low long, rank long, doc_key long, start int, salt int"
     )
-    earliest = F.min("doc_key").over(Window.partitionBy("high", "low", "salt"))
-    later = windows.withColumn("earliest", earliest).where("salt != 0 OR doc_key > earliest")
-    return _starts_by_document(later)
+    earliest = F.min("rank").over(Window.partitionBy("high", "low", "salt"))
+    later = windows.withColumn("earliest", earliest).where("salt != 0 OR rank > earliest")
+    return _starts_by_document(later.withColumn("doc_key", F.coalesce("doc_key", "rank")))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7) -> DataFrame:
@@ -141,13 +144,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
 
     Returns, per row, `doc_id`, the remaining `text`, `n_words` of the input, and the `removed` runs
     as word positions from 0, the end excluded. A removed word takes the white space after it along.
-    A null text comes back empty. Repeats within one document stay, and so a repeated row takes
-    nothing from its twin. Rows without an id count as later than those with one.
+    A null text comes back empty. Repeats within one document stay, and rows that share an id take
+    nothing from each other. Rows without an id count as later than those with one.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must be from 1 to the length of a window")
-    anchoring, texts = _Anchoring(window, period), keyed_texts(docs)
-    marked = texts.join(_repeated_windows(texts.drop("doc_id"), anchoring), "doc_key", "left")
-    return marked.mapInArrow(
+    anchoring, texts = _Anchoring(window, period), keyed_rows(docs).drop("row")
+    ranked = texts.select("doc_key", "text", doc_key().alias("rank"))
+    return texts.join(_repeated_windows(ranked, anchoring), "doc_key", "left").mapInArrow(
         anchoring.removals, f"doc_id long, text string, n_words long, removed {repeats.SPANS_DDL}"
     )

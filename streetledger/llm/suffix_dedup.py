@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from streetledger import files
 from streetledger.llm import repeats
 from streetledger.llm.collection_bwt import suffix_array
-from streetledger.llm.documents import keyed_texts
+from streetledger.llm.documents import keyed_rows
 from streetledger.llm.staging import staged
 from streetledger.llm.words import BYTE_MASKS, CHUNK_BYTES, Batches, chunks, scramble, utf8
 from streetledger.plans.relational import skew_join, union_all
@@ -154,7 +154,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
             "text", F.substring("text", piece.start + 1, piece.end - piece.start)
         ),
     )
-    return texts.join(wanted, "doc_key").select(F.inline(cut))
+    return skew_join(texts, wanted, "doc_key").select(F.inline(cut))
 
 
 @staged
@@ -173,11 +173,14 @@ def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFra
         .where("is_contested")
         .select("anchor", "fits")
     )
-    to_compare = skew_join(variants.select(PLACE), contested, "anchor")
+    to_compare = skew_join(variants.select(*PLACE, "copies"), contested, "anchor")
     to_compare, n = materialize_measured(_with_bytes(to_compare, texts), fit=F.count_if("fits"))
 
     folder = files.make_folder(texts.sparkSession, scratch_path(texts.sparkSession, "rounds"))
-    shards = to_compare.where("fits").repartition(n["fit"] // SHARD_PIECES + 1, "anchor")
+    # Every twin of a repeated row has given the same pieces, which would overfill their shards.
+    once = to_compare.where("fits AND copies > 1").distinct()
+    shards = to_compare.where("fits AND copies = 1").union(once)
+    shards = shards.repartition(n["fit"] // SHARD_PIECES + 1, "anchor")
     found = (
         shards.sortWithinPartitions("anchor").mapInArrow(
             partial(_compare, window, anchor, folder), "doc_key long, start int, end int"
@@ -186,7 +189,7 @@ def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFra
         _shared_pieces(to_compare.where("NOT fits"), window, window, ["high", "low"]),
     )
     spans = union_all(materialize(rows.select("doc_key", "start", "end")) for rows in found)
-    return spans.groupBy("doc_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _remove(batches: Batches) -> Batches:
@@ -195,7 +198,7 @@ def _remove(batches: Batches) -> Batches:
         sizes, removed = np.array([len(text) for text in texts]), [[] for _ in texts]
         for row in np.flatnonzero(chunk["spans"].is_valid()):
             spans = map(np.asarray, chunk["spans"][row].values.flatten())
-            runs = np.minimum(repeats.merge_spans(*spans), sizes[row])
+            runs = np.array(repeats.merge_spans(*spans))
             texts[row], removed[row] = repeats.cut_out(texts[row], *runs), list(zip(*runs.tolist()))
         yield pa.record_batch(
             {
@@ -221,7 +224,7 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = keyed_rows(docs).select("doc_id", "doc_key", F.col("text").cast("binary"))
     spans = _repeated_spans(texts.drop("doc_id"), min_bytes, max_variants)
     return texts.join(spans, "doc_key", "left").mapInArrow(
         _remove, f"doc_id long, kept binary, n_bytes long, removed {repeats.SPANS_DDL}"

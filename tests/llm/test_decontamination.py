@@ -69,7 +69,7 @@ def test_answers_decide_paraphrases_and_odd_rows_pass(spark):
     clean += [(4, " ".join(reversed(question.split())) + " forty two")]
     leaking = [(5, f"{reworded}? Forty-two."), (None, question.upper().replace(" ", ",\n"))]
     leaking += [(6, f"{prose(rng, 400_000)} {question}")] * 2
-    leaking += [(7, f"{'um ' * 24}{question}{' um' * 24}")]
+    leaking += [(7, f"{'um ' * 24}{question}{' um' * 24}"), (1, question), (3, question)]
     docs, benchmark = documents(spark, clean + leaking), frame(spark, items, ITEMS)
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

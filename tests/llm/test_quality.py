@@ -71,11 +71,12 @@ def test_junk_goes_and_odd_rows_are_judged(spark):
     rng = random.Random(2)
     clean = [(n, prose(rng, rng.randint(3, 200)), "xx" if n % 4 else None) for n in range(200)]
     odd = [clean[7], (None, prose(rng, 50), "xx"), (300, prose(rng, 50_000), "alone")]
-    # Made-up junk of three kinds.
+    # Made-up junk of three kinds, the last row under the id of a clean text.
     junk = [
         (400, "!! ".join(words(rng, 80)).upper(), "xx"),
         (401, " | ".join(words(rng, 80)), None),
         (None, "ka " * 80, "xx"),
+        (150, "!! ".join(words(rng, 800)).upper(), "xx"),
     ]
     docs = documents(spark, [*clean, *odd, *junk, (500, None, "xx"), (501, " \n", "xx")])
     kept = quality.drop_low_quality(docs, documents(spark, clean[:120]))

@@ -73,6 +73,7 @@ def test_components_of_a_path_a_hub_and_a_loop(spark):
 def test_one_row_of_each_group_stays(spark):
     long_text = prose(random.Random(12), 150_000)
     staying = [(1, long_text), (2, None), (3, "Ка lo"), (4, "ка lo"), (None, "without an id")]
+    staying += [(8, "one text"), (8, "another text under its id")]
     going = [(5, long_text + " more"), (6, ""), (7, "Ка\tLO "), (None, "ка lo"), *staying]
     docs = documents(spark, staying + going)
     kept = simhash.drop_near_duplicates(docs)

@@ -5,9 +5,9 @@ from itertools import product
 
 import pytest
 
-from streetledger.llm import queries
+from streetledger.llm import queries, substring_dedup
 from streetledger.llm.substring_dedup import difference_cover, remove_repeated_passages
-from tests.llm.corpus import documents, given, prose, words
+from tests.llm.corpus import documents, frame, given, prose, words
 
 
 def kept_words(docs, window):
@@ -51,10 +51,25 @@ def test_removals_equal_those_of_all_windows(spark, window, period):
         assert n_removed == row.n_words - len(expected[row.doc_id][1])
 
 
-def test_the_rest_keeps_its_layout_and_an_id_is_one_document(spark):
-    docs = documents(spark, [(1, "b c d"), (2, " a\tb  c d\ne\n\nf b c d"), (2, "x y")])
-    rows = sorted(remove_repeated_passages(docs, 3, 2).where("doc_id = 2").collect())
-    assert [row[1::2] for row in rows] == [(" a\te\n\nf ", [(1, 4), (6, 9)]), ("x ", [(1, 2)])]
+def test_the_rest_keeps_its_layout_and_texts_under_one_id_are_cut_on_their_own(spark):
+    docs = [(1, "b c d"), (2, " a\tb  c d\ne\n\nf b c d"), (2, "x y z"), (2, "x y z w")]
+    docs += [(3, "y z w"), (4, "e f b")]
+    rows = sorted(remove_repeated_passages(documents(spark, docs), 3, 2).collect())
+    assert [row[1::2] for row in rows] == [
+        ("b c d", []),
+        (" a\te\n\nf ", [(1, 4), (6, 9)]),
+        ("x y z", []),
+        ("x y z w", []),
+        ("", [(0, 3)]),
+        ("", [(0, 3)]),
+    ]
+
+
+def test_a_much_repeated_row_lists_each_window_once(spark):
+    rows = [(1, "a b c d", 1), *[(2, "a b c d e", 2)] * 2000]
+    texts = frame(spark, rows, "doc_key long, text string, rank long")
+    found = substring_dedup._repeated_windows(texts, substring_dedup._Anchoring(3, 2)).collect()
+    assert [(key, sorted(starts)) for key, starts in found] == [(2, [0, 1])]
 
 
 def test_empty_table_gives_no_rows(spark):

@@ -7,9 +7,9 @@ from itertools import compress
 
 import pytest
 
-from streetledger.llm import collection_bwt, queries
+from streetledger.llm import collection_bwt, queries, suffix_dedup
 from streetledger.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpus import documents, given, prose
+from tests.llm.corpus import documents, frame, given, prose
 
 
 def plain_removal(docs, window):
@@ -56,11 +56,19 @@ def test_removals_equal_those_of_all_windows(spark, window, max_variants):
     texts += ["x" * window, "y" * (window + 1), "яb" * 400, half, half, half, None, "", long_text]
     texts += [long_text[32_700:33_100], letters(250) * 2, *[letters(700)] * 30]
     docs = [*enumerate(texts), (None, common), (0, texts[0])]
+    docs += [(doc, letters(900)) for doc in (0, 1, 2, 70)] + [(3, texts[3])] * 300
     rows = remove_repeated_bytes(documents(spark, docs), window, max_variants).collect()
     found = [(doc, bytes(kept), size, tuple(map(tuple, runs))) for doc, kept, size, runs in rows]
     assert Counter(found) == Counter(plain_removal(docs, window))
 
 
+def test_a_much_repeated_row_lists_each_span_once(spark):
+    rows = [(1, b"<<abcdefghijklm>>"), *[(2, b"((abcdefghijklm))")] * 2000]
+    texts = frame(spark, rows, "doc_key long, text binary")
+    spans = dict(suffix_dedup._repeated_spans(texts, 9, 512).collect())
+    assert len(spans[2]) == len(set(spans[2])) < 20
+
+
 def test_empty_table_gives_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 
