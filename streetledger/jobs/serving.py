@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetledger.functions.levels import SERVING_TABLES
 from streetledger.jobs.update import update_store
 from streetledger.model import Registry
 from streetledger.operators import scope
@@ -46,10 +47,13 @@ def refresh_serving(
     with scratch_block(catalog.sparkSession):
         objects = scope.scoped_objects(catalog, registry)
         main = publish(objects, f"{folder}/{scope.MAIN_TABLE}").read()
-    dependents = scope.dependent_tables(main, registry, as_of)
-    jobs = [partial(publish, rows, f"{folder}/{name}") for name, rows in dependents.items()]
-    published = [table.read() for table in run_together(catalog.sparkSession, jobs)]
-    return {scope.MAIN_TABLE: main, **dict(zip(dependents, published))}
+
+    def derive(source: str, name: str) -> tuple[str, DataFrame]:
+        rows = scope.dependent_table(main, registry, source, as_of)
+        return name, publish(rows, f"{folder}/{name}").read()
+
+    jobs = [partial(derive, source, name) for source, name in SERVING_TABLES.items()]
+    return {scope.MAIN_TABLE: main, **dict(run_together(catalog.sparkSession, jobs))}
 
 
 def _watermarks(store: Store, folder: str) -> DataFrame:

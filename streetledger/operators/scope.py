@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.functions import levels
-from streetledger.model import UNIT_TABLES, Registry
+from streetledger.model import Registry
 from streetledger.operators import walks
 from streetledger.operators.addresses import chain_addresses
 from streetledger.operators.objects import (
@@ -168,11 +168,10 @@ def scoped_houses(scope: DataFrame, registry: Registry, as_of: date) -> DataFram
     )
 
 
-def dependent_tables(scope: DataFrame, registry: Registry, as_of: date) -> dict[str, DataFrame]:
-    """The six serving tables that derive from the main one, by name."""
-    by_source = {
-        "addr_obj": scoped_addresses(scope, registry),
-        "houses": scoped_houses(scope, registry, as_of),
-        **{source: scoped_units(scope, registry, source) for source in UNIT_TABLES},
-    }
-    return {levels.SERVING_TABLES[source]: rows for source, rows in by_source.items()}
+def dependent_table(scope: DataFrame, registry: Registry, source: str, as_of: date) -> DataFrame:
+    """The serving table that derives from the main one and the detail table `source`."""
+    if source == "addr_obj":
+        return scoped_addresses(scope, registry)
+    if source == "houses":
+        return scoped_houses(scope, registry, as_of)
+    return scoped_units(scope, registry, source)

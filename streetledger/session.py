@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage; the short form will do.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -11,8 +11,6 @@ from streetledger.session import SETTINGS
 def spark():
     local = {
         "spark.driver.memory": "6g",
-        # Tiny jobs would otherwise spend much of their time on describing their plans.
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
