@@ -8,14 +8,18 @@ The first term is what having seen `g` adds to backing off, and the second is wh
 context of the next token. An unseen n-gram weighs nothing. A text's log probability is then just
 the sum of count times weight over its n-grams of all orders, which one join gives.
 
-An n-gram is its tokens packed into an integer, the last token lowest. Texts begin and end with
-`order - 1` boundary tokens, so every context is also an n-gram of the text.
+The vocabulary is all words of the training text, however many. A single word backs off to a small
+share of its shape's probability: shapes are as likely as they are common in the vocabulary, and
+each is spread over one more spelling than the vocabulary has words. Every token pays that price,
+and a seen word's weight makes up for it.
+
+An n-gram's key is a 63-bit hash of its tokens. Texts begin and end with `order - 1` boundary
+tokens, so every context is also an n-gram of the text.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,14 +30,7 @@ from pyspark.sql import functions as F
 
 from streetledger.llm.documents import keyed_texts, whole_text
 from streetledger.llm.staging import staged
-from streetledger.llm.vocabulary import (
-    BOUNDARY,
-    FIRST_WORD,
-    STUTTER,
-    TOKEN_BITS,
-    frequent_words,
-    tokens,
-)
+from streetledger.llm.vocabulary import BOUNDARY_TOKEN, SHAPE_MASK, SHAPES, STUTTER_TOKEN, tokens
 from streetledger.llm.words import Batches, Words, chunks, utf8
 from streetledger.plans.relational import skew_join, union_all
 from streetledger.plans.scratch import materialize, materialize_measured
@@ -42,37 +39,65 @@ from streetledger.plans.scratch import materialize, materialize_measured
 WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_HEAD_GRAMS = 1_000_000
+MAX_ORDER = 4
+# A key is the XOR of the tokens, each rotated by this many bits for every token that follows it.
+ROTATION = 21
+KEY_MASK = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model: its most frequent n-grams in the broadcast `head`, the rest in `tail`."""
+    """A trained model: its most frequent n-grams in the broadcast `head`, the rest in `tail`.
+
+    `shape_weights` has the log probability of one spelling of each shape.
+    """
 
     order: int
-    vocabulary: np.ndarray
+    shape_weights: np.ndarray
     head: Broadcast
     tail: DataFrame
 
 
-def _ngrams(ids: np.ndarray, owners: np.ndarray, n_texts: int, order: int) -> Iterator[np.ndarray]:
-    """For each order from 1, the n-gram that ends at each token and each closing boundary."""
+def _token_names(length: int) -> list[str]:
+    """The columns that hold an n-gram's tokens, the last token first."""
+    return [f"token{back}" for back in range(length)]
+
+
+def _ngrams(ids: np.ndarray, owners: np.ndarray, n_texts: int, order: int) -> list[np.ndarray]:
+    """The tokens, last first, of the n-gram that ends at each token and each closing boundary."""
     padding = order - 1
-    stream = np.full(len(ids) + padding * (n_texts + 1), BOUNDARY, np.int64)
+    stream = np.full(len(ids) + padding * (n_texts + 1), BOUNDARY_TOKEN, np.int64)
     stream[np.arange(len(ids)) + padding * (owners + 1)] = ids
-    grams = 0
-    for back in range(order):
-        grams = grams | stream[padding - back : len(stream) - back] << TOKEN_BITS * back
-        yield grams
+    return [stream[padding - back : len(stream) - back] for back in range(order)]
+
+
+def _suffix_keys(ngrams: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each length from 1, the keys of the n-grams' suffixes, as `_key` gives them."""
+    keys = 0
+    for back, ids in enumerate(ngrams):
+        bits, turn = ids.view(np.uint64), ROTATION * back
+        keys = keys ^ (bits << turn | bits >> -turn % 64).view(np.int64)
+        yield keys & KEY_MASK
+
+
+def _key(names: list[str]) -> Column:
+    """The key of the n-gram in these columns. That of the empty one is 0."""
+    rotated = [
+        F.shiftleft(name, turn).bitwiseOR(F.shiftrightunsigned(name, -turn % 64))
+        for name, turn in zip(names, range(0, ROTATION * len(names), ROTATION))
+    ]
+    return reduce(lambda a, b: a.bitwiseXOR(b), rotated, F.lit(0)).bitwiseAND(KEY_MASK)
 
 
-def _count_longest(vocabulary: np.ndarray, order: int, batches: Batches) -> Batches:
+def _count_longest(order: int, batches: Batches) -> Batches:
     """Count n-grams without stutters, which thus stay as unlikely as anything can be."""
     for chunk in chunks(batches):
-        words = Words(utf8(chunk["text"]))
-        ids = tokens(words, vocabulary)
-        fluent = ids != STUTTER
-        *_, longest = _ngrams(ids[fluent], words.owners()[fluent], len(chunk), order)
-        yield pa.record_batch(list(np.unique(longest, return_counts=True)), ["gram", "n"])
+        words, names = Words(utf8(chunk["text"])), _token_names(order)
+        ids = tokens(words)
+        fluent = ids != STUTTER_TOKEN
+        longest = pa.table(_ngrams(ids[fluent], words.owners()[fluent], len(chunk), order), names)
+        counts = longest.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -92,67 +117,81 @@ def _discounted(counts: DataFrame) -> DataFrame:
     return counts.withColumn("discount", F.when(n == 1, once).when(n == 2, twice).otherwise(more))
 
 
-def _suffix(length: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << TOKEN_BITS * length) - 1)
+def _shape() -> Column:
+    return F.col("token0").bitwiseAND(SHAPE_MASK).cast("int")
 
 
-def _context() -> Column:
-    return F.shiftright("gram", TOKEN_BITS)
+def _spelling_probabilities(vocabulary: DataFrame) -> np.ndarray:
+    """By shape, the probability of one spelling, given the `shape` of each word of a vocabulary."""
+    n_words = np.zeros(SHAPES.stop)
+    for shape, count in vocabulary.groupBy("shape").count().collect():
+        n_words[shape] = count
+    return (n_words + 1) / (n_words.sum() + len(SHAPES)) / (n_words.sum() + 1)
 
 
 def _interpolated(counts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
     """The `probability` of the n-grams of one length, and its `gain` over backing off."""
+    names, kept = _token_names(length), (F.col("n") - F.col("discount")).alias("kept")
     contexts = shorter.select(F.col("gram").alias("context"), "total", "backoff")
-    suffixes = shorter.select(F.col("gram").alias("suffix"), "probability")
-    grams = counts.withColumns({"context": _context(), "suffix": _suffix(length - 1)})
+    grams = counts.select(_key(names[1:]).alias("context"), *names, "frequency", kept)
+    grams = skew_join(grams, contexts, "context").withColumn("gram", _key(names))
+    if length == 1:
+        spellings = _spelling_probabilities(counts.select(_shape().alias("shape")))
+        by_shape = F.from_json(F.lit(str(spellings.tolist())), "array<double>")
+        grams = grams.withColumns({"shape": _shape(), "probability": by_shape[_shape()]})
+    else:
+        suffixes = shorter.select(F.col("gram").alias("suffix"), "probability")
+        grams = skew_join(grams.withColumn("suffix", _key(names[:-1])), suffixes, "suffix")
+        grams = grams.withColumn("shape", F.lit(None).cast("int"))
     backed_off = F.col("backoff") * F.col("probability")
-    probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
-    return skew_join(skew_join(grams, contexts, "context"), suffixes, "suffix").select(
+    probability = F.col("kept") / F.col("total") + backed_off
+    return grams.select(
         "gram",
         "frequency",
+        "shape",
         probability.alias("probability"),
         F.log(probability / backed_off).alias("gain"),
     )
 
 
 @staged
-def _weights(texts: DataFrame, vocabulary: np.ndarray, order: int) -> DataFrame:
-    """`gram`, `weight` and `frequency` of all seen n-grams, and of the empty one, which is 0."""
-    longest = texts.mapInArrow(partial(_count_longest, vocabulary, order), "gram long, n long")
-    longest = _discounted(longest.groupBy("gram").agg(F.sum("n").alias("n")))
+def _weights(texts: DataFrame, order: int) -> DataFrame:
+    """`gram`, `weight` and `frequency` of all seen n-grams and the empty one; `shape` of words."""
+    names = _token_names(order)
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    longest = texts.mapInArrow(partial(_count_longest, order), schema)
+    longest = _discounted(longest.groupBy(names).agg(F.sum("n").alias("n")))
     counts = {order: longest.withColumn("frequency", F.col("n"))}
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts once for each different token that precedes it.
-        preceded = counts[length + 1].groupBy(_suffix(length).alias("gram"))
+        preceded = counts[length + 1].groupBy(names[:length])
         sums = F.count("*").alias("n"), F.sum("frequency").alias("frequency")
         counts[length] = _discounted(preceded.agg(*sums))
 
-    uniform = 1 / (FIRST_WORD - BOUNDARY + len(vocabulary))
-    empty = {"frequency": F.lit(1 << 62), "probability": F.lit(uniform)}
+    empty = {"frequency": F.lit(1 << 62), "shape": F.lit(None).cast("int")}
     level = texts.sparkSession.range(0, 1, 1, 1).toDF("gram").withColumns(empty)
-    level, levels = level.withColumn("gain", F.lit(math.log(uniform))), []
+    level, levels = level.withColumns({"probability": F.lit(1.0), "gain": F.lit(0.0)}), []
     for length in range(1, order + 1):
-        contexts = counts[length].groupBy(_context().alias("gram"))
+        contexts = counts[length].groupBy(_key(names[1:length]).alias("gram"))
         sums = F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
         levels.append(materialize(level.join(contexts.agg(*sums), "gram", "left")))
         level = _interpolated(counts[length], levels[-1], length)
     nats = F.col("gain") + F.coalesce(F.log("backoff"), F.lit(0.0))
     weight = F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
-    return union_all([*levels, level]).select("gram", weight, "frequency")
+    return union_all([*levels, level]).select("gram", weight, "frequency", "shape")
 
 
-def train(
-    texts: DataFrame, order: int = 3, vocabulary_size: int = 4096, max_head: int = MAX_HEAD_GRAMS
-) -> NgramModel:
+def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -> NgramModel:
     """Estimate a model from all of `text`. Without any text, all tokens are equally likely.
 
     `max_head` bounds the broadcast and has no effect on any score.
     """
-    if not 2 <= order <= 63 // TOKEN_BITS or max_head < 1:
-        raise ValueError(f"the order is from 2 to {63 // TOKEN_BITS}, and the head isn't empty")
-    texts = materialize(texts.select(whole_text().alias("text")))
-    vocabulary = frequent_words(texts, vocabulary_size)
-    weights = _weights(texts, vocabulary, order).withColumn("octave", F.floor(F.log2("frequency")))
+    if not 2 <= order <= MAX_ORDER or max_head < 1:
+        raise ValueError(f"the order is from 2 to {MAX_ORDER}, and the head isn't empty")
+    weights = _weights(materialize(texts.select(whole_text().alias("text"))), order)
+    spellings = _spelling_probabilities(weights.where(F.col("shape").isNotNull()))
+    shape_weights = np.rint(np.log(spellings) / WEIGHT_UNIT).astype(np.int64)
+    weights = weights.withColumn("octave", F.floor(F.log2("frequency")))
     n_head, lowest = 0, None
     for octave, n_grams in sorted(weights.groupBy("octave").count().collect(), reverse=True):
         n_head += n_grams
@@ -160,11 +199,12 @@ def train(
     in_head = F.col("octave") >= lowest
     head = weights.where(in_head).select("gram", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in head.columns])
-    return NgramModel(order, vocabulary, shared, weights.where(~in_head).select("gram", "weight"))
+    tail = weights.where(~in_head).select("gram", "weight")
+    return NgramModel(order, shape_weights, shared, tail)
 
 
 def _count_for_join(
-    vocabulary: np.ndarray, order: int, head: Broadcast, batches: Batches
+    shape_weights: np.ndarray, order: int, head: Broadcast, batches: Batches
 ) -> Batches:
     """Each text's counts of the n-grams beyond the head, and one row that settles the others.
 
@@ -176,7 +216,9 @@ def _count_for_join(
         n_tokens = words.counts + order - 1
         token_keys, firsts = np.repeat(keys, n_tokens), np.cumsum(n_tokens) - n_tokens
         settled = n_tokens * head_weights[head_grams.get_loc(0)]
-        for grams in _ngrams(tokens(words, vocabulary), words.owners(), len(chunk), order):
+        ngrams = _ngrams(tokens(words), words.owners(), len(chunk), order)
+        settled += np.add.reduceat(shape_weights[ngrams[0] & SHAPE_MASK], firsts)
+        for grams in _suffix_keys(ngrams):
             places = head_grams.get_indexer(grams)
             settled += np.add.reduceat(head_weights[places], firsts)
             beyond = pa.table({"doc_key": token_keys[places < 0], "gram": grams[places < 0]})
@@ -195,7 +237,7 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     The n-grams that would be hot keys are weighed where the text lies. All others are counted per
     document and joined with the model, which is sharded by n-gram.
     """
-    count = partial(_count_for_join, model.vocabulary, model.order, model.head)
+    count = partial(_count_for_join, model.shape_weights, model.order, model.head)
     texts = keyed_texts(docs).drop("doc_id")
     counts = texts.mapInArrow(count, "doc_key long, gram long, n long, settled long")
     n_tokens = F.when(F.col("settled").isNotNull(), F.col("n"))

@@ -20,14 +20,13 @@ from streetledger.plans.scratch import materialize
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The model's `order` and `vocabulary_size`, and the limit on perplexity.
+    """The model's `order`, and the limit on perplexity.
 
     The limit is `tolerance` times the language's `quantile`. The log perplexity of a short text
     varies more by chance, so it may exceed the limit's by `noise` over the root of its length.
     """
 
     order: int = 3
-    vocabulary_size: int = 4096
     quantile: float = 0.7
     tolerance: float = 2.0
     noise: float = 6.0
@@ -48,7 +47,7 @@ def _score_half(
     docs: DataFrame, trusted: DataFrame, half: int, settings: QualitySettings
 ) -> DataFrame:
     unseen = trusted.where(_half() != half)
-    model = kneser_ney.train(unseen, settings.order, settings.vocabulary_size)
+    model = kneser_ney.train(unseen, settings.order)
     return kneser_ney.perplexities(docs.where(_half() == half), model)
 
 

@@ -1,43 +1,32 @@
-"""The tokens of the n-gram model: frequent words as themselves, and the others by their shape.
+"""The tokens of the n-gram model: every word is its own, made of its hash and its shape.
 
-A single unknown-word token would make junk look fluent, as junk is mostly unknown words. Shapes
-keep `WIN!!` and `free$$$` apart from a rare but ordinary word.
+Pricing all unseen words alike would make junk look too fluent, as junk is mostly unseen words.
+Shapes keep `WIN!!` and `free$$$` apart from a rare but ordinary word.
 """
 
 import string
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from streetledger.llm.words import Batches, Words, chunks, utf8
+from streetledger.llm.words import Words, scramble
 
-TOKEN_BITS = 15
+# The edge of a text and a stutter have shapes that no word has.
 BOUNDARY, STUTTER, FIRST_SHAPE = 1, 2, 3
 MAX_REPEATS = 3
 # The kinds of character that shapes tell apart. All others, also beyond ASCII, are small letters.
 CHARACTER_KINDS = (string.punctuation, ".!?", ",;:", string.digits, string.ascii_uppercase)
 LENGTH_STEPS = (3, 12, 24)
 N_KINDS = len(CHARACTER_KINDS) + 1
-FIRST_WORD = FIRST_SHAPE + N_KINDS**3 * (len(LENGTH_STEPS) + 1)
-MAX_WORDS = (1 << TOKEN_BITS) - FIRST_WORD
+SHAPES = range(BOUNDARY, FIRST_SHAPE + N_KINDS**3 * (len(LENGTH_STEPS) + 1))
+SHAPE_MASK = (1 << SHAPES[-1].bit_length()) - 1
 
 
-def _count_words(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        words, counts = np.unique(Words(utf8(chunk["text"])).hashes(), return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+def _with_shapes(hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & ~SHAPE_MASK | shapes.astype(np.int64)
 
 
-def frequent_words(texts: DataFrame, size: int) -> np.ndarray:
-    """The hashes of the `size` most frequent words of `text`, of those seen more than once."""
-    if not 0 <= size <= MAX_WORDS:
-        raise ValueError(f"a vocabulary has up to {MAX_WORDS} words")
-    counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word")
-    ranked = counts.agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word")
-    return np.array([row.word for row in ranked.limit(size).collect()], np.int64).view(np.uint64)
+_MARKS = np.array([BOUNDARY, STUTTER], np.uint64)
+BOUNDARY_TOKEN, STUTTER_TOKEN = _with_shapes(scramble(_MARKS), _MARKS).tolist()
 
 
 def _shapes(words: Words) -> np.ndarray:
@@ -51,14 +40,13 @@ def _shapes(words: Words) -> np.ndarray:
     return shapes
 
 
-def tokens(words: Words, vocabulary: np.ndarray) -> np.ndarray:
+def tokens(words: Words) -> np.ndarray:
     """Each word's token. A word that comes more than `MAX_REPEATS` times in a row is a stutter."""
     hashes = words.hashes()
-    known = pd.Index(vocabulary).get_indexer(hashes)
-    ids = np.where(known >= 0, FIRST_WORD + known, FIRST_SHAPE + _shapes(words))
+    ids = _with_shapes(hashes, FIRST_SHAPE + _shapes(words))
     continues = np.zeros(len(ids) + 1, bool)
     continues[1:-1] = hashes[1:] == hashes[:-1]
     continues[words.bounds] = False
     index = np.arange(len(ids))
-    ids[index - np.maximum.accumulate(index * ~continues[:-1]) >= MAX_REPEATS] = STUTTER
+    ids[index - np.maximum.accumulate(index * ~continues[:-1]) >= MAX_REPEATS] = STUTTER_TOKEN
     return ids

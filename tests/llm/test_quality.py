@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -7,14 +8,14 @@ import pytest
 
 from streetledger.llm import kneser_ney, quality, queries, vocabulary
 from streetledger.llm.words import Words
-from tests.llm.corpus import documents, given, prose, words
+from tests.llm.corpus import WORDS, documents, given, prose, words
 
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
-    def __init__(self, texts, known, order):
-        self.known, self.order = known, order
+    def __init__(self, texts, order):
+        self.order = order
         self.counts = {order: Counter(g for text in texts for g in self.grams(text, fluent=True))}
         for n in range(order - 1, 0, -1):
             self.counts[n] = Counter(gram[1:] for gram in self.counts[n + 1])
@@ -25,23 +26,33 @@ class TextbookModel:
             for gram, count in counts.items():
                 self.totals[gram[:-1]] += count
                 self.freed[gram[:-1]] += self.discounts[n][min(count, 3)]
-        self.tokens = range(1, vocabulary.FIRST_WORD + len(known))
+        self.tokens = [token for (token,) in self.counts[1]]
+        self.shapes = Counter(token & vocabulary.SHAPE_MASK for token in self.tokens)
+        self.n_spellings = len(self.tokens) + 1
 
     def grams(self, text, fluent=False):
-        ids = vocabulary.tokens(Words([(text or "").encode()]), self.known).tolist()
-        edge = [vocabulary.BOUNDARY] * (self.order - 1)
-        ids = edge + [i for i in ids if not (fluent and i == vocabulary.STUTTER)] + edge
+        ids = vocabulary.tokens(Words([(text or "").encode()])).tolist()
+        edge = [vocabulary.BOUNDARY_TOKEN] * (self.order - 1)
+        ids = edge + [i for i in ids if not (fluent and i == vocabulary.STUTTER_TOKEN)] + edge
         return list(zip(*(ids[skip:] for skip in range(self.order))))
 
-    def probability(self, gram):
+    def probability(self, gram, shape=None):
         if not gram:
-            return 1 / len(self.tokens)
-        lower, count = self.probability(gram[1:]), self.counts[len(gram)][gram]
+            alike = self.shapes[shape] + 1
+            return alike / (len(self.tokens) + len(vocabulary.SHAPES)) / self.n_spellings
+        lower = self.probability(gram[1:], gram[-1] & vocabulary.SHAPE_MASK)
+        count = self.counts[len(gram)][gram]
         if not self.totals[gram[:-1]]:
             return lower
         kept = count - self.discounts[len(gram)][min(count, 3)]
         return (kept + self.freed[gram[:-1]] * lower) / self.totals[gram[:-1]]
 
+    def total_probability(self, context):
+        """Over all seen words and all unseen spellings, for which their bare shape stands."""
+        unseen = {shape: self.n_spellings - self.shapes[shape] for shape in vocabulary.SHAPES}
+        outcomes = dict.fromkeys(self.tokens, 1) | unseen
+        return sum(n * self.probability((*context, token)) for token, n in outcomes.items())
+
     def perplexity(self, text):
         return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(text)]))
 
@@ -56,10 +67,10 @@ def test_joined_weights_give_the_textbook_perplexity(spark, order, max_head):
     rng = random.Random(1)
     trusted = [prose(rng, rng.randint(1, 80)) for _ in range(60)] + ["", None, "ka " * 9]
     texts = [*trusted[-6:], *(prose(rng, n) for n in (1, 2, 30, 20_000)), "WIN!! NOW!!"]
-    model = kneser_ney.train(documents(spark, list(enumerate(trusted))), order, 40, max_head)
-    textbook = TextbookModel(trusted, model.vocabulary, order)
+    model = kneser_ney.train(documents(spark, list(enumerate(trusted))), order, max_head=max_head)
+    textbook = TextbookModel(trusted, order)
     context = textbook.grams(trusted[0])[3][:-1]
-    assert sum(textbook.probability((*context, t)) for t in textbook.tokens) == pytest.approx(1)
+    assert textbook.total_probability(context) == pytest.approx(1)
     assert len(model.head.value[0]) <= max_head < model.tail.count()
 
     scores = kneser_ney.perplexities(documents(spark, [*enumerate(texts), (0, texts[0])]), model)
@@ -67,6 +78,26 @@ def test_joined_weights_give_the_textbook_perplexity(spark, order, max_head):
     assert dict(scores.drop("n_tokens").collect()) == pytest.approx(expected, rel=1e-4)
 
 
+def test_every_trusted_word_is_in_the_model(spark):
+    n_words = 40_000
+    text = " ".join(f"w{n}" for n in range(n_words))
+    model = kneser_ney.train(documents(spark, [(1, text)]), 2)
+    # The empty n-gram, and a word and a pair for each word and for the boundary.
+    assert len(model.head.value[0]) + model.tail.count() == 1 + 2 * (n_words + 1)
+
+
+def test_lower_case_salad_and_gibberish_go(spark):
+    rng = random.Random(3)
+    clean = [(n, prose(rng, 500), "xx") for n in range(400)]
+    # Made-up junk: rare words in any order, and random letters.
+    salad = [rng.choices(WORDS[6000:], k=150) for _ in range(5)]
+    letters = string.ascii_lowercase
+    gibberish = [["".join(rng.choices(letters, k=8)) for _ in range(150)] for _ in range(5)]
+    junk = [(n, " ".join(text), "xx") for n, text in enumerate(salad + gibberish, start=1000)]
+    kept = quality.drop_low_quality(documents(spark, clean + junk), documents(spark, clean))
+    assert {row.doc_id for row in kept.collect()} == set(range(400))
+
+
 def test_junk_goes_and_odd_rows_are_judged(spark):
     rng = random.Random(2)
     clean = [(n, prose(rng, rng.randint(3, 200)), "xx" if n % 4 else None) for n in range(200)]
@@ -89,7 +120,7 @@ def test_empty_tables_give_no_rows_and_a_uniform_model(spark):
     assert quality.classify_quality(nothing, nothing, settings).count() == 0
     rows = quality.classify_quality(documents(spark, [(1, "a b"), (2, "$$")]), nothing, settings)
     assert {(round(row.perplexity), row.keep) for row in rows.collect()} == {
-        (vocabulary.FIRST_WORD - 1, True)
+        (len(vocabulary.SHAPES), True)
     }
 
 
