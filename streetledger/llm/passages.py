@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.llm.words import WHITE_SPACE, Batches, Words, chunks, count_up, utf8
+from streetledger.llm.words import WHITE_SPACE, Batches, Words, chunks, count_up, odd_factors, utf8
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 TERM_BITS = 18
@@ -52,6 +52,16 @@ class Passages:
         """The hashes of one text's words."""
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of `length` words of one text, a passage where it begins, and its hash."""
+        counts = np.maximum(np.diff(self.bounds) - length + 1, 0)
+        firsts = np.repeat(self.bounds[:-1], counts) + count_up(counts)
+        hashes = np.zeros(max(0, len(self.hashes) - length + 1), np.uint64)
+        for skip, factor in enumerate(odd_factors(length, 0)):
+            hashes += self.hashes[skip : skip + len(hashes)] * factor
+        passages = np.searchsorted(self.bounds[self.owners] + self.starts, firsts, "right") - 1
+        return passages, hashes[firsts]
+
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passage, term and count for each distinct term of each passage, by passage."""
         terms = np.hstack([self.blocks[self.first_blocks], self.blocks[self.first_blocks + 1]])

@@ -60,6 +60,23 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
     assert len(retrieved) >= 0.95 * len(exhaustive) > 100
 
 
+def test_cut_off_quotes_leak_whatever_their_share_and_cosine(spark):
+    rng = random.Random(15)
+    items = [[f"i{n}w{at}" for at in range(size)] for n, size in enumerate((60, 150))]
+    quotes = [(0, items[0][:45]), (0, items[0][:40])]
+    quotes += [(1, items[1][at : at + 13]) for at in range(138)]
+    texts = [words(rng, rng.randrange(50)) + quote + words(rng, 30) for _, quote in quotes]
+    # Twelve words are too few, also if the next text goes on with the thirteenth.
+    texts += [words(rng, 30) + items[0][:12], items[0][12:24] + words(rng, 30)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    docs = docs.coalesce(1).sortWithinPartitions("doc_id")
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    for settings in LeakSettings(), LeakSettings(min_cosine=9):
+        leaks = decontamination.find_leaks(docs, benchmark, settings).collect()
+        assert len(leaks) == len(quotes)
+        assert {row[:2] for row in leaks} == {(n, item) for n, (item, _) in enumerate(quotes)}
+
+
 def test_answers_decide_paraphrases_and_odd_rows_pass(spark):
     rng = random.Random(14)
     question = " ".join(f"q{n}" for n in range(20))
