@@ -60,6 +60,24 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
     assert len(retrieved) >= 0.95 * len(exhaustive) > 100
 
 
+def test_short_items_are_retrieved_with_the_default_settings(spark):
+    rng = random.Random(17)
+    items = [words(rng, rng.randint(6, 12)) for _ in range(200)]
+    # Made-up paraphrases: every fourth word is replaced.
+    reworded = [[word if at % 4 else "zzz" for at, word in enumerate(item)] for item in items]
+    planted = [words(rng, rng.randint(20, 35)) + item + words(rng, 25) for item in items + reworded]
+    docs = documents(spark, list(enumerate(map(" ".join, planted))))
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+
+    def found(**settings):
+        leaks = decontamination.find_leaks(docs, benchmark, LeakSettings(**settings)).collect()
+        return {row.doc_key for row in leaks if row.item_id == row.doc_key % len(items)}
+
+    retrieved, exhaustive = found(), found(min_cosine=-99)
+    assert len(retrieved) >= 0.99 * len(exhaustive) > 300
+    assert set(range(len(items))) <= retrieved <= exhaustive
+
+
 def test_cut_off_quotes_leak_whatever_their_share_and_cosine(spark):
     rng = random.Random(15)
     items = [[f"i{n}w{at}" for at in range(size)] for n, size in enumerate((60, 150))]
