@@ -1,11 +1,11 @@
 """Finding documents that leak benchmark items, by latent semantic retrieval.
 
 The benchmark is searched in blocks of bounded size. For a block, a randomised SVD of TF-IDF
-passages, its own and a sample of the corpus's, gives a latent space over the block's terms; other
+passages, its own and all those of the corpus, gives a latent space over the block's terms; other
 terms can't bring a passage nearer to an item and only count towards its length. Every passage of
 the corpus is folded into that space where it lies, and those with a high cosine to an item are
 checked word by word. A quote may be too small a share of its item for a high cosine, so quotes are
-looked up by their hashes in the same pass. No text but the sample is shuffled.
+looked up by their hashes in the same pass. The corpus's text is never shuffled.
 """
 
 import re
@@ -37,7 +37,6 @@ from streetledger.plans.relational import union_all
 from streetledger.plans.scratch import materialize, materialize_measured
 
 TILE_ROWS = 128
-FITTING_TASKS = 8
 LEAKS = pa.schema(
     {
         "doc_key": pa.int64(),
@@ -61,8 +60,8 @@ class LeakSettings:
     fewer than `min_item_words` can't be told from chance and aren't searched.
 
     Corpus passages have `passage_words`, and longer items are searched in parts of twice that,
-    about `block_parts` at a time. The space has `rank` dimensions and is fitted on these and about
-    `sample_passages` of the corpus. Passages with `min_cosine` are checked. A part shorter than a
+    about `block_parts` at a time. The space has `rank` dimensions and is fitted on these and
+    every passage of the corpus. Passages with `min_cosine` are checked. A part shorter than a
     passage is diluted by the words around it, so its bound falls with the root of its share.
     """
 
@@ -73,7 +72,6 @@ class LeakSettings:
     passage_words: int = 32
     block_parts: int = 2048
     rank: int = 192
-    sample_passages: int = 20_000
     min_cosine: float = 0.3
     quote_words: int = 13
 
@@ -115,16 +113,27 @@ def _item_parts(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     return items.select("item_id", F.explode(parts).alias("text"), "answer").distinct()
 
 
-def _matrix_rows(shared: Broadcast, block_words: int, scale: float, batches: Batches) -> Batches:
-    """Each passage's TF-IDF vector, of length `scale`, as far as it lies in the indexed terms."""
+def _matrix_rows(shared: Broadcast, passage_words: int, scale: float, batches: Batches) -> Batches:
+    """The TF-IDF vector of each part and passage, as far as it lies in the indexed terms.
+
+    A whole vector has the length 1 if its text `is_part`, and otherwise `scale`.
+    """
     idf, columns = shared.value
+
+    def rows(texts: pa.Array, block_words: int, length: float) -> pa.RecordBatch:
+        passages, terms, weights, lengths = Passages(texts, block_words).tf_idf(idf)
+        places = columns.take(terms)
+        used = np.flatnonzero(places > 0)
+        passages, places, weights = (each.take(used) for each in (passages, places, weights))
+        offsets = np.searchsorted(passages, np.arange(len(lengths) + 1)).astype(np.int32)
+        values = (length * weights / lengths[passages]).astype(np.float32)
+        lists = [pa.ListArray.from_arrays(offsets, each) for each in (places, values)]
+        return pa.record_batch(lists, ["columns", "values"])
+
     for chunk in chunks(batches):
-        passages, terms, weights, lengths = Passages(chunk["text"], block_words).tf_idf(idf)
-        used = columns[terms] > 0
-        offsets = np.searchsorted(passages[used], np.arange(len(lengths) + 1)).astype(np.int32)
-        values = (scale * weights / lengths[passages]).astype(np.float32)
-        lists = [pa.ListArray.from_arrays(offsets, each[used]) for each in (columns[terms], values)]
-        yield pa.record_batch(lists, ["columns", "values"])
+        for is_part, *how in (True, passage_words, 1.0), (False, passage_words // 2, scale):
+            if len(texts := chunk["text"].filter(pc.equal(chunk["is_part"], is_part))):
+                yield rows(texts, *how)
 
 
 def _fold_in(passages: Passages, columns: np.ndarray, vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -132,7 +141,11 @@ def _fold_in(passages: Passages, columns: np.ndarray, vectors: np.ndarray) -> It
     for start in range(0, len(passages.owners), TILE_ROWS):
         firsts = passages.first_blocks[start : start + TILE_ROWS]
         terms = passages.blocks[firsts[0] : firsts[-1] + 2]
-        blocks = vectors.take(columns[terms.T], axis=0).sum(axis=0)
+        # Sorting gathers the terms without a vector, and places that hold only those are skipped.
+        places = np.sort(columns.take(terms)).T
+        blocks = np.zeros((len(terms), vectors.shape[1]), vectors.dtype)
+        for place in places[places.any(axis=1)]:
+            blocks += vectors.take(place, axis=0)
         yield blocks[firsts - firsts[0]] + blocks[firsts - firsts[0] + 1]
 
 
@@ -147,7 +160,7 @@ def _quotable_runs(parts: Passages, quote_words: int) -> dict[int, tuple[np.ndar
 
 
 def _build_index(
-    block: DataFrame, sample: DataFrame, n_sampled: float, idf: np.ndarray, settings: LeakSettings
+    block: DataFrame, corpus: DataFrame, n_passages: int, idf: np.ndarray, settings: LeakSettings
 ) -> _Index:
     items = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
     parts = Passages(items["text"], settings.passage_words)
@@ -155,18 +168,16 @@ def _build_index(
     columns = np.zeros(N_TERMS, np.int32)
     columns[terms] = np.arange(len(terms))
 
-    # The sample weighs as much as the items together, so that neither drowns out the other.
+    # The corpus weighs as much as the items together, so that neither drowns out the other.
     shared = block.sparkSession.sparkContext.broadcast((idf, columns))
-    scale = min(1.0, len(items) / max(1.0, n_sampled)) ** 0.5
-    sides = (block, settings.passage_words, 1.0), (sample, settings.passage_words // 2, scale)
-    matrix = union_all(
-        texts.select("text").mapInArrow(
-            partial(_matrix_rows, shared, *how), "columns array<int>, values array<float>"
-        )
-        for texts, *how in sides
+    scale = min(1.0, len(items) / max(1, n_passages)) ** 0.5
+    texts = union_all(
+        side.select("text", F.lit(side is block).alias("is_part")) for side in (block, corpus)
     )
-    matrix = materialize(matrix.repartition(FITTING_TASKS))
-    term_vectors = randomized_svd(matrix, len(terms), settings.rank)[1] * idf[terms, None]
+    to_rows = partial(_matrix_rows, shared, settings.passage_words, scale)
+    directions = randomized_svd(texts, len(terms), settings.rank, to_rows=to_rows)[1]
+    term_vectors = directions * idf[terms, None]
+    shared.destroy()
 
     # Cosines are taken relative to the one that a part's own words would reach. So it doesn't
     # matter how much of the part the space has kept.
@@ -250,15 +261,12 @@ def _search(shared: Broadcast, settings: LeakSettings, batches: Batches) -> Batc
 def _leaks(rows: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     spark, texts = rows.sparkSession, rows.select("doc_key", "text")
     idf, n_passages = inverse_frequencies(texts, settings.passage_words // 2)
-    every = n_passages // settings.sample_passages + 1
-    # Twins are drawn together, and would take the sample beyond its size if all of them counted.
-    sample = materialize(texts.where(F.pmod(F.xxhash64("doc_key"), every) == 0).distinct())
     parts, counted = materialize_measured(_item_parts(benchmark, settings), n=F.count("*"))
     block_no = F.pmod(F.xxhash64("text"), counted["n"] // settings.block_parts + 1)
     found = [spark.createDataFrame(LEAKS.empty_table())]
     for (number,) in parts.select(block_no).distinct().collect():
         block = parts.where(block_no == number)
-        index = _build_index(block, sample, n_passages / every, idf, settings)
+        index = _build_index(block, texts, n_passages, idf, settings)
         shared = spark.sparkContext.broadcast(tuple(index))
         found.append(materialize(texts.mapInArrow(partial(_search, shared, settings), LEAKS_DDL)))
         shared.destroy()

@@ -2,9 +2,11 @@
 
 The matrix is a table with one row per matrix row, as arrays of `columns` and `values`. It is only
 ever multiplied, by the tasks that hold its rows. The main process sees nothing but matrices with
-one row per column and about as many columns as the rank.
+one row per column and about as many columns as the rank. The last product also gives the singular
+values (the Nyström method), which spares a pass over the rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,21 +18,27 @@ from pyspark.sql import DataFrame
 from streetledger.llm.words import Batches
 
 OVERSAMPLING = 8
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 32
 SLAB_ROWS = 64
+# Eigenvalues below this share of the greatest are rounding errors of single precision.
+NOISE = 1e-6
 
+RowMaker = Callable[[Batches], Batches]
 
-def _multiply(basis: Broadcast, batches: Batches) -> Batches:
+
+def _multiply(basis: Broadcast, to_rows: RowMaker, batches: Batches) -> Batches:
     """A task's share of A'A times the basis, in slabs of rows."""
-    product, has_rows = np.zeros_like(basis.value), False
-    for batch in batches:
+    factor = np.ascontiguousarray(basis.value)
+    product, has_rows = np.zeros_like(factor), False
+    for batch in to_rows(batches):
+        columns, values = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
+        owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["columns"]))
         for start in range(0, len(batch), ROWS_AT_ONCE):
-            rows, has_rows = batch.slice(start, ROWS_AT_ONCE), True
-            owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["columns"]))
-            used, places = np.unique(rows["columns"].flatten(), return_inverse=True)
-            dense = np.zeros((len(rows), len(used)), np.float32)
-            dense[owners, places] = rows["values"].flatten()
-            product[used] += dense.T @ (dense @ basis.value[used])
+            tile, has_rows = slice(*np.searchsorted(owners, [start, start + ROWS_AT_ONCE])), True
+            used, places = np.unique(columns[tile], return_inverse=True)
+            dense = np.zeros((ROWS_AT_ONCE, len(used)), np.float32)
+            dense[owners[tile] - start, places] = values[tile]
+            product[used] += dense.T @ (dense @ factor.take(used, axis=0))
     if has_rows:
         starts = range(0, len(product), SLAB_ROWS)
         slabs = [product[start : start + SLAB_ROWS].tobytes() for start in starts]
@@ -43,21 +51,33 @@ def _add_up(shares: pa.Table) -> pa.Table:
     return pa.table({"start": shares["start"][:1], "slab": [total.tobytes()]})
 
 
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+def _gram_times(matrix: DataFrame, to_rows: RowMaker, basis: np.ndarray) -> np.ndarray:
     shared, schema = matrix.sparkSession.sparkContext.broadcast(basis), "start long, slab binary"
-    shares = matrix.mapInArrow(partial(_multiply, shared), schema)
+    shares = matrix.mapInArrow(partial(_multiply, shared, to_rows), schema)
     slabs = shares.groupBy("start").applyInArrow(_add_up, schema).toArrow().sort_by("start")
     shared.destroy()
     return np.frombuffer(b"".join(slabs["slab"].to_pylist()), np.float32).reshape(basis.shape)
 
 
 def randomized_svd(
-    matrix: DataFrame, n_columns: int, rank: int, power_iterations: int = 1, seed: int = 0
+    matrix: DataFrame,
+    n_columns: int,
+    rank: int,
+    power_iterations: int = 1,
+    seed: int = 0,
+    to_rows: RowMaker = iter,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest singular values of a non-empty matrix, and their right vectors as columns."""
+    """The greatest singular values of a non-empty matrix, and their right vectors as columns.
+
+    `to_rows` makes the matrix rows from another table in each pass, so that they needn't be stored.
+    """
     shape = n_columns, min(rank + OVERSAMPLING, n_columns)
     basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(power_iterations + 1):
-        basis = np.linalg.qr(_gram_times(matrix, basis))[0]
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_times(matrix, basis))
-    return np.sqrt(squares[::-1][:rank].clip(0)), basis @ rotation[:, ::-1][:, :rank]
+        product = _gram_times(matrix, to_rows, basis)
+        projected = basis.T.astype(float) @ product
+        basis, triangle = np.linalg.qr(product)
+    inverse = np.linalg.pinv((projected + projected.T) / 2, NOISE, hermitian=True)
+    squares, rotation = np.linalg.eigh(triangle @ inverse @ triangle.T)
+    leading = rotation[:, ::-1][:, :rank].astype(np.float32)
+    return np.sqrt(squares[::-1][:rank].clip(0)), basis @ leading

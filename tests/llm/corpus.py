@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streetledger.llm import decontamination
+
 SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ré", "то", "ba", "di", "fo", "gu", "pe")
 WORDS = ["".join(parts) for n in (1, 2, 3, 4) for parts in product(SYLLABLES, repeat=n)]
 ZIPF = list(accumulate(1 / rank for rank in range(1, len(WORDS) + 1)))
@@ -49,3 +51,16 @@ def given(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of one of the given tables."""
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return list(zip(*table.to_pydict().values()))
+
+
+def watch_fitted_rows(monkeypatch) -> list[int]:
+    """A list that gets the number of rows on which each latent space is fitted from now on."""
+    n_rows, fit = [], decontamination.randomized_svd
+
+    def watched(matrix, *arguments, **options):
+        rows = options.get("to_rows", lambda batches: batches)
+        n_rows.append(matrix.mapInArrow(rows, "columns array<int>, values array<float>").count())
+        return fit(matrix, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "randomized_svd", watched)
+    return n_rows

@@ -7,7 +7,7 @@ import pytest
 from streetledger.llm import decontamination, queries
 from streetledger.llm.decontamination import LeakSettings, heaviest_common_subsequence
 from streetledger.llm.randomized_svd import randomized_svd
-from tests.llm.corpus import documents, frame, given, prose, words
+from tests.llm.corpus import documents, frame, given, prose, watch_fitted_rows, words
 
 ITEMS = "item_id long, text string, answer string"
 
@@ -53,13 +53,20 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
         leaks = decontamination.find_leaks(docs, benchmark, LeakSettings(**settings))
         return set(map(tuple, leaks.select("doc_key", "item_id").collect()))
 
-    retrieved = pairs(rank=40, block_parts=70, sample_passages=500)
+    retrieved = pairs(rank=40, block_parts=70)
     exhaustive = pairs(min_cosine=-9)
     copies, true_pairs = {(n, n) for n in range(60)}, {(n, n % 60) for n in range(120)}
     assert copies <= retrieved <= exhaustive <= true_pairs
     assert len(retrieved) >= 0.95 * len(exhaustive) > 100
 
 
+def test_the_space_is_fitted_on_every_passage(spark, monkeypatch):
+    rng, n_rows = random.Random(18), watch_fitted_rows(monkeypatch)
+    docs = documents(spark, [(n, prose(rng, 16 * 101)) for n in range(250)])
+    decontamination.find_leaks(docs, frame(spark, [(1, prose(rng, 30))], ITEMS))
+    assert n_rows == [250 * 100 + 1]
+
+
 def test_short_items_are_retrieved_with_the_default_settings(spark):
     rng = random.Random(17)
     items = [words(rng, rng.randint(6, 12)) for _ in range(200)]
