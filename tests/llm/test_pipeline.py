@@ -3,7 +3,7 @@ from collections import Counter
 
 import corpus_pipeline
 from streetledger.plans.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, frame, prose, with_clashes, words
+from tests.llm.corpus import DOCUMENTS, frame, prose, watch_fitted_rows, with_clashes, words
 
 
 def write_corpus(spark, folder, docs, labels, items):
@@ -48,6 +48,16 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.text.endswith(" [EMAIL]") and row.n_chars == len(row.text) for row in masked)
 
 
+def test_decontamination_learns_from_all_documents_that_reach_it(spark, tmp_path, monkeypatch):
+    rng, n_rows = random.Random(19), watch_fitted_rows(monkeypatch)
+    item = prose(rng, 30)
+    texts = [(n, prose(rng, 16 * 101)) for n in range(250)] + [(250, item)]
+    docs = write_corpus(spark, tmp_path, texts, [], [(1, item)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(250))
+    assert n_rows == [250 * 100 + 2]
+
+
 def test_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
