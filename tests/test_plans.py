@@ -11,7 +11,7 @@ from streetledger import files
 from streetledger.operators import labels, objects, search, walks
 from streetledger.operators.deltas import replay_deltas
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.relational import number_rows, skew_join, top_rows
+from streetledger.plans.relational import number_rows, sieve, skew_join, top_rows
 from streetledger.plans.scratch import materialize, pin, scratch_block, scratch_path, shared_folder
 from streetledger.session import session_settings
 from streetledger.sources.dataset import Dataset
@@ -84,6 +84,14 @@ def test_top_rows_are_cut_before_the_shuffle(crowded):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_a_sieve_keeps_every_wanted_row_and_few_others_without_a_shuffle(crowded):
+    wanted = crowded.where("objectid % 10 = 0").selectExpr("int(objectid) AS objectid")
+    passed = sieve(crowded, wanted.union(wanted), "objectid")
+    assert passed.where("objectid % 10 = 0").count() == N_ROWS // 10
+    assert passed.count() < N_ROWS // 9
+    assert "SortMergeJoin" not in final_plan(passed)
+
+
 def test_search_pairs_grow_like_the_data_when_names_repeat(spark, monkeypatch):
     """Both the town and the texts grow, while street names and house numbers keep recurring."""
     n_pairs, candidate_pairs = [], search.candidate_pairs
