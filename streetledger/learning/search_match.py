@@ -18,16 +18,18 @@ from streetledger.learning.scorer import INTERCEPT, Scorer
 from streetledger.model import Registry
 from streetledger.operators.labels import TYPE_CODES
 from streetledger.operators.search import (
+    WILDCARD,
     completions,
     corrections,
     distinct_queries,
     matching_pairs,
+    open_terms,
     pair_keys,
     search_addresses,
 )
 from streetledger.operators.vectors import search_vectors, vocabulary
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.relational import skew_join
+from streetledger.plans.relational import sieve, skew_join, union_all
 from streetledger.plans.scratch import materialize
 from streetledger.sources.parquet import write_table
 
@@ -114,26 +116,28 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _open_term() -> Column:
+    return F.concat("any_reading.prefix", F.lit(WILDCARD))
+
+
 def _probes(queries: DataFrame, words: DataFrame) -> DataFrame:
-    """The queries, with all their readings as one, and with `keys` in one row per fitting token.
+    """The queries, with all their readings as one, in one row per token of the rarest reading.
 
-    The keys pair each token of the rarest reading with itself and with those of the others.
+    The `keys` pair that token with itself and with those of the other readings. Their completions
+    grow with the vocabulary and mostly lead to no candidate, so one open term stands for them all.
     """
     any_reading = F.struct(
         F.flatten("readings.fits").alias("fits"), F.array_max("readings.prefix").alias("prefix")
     )
-    queries = queries.withColumn("any_reading", any_reading)
-    unfinished = queries.withColumn("prefix", F.col("any_reading.prefix"))
-    completed = skew_join(unfinished, completions(unfinished, words), "prefix")
-    listed = queries.withColumn("token", F.explode("any_reading.fits"))
-    probes = listed.union(completed.select(listed.columns)).distinct()
-    token, rarest = F.array("token"), F.col("rarest")
-    others = F.filter("any_reading.fits", lambda other: ~_fits(rarest, other))
-    keys = (
-        F.when(_fits(rarest, F.col("token")), pair_keys(F.concat(token, others), token))
-        .when(~F.array_contains(others, F.col("token")), pair_keys(token, rarest["fits"]))
-    )
-    return probes.withColumn("keys", keys).drop("token")
+    queries = queries.withColumns({"any_reading": any_reading, "prefix": F.col("rarest.prefix")})
+    completed = skew_join(queries, completions(queries, words).hint("merge"), "prefix")
+    listed = queries.withColumn("token", F.explode("rarest.fits"))
+    listed = listed.where(~F.col("token").startswith(F.col("prefix")).eqNullSafe(True))
+    probes, token = listed.union(completed.select(listed.columns)), F.array("token")
+    others = F.filter("any_reading.fits", lambda other: ~_fits(F.col("rarest"), other))
+    unfinished = F.array_compact(F.array(F.when(F.col("prefix").isNull(), _open_term())))
+    keys = pair_keys(F.concat(token, others, unfinished), token)
+    return probes.withColumn("keys", keys).drop("token", "prefix")
 
 
 def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
@@ -151,11 +155,17 @@ def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> Data
     def first(tokens: str, reading: str) -> Column:
         return F.get(F.filter(tokens, lambda token: _fits(F.col(reading), token)), 0)
 
+    def as_probed(token: Column) -> Column:
+        return F.when(F.array_contains("any_reading.fits", token), token).otherwise(_open_term())
+
     # An object may be met through several keys, of which one keeps it.
-    named_by = F.coalesce(first("own", "rarest"), first("own", "any_reading"))
+    mentions = F.transform(F.filter("own", is_mentioned), as_probed)
+    named_by = F.coalesce(first("own", "rarest"), F.get(mentions, 0))
     is_first_meeting = F.col("key") == F.xxhash64(named_by, first("tokens", "rarest"))
+    # A number is never taken as unfinished.
+    beginnings = open_terms(F.filter("own", lambda token: ~token.rlike(r"\A\p{N}")))
     vectors = vectors.withColumn("own", F.slice("tokens", 1, F.col("n_own")))
-    vectors = vectors.withColumn("keys", pair_keys("own", "tokens"))
+    vectors = vectors.withColumn("keys", pair_keys(F.concat("own", beginnings), "tokens"))
     return (
         matching_pairs(vectors, _probes(queries, words), is_first_meeting)
         .withColumn("omitted_weights", F.zip_with("tokens", "weights", weight_if_omitted))
@@ -165,20 +175,30 @@ def candidates(queries: DataFrame, vectors: DataFrame, words: DataFrame) -> Data
 
 
 def train(pairs: DataFrame, picks: DataFrame) -> Scorer:
-    """Learn from candidate `pairs` and the `picked_objectid` of earlier lookups per `query_id`."""
+    """Learn from candidate `pairs` and the `picked_objectid` of earlier lookups per `query_id`.
+
+    A candidate was turned down as often as it was offered, less its picks. So the candidates of a
+    query that have the same features are just counted, and only picked ones are joined singly.
+    """
     picks = picks.selectExpr("query_id", "picked_objectid AS objectid")
-    chosen = picks.groupBy("query_id", "objectid").agg(F.count("*").alias("yes"))
-    asked = picks.groupBy("query_id").agg(F.count("*").alias("asked"))
-    votes = skew_join(pairs, asked, "query_id").join(chosen, ["query_id", "objectid"], "left")
-    features = pairs.columns[2:]
-    outcomes = "stack(2, true, coalesce(yes, 0), false, asked - coalesce(yes, 0)) AS (label, times)"
-    examples = votes.selectExpr(*features, outcomes).where(F.col("times") > 0)
-    return Scorer.fit(examples, features, UNTRAINED, weight=F.col("times"))
+    keys, features = pairs.columns[:2], pairs.columns[2:]
+    chosen = materialize(picks.groupBy(keys).agg(F.count("*").alias("yes")))
+    asked = chosen.groupBy("query_id").agg(F.sum("yes").alias("asked"))
+    offered = skew_join(pairs.groupBy("query_id", *features).count(), asked, "query_id")
+    picked = sieve(pairs, chosen, *keys).join(chosen.hint("merge"), keys)
+    votes = [
+        offered.selectExpr(*features, "false AS label", "count * asked AS times"),
+        picked.selectExpr(*features, "stack(2, true, yes, false, -yes) AS (label, times)"),
+    ]
+    examples = union_all(votes).groupBy(*features, "label").agg(F.sum("times").alias("times"))
+    return Scorer.fit(examples.where("times > 0"), features, UNTRAINED, weight=F.col("times"))
 
 
 def predict(pairs: DataFrame, scorer: Scorer) -> DataFrame:
     """The likeliest `objectid` of each `query_id`, with that likelihood as `confidence`."""
-    scored = pairs.select("query_id", "objectid", scorer.probability().alias("confidence"))
+    # Choosing by two columns takes a sort, so equally likely candidates are reduced to one first.
+    ties = pairs.groupBy("query_id", scorer.probability().alias("confidence"))
+    scored = ties.agg(F.min("objectid").alias("objectid"))
     return scored.groupBy("query_id").agg(
         F.min_by("objectid", F.struct(-F.col("confidence"), "objectid")).alias("objectid"),
         F.max("confidence").alias("confidence"),
@@ -213,7 +233,9 @@ def learned_search_match(
         words = materialize(vocabulary(vectors))
         texts = materialize(read_texts(searches, words, registry.type_words))
         queries = materialize(distinct_queries(texts))
-        texts = skew_join(texts, queries, "readings").select("lookup_id", "query_id")
+        # Readings are far larger in memory than on disk, so a broadcast is ruled out.
+        texts = skew_join(texts, queries.hint("merge"), "readings")
+        texts = materialize(texts.select("lookup_id", "query_id"))
         pairs = materialize(candidates(queries, vectors, words))
         train(pairs, picks.join(texts, "lookup_id")).save(spark, f"{folder}/model")
         best = predict(pairs, Scorer.load(spark, f"{folder}/model"))

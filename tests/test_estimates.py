@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetledger.learning import apartment_buildings, search_match
+from streetledger.operators.search import distinct_queries
+from streetledger.operators.vectors import vocabulary
+from streetledger.plans.scratch import materialize
 from streetledger.queries import AS_OF, audits, search
 from streetledger.queries.sql import statement
 from streetledger.sources.dataset import Dataset
 from tests import small_town
-from tests.support import bag, registry_of, run_sql, table
+from tests.support import bag, ids, registry_of, run_sql, table
 
 CUTOFF = date(2025, 3, 25)
 
@@ -133,3 +136,22 @@ def test_matching_works_before_anyone_has_picked(spark, tmp_path):
     town = registry_of(spark, small_town.tables())
     found = search_match.learned_search_match(town, searches, CUTOFF, str(tmp_path))
     assert bag(found.select("lookup_id", "objectid")) == bag(enumerate(texts.values()))
+
+
+def test_an_unfinished_word_is_not_expanded_into_its_completions(spark, monkeypatch):
+    n_probes, matching_pairs = [], search_match.matching_pairs
+
+    def watched(keyed, probes, is_match):
+        n_probes.append(probes.count())
+        return matching_pairs(keyed, probes, is_match)
+
+    monkeypatch.setattr(search_match, "matching_pairs", watched)
+    places = ["town"] * 3 + ["city"] * 96
+    streets = [(n, 8, 1, [f"street{n}", place], ["A", "C"]) for n, place in enumerate(places)]
+    ddl = "objectid long, levelid long, n_own int, tokens array<string>, weights array<string>"
+    vectors = spark.createDataFrame([*streets, (100, 5, 1, ["town"], ["C"])], ddl)
+    texts = spark.createDataFrame([(1, "town str")], "lookup_id long, query_text string")
+    words, type_words = vocabulary(vectors), table(spark, "type_words", [])
+    queries = materialize(distinct_queries(search_match.read_texts(texts, words, type_words)))
+    assert ids(search_match.candidates(queries, vectors, words)) == [0, 1, 2, 100]
+    assert n_probes == [1]
