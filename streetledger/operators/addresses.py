@@ -112,12 +112,27 @@ def address_parts(registry: Registry) -> DataFrame:
     `parts.own` holds the node's level and three labels, and `parts.chain` the same for each member
     of its chain from the top down.
     """
+    chains = walks.fold_chains(_part_nodes(registry), {"chain": walks.listed})
+    parts = F.struct("own", F.reverse("chain").alias("chain"))
+    return chains.select("objectid", parts.alias("parts"))
+
+
+def shared_address_parts(registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """The `address_parts` as two tables, in which siblings share the chain above them.
+
+    One has every node with its `parentobjid` and `own` part, the other every parent's `chain`.
+    """
+    nodes = _part_nodes(registry)
+    chains = walks.fold_chains(nodes.where("is_parent"), {"chain": walks.listed})
+    chains = chains.select("objectid", F.reverse("chain").alias("chain"))
+    return nodes.select("objectid", "parentobjid", "own"), chains
+
+
+def _part_nodes(registry: Registry) -> DataFrame:
     part = F.struct("levelid", *LABEL_COLUMNS.values())
     nodes = object_labels(detailed_nodes(registry), registry.type_words)
-    nodes = store_nodes(nodes, *LABEL_COLUMNS.values()).withColumn("chain", F.array(part))
-    parts = F.struct(part.alias("own"), F.reverse("chain").alias("chain"))
-    chains = walks.fold_chains(nodes, {"chain": walks.listed})
-    return chains.select("objectid", parts.alias("parts"))
+    stored = store_nodes(nodes, *LABEL_COLUMNS.values())
+    return stored.withColumns({"own": part, "chain": F.array(part)})
 
 
 def render_sql(parts: str, address_format: str, abbr: str) -> str:

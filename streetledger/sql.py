@@ -19,15 +19,16 @@ from streetledger.functions import levels
 from streetledger.functions.text import NO_DOT_PATTERN
 from streetledger.model import STANDARD_LAYOUT, Registry, data_type
 from streetledger.operators import hierarchy
-from streetledger.operators.addresses import PARTS_DDL, address_parts, render_sql
+from streetledger.operators.addresses import PART_DDL, PARTS_DDL, render_sql, shared_address_parts
 from streetledger.operators.vectors import search_vectors, vector_text
 from streetledger.plans.concurrency import run_together
 from streetledger.plans.scratch import scratch_block, scratch_path
 from streetledger.sources.store import Store
 
-# The published tables. Each is sorted by its first column, which the functions look up.
+# The published tables. Each file is sorted by its first column, which the functions look up.
 LOOKUPS = {
-    "adm_address_parts": f"objectid bigint, parts {PARTS_DDL}",
+    "adm_own_parts": f"objectid bigint, parentobjid bigint, own {PART_DDL}",
+    "adm_parent_chains": f"objectid bigint, chain array<{PART_DDL}>",
     "adm_vectors": "objectid bigint, vector string",
     "adm_path_ancestors": "objectid bigint, ancestor string",
     "adm_descendants": "seed bigint, objectid bigint",
@@ -99,8 +100,12 @@ def publish_functions(registry: Registry, folder: str) -> None:
     edition = f"{folder}/{EDITION}{number:08d}"
 
     def write(name: str, rows: DataFrame) -> None:
-        key = rows.columns[0]
-        rows.hint("rebalance", key).sortWithinPartitions(key).write.parquet(f"{edition}/{name}")
+        rows.sortWithinPartitions(rows.columns[0]).write.parquet(f"{edition}/{name}")
+
+    def write_parts() -> None:
+        own, chains = shared_address_parts(registry)
+        write("adm_own_parts", own)
+        write("adm_parent_chains", chains)
 
     def write_relatives() -> None:
         below, above = hierarchy.all_relatives(registry)
@@ -110,9 +115,9 @@ def publish_functions(registry: Registry, folder: str) -> None:
     vector = vector_text().alias("vector")
     jobs = [
         write_relatives,
-        lambda: write("adm_address_parts", address_parts(registry)),
+        write_parts,
         lambda: write("adm_vectors", search_vectors(registry).select("objectid", vector)),
-        lambda: write("adm_path_ancestors", hierarchy.path_ancestors(registry.edges).distinct()),
+        lambda: write("adm_path_ancestors", hierarchy.path_ancestors(registry.edges)),
     ]
     with scratch_block(spark):
         run_together(spark, jobs)
@@ -149,13 +154,23 @@ def _definitions() -> list[str]:
                 address_format IN {tuple(levels.FORMATS)},
                 {render_sql("parts", "address_format", "abbr")},
                 raise_error(concat_ws(' ', 'unknown address format', address_format)))""",
+        # An endless chain is null, unlike that of a parent which is no node.
+        f"""adm_parts(node struct<parentobjid: bigint, own: {PART_DDL}>) RETURNS {PARTS_DDL}
+            RETURN struct(node.own, concat(
+                coalesce(
+                    (SELECT first(struct(chain)) FROM adm_parent_chains
+                        WHERE objectid = node.parentobjid),
+                    struct(array() AS chain)).chain,
+                array(node.own)))""",
         f"""adm_address(
                 wanted BIGINT,
                 address_format INT DEFAULT {levels.FULL_FORMAT},
                 abbr BOOLEAN DEFAULT true
             ) RETURNS STRING
             RETURN adm_render(
-                (SELECT first(parts) FROM adm_address_parts WHERE objectid = wanted),
+                adm_parts((
+                    SELECT first(struct(parentobjid, own)) FROM adm_own_parts
+                    WHERE objectid = wanted)),
                 address_format,
                 abbr)""",
         """adm_address_tsvector(wanted BIGINT) RETURNS STRING

@@ -283,3 +283,10 @@ def test_a_new_session_registers_the_latest_publication_without_a_job(spark, tow
     call = "SELECT adm_address(7), (SELECT count(*) FROM adm_getallchildobjectid(2))"
     assert tuple(earlier.sql(call).first()) == (room_address(1, True), 14)
     assert tuple(new_session().sql(call).first()) == (None, 2)
+
+
+def test_a_publication_holds_the_labels_above_siblings_once(spark, town, tmp_path):
+    publish_functions(town, str(tmp_path))
+    tables = [spark.read.parquet(str(path)) for path in tmp_path.glob("edition-*/adm_*")]
+    rows = [row for published in tables for row in published.collect()]
+    assert {row.objectid for row in rows if "ул. Садовая" in str(row)} == {4, 5, 6}
