@@ -42,18 +42,35 @@ def ancestors(seeds: DataFrame, registry: Registry) -> DataFrame:
 
 
 def all_relatives(registry: Registry) -> tuple[DataFrame, DataFrame]:
-    """The `descendants` and the `ancestors` of every object. One is the other turned round."""
-    edges, active = active_records(registry.edges), _active_starts(registry.objects, registry)
-    starts = edges.selectExpr("objectid AS seed", "objectid").union(active)
-    pairs = upwards = materialize(walks.walk_up(starts.distinct(), edges))
-    # The way up ends below an id that isn't positive, even if that id has a parent of its own.
-    if not edges.where("objectid <= 0").isEmpty():
-        upwards = ancestors(registry.objects, registry)
-    directions = (
-        pairs.selectExpr("objectid AS seed", "seed AS objectid"),
-        upwards.where("objectid > 0 OR objectid = seed"),
+    """The `descendants` and the `ancestors` of every object. One is the other turned round.
+
+    Only parents are walked, and one join hands their ancestors to their children. It repeats a pair
+    only if the child has several parents, so no other pair is shuffled.
+    """
+    active = materialize(active_records(registry.objects).select("objectid").dropna().distinct())
+    edges = active_records(registry.edges).select("objectid", "parentobjid").dropna()
+    links = materialize(
+        edges.groupBy("objectid")
+        .agg(F.collect_set("parentobjid").alias("parents"))
+        .join(active.withColumn("is_active", F.lit(True)).hint("merge"), "objectid", "left")
+        .withColumn("is_forked", F.size("parents") > 1)
+        .select("objectid", "is_active", "is_forked", F.explode("parents").alias("parentobjid"))
     )
-    below, above = (skew_join(rows, active.select("seed"), "seed", "semi") for rows in directions)
+
+    def pairs(children: DataFrame, lineage: DataFrame, *columns: str) -> DataFrame:
+        found = skew_join(children, lineage.hint("merge"), "parentobjid")
+        found = found.where("ancestor != objectid")
+        forked = found.where("is_forked").select(*columns).distinct()
+        itself = active.selectExpr("objectid AS seed", "objectid")
+        return itself.union(found.where("NOT is_forked").select(*columns)).union(forked)
+
+    lineage = upwards = walks.above_parents(links)
+    # The way up ends below an id that isn't positive, even if that id has a parent of its own.
+    if not links.where("objectid <= 0").isEmpty():
+        upwards = walks.above_parents(links.where("parentobjid > 0"))
+    seeds = materialize(skew_join(lineage, active.toDF("ancestor"), "ancestor", "left_semi"))
+    below = pairs(links, seeds, "ancestor", "objectid")
+    above = pairs(links.where("is_active"), upwards.where("ancestor > 0"), "objectid", "ancestor")
     return below, above
 
 

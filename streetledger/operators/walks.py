@@ -176,6 +176,13 @@ def walk_up(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return _hop(parents, above.toDF("objectid", "target")).unionByName(starts).distinct()
 
 
+def above_parents(edges: DataFrame) -> DataFrame:
+    """Each distinct `parentobjid` of the edges with every `ancestor` at or above it."""
+    parents = edges.selectExpr("parentobjid AS seed", "parentobjid AS objectid")
+    links = _having_children(edges).selectExpr("objectid", "parentobjid AS target")
+    return _reach(parents, links).toDF("parentobjid", "ancestor")
+
+
 def _having_children(edges: DataFrame) -> DataFrame:
     parent_ids = edges.selectExpr("parentobjid AS objectid").distinct()
     return skew_join(edges, parent_ids, "objectid", "left_semi")

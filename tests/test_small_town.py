@@ -290,3 +290,23 @@ def test_a_publication_holds_the_labels_above_siblings_once(spark, town, tmp_pat
     tables = [spark.read.parquet(str(path)) for path in tmp_path.glob("edition-*/adm_*")]
     rows = [row for published in tables for row in published.collect()]
     assert {row.objectid for row in rows if "ул. Садовая" in str(row)} == {4, 5, 6}
+
+
+def test_all_relatives_are_found_without_storing_their_pairs(spark, monkeypatch):
+    n_stored, tables = [], small_town.tables()
+
+    def watched(rows):
+        n_stored.append(rows.count())
+        return materialize(rows)
+
+    # Many apartments in one building, and one that is also in another building of the same town.
+    for number, (objectid, parent) in enumerate([*((n, 5) for n in range(100, 200)), (100, 13)]):
+        row = {"objectid": objectid, "isactive": True, "region": small_town.REGION}
+        tables["reestr_objects"].append(row | {"levelid": 11})
+        tables["adm_hierarchy"].append(row | {"id": 100 + number, "parentobjid": parent})
+    registry = registry_of(spark, tables)
+    monkeypatch.setattr(hierarchy, "materialize", watched)
+    below, above = hierarchy.all_relatives(registry)
+    assert bag(below) == bag(hierarchy.descendants(registry.objects, registry))
+    assert bag(above) == bag(hierarchy.ancestors(registry.objects, registry))
+    assert max(n_stored) <= len(tables["adm_hierarchy"])
