@@ -66,7 +66,8 @@ class Impact:
             needed = needed.unionByName(catalog.selectExpr("0 AS seed", "objectid"))
         needed = walks.walk_up(materialize(needed), active_records(edges))
         objectids = materialize(needed.select("objectid"))
-        return cls(registry.only(objectids), updated.only(objectids), objectids)
+        old, new = (side.only(objectids, sieved=True) for side in (registry, updated))
+        return cls(old, new, objectids)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows of the objects that were kept."""

@@ -22,7 +22,7 @@ from streetledger.operators.members import DEFAULT_SKIP, select_members
 from streetledger.operators.records import archive_faults, check_records, conform_records
 from streetledger.operators.releases import new_versions, note_arrivals
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.relational import skew_join, union_all
+from streetledger.plans.relational import sieve, skew_join, union_all
 from streetledger.plans.scratch import materialize, pin
 from streetledger.sources.landing import Landing
 from streetledger.sources.parquet import by_region, write_table
@@ -174,7 +174,7 @@ class PendingUpdate:
             keys = [self.layout[name].key, "region"]
             owners += [
                 new,
-                skew_join(stored, new.select(keys).distinct(), keys, "left_semi"),
+                skew_join(sieve(stored, new, *keys), new.select(keys).distinct(), keys, "semi"),
                 stored.where(F.col("region").isin(self._reloaded_regions)),
             ]
         return union_all(rows.select("objectid") for rows in owners).distinct()

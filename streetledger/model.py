@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetledger.plans.relational import skew_join, union_all
+from streetledger.plans.relational import sieve, skew_join, union_all
 
 DICTIONARY_REGION = 0
 
@@ -204,13 +204,17 @@ class Registry:
                 return self.table(group).where(F.col("source_table") == name).select(*columns)
         return self.table(name).select(*columns)
 
-    def only(self, objectids: DataFrame) -> Registry:
-        """The registry with the rows of the given objects alone, and all dictionaries."""
+    def only(self, objectids: DataFrame, sieved: bool = False) -> Registry:
+        """The registry with the rows of the given objects alone, and all dictionaries.
+
+        If `sieved`, the other rows aren't shuffled even when the ids are too many to broadcast.
+        """
 
         def load(name: str) -> DataFrame:
             rows = self.table(name)
             if "objectid" not in rows.columns:
                 return rows
+            rows = sieve(rows, objectids, "objectid") if sieved else rows
             return skew_join(rows, objectids, "objectid", "left_semi")
 
         return Registry(load)

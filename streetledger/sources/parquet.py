@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streetledger import files
-from streetledger.plans.relational import is_few, skew_join
+from streetledger.plans.relational import is_few, sift, skew_join
 from streetledger.plans.scratch import materialize
 
 # Where Spark keeps the new files of a dynamic overwrite until it swaps them in.
@@ -80,8 +80,10 @@ class RegionalTable:
 
         Its keys must be few enough to broadcast, and regions large enough to bear a further file.
         """
-        size = files.total_bytes(self.spark, self.path)
-        return is_few(n_changed_keys) and size > LARGE_REGION_BYTES * len(self.regions())
+        return is_few(n_changed_keys) and self._has_large_regions()
+
+    def _has_large_regions(self) -> bool:
+        return files.total_bytes(self.spark, self.path) > LARGE_REGION_BYTES * len(self.regions())
 
     def replace(
         self, rows: DataFrame, regions: Collection[int] | None = None, keep_layout: bool = False
@@ -127,6 +129,7 @@ class RegionalTable:
         """Upsert the rows of `changes` by region and `keys`, or drop those with `is_deleted` set.
 
         Only regions with changes are read and rewritten. Merging twice is the same as once.
+        Changes that are too many to broadcast are joined only with the rows they may concern.
         """
         changes = materialize(changes, session=self.spark)
         touched = dict(changes.groupBy("region").count().collect())
@@ -135,11 +138,15 @@ class RegionalTable:
         self.recover()
         n_changes = sum(touched.values())
         changed = changes.select(*keys, "region")
-        changed = F.broadcast(changed) if is_few(n_changes) else changed
         current = self.read().where(F.col("region").isin(*touched))
-        kept = skew_join(current, changed, changed.columns, "left_anti").select(current.columns)
         if "is_deleted" in changes.columns:
             changes = changes.where(~F.col("is_deleted")).drop("is_deleted")
-        keep_layout = self.can_keep_layout(n_changes)
+        if is_few(n_changes):
+            kept = skew_join(current, F.broadcast(changed), changed.columns, "left_anti")
+        else:
+            doubtful, kept = sift(current, changed, *changed.columns)
+            spared = skew_join(doubtful, changed, changed.columns, "left_anti")
+            changes = changes.unionByName(spared)
+        keep_layout = self._has_large_regions()
         merged = kept.unionByName(by_region(changes) if keep_layout else changes)
-        self.replace(merged, touched, keep_layout)
+        self.replace(merged.select(current.columns), touched, keep_layout)

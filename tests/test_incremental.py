@@ -10,7 +10,9 @@ from streetledger.jobs.update import PendingUpdate
 from streetledger.model import DICTIONARIES, LOOKUPS_DDL
 from streetledger.operators import scope, vectors
 from streetledger.operators.sync import due_archives
+from streetledger.plans import relational
 from streetledger.queries import streams
+from streetledger.sources import parquet
 from streetledger.sources.landing import TableLanding
 from streetledger.streaming import lookups
 from streetledger.streaming.replay import catch_up
@@ -104,6 +106,29 @@ def test_merging_index_changes_twice_gives_the_new_index(
         assert bag(published.read()) == bag(new)
 
 
+@pytest.mark.parametrize("sieve_words, large_region_bytes", [(16, 0), (1 << 20, 64 << 20)])
+def test_a_large_merge_joins_only_the_rows_that_it_may_change(
+    spark, tmp_path, monkeypatch, sieve_words, large_region_bytes
+):
+    n_joined = []
+
+    def watched(stored, *arguments):
+        n_joined.append(stored.count())
+        return relational.skew_join(stored, *arguments)
+
+    monkeypatch.setattr(parquet, "skew_join", watched)
+    monkeypatch.setattr(parquet, "LARGE_REGION_BYTES", large_region_bytes)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(relational, "SIEVE_WORDS", sieve_words)
+    rows = spark.range(2050).selectExpr("id AS objectid", "'old' AS value", "id % 2 AS region")
+    published = serving.publish(rows.where("objectid < 2000"), str(tmp_path / "table"))
+    marks = {"value": F.lit("new"), "is_deleted": F.col("objectid") < 1960}
+    published.merge(rows.where("objectid >= 1950").withColumns(marks), ["objectid"])
+    kept = [(n, "old", n % 2) for n in range(1950)]
+    assert bag(published.read()) == bag(kept + [(n, "new", n % 2) for n in range(1960, 2050)])
+    assert 50 <= n_joined[0] < 200
+
+
 def test_a_late_older_delta_is_counted_but_overwrites_nothing(spark, tmp_path):
     def delta(version, day, **record):
         member = {"member": "7/AS_REESTR_OBJECTS_1.XML", "body": xml({"objectid": 1, **record})}
