@@ -15,6 +15,9 @@ and a seen word's weight makes up for it.
 
 An n-gram's key is a 63-bit hash of its tokens. Texts begin and end with `order - 1` boundary
 tokens, so every context is also an n-gram of the text.
+
+The joins of a large model run one slice of its n-grams after the other, so that only one slice's
+shuffle files are on disk at a time.
 """
 
 from collections.abc import Iterator
@@ -40,6 +43,8 @@ WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_HEAD_GRAMS = 1_000_000
 MAX_ORDER = 4
+N_SLICES = 4
+MAX_UNSLICED_GRAMS = 1_000_000
 # A key is the XOR of the tokens, each rotated by this many bits for every token that follows it.
 ROTATION = 21
 KEY_MASK = (1 << 63) - 1
@@ -56,6 +61,15 @@ class NgramModel:
     shape_weights: np.ndarray
     head: Broadcast
     tail: DataFrame
+    n_slices: int = 1
+
+
+def _n_slices(n_grams: int) -> int:
+    return N_SLICES if n_grams > MAX_UNSLICED_GRAMS else 1
+
+
+def _slice(token: str) -> Column:
+    return F.pmod(F.xxhash64(token), N_SLICES)
 
 
 def _token_names(length: int) -> list[str]:
@@ -129,24 +143,29 @@ def _spelling_probabilities(vocabulary: DataFrame) -> np.ndarray:
     return (n_words + 1) / (n_words.sum() + len(SHAPES)) / (n_words.sum() + 1)
 
 
-def _interpolated(counts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """The `probability` of the n-grams of one length, and its `gain` over backing off."""
+def _interpolated(counts: DataFrame, shorter: DataFrame, length: int, wanted: Column) -> DataFrame:
+    """The `probability` of the n-grams of one length, and its `gain` over backing off.
+
+    `wanted` chooses them by the `slice` of their last token, which their suffixes share.
+    """
     names, kept = _token_names(length), (F.col("n") - F.col("discount")).alias("kept")
     contexts = shorter.select(F.col("gram").alias("context"), "total", "backoff")
     grams = counts.select(_key(names[1:]).alias("context"), *names, "frequency", kept)
+    grams = grams.withColumn("slice", _slice("token0")).where(wanted)
     grams = skew_join(grams, contexts, "context").withColumn("gram", _key(names))
     if length == 1:
         spellings = _spelling_probabilities(counts.select(_shape().alias("shape")))
         by_shape = F.from_json(F.lit(str(spellings.tolist())), "array<double>")
         grams = grams.withColumns({"shape": _shape(), "probability": by_shape[_shape()]})
     else:
-        suffixes = shorter.select(F.col("gram").alias("suffix"), "probability")
+        suffixes = shorter.where(wanted).select(F.col("gram").alias("suffix"), "probability")
         grams = skew_join(grams.withColumn("suffix", _key(names[:-1])), suffixes, "suffix")
         grams = grams.withColumn("shape", F.lit(None).cast("int"))
     backed_off = F.col("backoff") * F.col("probability")
     probability = F.col("kept") / F.col("total") + backed_off
     return grams.select(
         "gram",
+        "slice",
         "frequency",
         "shape",
         probability.alias("probability"),
@@ -170,15 +189,33 @@ def _weights(texts: DataFrame, order: int) -> DataFrame:
 
     empty = {"frequency": F.lit(1 << 62), "shape": F.lit(None).cast("int")}
     level = texts.sparkSession.range(0, 1, 1, 1).toDF("gram").withColumns(empty)
-    level, levels = level.withColumns({"probability": F.lit(1.0), "gain": F.lit(0.0)}), []
-    for length in range(1, order + 1):
-        contexts = counts[length].groupBy(_key(names[1:length]).alias("gram"))
+    level = level.withColumns({"slice": F.lit(0), "probability": F.lit(1.0), "gain": F.lit(0.0)})
+
+    def as_contexts(grams: DataFrame, longer: DataFrame, length: int) -> DataFrame:
+        contexts = longer.groupBy(_key(names[1 : length + 1]).alias("gram"))
         sums = F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
-        levels.append(materialize(level.join(contexts.agg(*sums), "gram", "left")))
-        level = _interpolated(counts[length], levels[-1], length)
+        return grams.join(contexts.agg(*sums), "gram", "left")
+
+    def weighed(grams: DataFrame, nats: Column) -> DataFrame:
+        weight = F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
+        return grams.select("gram", weight, "frequency", "shape")
+
+    def slices(shorter: DataFrame, length: int) -> Iterator[DataFrame]:
+        n_slices = _n_slices(counts[length].count())
+        for number in range(n_slices):
+            wanted = F.col("slice") % n_slices == number
+            grams = _interpolated(counts[length], shorter, length, wanted)
+            if length == order:
+                yield weighed(grams, F.col("gain"))
+            else:
+                longer = counts[length + 1].withColumn("slice", _slice("token1"))
+                yield as_contexts(grams, longer.where(wanted), length)
+
+    levels = [materialize(as_contexts(level, counts[1], 0))]
+    for length in range(1, order + 1):
+        levels.append(union_all(map(materialize, slices(levels[-1], length))))
     nats = F.col("gain") + F.coalesce(F.log("backoff"), F.lit(0.0))
-    weight = F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
-    return union_all([*levels, level]).select("gram", weight, "frequency", "shape")
+    return weighed(union_all(levels[:-1]), nats).union(levels[-1])
 
 
 def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -> NgramModel:
@@ -188,7 +225,7 @@ def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -
     """
     if not 2 <= order <= MAX_ORDER or max_head < 1:
         raise ValueError(f"the order is from 2 to {MAX_ORDER}, and the head isn't empty")
-    weights = _weights(materialize(texts.select(whole_text().alias("text"))), order)
+    weights = _weights(texts.select(whole_text().alias("text")), order)
     spellings = _spelling_probabilities(weights.where(F.col("shape").isNotNull()))
     shape_weights = np.rint(np.log(spellings) / WEIGHT_UNIT).astype(np.int64)
     weights = weights.withColumn("octave", F.floor(F.log2("frequency")))
@@ -200,15 +237,21 @@ def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -
     head = weights.where(in_head).select("gram", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in head.columns])
     tail = weights.where(~in_head).select("gram", "weight")
-    return NgramModel(order, shape_weights, shared, tail)
+    return NgramModel(order, shape_weights, shared, tail, _n_slices(n_head))
 
 
 def _count_for_join(
-    shape_weights: np.ndarray, order: int, head: Broadcast, batches: Batches
+    shape_weights: np.ndarray,
+    order: int,
+    head: Broadcast,
+    n_slices: int,
+    number: int,
+    batches: Batches,
 ) -> Batches:
     """Each text's counts of the n-grams beyond the head, and one row that settles the others.
 
     That row counts all tokens. Its negative `gram` joins nothing and differs from text to text.
+    Only the n-grams of slice `number` are taken. The first slice settles what every token pays.
     """
     head_grams, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
     for chunk in chunks(batches):
@@ -218,10 +261,13 @@ def _count_for_join(
         settled = n_tokens * head_weights[head_grams.get_loc(0)]
         ngrams = _ngrams(tokens(words), words.owners(), len(chunk), order)
         settled += np.add.reduceat(shape_weights[ngrams[0] & SHAPE_MASK], firsts)
+        settled *= number == 0
         for grams in _suffix_keys(ngrams):
-            places = head_grams.get_indexer(grams)
+            taken, places = grams % n_slices == number, np.full(len(grams), -1)
+            places[taken] = head_grams.get_indexer(grams[taken])
             settled += np.add.reduceat(head_weights[places], firsts)
-            beyond = pa.table({"doc_key": token_keys[places < 0], "gram": grams[places < 0]})
+            taken &= places < 0
+            beyond = pa.table({"doc_key": token_keys[taken], "gram": grams[taken]})
             groups = beyond.group_by(beyond.column_names, use_threads=False)
             for counts in groups.aggregate([([], "count_all")]).to_batches():
                 counts = counts.rename_columns({"count_all": "n"})
@@ -237,17 +283,27 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     The n-grams that would be hot keys are weighed where the text lies. All others are counted per
     document and joined with the model, which is sharded by n-gram.
     """
-    count = partial(_count_for_join, model.shape_weights, model.order, model.head)
+    count = partial(_count_for_join, model.shape_weights, model.order, model.head, model.n_slices)
     texts = keyed_texts(docs).drop("doc_id")
-    counts = texts.mapInArrow(count, "doc_key long, gram long, n long, settled long")
     n_tokens = F.when(F.col("settled").isNotNull(), F.col("n"))
-    return (
-        counts.join(model.tail, "gram", "left")
-        .withColumn("units", F.coalesce("settled", F.col("n") * F.col("weight")))
-        .where(F.col("units").isNotNull())
-        .groupBy("doc_key")
-        .agg(
-            F.max(n_tokens).alias("n_tokens"),
-            F.exp(-WEIGHT_UNIT * (F.sum("units") / F.sum(n_tokens))).alias("perplexity"),
+
+    def sums(number: int) -> DataFrame:
+        schema = "doc_key long, gram long, n long, settled long"
+        return (
+            texts.mapInArrow(partial(count, number), schema)
+            .join(model.tail.where(F.col("gram") % model.n_slices == number), "gram", "left")
+            .withColumn("units", F.coalesce("settled", F.col("n") * F.col("weight")))
+            .where(F.col("units").isNotNull())
+            .groupBy("doc_key")
+            .agg(
+                F.max(n_tokens).alias("n_tokens"),
+                F.sum(n_tokens).alias("n_scored"),
+                F.sum("units").alias("units"),
+            )
         )
+
+    slices = union_all(materialize(sums(number)) for number in range(model.n_slices))
+    return slices.groupBy("doc_key").agg(
+        F.max("n_tokens").alias("n_tokens"),
+        F.exp(-WEIGHT_UNIT * (F.sum("units") / F.max("n_scored"))).alias("perplexity"),
     )

@@ -129,3 +129,23 @@ def test_verdicts_agree_with_labels_that_the_scoring_model_has_not_seen(spark, d
     labels = given(data_dir, "labels", "doc_id", "quality")
     assert np.mean([kept[doc] for doc, good in labels if good == 1]) >= 0.98
     assert np.mean([kept[doc] for doc, good in labels if good == 0]) <= 0.1
+
+
+def test_a_large_model_is_joined_in_slices_with_the_same_scores(spark, monkeypatch):
+    rng, n_joined, join = random.Random(20), [], kneser_ney.skew_join
+    trusted = documents(spark, [(n, prose(rng, 200)) for n in range(30)])
+    docs = documents(spark, [(n, prose(rng, 80)) for n in range(10)] * 2 + [(10, None)])
+
+    def watched(grams, *arguments):
+        n_joined.append(grams.count())
+        return join(grams, *arguments)
+
+    def scores():
+        model = kneser_ney.train(trusted, max_head=50)
+        return sorted(kneser_ney.perplexities(docs, model).collect())
+
+    whole = scores()
+    monkeypatch.setattr(kneser_ney, "MAX_UNSLICED_GRAMS", 3000)
+    monkeypatch.setattr(kneser_ney, "skew_join", watched)
+    assert scores() == whole
+    assert max(n_joined) <= 3000
