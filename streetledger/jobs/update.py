@@ -22,7 +22,7 @@ from streetledger.operators.members import DEFAULT_SKIP, select_members
 from streetledger.operators.records import archive_faults, check_records, conform_records
 from streetledger.operators.releases import new_versions, note_arrivals
 from streetledger.plans.concurrency import run_together
-from streetledger.plans.relational import sieve, skew_join, union_all
+from streetledger.plans.relational import is_few, sieve, sift, skew_join, union_all
 from streetledger.plans.scratch import materialize, pin
 from streetledger.sources.landing import Landing
 from streetledger.sources.parquet import by_region, write_table
@@ -160,7 +160,12 @@ class PendingUpdate:
         base = self._after_full_loads(name, current)
         if not self._n_delta_records(name):
             return base.withColumn("from_version", F.lit(None).cast("bigint"))
-        return replay_deltas(base, deltas, self.layout[name].key, self._n_delta_records(name))
+        key, n_records = self.layout[name].key, self._n_delta_records(name)
+        if is_few(n_records):
+            return replay_deltas(base, deltas, key, n_records)
+        # Keys that are too many to broadcast are joined only with the rows they may concern.
+        doubtful, kept = sift(base, self._records(name, "delta"), key, "region")
+        return union_all([kept, replay_deltas(doubtful, deltas, key, n_records)])
 
     def new_rows(self, name: str) -> DataFrame:
         """All records that the applied archives bring for a table, superseded ones too."""

@@ -219,6 +219,18 @@ class Registry:
 
         return Registry(load)
 
+    def sieved(self, objectids: DataFrame) -> Registry:
+        """Like `only`, but without any shuffle, and so with the rows of a few other objects too.
+
+        That is enough where the rows are joined to those objects anyway.
+        """
+
+        def load(name: str) -> DataFrame:
+            rows = self.table(name)
+            return sieve(rows, objectids, "objectid") if "objectid" in rows.columns else rows
+
+        return Registry(load)
+
     def as_of(self, day: date) -> Registry:
         """The registry on a past day: a record is active if its period covers that day.
 

@@ -83,9 +83,9 @@ def addresses_of(objects: DataFrame, registry: Registry) -> DataFrame:
 def chain_addresses(nodes: DataFrame, registry: Registry, *columns: str) -> DataFrame:
     """Some `columns` and the full `address` of stored nodes that include their whole chains.
 
-    The details of all other objects are dropped before they are aggregated or labelled.
+    The details of other objects are sieved out before they are shuffled, and none is labelled.
     """
-    details = object_details(nodes, registry.only(nodes.select("objectid")))
+    details = object_details(nodes, registry.sieved(nodes))
     labelled = object_labels(details, registry.type_words, [True])
     stored = store_nodes(labelled, *columns, F.col("short_label").alias("address"))
     return walks.fold_chains(stored, {"address": ADDRESS_FOLD})

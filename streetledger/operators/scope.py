@@ -17,6 +17,7 @@ from streetledger.operators import walks
 from streetledger.operators.addresses import chain_addresses
 from streetledger.operators.objects import (
     active_nodes,
+    active_records,
     current_edges,
     current_records,
     registered_objects,
@@ -124,11 +125,13 @@ def scope_with_chains(marked: DataFrame) -> DataFrame:
 def scoped_objects(catalog: DataFrame, registry: Registry) -> DataFrame:
     """The main serving table. An address also shows the ancestors that are out of scope.
 
-    The scope is found on the bare links, and only it and its chains get details and labels.
+    The scope is found on the bare links, and only it and its chains get guids, details and labels.
     """
-    columns = "objectguid", "object_table", "region"
-    needed = materialize(scope_with_chains(mark_catalog(active_nodes(registry), catalog, *columns)))
-    return chain_addresses(needed, registry, *columns, "in_scope").where("in_scope").selectExpr(
+    needed = materialize(scope_with_chains(mark_catalog(active_nodes(registry), catalog, "region")))
+    entries = registered_objects(active_records(registry.sieved(needed).objects))
+    needed = needed.join(entries.select("objectid", "objectguid"), "objectid", "left")
+    served = chain_addresses(needed, registry, "objectguid", "region", "in_scope").where("in_scope")
+    return served.withColumn("object_table", levels.classify_level(F.col("levelid"))).selectExpr(
         "objectid",
         "objectguid",
         "levelid",
@@ -141,7 +144,7 @@ def scoped_objects(catalog: DataFrame, registry: Registry) -> DataFrame:
 
 def _with_record(scope: DataFrame, registry: Registry, source: str, *columns: str) -> DataFrame:
     of_kind = scope.where(F.col("object_table") == levels.SERVING_TABLES[source])
-    records = registry.only(of_kind.select("objectid")).source_table(source)
+    records = registry.sieved(of_kind).source_table(source)
     return of_kind.join(current_records(records, *columns), "objectid")
 
 
@@ -161,7 +164,7 @@ def scoped_houses(scope: DataFrame, registry: Registry, as_of: date) -> DataFram
     buildings = _with_record(scope, registry, "houses", *numbers, "housetype")
     types = registry.source_table("house_types").groupBy(F.col("id").alias("housetype"))
     types = types.agg(F.lower(F.max("name")).alias("type_name"))
-    params = registry.only(scope.where(F.col("levelid") == levels.HOUSE).select("objectid")).params
+    params = registry.sieved(scope.where(F.col("levelid") == levels.HOUSE)).params
     typed = skew_join(pivot_params(buildings, params, as_of), types, "housetype", "left")
     return typed.select(
         *scope.columns, *numbers, *HOUSE_PARAMS, F.col("type_name").alias("housetype")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetledger.functions.text import abbreviate
 from streetledger.jobs.serving import publish, refresh_serving
-from streetledger.operators import addresses, hierarchy, search, vectors
+from streetledger.operators import addresses, hierarchy, scope, search, vectors
 from streetledger.operators.audits import check_constraints
 from streetledger.operators.buildings import apartment_buildings
 from streetledger.operators.scope import scoped_objects
@@ -204,6 +204,22 @@ def test_only_the_scope_and_its_chains_get_labels(spark, town, monkeypatch):
     assert labelled == [[*range(1, 8)], [1, 2, 3, 12, 13]]
 
 
+def test_serving_walks_without_guids_and_joins_records_only_once(town, monkeypatch):
+    walked, scope_with_chains = [], scope.scope_with_chains
+
+    def watched(marked):
+        walked.extend(dict(marked.dtypes).values())
+        return scope_with_chains(marked)
+
+    monkeypatch.setattr(scope, "scope_with_chains", watched)
+    served = materialize(scoped_objects(town.table("scope_catalog"), town))
+    assert by_id(served, "objectguid").items() <= by_id(town.objects, "objectguid").items()
+    assert walked and "string" not in walked
+    houses = scope.scoped_houses(served, town, AS_OF)
+    assert ids(houses) == [5, 13]
+    assert "LeftSemi" not in houses._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_folder_with_foreign_files_is_never_overwritten(spark, town, tmp_path):
     town.houses.write.parquet(str(tmp_path / "theirs"), partitionBy="region")
     before = sorted(tmp_path.rglob("*"))

@@ -130,6 +130,21 @@ def test_deltas_replace_keys_and_whole_dictionaries(
     assert bag(skipped.select("table_name")) == bag([("novelties",)])
 
 
+def test_a_large_delta_is_joined_only_with_the_rows_that_it_replaces(site, monkeypatch):
+    joined = []
+
+    def watched(base, *arguments):
+        joined.append(bag(base.select("region", "id")))
+        return replay_deltas(base, *arguments)
+
+    monkeypatch.setattr("streetledger.plans.relational.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("streetledger.jobs.update.replay_deltas", watched)
+    site.land("110_delta.zip", "120_delta.zip")
+    site.update()
+    assert site.houses() == bag(FINAL_HOUSES)
+    assert joined == [bag([(61, 2)])]
+
+
 def test_a_fault_holds_back_its_own_region_entirely(site):
     site.land("110_delta.zip", extra={"61/AS_STEADS_PARAMS_110.XML": xml({"id": "x"})})
     site.land("120_delta.zip")
