@@ -13,107 +13,81 @@ share of its shape's probability: shapes are as likely as they are common in the
 each is spread over one more spelling than the vocabulary has words. Every token pays that price,
 and a seen word's weight makes up for it.
 
-An n-gram's key is a 63-bit hash of its tokens. Texts begin and end with `order - 1` boundary
-tokens, so every context is also an n-gram of the text.
-
-The joins of a large model run one slice of its n-grams after the other, so that only one slice's
-shuffle files are on disk at a time.
+N-grams are shuffled in packed rows, and a join is made shard by shard. The joins of a large model
+run one slice of its n-grams after the other, so that only one slice's shuffle files are on disk at
+a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetledger.llm import ngram_counts
 from streetledger.llm.documents import keyed_texts, whole_text
-from streetledger.llm.staging import staged
-from streetledger.llm.vocabulary import BOUNDARY_TOKEN, SHAPE_MASK, SHAPES, STUTTER_TOKEN, tokens
-from streetledger.llm.words import Batches, Words, chunks, utf8
+from streetledger.llm.ngram_counts import KEY_MASK, gram_keys, in_slice, ngrams, read_counts
+from streetledger.llm.shards import (
+    Records,
+    by_shard,
+    in_full_tasks,
+    pack,
+    packed_schema,
+    shards_for,
+    stacked,
+    sum_by,
+    unpack,
+)
+from streetledger.llm.staging import staged_parts
+from streetledger.llm.vocabulary import SHAPE_MASK, SHAPES, tokens
+from streetledger.llm.words import Batches, Words, chunks, scramble, utf8
 from streetledger.plans.relational import skew_join, union_all
 from streetledger.plans.scratch import materialize, materialize_measured
+from streetledger.session import session_settings
 
 # Weights are whole multiples of this many nats, so that their sums don't depend on row order.
 WEIGHT_UNIT = 1e-6
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_HEAD_GRAMS = 1_000_000
 MAX_ORDER = 4
-N_SLICES = 4
+N_SLICES = 5
 MAX_UNSLICED_GRAMS = 1_000_000
-# A key is the XOR of the tokens, each rotated by this many bits for every token that follows it.
-ROTATION = 21
-KEY_MASK = (1 << 63) - 1
+# This only sizes the shards of text that isn't counted yet. No word takes under a third of it.
+BYTES_PER_WORD = 6
+# This version of Parquet stores sorted keys as their differences.
+WEIGHT_FILES = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# The fields of an estimated n-gram. Its `octave` is the binary logarithm of its frequency.
+ESTIMATE = {"gram": np.int64, "probability": np.float64, "nats": np.float64, "octave": np.int8}
+# The fields of the record that settles a text's n-grams of the head, and their names as columns.
+SETTLED = {"text_key": "doc_key", "n_tokens": "n_tokens", "settled": "units"}
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """A trained model: its most frequent n-grams in the broadcast `head`, the rest in `tail`.
 
-    `shape_weights` has the log probability of one spelling of each shape.
+    `shape_weights` has the log probability of one spelling of each shape. `tail` has `gram`,
+    `weight` and the `slice` of the n-gram's last token.
     """
 
     order: int
     shape_weights: np.ndarray
     head: Broadcast
     tail: DataFrame
-    n_slices: int = 1
+    n_grams: int
+    n_slices: int
 
 
 def _n_slices(n_grams: int) -> int:
     return N_SLICES if n_grams > MAX_UNSLICED_GRAMS else 1
 
 
-def _slice(token: str) -> Column:
-    return F.pmod(F.xxhash64(token), N_SLICES)
-
-
-def _token_names(length: int) -> list[str]:
-    """The columns that hold an n-gram's tokens, the last token first."""
-    return [f"token{back}" for back in range(length)]
-
-
-def _ngrams(ids: np.ndarray, owners: np.ndarray, n_texts: int, order: int) -> list[np.ndarray]:
-    """The tokens, last first, of the n-gram that ends at each token and each closing boundary."""
-    padding = order - 1
-    stream = np.full(len(ids) + padding * (n_texts + 1), BOUNDARY_TOKEN, np.int64)
-    stream[np.arange(len(ids)) + padding * (owners + 1)] = ids
-    return [stream[padding - back : len(stream) - back] for back in range(order)]
-
-
-def _suffix_keys(ngrams: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each length from 1, the keys of the n-grams' suffixes, as `_key` gives them."""
-    keys = 0
-    for back, ids in enumerate(ngrams):
-        bits, turn = ids.view(np.uint64), ROTATION * back
-        keys = keys ^ (bits << turn | bits >> -turn % 64).view(np.int64)
-        yield keys & KEY_MASK
-
-
-def _key(names: list[str]) -> Column:
-    """The key of the n-gram in these columns. That of the empty one is 0."""
-    rotated = [
-        F.shiftleft(name, turn).bitwiseOR(F.shiftrightunsigned(name, -turn % 64))
-        for name, turn in zip(names, range(0, ROTATION * len(names), ROTATION))
-    ]
-    return reduce(lambda a, b: a.bitwiseXOR(b), rotated, F.lit(0)).bitwiseAND(KEY_MASK)
-
-
-def _count_longest(order: int, batches: Batches) -> Batches:
-    """Count n-grams without stutters, which thus stay as unlikely as anything can be."""
-    for chunk in chunks(batches):
-        words, names = Words(utf8(chunk["text"])), _token_names(order)
-        ids = tokens(words)
-        fluent = ids != STUTTER_TOKEN
-        longest = pa.table(_ngrams(ids[fluent], words.owners()[fluent], len(chunk), order), names)
-        counts = longest.group_by(names, use_threads=False).aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "n"}).to_batches()
-
-
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     """What to take off counts of 1, 2 and more, given how many n-grams have counts of 1 to 4."""
     if not (n1 and n2 and n3 and n4):
@@ -143,79 +117,149 @@ def _spelling_probabilities(vocabulary: DataFrame) -> np.ndarray:
     return (n_words + 1) / (n_words.sum() + len(SHAPES)) / (n_words.sum() + 1)
 
 
-def _interpolated(counts: DataFrame, shorter: DataFrame, length: int, wanted: Column) -> DataFrame:
-    """The `probability` of the n-grams of one length, and its `gain` over backing off.
+def _longest_counts(texts: DataFrame, order: int) -> Iterator[DataFrame]:
+    """The counts of the longest n-grams, slice by slice."""
+    about = F.sum(F.floor(F.octet_length("text") / BYTES_PER_WORD) + order)
+    texts, size = materialize_measured(texts, n_grams=F.coalesce(about, F.lit(0)))
+    texts, n_slices = in_full_tasks(texts, size["n_grams"]), _n_slices(size["n_grams"])
+    n_shards = shards_for(size["n_grams"] // n_slices)
+    for number in range(n_slices):
+        yield ngram_counts.count_longest(texts, order, number, n_slices, n_shards)
 
-    `wanted` chooses them by the `slice` of their last token, which their suffixes share.
-    """
-    names, kept = _token_names(length), (F.col("n") - F.col("discount")).alias("kept")
-    contexts = shorter.select(F.col("gram").alias("context"), "total", "backoff")
-    grams = counts.select(_key(names[1:]).alias("context"), *names, "frequency", kept)
-    grams = grams.withColumn("slice", _slice("token0")).where(wanted)
-    grams = skew_join(grams, contexts, "context").withColumn("gram", _key(names))
-    if length == 1:
-        spellings = _spelling_probabilities(counts.select(_shape().alias("shape")))
-        by_shape = F.from_json(F.lit(str(spellings.tolist())), "array<double>")
-        grams = grams.withColumns({"shape": _shape(), "probability": by_shape[_shape()]})
-    else:
-        suffixes = shorter.where(wanted).select(F.col("gram").alias("suffix"), "probability")
-        grams = skew_join(grams.withColumn("suffix", _key(names[:-1])), suffixes, "suffix")
-        grams = grams.withColumn("shape", F.lit(None).cast("int"))
-    backed_off = F.col("backoff") * F.col("probability")
-    probability = F.col("kept") / F.col("total") + backed_off
-    return grams.select(
-        "gram",
-        "slice",
-        "frequency",
-        "shape",
+
+def _octaves(frequencies: np.ndarray) -> np.ndarray:
+    return (np.frexp(frequencies)[1] - 1).astype(np.int8)
+
+
+def _pack_words(number: int, n_slices: int, n_shards: int, batches: Batches) -> Batches:
+    for batch in batches:
+        words = batch.take(in_slice(batch["token0"].to_numpy(), number, n_slices))
+        ids, probability, gain, frequency = (column.to_numpy() for column in words.columns)
+        estimates = dict(zip(ESTIMATE, (gram_keys([ids]), probability, gain, _octaves(frequency))))
+        yield pack(estimates, estimates["gram"], n_shards)
+
+
+def _estimate_words(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each word's `probability` and its `gain` over backing off; the empty n-gram's weight."""
+    spellings = _spelling_probabilities(counts.select(_shape().alias("shape")))
+    by_shape = F.from_json(F.lit(str(spellings.tolist())), "array<double>")
+    counts = counts.withColumn("context", F.lit(0).cast("long"))
+    sums = F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
+    context = materialize(counts.groupBy("context").agg(*sums))
+    backed_off = F.col("backoff") * by_shape[_shape()]
+    probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
+    words = skew_join(counts, context, "context").select(
+        "token0",
         probability.alias("probability"),
         F.log(probability / backed_off).alias("gain"),
+        "frequency",
+    )
+    return materialize(words), context.select(
+        F.col("context").alias("gram"),
+        F.rint(F.log("backoff") / WEIGHT_UNIT).cast("int").alias("weight"),
     )
 
 
-@staged
-def _weights(texts: DataFrame, order: int) -> DataFrame:
-    """`gram`, `weight` and `frequency` of all seen n-grams and the empty one; `shape` of words."""
-    names = _token_names(order)
-    schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    longest = texts.mapInArrow(partial(_count_longest, order), schema)
-    longest = _discounted(longest.groupBy(names).agg(F.sum("n").alias("n")))
-    counts = {order: longest.withColumn("frequency", F.col("n"))}
-    for length in range(order - 1, 0, -1):
-        # A shorter n-gram counts once for each different token that precedes it.
-        preceded = counts[length + 1].groupBy(names[:length])
-        sums = F.count("*").alias("n"), F.sum("frequency").alias("frequency")
-        counts[length] = _discounted(preceded.agg(*sums))
-
-    empty = {"frequency": F.lit(1 << 62), "shape": F.lit(None).cast("int")}
-    level = texts.sparkSession.range(0, 1, 1, 1).toDF("gram").withColumns(empty)
-    level = level.withColumns({"slice": F.lit(0), "probability": F.lit(1.0), "gain": F.lit(0.0)})
-
-    def as_contexts(grams: DataFrame, longer: DataFrame, length: int) -> DataFrame:
-        contexts = longer.groupBy(_key(names[1 : length + 1]).alias("gram"))
-        sums = F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
-        return grams.join(contexts.agg(*sums), "gram", "left")
-
-    def weighed(grams: DataFrame, nats: Column) -> DataFrame:
-        weight = F.rint(nats / WEIGHT_UNIT).cast("int").alias("weight")
-        return grams.select("gram", weight, "frequency", "shape")
-
-    def slices(shorter: DataFrame, length: int) -> Iterator[DataFrame]:
-        n_slices = _n_slices(counts[length].count())
-        for number in range(n_slices):
-            wanted = F.col("slice") % n_slices == number
-            grams = _interpolated(counts[length], shorter, length, wanted)
-            if length == order:
-                yield weighed(grams, F.col("gain"))
-            else:
-                longer = counts[length + 1].withColumn("slice", _slice("token1"))
-                yield as_contexts(grams, longer.where(wanted), length)
-
-    levels = [materialize(as_contexts(level, counts[1], 0))]
-    for length in range(1, order + 1):
-        levels.append(union_all(map(materialize, slices(levels[-1], length))))
-    nats = F.col("gain") + F.coalesce(F.log("backoff"), F.lit(0.0))
-    return weighed(union_all(levels[:-1]), nats).union(levels[-1])
+def _shares(
+    taken_off: tuple[float, ...], number: int, n_slices: int, n_shards: int, batches: Batches
+) -> Batches:
+    """What counts add to the estimates of one slice, sent to the shorter n-grams that it concerns.
+
+    An n-gram goes to its suffix, with its `own` share of its context and that context's `backoff`.
+    A context goes to itself with its `cost`. Slices go by the last token, which suffixes share.
+    """
+    for grams, n, frequency in read_counts(batches):
+        contexts = gram_keys(grams[1:])
+        is_first = np.diff(contexts, prepend=-1) != 0
+        firsts, discount = np.flatnonzero(is_first), np.take(taken_off, n - 1, mode="clip")
+        totals = np.add.reduceat(n, firsts)
+        backoffs = np.add.reduceat(discount, firsts) / totals
+
+        taken = in_slice(grams[0], number, n_slices)
+        chosen, owners = grams.take(taken, axis=1), np.cumsum(is_first)[taken] - 1
+        longer = {
+            "longer": gram_keys(chosen),
+            "suffix": gram_keys(chosen[:-1]),
+            "own": (n[taken] - discount[taken]) / totals[owners],
+            "backoff": backoffs[owners],
+            "longer_octave": _octaves(frequency[taken]),
+        }
+        taken = in_slice(grams[1][firsts], number, n_slices)
+        costs = {"context": contexts[firsts[taken]], "cost": np.log(backoffs[taken])}
+        both = pack(longer, longer["suffix"], n_shards), pack(costs, costs["context"], n_shards)
+        yield from stacked(*both)
+
+
+def _interpolated(shard: pa.Table) -> Records:
+    """Join a shard's estimates with its `_shares`: they get their costs, and longer ones follow."""
+    grams, probability, nats, octave = (unpack(shard[f], dtype) for f, dtype in ESTIMATE.items())
+    suffixes, contexts = unpack(shard["suffix"]), unpack(shard["context"])
+    places = pc.index_in(np.append(suffixes, contexts), pa.array(grams)).to_numpy()
+    own, backoff, cost = (unpack(shard[field], np.float64) for field in ("own", "backoff", "cost"))
+    nats = nats + np.bincount(places[len(suffixes) :], cost, len(grams))
+    backed_off = backoff * probability[places[: len(suffixes)]]
+    return {
+        "gram": np.append(grams, unpack(shard["longer"])),
+        "probability": np.append(probability, own + backed_off),
+        "nats": np.append(nats, np.log((own + backed_off) / backed_off)),
+        "octave": np.append(octave, unpack(shard["longer_octave"], np.int8)),
+    }
+
+
+def _slice_weights(words: DataFrame, shares: list[DataFrame], n_shards: int) -> DataFrame:
+    """`gram`, `weight` and `octave`, from a slice's words and the `_shares` of each length."""
+
+    def estimated(shard: pa.Table) -> pa.Table:
+        estimates = _interpolated(shard)
+        return pa.table(pack(estimates, estimates["gram"], n_shards))
+
+    def weighed(shard: pa.Table) -> pa.Table:
+        grams, _, nats, octaves = _interpolated(shard).values()
+        weights = np.rint(nats / WEIGHT_UNIT).astype(np.int32)
+        rows = pa.table({"gram": grams, "weight": weights, "octave": octaves})
+        return rows.take(np.argsort(grams))
+
+    known = words
+    for longer in shares[:-1]:
+        known = union_all([known, longer]).groupBy("shard").applyInArrow(estimated, words.schema)
+    shards = union_all([known, shares[-1]]).groupBy("shard")
+    return shards.applyInArrow(weighed, "gram long, weight int, octave byte")
+
+
+def _model_tables(texts: DataFrame, order: int) -> Iterator[DataFrame]:
+    """Each word's `shape`; then the weights of the empty n-gram, and of the others by slice."""
+    spark, counts, taken_off, n_grams = texts.sparkSession, {}, {}, {}
+    slices = staged_parts(spark, _longest_counts(texts, order))
+    for length in range(order, 1, -1):
+        tallies = union_all(slices).groupBy().sum(*ngram_counts.TALLIES)
+        n_grams[length], *seen = tallies.fillna(0).first()
+        counts[length] = in_full_tasks(union_all(slices), n_grams[length])
+        taken_off[length] = discounts(*seen)
+        if length > 2:
+            n_shards = shards_for(n_grams[length] // len(slices))
+            shorter = (ngram_counts.count_suffixes(part, length - 1, n_shards) for part in slices)
+            slices = list(map(materialize, shorter))
+
+    words = ngram_counts.count_words(counts[2], shards_for(n_grams[2]))
+    words, empty = _estimate_words(_discounted(words))
+    yield words.select(_shape().alias("shape"))
+    # The empty n-gram is in every model, and first in its head.
+    empty = spark.range(0, 1, 1, 1).toDF("gram").join(empty, "gram", "left").fillna(0)
+    yield empty.withColumn("octave", F.lit(63).cast("byte"))
+
+    # The counts lie on disk beside the weights, which leaves room for slices of half the size.
+    n_slices = _n_slices(sum(n_grams.values()))
+    n_slices *= 2 if n_slices > 1 else 1
+    n_shards = shards_for(sum(n_grams.values()) // n_slices)
+    schema = packed_schema("longer", "suffix", "own", "backoff", "longer_octave", "context", "cost")
+    for number in range(n_slices):
+        layout = number, n_slices, n_shards
+        known = words.mapInArrow(partial(_pack_words, *layout), packed_schema(*ESTIMATE))
+        shares = [
+            counts[length].mapInArrow(partial(_shares, taken_off[length], *layout), schema)
+            for length in sorted(counts)
+        ]
+        yield _slice_weights(known, shares, n_shards)
 
 
 def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -> NgramModel:
@@ -225,10 +269,11 @@ def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -
     """
     if not 2 <= order <= MAX_ORDER or max_head < 1:
         raise ValueError(f"the order is from 2 to {MAX_ORDER}, and the head isn't empty")
-    weights = _weights(texts.select(whole_text().alias("text")), order)
-    spellings = _spelling_probabilities(weights.where(F.col("shape").isNotNull()))
+    tables = _model_tables(texts.select(whole_text().alias("text")), order)
+    vocabulary, empty, *parts = staged_parts(texts.sparkSession, tables, **WEIGHT_FILES)
+    parts = [part.withColumn("slice", F.lit(number // 2)) for number, part in enumerate(parts)]
+    weights, spellings = union_all([empty, *parts]), _spelling_probabilities(vocabulary)
     shape_weights = np.rint(np.log(spellings) / WEIGHT_UNIT).astype(np.int64)
-    weights = weights.withColumn("octave", F.floor(F.log2("frequency")))
     n_head, lowest = 0, None
     for octave, n_grams in sorted(weights.groupBy("octave").count().collect(), reverse=True):
         n_head += n_grams
@@ -236,8 +281,8 @@ def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -
     in_head = F.col("octave") >= lowest
     head = weights.where(in_head).select("gram", "weight").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in head.columns])
-    tail = weights.where(~in_head).select("gram", "weight")
-    return NgramModel(order, shape_weights, shared, tail, _n_slices(n_head))
+    tail = weights.where(~in_head).select("gram", "weight", "slice")
+    return NgramModel(order, shape_weights, shared, tail, n_head, (len(parts) + 1) // 2)
 
 
 def _count_for_join(
@@ -245,36 +290,72 @@ def _count_for_join(
     order: int,
     head: Broadcast,
     n_slices: int,
+    n_shards: int,
     number: int,
     batches: Batches,
 ) -> Batches:
-    """Each text's counts of the n-grams beyond the head, and one row that settles the others.
+    """Each text's counts of the n-grams beyond the head, and one record that settles the others.
 
-    That row counts all tokens. Its negative `gram` joins nothing and differs from text to text.
-    Only the n-grams of slice `number` are taken. The first slice settles what every token pays.
+    That record counts all tokens. Only the n-grams of slice `number` are taken. The first slice
+    settles what every token pays.
     """
     head_grams, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
     for chunk in chunks(batches):
         words, keys = Words(utf8(chunk["text"])), chunk["doc_key"].to_numpy()
-        n_tokens = words.counts + order - 1
-        token_keys, firsts = np.repeat(keys, n_tokens), np.cumsum(n_tokens) - n_tokens
-        settled = n_tokens * head_weights[head_grams.get_loc(0)]
-        ngrams = _ngrams(tokens(words), words.owners(), len(chunk), order)
-        settled += np.add.reduceat(shape_weights[ngrams[0] & SHAPE_MASK], firsts)
-        settled *= number == 0
-        for grams in _suffix_keys(ngrams):
-            taken, places = grams % n_slices == number, np.full(len(grams), -1)
-            places[taken] = head_grams.get_indexer(grams[taken])
-            settled += np.add.reduceat(head_weights[places], firsts)
-            taken &= places < 0
-            beyond = pa.table({"doc_key": token_keys[taken], "gram": grams[taken]})
-            groups = beyond.group_by(beyond.column_names, use_threads=False)
-            for counts in groups.aggregate([([], "count_all")]).to_batches():
-                counts = counts.rename_columns({"count_all": "n"})
-                yield counts.append_column("settled", pa.nulls(len(counts), pa.int64()))
-        yield pa.record_batch(
-            {"doc_key": keys, "gram": keys | np.int64(-1 << 63), "n": n_tokens, "settled": settled}
-        )
+        n_tokens, settled = words.counts + order - 1, np.zeros(len(chunk), np.int64)
+        owners, beyond = np.repeat(np.arange(len(chunk)), n_tokens), []
+        longest = ngrams(tokens(words), words.owners(), len(chunk), order)
+        if number == 0:
+            settled += n_tokens * head_weights[head_grams.get_loc(0)]
+            np.add.at(settled, owners, shape_weights[longest[0] & SHAPE_MASK])
+        taken = in_slice(longest[0], number, n_slices)
+        owners, longest = owners[taken], [ids[taken] for ids in longest]
+        for length in range(1, order + 1):
+            grams = gram_keys(longest[:length])
+            places = head_grams.get_indexer(grams)
+            np.add.at(settled, owners, head_weights[places])
+            rare = np.flatnonzero(places < 0)
+            beyond.append((keys[owners[rare]], grams[rare]))
+        doc_keys, grams = map(np.concatenate, zip(*beyond))
+        each = {"doc_key": doc_keys, "asked": grams, "n": np.ones_like(grams)}
+        counts = sum_by(each, ["doc_key", "asked"])
+        counts["n"] = counts["n"].astype(np.int32)
+        texts = {"text_key": keys, "n_tokens": n_tokens, "settled": settled}
+        spread = scramble(keys.view(np.uint64)).view(np.int64) & KEY_MASK
+        yield from stacked(pack(counts, counts["asked"], n_shards), pack(texts, spread, n_shards))
+
+
+def _pack_weights(n_shards: int, batches: Batches) -> Batches:
+    for batch in batches:
+        weights = {field: batch[field].to_numpy() for field in batch.column_names}
+        yield pack(weights, weights["gram"], n_shards)
+
+
+def _weights_by_gram(shard: pa.Table) -> pd.Series:
+    weights = pd.Series(unpack(shard["weight"], np.int32), unpack(shard["gram"]), np.int64)
+    return weights if weights.index.is_unique else weights.groupby(level=0).sum()
+
+
+def _join_weights(batches: Batches) -> Batches:
+    """The `units` that counts times weights give a document, and a row for each settled text.
+
+    A shard's weights come first and are held. Its counts stream by, however many they are.
+    """
+    for shard in by_shard(batches):
+        held, weights = [], None
+        for rows in shard:
+            if weights is None:
+                held.append(rows)
+                if not rows["weight"].null_count:
+                    continue
+                weights = _weights_by_gram(pa.Table.from_batches(held))
+            places = weights.index.get_indexer(unpack(rows["asked"]))
+            seen = np.flatnonzero(places >= 0)
+            keys = unpack(rows["doc_key"])[seen]
+            units = unpack(rows["n"], np.int32)[seen] * weights.to_numpy()[places[seen]]
+            joined = sum_by({"doc_key": keys, "units": units}, ["doc_key"])
+            texts = {name: unpack(rows[field]) for field, name in SETTLED.items()}
+            yield from stacked(pa.record_batch(texts), pa.record_batch(joined))
 
 
 def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -283,26 +364,34 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
     The n-grams that would be hot keys are weighed where the text lies. All others are counted per
     document and joined with the model, which is sharded by n-gram.
     """
-    count = partial(_count_for_join, model.shape_weights, model.order, model.head, model.n_slices)
+    spark, n_slices = docs.sparkSession, model.n_slices
+    # Even with a small model, every core gets several shards of the documents' counts.
+    n_shards = max(4 * spark.sparkContext.defaultParallelism, shards_for(model.n_grams // n_slices))
+    count = partial(_count_for_join, model.shape_weights, model.order, model.head, n_slices)
     texts = keyed_texts(docs).drop("doc_id")
-    n_tokens = F.when(F.col("settled").isNotNull(), F.col("n"))
 
     def sums(number: int) -> DataFrame:
-        schema = "doc_key long, gram long, n long, settled long"
+        schema = packed_schema("doc_key", "asked", "n", *SETTLED)
+        counts = texts.mapInArrow(partial(count, n_shards, number), schema)
+        tail = model.tail.where(F.col("slice") == number).drop("slice")
+        tail = in_full_tasks(tail, model.n_grams // n_slices)
+        weights = tail.mapInArrow(partial(_pack_weights, n_shards), packed_schema("gram", "weight"))
         return (
-            texts.mapInArrow(partial(count, number), schema)
-            .join(model.tail.where(F.col("gram") % model.n_slices == number), "gram", "left")
-            .withColumn("units", F.coalesce("settled", F.col("n") * F.col("weight")))
-            .where(F.col("units").isNotNull())
+            union_all([weights, counts])
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.col("weight").isNull())
+            .mapInArrow(_join_weights, "doc_key long, n_tokens long, units long")
             .groupBy("doc_key")
             .agg(
-                F.max(n_tokens).alias("n_tokens"),
-                F.sum(n_tokens).alias("n_scored"),
+                F.max("n_tokens").alias("n_tokens"),
+                F.sum("n_tokens").alias("n_scored"),
                 F.sum("units").alias("units"),
             )
         )
 
-    slices = union_all(materialize(sums(number)) for number in range(model.n_slices))
+    # Batches of weights are bounded by their bytes alone, so that they fill their packed rows.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "0"}):
+        slices = union_all(staged_parts(spark, map(sums, range(n_slices))))
     return slices.groupBy("doc_key").agg(
         F.max("n_tokens").alias("n_tokens"),
         F.exp(-WEIGHT_UNIT * (F.sum("units") / F.max("n_scored"))).alias("perplexity"),

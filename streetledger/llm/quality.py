@@ -48,7 +48,9 @@ def _score_half(
 ) -> DataFrame:
     unseen = trusted.where(_half() != half)
     model = kneser_ney.train(unseen, settings.order)
-    return kneser_ney.perplexities(docs.where(_half() == half), model)
+    scores = kneser_ney.perplexities(docs.where(_half() == half), model)
+    model.head.destroy()
+    return scores
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:

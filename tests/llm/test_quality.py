@@ -2,12 +2,16 @@ import math
 import random
 import string
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from streetledger.llm import kneser_ney, quality, queries, vocabulary
+from streetledger.llm import kneser_ney, quality, queries, shards, staging, vocabulary
 from streetledger.llm.words import Words
+from streetledger.plans import scratch
 from tests.llm.corpus import WORDS, documents, given, prose, words
 
 
@@ -149,3 +153,55 @@ def test_a_large_model_is_joined_in_slices_with_the_same_scores(spark, monkeypat
     monkeypatch.setattr(kneser_ney, "skew_join", watched)
     assert scores() == whole
     assert max(n_joined) <= 3000
+
+
+def test_many_shards_and_slices_give_the_textbook_perplexity(spark, monkeypatch):
+    rng = random.Random(21)
+    # A made-up phrase in every text, so that one context and one suffix are far more common.
+    trusted = [f"{prose(rng, 20)} ba di fo gu {prose(rng, 20)}" for _ in range(150)]
+    texts = [*trusted[:3], prose(rng, 3000), "ba di fo gu " * 500, None]
+    monkeypatch.setattr(shards, "SHARD_RECORDS", 500)
+    monkeypatch.setattr(kneser_ney, "MAX_UNSLICED_GRAMS", 3000)
+    model = kneser_ney.train(documents(spark, list(enumerate(trusted))), 4, max_head=1)
+    assert model.n_slices > 1
+
+    monkeypatch.setitem(staging.STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch", "1k")
+    scores = kneser_ney.perplexities(documents(spark, list(enumerate(texts)) * 2), model)
+    expected = dict(enumerate(map(TextbookModel(trusted, 4).perplexity, texts)))
+    assert dict(scores.drop("n_tokens").collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def file_sizes(folders, pattern):
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).rglob(pattern)):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def test_tables_and_shuffles_of_any_step_take_few_bytes_a_word(spark, tmp_path, monkeypatch):
+    rng, write, peaks = random.Random(22), DataFrameWriter.parquet, []
+    n_texts, n_words = 2000, 500
+    docs = documents(spark, [(n, prose(rng, n_words)) for n in range(n_texts)])
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    local = list(blocks.localDirsString())
+    earlier = set(file_sizes(local, "shuffle_*.data"))
+
+    def watched(*arguments, **options):
+        write(*arguments, **options)
+        files = file_sizes(local, "shuffle_*.data")
+        shuffled = sum(size for path, size in files.items() if path not in earlier)
+        earlier.update(files)
+        peaks.append(shuffled + sum(file_sizes([tmp_path / "scratch"], "*.parquet").values()))
+
+    # A step's shuffle files have to outlast it to be measured.
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    monkeypatch.setitem(staging.STEP_SETTINGS, cleanup, "false")
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(kneser_ney, "MAX_UNSLICED_GRAMS", 3000)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/scratch")
+    model = kneser_ney.train(docs, max_head=5000)
+    assert kneser_ney.perplexities(docs, model).count() == n_texts
+    assert max(peaks) / (n_texts * n_words) < 30
