@@ -15,12 +15,15 @@ and a seen word's weight makes up for it.
 
 N-grams are shuffled in packed rows, and a join is made shard by shard. The joins of a large model
 run one slice of its n-grams after the other, so that only one slice's shuffle files are on disk at
-a time.
+a time. The texts to be scored are split into tokens once for all slices, and weights are stored in
+the packed rows in which they are joined.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,25 +34,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetledger.llm import ngram_counts
-from streetledger.llm.documents import keyed_texts, whole_text
-from streetledger.llm.ngram_counts import KEY_MASK, gram_keys, in_slice, ngrams, read_counts
+from streetledger.llm.documents import whole_text
+from streetledger.llm.ngram_counts import KEY_MASK, gram_keys, in_slice, read_counts
 from streetledger.llm.shards import (
     Records,
     by_shard,
+    compress,
+    decompress,
+    gathered,
     in_full_tasks,
     pack,
     packed_schema,
+    shard_groups,
     shards_for,
+    shards_of,
     stacked,
     sum_by,
+    tasks_for,
     unpack,
 )
 from streetledger.llm.staging import staged_parts
-from streetledger.llm.vocabulary import SHAPE_MASK, SHAPES, tokens
-from streetledger.llm.words import Batches, Words, chunks, scramble, utf8
+from streetledger.llm.token_blocks import read_blocks, token_blocks
+from streetledger.llm.vocabulary import SHAPE_MASK, SHAPES
+from streetledger.llm.words import Batches, scramble
 from streetledger.plans.relational import skew_join, union_all
 from streetledger.plans.scratch import materialize, materialize_measured
-from streetledger.session import session_settings
 
 # Weights are whole multiples of this many nats, so that their sums don't depend on row order.
 WEIGHT_UNIT = 1e-6
@@ -60,28 +69,76 @@ N_SLICES = 5
 MAX_UNSLICED_GRAMS = 1_000_000
 # This only sizes the shards of text that isn't counted yet. No word takes under a third of it.
 BYTES_PER_WORD = 6
-# This version of Parquet stores sorted keys as their differences.
-WEIGHT_FILES = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# How many records a task puts together before it packs them or adds them up.
+GATHERED_RECORDS = 1 << 19
+# Packed rows are large and already compressed. Small row groups bound what a reader holds.
+PACKED_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+WEIGHT_ROWS = "shard int, octave int, n_grams int, gram binary, weight binary"
 # The fields of an estimated n-gram. Its `octave` is the binary logarithm of its frequency.
 ESTIMATE = {"gram": np.int64, "probability": np.float64, "nats": np.float64, "octave": np.int8}
-# The fields of the record that settles a text's n-grams of the head, and their names as columns.
-SETTLED = {"text_key": "doc_key", "n_tokens": "n_tokens", "settled": "units"}
+# The fields of the record that settles a text's n-grams of the head.
+SETTLED = ("text_key", "n_tokens", "settled")
 
 
 @dataclass(frozen=True)
 class NgramModel:
     """A trained model: its most frequent n-grams in the broadcast `head`, the rest in `tail`.
 
-    `shape_weights` has the log probability of one spelling of each shape. `tail` has `gram`,
-    `weight` and the `slice` of the n-gram's last token.
+    `shape_weights` has the log probability of one spelling of each shape. `slices` has the tail
+    as it is stored, in a table of `_weight_rows` for each slice of the n-grams' last tokens.
     """
 
     order: int
     shape_weights: np.ndarray
     head: Broadcast
-    tail: DataFrame
+    slices: list[DataFrame]
     n_grams: int
-    n_slices: int
+    n_shards: int
+
+    @property
+    def n_slices(self) -> int:
+        """How many joins, one after the other, score a text."""
+        return len(self.slices)
+
+    @property
+    def tail(self) -> DataFrame:
+        """The `gram` and `weight` of each n-gram beyond the head."""
+
+        def unpacked(batches: Batches) -> Batches:
+            return (pa.record_batch(_read_weights(rows), ["gram", "weight"]) for rows in batches)
+
+        return union_all(self.slices).mapInArrow(unpacked, "gram long, weight int")
+
+
+def _weight_rows(estimates: Records, n_shards: int) -> pa.Table:
+    """A row per shard and octave, with its weights and the steps between its keys, compressed."""
+    order = np.argsort(estimates["gram"])
+    order = order[np.argsort(estimates["octave"][order], kind="stable")]
+    grams, nats, octaves = (estimates[field][order] for field in ("gram", "nats", "octave"))
+    weights, shards = np.rint(nats / WEIGHT_UNIT).astype(np.int32), shards_of(grams, n_shards)
+    firsts = np.append(0, np.flatnonzero(np.diff(shards) | np.diff(octaves)) + 1)
+    spans = list(pairwise([*firsts, len(grams)]))
+    rows = {
+        "shard": shards[firsts].astype(np.int32),
+        "octave": octaves[firsts].astype(np.int32),
+        "n_grams": np.diff(firsts, append=len(grams)).astype(np.int32),
+        "gram": [compress(np.diff(grams[start:stop], prepend=0)) for start, stop in spans],
+        "weight": [compress(weights[start:stop]) for start, stop in spans],
+    }
+    return pa.table(rows)
+
+
+def _read_weights(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The keys and the weights in `_weight_rows`. Rows of other kinds add none."""
+    grams, weights = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    grams += (np.cumsum(decompress(row)) for row in rows["gram"] if row.is_valid)
+    weights += (decompress(row, np.int32) for row in rows["weight"] if row.is_valid)
+    return [np.concatenate(grams), np.concatenate(weights)]
 
 
 def _n_slices(n_grams: int) -> int:
@@ -131,12 +188,15 @@ def _octaves(frequencies: np.ndarray) -> np.ndarray:
     return (np.frexp(frequencies)[1] - 1).astype(np.int8)
 
 
-def _pack_words(number: int, n_slices: int, n_shards: int, batches: Batches) -> Batches:
-    for batch in batches:
-        words = batch.take(in_slice(batch["token0"].to_numpy(), number, n_slices))
-        ids, probability, gain, frequency = (column.to_numpy() for column in words.columns)
-        estimates = dict(zip(ESTIMATE, (gram_keys([ids]), probability, gain, _octaves(frequency))))
-        yield pack(estimates, estimates["gram"], n_shards)
+def _pack_words(n_slices: int, n_shards: int, batches: Batches) -> Batches:
+    columns = ({name: batch[name].to_numpy() for name in batch.column_names} for batch in batches)
+    for words in gathered(columns, GATHERED_RECORDS):
+        for number in range(n_slices):
+            taken = in_slice(words["token0"], number, n_slices)
+            ids, probability, gain, frequency = (values[taken] for values in words.values())
+            fields = gram_keys([ids]), probability, gain, _octaves(frequency)
+            rows = pack(dict(zip(ESTIMATE, fields)), fields[0], n_shards)
+            yield rows.append_column("slice", pa.array(np.full(len(rows), number, np.int32)))
 
 
 def _estimate_words(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +214,7 @@ def _estimate_words(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.log(probability / backed_off).alias("gain"),
         "frequency",
     )
-    return materialize(words), context.select(
+    return words, context.select(
         F.col("context").alias("gram"),
         F.rint(F.log("backoff") / WEIGHT_UNIT).cast("int").alias("weight"),
     )
@@ -206,28 +266,27 @@ def _interpolated(shard: pa.Table) -> Records:
     }
 
 
-def _slice_weights(words: DataFrame, shares: list[DataFrame], n_shards: int) -> DataFrame:
-    """`gram`, `weight` and `octave`, from a slice's words and the `_shares` of each length."""
+def _slice_weights(
+    words: DataFrame, shares: list[DataFrame], n_shards: int, n_stored_shards: int
+) -> DataFrame:
+    """The `_weight_rows` of a slice, from its words and the `_shares` of each length."""
 
     def estimated(shard: pa.Table) -> pa.Table:
         estimates = _interpolated(shard)
         return pa.table(pack(estimates, estimates["gram"], n_shards))
 
     def weighed(shard: pa.Table) -> pa.Table:
-        grams, _, nats, octaves = _interpolated(shard).values()
-        weights = np.rint(nats / WEIGHT_UNIT).astype(np.int32)
-        rows = pa.table({"gram": grams, "weight": weights, "octave": octaves})
-        return rows.take(np.argsort(grams))
+        return _weight_rows(_interpolated(shard), n_stored_shards)
 
     known = words
     for longer in shares[:-1]:
-        known = union_all([known, longer]).groupBy("shard").applyInArrow(estimated, words.schema)
-    shards = union_all([known, shares[-1]]).groupBy("shard")
-    return shards.applyInArrow(weighed, "gram long, weight int, octave byte")
+        shards = shard_groups(union_all([known, longer]), n_shards)
+        known = shards.applyInArrow(estimated, words.schema)
+    return shard_groups(union_all([known, shares[-1]]), n_shards).applyInArrow(weighed, WEIGHT_ROWS)
 
 
 def _model_tables(texts: DataFrame, order: int) -> Iterator[DataFrame]:
-    """Each word's `shape`; then the weights of the empty n-gram, and of the others by slice."""
+    """Each word's `shape`; the empty n-gram's `weight` with `n_shards`; then the slices."""
     spark, counts, taken_off, n_grams = texts.sparkSession, {}, {}, {}
     slices = staged_parts(spark, _longest_counts(texts, order))
     for length in range(order, 1, -1):
@@ -240,26 +299,30 @@ def _model_tables(texts: DataFrame, order: int) -> Iterator[DataFrame]:
             shorter = (ngram_counts.count_suffixes(part, length - 1, n_shards) for part in slices)
             slices = list(map(materialize, shorter))
 
-    words = ngram_counts.count_words(counts[2], shards_for(n_grams[2]))
-    words, empty = _estimate_words(_discounted(words))
-    yield words.select(_shape().alias("shape"))
-    # The empty n-gram is in every model, and first in its head.
-    empty = spark.range(0, 1, 1, 1).toDF("gram").join(empty, "gram", "left").fillna(0)
-    yield empty.withColumn("octave", F.lit(63).cast("byte"))
+    vocabulary = _discounted(ngram_counts.count_words(counts[2], shards_for(n_grams[2])))
+    words, empty = _estimate_words(vocabulary)
+    yield vocabulary.select(_shape().alias("shape"))
 
     # The counts lie on disk beside the weights, which leaves room for slices of half the size.
     n_slices = _n_slices(sum(n_grams.values()))
     n_slices *= 2 if n_slices > 1 else 1
     n_shards = shards_for(sum(n_grams.values()) // n_slices)
+    # Even with a small model, every core gets several shards of the scored documents' counts.
+    n_stored_shards = n_shards * math.ceil(4 * spark.sparkContext.defaultParallelism / n_shards)
+    empty = spark.range(0, 1, 1, 1).toDF("gram").join(empty, "gram", "left").fillna(0)
+    yield empty.select("weight", F.lit(n_stored_shards).alias("n_shards"))
+
+    schema = f"{packed_schema(*ESTIMATE)}, slice int"
+    words = materialize(words.mapInArrow(partial(_pack_words, n_slices, n_shards), schema))
     schema = packed_schema("longer", "suffix", "own", "backoff", "longer_octave", "context", "cost")
     for number in range(n_slices):
         layout = number, n_slices, n_shards
-        known = words.mapInArrow(partial(_pack_words, *layout), packed_schema(*ESTIMATE))
+        known = words.where(F.col("slice") == number).drop("slice")
         shares = [
             counts[length].mapInArrow(partial(_shares, taken_off[length], *layout), schema)
             for length in sorted(counts)
         ]
-        yield _slice_weights(known, shares, n_shards)
+        yield _slice_weights(known, shares, n_shards, n_stored_shards)
 
 
 def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -> NgramModel:
@@ -270,19 +333,21 @@ def train(texts: DataFrame, order: int = 3, *, max_head: int = MAX_HEAD_GRAMS) -
     if not 2 <= order <= MAX_ORDER or max_head < 1:
         raise ValueError(f"the order is from 2 to {MAX_ORDER}, and the head isn't empty")
     tables = _model_tables(texts.select(whole_text().alias("text")), order)
-    vocabulary, empty, *parts = staged_parts(texts.sparkSession, tables, **WEIGHT_FILES)
-    parts = [part.withColumn("slice", F.lit(number // 2)) for number, part in enumerate(parts)]
-    weights, spellings = union_all([empty, *parts]), _spelling_probabilities(vocabulary)
+    vocabulary, empty, *parts = staged_parts(texts.sparkSession, tables, **PACKED_FILES)
+    weights, spellings = union_all(parts), _spelling_probabilities(vocabulary)
     shape_weights = np.rint(np.log(spellings) / WEIGHT_UNIT).astype(np.int64)
-    n_head, lowest = 0, None
-    for octave, n_grams in sorted(weights.groupBy("octave").count().collect(), reverse=True):
-        n_head += n_grams
-        lowest = octave if n_head <= max_head else lowest
+    # The empty n-gram is in every model, and first in its head.
+    empty_weight, n_shards = empty.first()
+    n_grams, lowest = 1, 63
+    for octave, n_more in sorted(weights.groupBy("octave").sum("n_grams").collect(), reverse=True):
+        n_grams += n_more
+        lowest = octave if n_grams <= max_head else lowest
     in_head = F.col("octave") >= lowest
-    head = weights.where(in_head).select("gram", "weight").toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in head.columns])
-    tail = weights.where(~in_head).select("gram", "weight", "slice")
-    return NgramModel(order, shape_weights, shared, tail, n_head, (len(parts) + 1) // 2)
+    grams, units = _read_weights(weights.where(in_head).toArrow())
+    head = [np.insert(grams, 0, 0), np.insert(units, 0, empty_weight)]
+    shared = texts.sparkSession.sparkContext.broadcast(head)
+    slices = [part.where(~in_head).select("shard", "gram", "weight") for part in parts]
+    return NgramModel(order, shape_weights, shared, slices, n_grams, n_shards)
 
 
 def _count_for_join(
@@ -296,48 +361,46 @@ def _count_for_join(
 ) -> Batches:
     """Each text's counts of the n-grams beyond the head, and one record that settles the others.
 
-    That record counts all tokens. Only the n-grams of slice `number` are taken. The first slice
-    settles what every token pays.
+    Only the n-grams of slice `number` are taken. The first slice counts all tokens and settles what
+    each of them pays. An n-gram is no more frequent than its suffix, so it is looked up in the head
+    only if its suffix was found there.
     """
     head_grams, head_weights = pd.Index(head.value[0]), np.append(head.value[1], 0)
-    for chunk in chunks(batches):
-        words, keys = Words(utf8(chunk["text"])), chunk["doc_key"].to_numpy()
-        n_tokens, settled = words.counts + order - 1, np.zeros(len(chunk), np.int64)
-        owners, beyond = np.repeat(np.arange(len(chunk)), n_tokens), []
-        longest = ngrams(tokens(words), words.owners(), len(chunk), order)
+    for keys, n_tokens, ids, places in read_blocks(batches):
+        bounds, settled = np.append(0, np.cumsum(n_tokens)), np.zeros(len(keys), np.int64)
         if number == 0:
-            settled += n_tokens * head_weights[head_grams.get_loc(0)]
-            np.add.at(settled, owners, shape_weights[longest[0] & SHAPE_MASK])
-        taken = in_slice(longest[0], number, n_slices)
-        owners, longest = owners[taken], [ids[taken] for ids in longest]
+            prices = shape_weights[ids & SHAPE_MASK] + head_weights[head_grams.get_loc(0)]
+            settled += np.add.reduceat(prices.take(places), bounds[:-1])
+        is_taken = np.zeros(len(ids), bool)
+        is_taken[in_slice(ids, number, n_slices)] = True
+        taken = np.flatnonzero(is_taken.take(places))
+        owners = np.repeat(np.arange(len(keys)), np.diff(np.searchsorted(taken, bounds)))
+        longest = [ids.take(places[taken - back]) for back in range(order)]
+        in_head, beyond = np.ones(len(taken), bool), []
         for length in range(1, order + 1):
-            grams = gram_keys(longest[:length])
-            places = head_grams.get_indexer(grams)
-            np.add.at(settled, owners, head_weights[places])
-            rare = np.flatnonzero(places < 0)
+            grams, tried = gram_keys(longest[:length]), np.flatnonzero(in_head)
+            found = head_grams.get_indexer(grams[tried])
+            np.add.at(settled, owners[tried], head_weights[found])
+            in_head[tried] = found >= 0
+            rare = np.flatnonzero(~in_head)
             beyond.append((keys[owners[rare]], grams[rare]))
         doc_keys, grams = map(np.concatenate, zip(*beyond))
         each = {"doc_key": doc_keys, "asked": grams, "n": np.ones_like(grams)}
         counts = sum_by(each, ["doc_key", "asked"])
         counts["n"] = counts["n"].astype(np.int32)
-        texts = {"text_key": keys, "n_tokens": n_tokens, "settled": settled}
+        texts = dict(zip(SETTLED, (keys, n_tokens * (number == 0), settled)))
         spread = scramble(keys.view(np.uint64)).view(np.int64) & KEY_MASK
         yield from stacked(pack(counts, counts["asked"], n_shards), pack(texts, spread, n_shards))
 
 
-def _pack_weights(n_shards: int, batches: Batches) -> Batches:
-    for batch in batches:
-        weights = {field: batch[field].to_numpy() for field in batch.column_names}
-        yield pack(weights, weights["gram"], n_shards)
-
-
 def _weights_by_gram(shard: pa.Table) -> pd.Series:
-    weights = pd.Series(unpack(shard["weight"], np.int32), unpack(shard["gram"]), np.int64)
+    grams, units = _read_weights(shard)
+    weights = pd.Series(units, grams, np.int64)
     return weights if weights.index.is_unique else weights.groupby(level=0).sum()
 
 
-def _join_weights(batches: Batches) -> Batches:
-    """The `units` that counts times weights give a document, and a row for each settled text.
+def _weighed_counts(batches: Batches) -> Iterator[Records]:
+    """The `units` that counts times weights give a document, and a record for each settled text.
 
     A shard's weights come first and are held. Its counts stream by, however many they are.
     """
@@ -351,34 +414,37 @@ def _join_weights(batches: Batches) -> Batches:
                 weights = _weights_by_gram(pa.Table.from_batches(held))
             places = weights.index.get_indexer(unpack(rows["asked"]))
             seen = np.flatnonzero(places >= 0)
-            keys = unpack(rows["doc_key"])[seen]
             units = unpack(rows["n"], np.int32)[seen] * weights.to_numpy()[places[seen]]
-            joined = sum_by({"doc_key": keys, "units": units}, ["doc_key"])
-            texts = {name: unpack(rows[field]) for field, name in SETTLED.items()}
-            yield from stacked(pa.record_batch(texts), pa.record_batch(joined))
+            text_keys, n_tokens, settled = (unpack(rows[field]) for field in SETTLED)
+            yield {
+                "doc_key": np.append(text_keys, unpack(rows["doc_key"])[seen]),
+                "n_tokens": np.append(n_tokens, np.zeros_like(units)),
+                "units": np.append(settled, units),
+            }
 
 
-def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """`doc_key`, `n_tokens` and `perplexity` of each document (`doc_id`, `text`).
+def _join_weights(batches: Batches) -> Batches:
+    """`_weighed_counts` with the units added up by document. Each count of tokens keeps its row."""
+    for records in gathered(_weighed_counts(batches), GATHERED_RECORDS):
+        n_tokens = records.pop("n_tokens")
+        texts = {"doc_key": records["doc_key"][n_tokens > 0], "n_tokens": n_tokens[n_tokens > 0]}
+        yield from stacked(pa.record_batch(texts), pa.record_batch(sum_by(records, ["doc_key"])))
 
-    The n-grams that would be hot keys are weighed where the text lies. All others are counted per
-    document and joined with the model, which is sharded by n-gram.
-    """
+
+def _slice_sums(docs: DataFrame, model: NgramModel) -> Iterator[DataFrame]:
+    """The `units` that each slice gives a `doc_key`. The first also counts its texts' tokens."""
     spark, n_slices = docs.sparkSession, model.n_slices
-    # Even with a small model, every core gets several shards of the documents' counts.
-    n_shards = max(4 * spark.sparkContext.defaultParallelism, shards_for(model.n_grams // n_slices))
+    (blocks,) = staged_parts(spark, iter([token_blocks(docs, model.order)]), **PACKED_FILES)
+    n_tokens = blocks.agg(F.sum("n_places")).first()[0] or 0
+    blocks = in_full_tasks(blocks, n_tokens // n_slices)
+    n_tasks = tasks_for(spark, (model.n_grams + model.order * n_tokens) // n_slices)
     count = partial(_count_for_join, model.shape_weights, model.order, model.head, n_slices)
-    texts = keyed_texts(docs).drop("doc_id")
-
-    def sums(number: int) -> DataFrame:
-        schema = packed_schema("doc_key", "asked", "n", *SETTLED)
-        counts = texts.mapInArrow(partial(count, n_shards, number), schema)
-        tail = model.tail.where(F.col("slice") == number).drop("slice")
-        tail = in_full_tasks(tail, model.n_grams // n_slices)
-        weights = tail.mapInArrow(partial(_pack_weights, n_shards), packed_schema("gram", "weight"))
-        return (
+    schema = packed_schema("doc_key", "asked", "n", *SETTLED)
+    for number, weights in enumerate(model.slices):
+        counts = blocks.mapInArrow(partial(count, model.n_shards, number), schema)
+        yield (
             union_all([weights, counts])
-            .repartition("shard")
+            .repartition(n_tasks, "shard")
             .sortWithinPartitions("shard", F.col("weight").isNull())
             .mapInArrow(_join_weights, "doc_key long, n_tokens long, units long")
             .groupBy("doc_key")
@@ -389,9 +455,14 @@ def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
             )
         )
 
-    # Batches of weights are bounded by their bytes alone, so that they fill their packed rows.
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "0"}):
-        slices = union_all(staged_parts(spark, map(sums, range(n_slices))))
+
+def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """`doc_key`, `n_tokens` and `perplexity` of each document (`doc_id`, `text`).
+
+    The n-grams that would be hot keys are weighed where the text lies. All others are counted per
+    document and joined with the model, which is sharded by n-gram.
+    """
+    slices = union_all(staged_parts(docs.sparkSession, _slice_sums(docs, model)))
     return slices.groupBy("doc_key").agg(
         F.max("n_tokens").alias("n_tokens"),
         F.exp(-WEIGHT_UNIT * (F.sum("units") / F.max("n_scored"))).alias("perplexity"),

@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from streetledger.llm.shards import Records, pack, packed_schema, sum_by, unpack
+from streetledger.llm.shards import Records, pack, packed_schema, shard_groups, sum_by, unpack
 from streetledger.llm.vocabulary import BOUNDARY_TOKEN, STUTTER_TOKEN, tokens
 from streetledger.llm.words import Batches, Words, chunks, utf8
 
@@ -122,10 +122,10 @@ def _by_context(partial_counts: DataFrame, length: int, n_shards: int) -> DataFr
         tallies = len(n), *(np.count_nonzero(n == k) for k in range(1, 5))
         return pa.Table.from_pylist([row | dict(zip(TALLIES, tallies))])
 
-    counts = partial_counts.groupBy("shard").applyInArrow(added_up, partial_counts.schema)
+    counts = shard_groups(partial_counts, n_shards).applyInArrow(added_up, partial_counts.schema)
     tallies = ", ".join(f"{tally} long" for tally in TALLIES)
     schema = f"tokens binary, places binary, counts binary, {tallies}"
-    return counts.groupBy("shard").applyInArrow(stored, schema)
+    return shard_groups(counts, n_shards).applyInArrow(stored, schema)
 
 
 def count_longest(
@@ -148,5 +148,5 @@ def count_words(pairs: DataFrame, n_shards: int) -> DataFrame:
     def added_up(shard: pa.Table) -> pa.Table:
         return pa.table(sum_by(_records(shard), ["token0"]))
 
-    shards = _partial_suffix_counts(pairs, 1, n_shards).groupBy("shard")
+    shards = shard_groups(_partial_suffix_counts(pairs, 1, n_shards), n_shards)
     return shards.applyInArrow(added_up, "token0 long, n long, frequency long")

@@ -4,12 +4,13 @@ A row costs a shuffle far more than the two or three numbers of an n-gram do. A
 `shard` and, in one binary column per field, all records that a batch has for that shard.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from streetledger.llm.words import Batches
 
@@ -24,10 +25,21 @@ def shards_for(n_records: int) -> int:
     return n_records // SHARD_RECORDS + 1
 
 
+def tasks_for(spark: SparkSession, n_records: int) -> int:
+    """As few tasks as this many records and the cores call for. Each has a fixed cost in Python."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return max(min(n_cores, shards_for(n_records)), n_records // TASK_RECORDS)
+
+
 def in_full_tasks(table: DataFrame, n_records: int) -> DataFrame:
     """A table of many small files, read by as few tasks as its records and the cores call for."""
-    n_cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.coalesce(max(min(n_cores, shards_for(n_records)), n_records // TASK_RECORDS))
+    return table.coalesce(tasks_for(table.sparkSession, n_records))
+
+
+def shard_groups(packed: DataFrame, n_shards: int) -> GroupedData:
+    """Packed rows grouped by shard, in as few tasks as the shards and the cores call for."""
+    n_tasks = min(n_shards, tasks_for(packed.sparkSession, n_shards * SHARD_RECORDS))
+    return packed.repartition(n_tasks, "shard").groupBy("shard")
 
 
 def packed_schema(*fields: str) -> str:
@@ -35,9 +47,14 @@ def packed_schema(*fields: str) -> str:
     return ", ".join(["shard int", *(f"{field} binary" for field in fields)])
 
 
+def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each key. A shard is a range of `keys`, 63-bit hashes."""
+    return ((keys >> 31) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+
+
 def pack(records: Records, keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """One row for each shard that has records. A shard is a range of `keys`, 63-bit hashes."""
-    shards = ((keys >> 31) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+    """One row for each shard of `keys` that has records."""
+    shards = shards_of(keys, n_shards)
     order, sizes = np.argsort(shards, kind="stable"), np.bincount(shards)
     used = np.flatnonzero(sizes).astype(np.int32)
     bounds, columns = np.append(0, np.cumsum(sizes[used])), {"shard": used}
@@ -53,6 +70,38 @@ def unpack(field: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndar
     return np.frombuffer(b"".join(row.as_buffer() for row in field if row.is_valid), dtype)
 
 
+def compress(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: all their first bytes, then all second ones and so on, compressed."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes), level=1)
+
+
+def decompress(field: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
+    """The numbers that `compress` was given."""
+    width = np.dtype(dtype).itemsize
+    planes = np.frombuffer(zstandard.decompress(field.as_buffer()), np.uint8).reshape(width, -1)
+    return np.stack(list(planes), axis=1).view(dtype).ravel()
+
+
+def gathered(parts: Iterable[Records], size: int) -> Iterator[Records]:
+    """Consecutive parts put together, as many at a time as give a field `size` values."""
+    held, n_held = [], 0
+
+    def released() -> Records:
+        records = {field: np.concatenate([part[field] for part in held]) for field in held[0]}
+        held.clear()
+        return records
+
+    for part in parts:
+        held.append(part)
+        n_held += max(map(len, part.values()))
+        if n_held >= size:
+            yield released()
+            n_held = 0
+    if held:
+        yield released()
+
+
 def stacked(*batches: pa.RecordBatch) -> Batches:
     """Batches of different records under one schema, with nulls for the fields that they lack."""
     return pa.concat_tables(map(pa.table, batches), promote_options="default").to_batches()

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from streetledger.llm import kneser_ney, quality, queries, shards, staging, vocabulary
+from streetledger.llm import kneser_ney, quality, queries, shards, staging, token_blocks, vocabulary
 from streetledger.llm.words import Words
 from streetledger.plans import scratch
 from tests.llm.corpus import WORDS, documents, given, prose, words
@@ -171,6 +171,42 @@ def test_many_shards_and_slices_give_the_textbook_perplexity(spark, monkeypatch)
     assert dict(scores.drop("n_tokens").collect()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_scored_texts_are_read_once_however_many_slices_the_model_has(spark, monkeypatch):
+    rng, n_read = random.Random(23), spark.sparkContext.accumulator(0)
+    trusted = [prose(rng, 100) for _ in range(40)]
+    texts = [None, *trusted[:3], *(prose(rng, n) for n in (1, 2, 400)), ""]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(kneser_ney, "MAX_UNSLICED_GRAMS", 3000)
+    model = kneser_ney.train(documents(spark, list(enumerate(trusted))), max_head=500)
+    docs = documents(spark, list(enumerate(texts)))
+    scores = kneser_ney.perplexities(docs.mapInArrow(counted, docs.schema), model)
+    expected = dict(enumerate(map(TextbookModel(trusted, 3).perplexity, texts)))
+    assert dict(scores.drop("n_tokens").collect()) == pytest.approx(expected, rel=1e-5)
+    assert model.n_slices > 1
+    assert n_read.value == len(texts)
+
+
+@pytest.mark.parametrize("block_tokens", [1, 150])
+def test_scores_do_not_depend_on_where_blocks_of_tokens_end(spark, monkeypatch, block_tokens):
+    rng = random.Random(24)
+    trusted = [prose(rng, 30) for _ in range(30)] + [""]
+    texts = ["", *trusted[:5], None, prose(rng, 1), prose(rng, 400), "ka " * 9, None]
+    model = kneser_ney.train(documents(spark, list(enumerate(trusted))), 4, max_head=40)
+
+    monkeypatch.setattr(token_blocks, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setitem(staging.STEP_SETTINGS, "spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    scores = kneser_ney.perplexities(documents(spark, list(enumerate(texts))).coalesce(1), model)
+    expected = dict(enumerate(map(TextbookModel(trusted, 4).perplexity, texts)))
+    assert dict(scores.drop("n_tokens").collect()) == pytest.approx(expected, rel=1e-5)
+    n_tokens = {number: len((text or "").split()) + 3 for number, text in enumerate(texts)}
+    assert dict(scores.drop("perplexity").collect()) == n_tokens
+
+
 def file_sizes(folders, pattern):
     sizes = {}
     for path in (path for folder in folders for path in Path(folder).rglob(pattern)):
